@@ -32,9 +32,18 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
+    location = system.makeQualified(location)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+    return location.toString()
+
+
+def release_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a temporary folder early. Only one that this application made is accepted."""
+    system, location = _locate(spark, path)
+    if not system.cancelDeleteOnExit(location):
+        raise ValueError(f"{path} is not one of this application's temporary folders")
+    system.delete(location, True)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spinmart.functions.timestamps import SECOND_MS
 
 PLAY_PAGE = "NextSong"
+CLOSING_PAGE = "CloseAccount"
 LONGEST_TRACK_SECONDS = 86_400
 
 # Session numbers are not unique across users, so a session is always this pair.

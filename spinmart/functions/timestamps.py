@@ -22,6 +22,12 @@ def epoch_ms(moment: datetime) -> int:
     return (utc - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
 
 
+def elapsed_ms(earlier: str, later: str) -> Column:
+    """The time between two instants as a double, which holds it even for absurd clock values."""
+    exact = F.try_subtract(later, earlier).cast("double")
+    return F.coalesce(exact, F.col(later).cast("double") - F.col(earlier).cast("double"))
+
+
 def on_calendar(millis: str) -> Column:
     """True if the column lies within the years 1 to 9999; Parquet scans can push this down."""
     return F.col(millis).between(epoch_ms(datetime.min), epoch_ms(datetime.max))

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinmart import scratch
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
@@ -76,6 +78,17 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> list[tuple[int, int]]:
     return [(key, math.ceil(count / share)) for key, count in key_counts if count > share]
 
 
+def with_share(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add ``share``: each row's ``value`` over its group's total. Keys must not be null.
+
+    Totals are joined back, because a window would gather each group in one task.
+    """
+    rows = scratch.materialize(rows, "shares")
+    totals = rows.groupBy(*keys).agg(F.sum(value).alias("_total"))
+    share = (F.col(value) / F.col("_total")).alias("share")
+    return balanced_join(rows, totals, keys).select(*rows.columns, share)
+
+
 def unseen_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The different rows of ``offered`` that ``stored`` lacks, nulls counting as equal.
 

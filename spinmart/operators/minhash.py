@@ -1,0 +1,89 @@
+"""Pairs of similar sets, found by MinHash banding and then measured exactly."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spinmart import scratch
+from spinmart.operators.buckets import bucket_mates
+from spinmart.operators.joins import balanced_join
+
+
+def banding(sets: int, sure_from: float, miss_rate: float) -> tuple[int, int]:
+    """Choose (bands, hashes per band) that miss a pair at ``sure_from`` with at most ``miss_rate``.
+
+    Chance meetings grow with the square of the number of sets. Each further hash in a band makes
+    them over ten times rarer, so one is added for every tenfold growth.
+    """
+    hashes = max(3, math.ceil(math.log10(max(sets, 1))))
+    return math.ceil(math.log(miss_rate) / math.log(1 - sure_from**hashes)), hashes
+
+
+def similar_sets(
+    members: DataFrame, threshold: float, sure_from: float, min_size: int = 1, miss_rate: float = 0.002
+) -> DataFrame:
+    """Return owners ``left`` < ``right`` with their exact ``shared`` items and Jaccard ``similarity``.
+
+    ``members`` has (owner, item) rows. No pair below ``threshold`` is returned, a pair at or above
+    ``sure_from`` is missed with a chance of at most ``miss_rate``, and equal sets always are found.
+    """
+    members = scratch.materialize(members.select("owner", "item").distinct(), "members")
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (-1, -2)))
+    owners, census = scratch.materialize_and_measure(
+        members.groupBy("owner")
+        .agg(F.count("*").alias("size"), fingerprint.alias("content"))
+        .where(F.col("size") >= min_size),
+        "owners",
+        count=F.count("*"),
+    )
+    # Of owners with equal sets only the least is compared, so copies do not crowd the buckets.
+    delegates = owners.groupBy("content", "size").agg(F.min("owner").alias("owner"))
+    compared = balanced_join(members, delegates.drop("content"), ["owner"])
+    candidates = _candidates(compared, threshold, *banding(census["count"], sure_from, miss_rate))
+    near = _measured(scratch.materialize(candidates, "candidates"), members)
+    near = scratch.materialize(near.where(F.col("similarity") >= threshold), "near-sets")
+
+    stands_for = balanced_join(
+        owners, delegates.withColumnRenamed("owner", "delegate"), ["content", "size"]
+    )
+    stands_for = scratch.materialize(stands_for, "delegates")
+    for end in ("smaller", "larger"):
+        copies = stands_for.select(F.col("delegate").alias(end), "owner")
+        near = balanced_join(near, copies, [end]).drop(end).withColumnRenamed("owner", end)
+    equal = bucket_mates(stands_for, ["delegate", "size"], "owner")
+    return near.selectExpr(
+        "least(smaller, larger) AS left", "greatest(smaller, larger) AS right", "shared", "similarity"
+    ).unionByName(equal.selectExpr("left", "right", "size AS shared", "1D AS similarity"))
+
+
+def _candidates(members: DataFrame, threshold: float, bands: int, hashes: int) -> DataFrame:
+    """Owners that agree in a whole band, and whose sizes allow ``threshold``."""
+    least_hashes = (F.min(F.xxhash64("token", F.col("band") * hashes + n)) for n in range(hashes))
+    # Gathering each set, a huge one in several parts, lets its bands be reduced within a task.
+    part = F.pmod("token", F.ceil(F.col("size") / 10_000))
+    buckets = (
+        members.select("owner", "size", F.xxhash64("item").alias("token"))
+        .repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), "owner", part)
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .groupBy("owner", "size", "band")
+        .agg(F.xxhash64("band", *least_hashes).alias("bucket"))
+        .select("bucket", F.struct("size", "owner").alias("set"))
+    )
+    return (
+        bucket_mates(scratch.materialize(buckets, "bands"), ["bucket"], "set")
+        .where(F.col("left.size") >= threshold * F.col("right.size"))
+        .selectExpr("left.owner AS smaller", "right.owner AS larger", "left.size + right.size AS sizes")
+        .distinct()
+    )
+
+
+def _measured(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Count the shared items by looking up each item of the smaller set in the larger."""
+    asked = balanced_join(members.withColumnRenamed("owner", "smaller"), candidates, ["smaller"])
+    return (
+        asked.join(members.withColumnRenamed("owner", "larger"), ["larger", "item"])
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("shared"))
+        .selectExpr("smaller", "larger", "shared", "shared / (sizes - shared) AS similarity")
+    )

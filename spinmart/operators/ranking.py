@@ -1,10 +1,12 @@
-"""The best few rows of each group."""
+"""Ranking rows: the best few of each group, and a position among all."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinmart import scratch
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
@@ -22,3 +24,24 @@ def most_voted(value: Column, votes: Column) -> Column:
     """Aggregate to the non-null ``value`` with most ``votes``; ties go to the least value."""
     ballot = F.struct((-votes).alias("behind"), value.alias("value"))
     return F.min(F.when(value.isNotNull(), ballot))["value"]
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 1 without gaps in ``position``, under ``order``.
+
+    A window without a partition would do this in one task. Here each range of the order numbers
+    its own rows, and only the sizes of the ranges are gathered.
+    """
+    numbered = rows.orderBy(*order).withColumns(
+        {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    )
+    numbered = scratch.materialize(numbered, "positions")
+    ranges = numbered.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
+    shifts, next_position = [], 1
+    for number, first_id, size in sorted(ranges):
+        shifts.append((number, next_position - first_id))
+        next_position += size
+    shift_by_range = rows.sparkSession.createDataFrame(shifts, "_range int, _shift bigint")
+    return numbered.join(F.broadcast(shift_by_range), "_range").select(
+        *rows.columns, (F.col("_id") + F.col("_shift")).alias("position")
+    )

@@ -6,9 +6,11 @@ loss of any executor. Each folder is new, and is removed when the application en
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from spinmart import filesystem
 
@@ -38,16 +40,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, and it tells the optimizer the true size of the result.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the files go when the block ends, as endless streams need."""
+    folder = new_folder(rows.sparkSession, label)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        filesystem.release_temporary_folder(rows.sparkSession, folder)
 
 
 def materialize_and_measure(
     rows: DataFrame, label: str, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and compute the named aggregates during the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed, label), observation.get
+    """Like :func:`materialize`, and also return the named aggregates over all rows."""
+    stored = materialize(rows, label)
+    totals = stored.agg(*(measure.alias(name) for name, measure in measures.items()))
+    return stored, totals.collect()[0].asDict()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))

@@ -33,8 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class Landing:
     """A folder with restored files; ``folder`` is its full address, scheme included.
 
-    Archived paths are escaped, so that none can leave the folder or look hidden. A long file comes
-    in parts (``name~0``, ``name~1``, ...), so that no task has to write it whole.
+    Archived paths are escaped, so that none can leave the folder or look hidden. A file comes in
+    parts named by their first line (``name~1``, ``name~20000``), so no task writes a long one whole.
     """
 
     folder: str
@@ -61,11 +61,11 @@ class Landing:
             F.concat(F.regexp_replace("body", "[\r\n]", "\t"), F.lit("\n")).alias("text"),
         )
         parts = lines.repartition("file_path", "part")
-        self._write(parts.sortWithinPartitions("file_path", "part", "line_no").drop("line_no"))
+        self._write(parts.sortWithinPartitions("file_path", "line_no"))
 
     def restore_documents(self, archive: DataFrame) -> None:
         """Write out a document archive."""
-        files = archive.select("file_path", F.lit(0).alias("part"), F.col("body").alias("text"))
+        files = archive.selectExpr("file_path", "0 AS part", "1 AS line_no", "body AS text")
         self._write(files.repartition("file_path"))
 
     def _write(self, pieces: DataFrame) -> None:
@@ -81,18 +81,20 @@ def _escape(path: str) -> str:
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write (file_path, part, text) rows, grouped by file and part; a part appears only whole."""
+    """Write (file_path, part, line_no, text) rows, given in order; a part appears only whole."""
     address = quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
     system, root = pyarrow.fs.FileSystem.from_uri(address)
     pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     files = 0
-    for (path, part), group in itertools.groupby(pieces, key=lambda piece: piece[:2]):
-        target = f"{root}/{_escape(path)}{_PART_MARK}{part}"
+    for (path, _), group in itertools.groupby(pieces, key=lambda piece: piece[:2]):
+        _, _, first_line_no, first_text = next(group)
+        target = f"{root}/{_escape(path)}{_PART_MARK}{first_line_no}"
         parent = target.rpartition("/")[0]
         draft = f"{parent}/.{uuid.uuid4().hex}"
         system.create_dir(parent)
         with system.open_output_stream(draft, buffer_size=1 << 16) as stream:
-            for _, _, text in group:
+            stream.write(first_text.encode())
+            for *_, text in group:
                 stream.write(text.encode())
         system.move(draft, target)
         files += 1

@@ -185,6 +185,8 @@ class Warehouse:
     def _scan(self, table: Table) -> DataFrame:
         if not self.exists(table):
             raise LookupError(f"database {self.database} has no table {table.name}")
+        # A stream writes through a session of its own, which this one's file listing would miss.
+        self.spark.catalog.refreshTable(self.name_of(table))
         return self.spark.table(self.name_of(table))
 
     def _describe(self, table: Table) -> dict:

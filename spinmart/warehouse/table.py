@@ -100,16 +100,14 @@ class Table:
         """Distribute and sort rows so that writing them gives few, well-filled, sorted files.
 
         Tasks take equal ranges of (folder, bucket, sort key). A hot bucket or folder is therefore
-        written by many tasks, each giving one file with its own stretch of the sort key.
+        written by many tasks, each giving one file with its own stretch of the sort key. Where
+        there is no order to keep, adaptive execution sizes the tasks.
         """
-        order = [F.col(self.partition_by)] if self.partition_by else []
-        if self.track_loads:
-            order.append(F.col(LOAD_ID))
-        if self.bucket_by:
-            order.append(F.pmod(F.hash(self.bucket_by), F.lit(self.buckets)))
-        order += map(F.col, self.sort_by)
-        if not order:
-            return rows.hint("rebalance")
+        folders = self.partition_columns
+        if not (self.bucket_by or self.sort_by):
+            return rows.hint("rebalance", *(folders if self.partition_by else ()))
+        buckets = [F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))] if self.bucket_by else []
+        order = [*folders, *buckets, *self.sort_by]
         # The source partition breaks ties, so that a range can end among equal rows.
         spread = rows.withColumn("_source", F.spark_partition_id())
         ranged = spread.repartitionByRange(*order, "_source").drop("_source")

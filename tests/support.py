@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from itertools import zip_longest
 
 import duckdb
+import pyarrow.parquet as pq
 
 from spinmart.crosscheck import load_sql
 from spinmart.schemas import EVENT_COLUMNS, SONG_COLUMNS, to_ddl
@@ -47,6 +48,17 @@ def song(song_id="S1", title="Alpha", artist_name="Ann", artist_id="A1", **other
     return {**names, "artist_id": artist_id, **others}
 
 
+def read_rows(data_dir, table):
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def complete_plays(data_dir, *columns, table="event_stg"):
+    """The given columns of those plays in which none of them is null."""
+    events = pq.read_table(f"{data_dir}/{table}.parquet", columns=["page", *columns])
+    rows = zip(*events.to_pydict().values())
+    return [row[1:] for row in rows if row[0] == "NextSong" and None not in row]
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings within a block."""

@@ -2,7 +2,11 @@
 
 import pytest
 
+from spinmart.analytics import jobs as analytics
+from spinmart.incremental import jobs as incremental
 from spinmart.plans import jobs as plans
+from spinmart.quality import jobs as quality
+from spinmart.streaming import jobs as streaming
 from spinmart.warehouse import jobs as warehouse
 from tests.support import assert_matches_sql, without_broadcasts
 
@@ -27,6 +31,51 @@ STATEMENTS = {
     plans.star_not_null_gate: "strict_insert_outcomes",
     plans.load_all_or_nothing: "strict_folder_loads",
     plans.load_logs_by_prefix: "files_loaded_by_prefix",
+    quality.load_reject_report: "rejected_records",
+    quality.json_key_drift: "key_drift",
+    quality.log_arrival_lag: "arrival_lag",
+    quality.staging_column_profile: "column_profile",
+    quality.overlong_text_report: "overlong_texts",
+    quality.primary_key_report: "repeated_keys",
+    quality.distribution_key_skew: "distribution_skew",
+    quality.fact_reconciliation_daily: "daily_reconciliation",
+    quality.catalog_match_report: "mismatched_tracks",
+    quality.songplays_best_match: "best_matches",
+    quality.unmatched_title_suggestions: "title_suggestions",
+    incremental.staging_dedup_merge: "merged_events",
+    incremental.songplays_incremental_merge: "merged_facts",
+    incremental.dimensions_insert_new: "dimension_growth",
+    incremental.users_current_upsert: "current_users",
+    incremental.user_level_history: "level_periods",
+    incremental.songs_catalog_upsert: "current_songs",
+    incremental.artists_one_row_per_id: "settled_artists",
+    incremental.daily_plays_restatement: "restated_days",
+    incremental.closed_account_erasure: "erased_rows",
+    analytics.weekly_song_chart: "weekly_chart",
+    analytics.top_artists_by_location: "local_favourites",
+    analytics.plays_calendar_cube: "calendar_cube",
+    analytics.artist_monthly_share: "artist_shares",
+    analytics.platform_share_monthly: "platform_shares",
+    analytics.catalog_use_by_decade: "use_by_decade",
+    analytics.artist_map_grid: "artist_map",
+    analytics.active_users_rolling: "rolling_active_users",
+    analytics.user_listening_profile: "listening_profiles",
+    analytics.cohort_retention: "retention_by_cohort",
+    analytics.upgrade_funnel: "upgrade_steps",
+    analytics.session_summary: "session_summaries",
+    analytics.song_skip_rates: "skip_rates",
+    analytics.page_transitions: "page_moves",
+    analytics.peak_concurrent_plays: "daily_peak_load",
+    analytics.error_rate_hourly: "hourly_error_rates",
+    analytics.related_artists: "companions_of_artists",
+    analytics.frequent_artist_sets: "artist_sets",
+    streaming.stream_log_ingest: "ingested_files",
+    streaming.stream_songplays: "fact_rows",
+    streaming.stream_time_dimension: "time_rows",
+    streaming.stream_users_current: "user_status",
+    streaming.stream_trending_artists: "sliding_chart",
+    streaming.stream_listening_spells: "listening_spells",
+    streaming.stream_play_feedback: "play_feedback",
 }
 
 every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
