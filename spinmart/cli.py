@@ -12,17 +12,17 @@ from spinmart.sources import files, mapping
 from spinmart.warehouse import inventory, lifecycle
 from spinmart.warehouse.inserts import NotNullViolation
 from spinmart.warehouse.staging import BadRecordError
-from spinmart.warehouse.store import Warehouse
+from spinmart.warehouse.store import UnmanagedTableError, Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that ``argv`` names; a refused strict load ends with its reason."""
+    """Run the command that ``argv`` names; one that is refused ends with the reason."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spinmart").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (BadRecordError, NotNullViolation) as refusal:
+    except (BadRecordError, NotNullViolation, UnmanagedTableError) as refusal:
         raise SystemExit(str(refusal)) from refusal
 
 

@@ -22,6 +22,10 @@ _REPLACEMENT = "__next"
 _ID_FLOOR = "identity_floor"
 
 
+class UnmanagedTableError(Exception):
+    """A table was to be dropped or rewritten, but is only attached to the catalog."""
+
+
 class Warehouse:
     """One database in the session's catalog.
 
@@ -47,7 +51,7 @@ class Warehouse:
         if not spark.catalog.databaseExists(database):
             place = f"LOCATION {_sql_text(location)}" if location else ""
             spark.sql(f"CREATE DATABASE `{database}` {place}")
-            self._register_earlier_tables()
+            self._attach_earlier_tables()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -77,9 +81,18 @@ class Warehouse:
 
     def drop(self, table: Table) -> None:
         """Drop the table with its data; a missing table is no error."""
+        self.require_managed(table)
         for name in (table.name + _REPLACEMENT, table.name):
             self._drop(name)
 
+    def require_managed(self, table: Table) -> None:
+        """Refuse to go on if the table's files are not the catalog's own to remove."""
+        if self.exists(table) and self._describe(table)["type"] != "MANAGED":
+            raise UnmanagedTableError(
+                f"the catalog does not own the files of table {table.name}, so it is neither "
+                "dropped nor rewritten; use a metastore, or a new location"
+            )
+
     def as_stored(self, table: Table) -> Table:
         """The table with the bucketing and load tracking that the catalog records for it."""
         described = self._describe(table)
@@ -153,6 +166,7 @@ class Warehouse:
         until the new ones are all stored.
         """
         self.create(table)
+        self.require_managed(table)
         table = self.as_stored(table)
         replacement = table.name + _REPLACEMENT
         self._drop(replacement)
@@ -226,8 +240,8 @@ class Warehouse:
             f"ALTER TABLE {self._qualified(name)} SET TBLPROPERTIES ('{_ID_FLOOR}' = '{floor}')"
         )
 
-    def _register_earlier_tables(self) -> None:
-        """Register the tables that an earlier application left in the database's folder.
+    def _attach_earlier_tables(self) -> None:
+        """Attach, as external tables, those that an earlier application left in the folder.
 
         Without a metastore the catalog forgets them when the application ends, which is why each
         table keeps its definition beside its data. Other folders are left alone.
@@ -235,14 +249,11 @@ class Warehouse:
         pattern = f"{filesystem.escape_glob(self._folder())}/*/{_DEFINITION_FILE}"
         for path in filesystem.glob(self.spark, pattern):
             folder = path.rpartition("/")[0]
-            name = folder.rpartition("/")[2]
+            name = self._qualified(folder.rpartition("/")[2])
             definition = filesystem.read_text(self.spark, path)
-            # A managed table cannot be created over existing files, but it can be pointed at them.
-            self.spark.sql(f"CREATE TABLE {self._qualified('_found')} {definition}")
-            self.spark.sql(f"ALTER TABLE {self._qualified('_found')} SET LOCATION {_sql_text(folder)}")
-            self._rename("_found", name)
+            self.spark.sql(f"CREATE TABLE {name} {definition} LOCATION {_sql_text(folder)}")
             if "PARTITIONED BY" in definition:
-                self.spark.catalog.recoverPartitions(self._qualified(name))
+                self.spark.catalog.recoverPartitions(name)
 
 
 def _sql_text(text: str) -> str:

@@ -3,6 +3,8 @@
 import math
 from contextlib import contextmanager
 from itertools import zip_longest
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow.parquet as pq
@@ -48,6 +50,17 @@ def song(song_id="S1", title="Alpha", artist_name="Ann", artist_id="A1", **other
     return {**names, "artist_id": artist_id, **others}
 
 
+def write_files(folder, texts):
+    for name, text in texts.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, encoding="utf-8")
+
+
+def stored_files(warehouse, table):
+    return sorted(Path(unquote(urlparse(uri).path)) for uri in warehouse.read(table).inputFiles())
+
+
 def read_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
