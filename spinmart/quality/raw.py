@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spinmart import scratch
 from spinmart.functions.timestamps import on_calendar, utc_date
 from spinmart.schemas import EVENT_COLUMNS
-from spinmart.sources.records import is_good, value_kinds
+from spinmart.sources.records import is_good, object_shapes
 
 
 def key_drift(raw: DataFrame) -> DataFrame:
@@ -14,13 +14,12 @@ def key_drift(raw: DataFrame) -> DataFrame:
 
     A fixed schema silently ignores a new or misspelt key; here it shows up as a row.
     """
-    # A null entry is added to each object, so that the same pass counts the objects too.
-    entries = value_kinds(raw.select("source", "body")).select(
-        "source", F.inline(F.array_append("kinds", F.lit(None)))
-    )
-    counts = scratch.materialize(
-        entries.groupBy("source", "json_key", "kind").agg(F.count("*").alias("records")), "keys"
+    # A null entry is added to each shape, so that the same pass counts the objects too.
+    entries = object_shapes(raw.select("source", "body"), ["source"]).select(
+        "source", "records", F.inline(F.array_append("kinds", F.lit(None)))
     )
+    counts = entries.groupBy("source", "json_key", "kind").agg(F.sum("records").alias("records"))
+    counts = scratch.materialize(counts, "keys")
     objects = counts.where(F.col("kind").isNull()).selectExpr("source", "records AS objects")
     return (
         counts.where(F.col("kind").isNotNull())

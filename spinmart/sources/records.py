@@ -5,7 +5,7 @@ ignores whatever follows the first object. So values are read as text and conver
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,66 +50,89 @@ def parse_records(raw: DataFrame, columns: Columns, mapping: KeyMapping) -> Data
     ``reason`` is null for a good record. Otherwise it is ``not_an_object``, or ``bad_number``
     with the first offending column in ``column_name``.
     """
-    keys = list(dict.fromkeys([_END_KEY, *mapping.values()]))
-    exact_keys = [
-        key for name, key in mapping.items() if columns[name] in INTEGER_TYPES | {"string"}
+    objects, texts = _with_texts(raw.where(~is_blank(F.col("body"))), columns, mapping)
+    converted, numbers = _with_numbers(objects, columns, texts)
+    offenders = [
+        F.when(numbers[name].isNull() & (texts[name] != ""), name)
+        for name in columns
+        if name in numbers
     ]
-    objects = _with_object(
-        raw.where(~is_blank(F.col("body"))),
-        _quote_fractions(F.col("body"), exact_keys),
-        _text_fields(keys),
-        # Fields are renamed by position, as Spark cannot tell apart names that differ in case.
-        _text_fields([_END_KEY, *(f"key_{position}" for position in range(1, len(keys)))]),
-    )
-    fields = objects.schema["object"].dataType.fieldNames()
-    field_of = {name: f"object.{fields[keys.index(key)]}" for name, key in mapping.items()}
-
-    values, offenders = {}, []
-    for name, data_type in columns.items():
-        if name not in field_of:
-            values[name] = F.lit(None).cast(data_type)
-        elif data_type == "string":
-            values[name] = F.col(field_of[name])
-        else:
-            text = F.col(field_of[name])
-            values[name] = parse_number(text, data_type)
-            offenders.append(F.when(F.col(name).isNull() & (text != ""), name))
-
     first_offender = F.coalesce(*offenders, F.lit(None).cast("string"))
-    reason = F.when(F.col("object").isNull(), NOT_AN_OBJECT).when(
-        F.col("column_name").isNotNull(), BAD_NUMBER
-    )
-    return (
-        _computed_once(objects, values)
-        .withColumn("column_name", first_offender)
-        .select(*raw.columns, *columns, reason.alias("reason"), "column_name")
+    reason = F.when(F.isnull("object"), NOT_AN_OBJECT).when(first_offender.isNotNull(), BAD_NUMBER)
+    return converted.select(
+        *raw.columns,
+        *(numbers.get(name, texts[name]).alias(name) for name in columns),
+        reason.alias("reason"),
+        first_offender.alias("column_name"),
     )
 
 
-def value_kinds(raw: DataFrame) -> DataFrame:
-    """Keep the bodies that are one JSON object, and list their (json_key, kind) in ``kinds``.
+def object_shapes(raw: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Count the bodies that are one JSON object, by ``keys`` and by their shape.
 
+    The result has ``keys``, ``records`` and ``kinds``, a list of each top-level (json_key, kind).
     The kinds are ``string``, ``number``, ``boolean``, ``null``, ``object`` and ``array``.
     """
     # Read as text, "1" and 1 look alike, so every string first gets an "s" put in front.
     tagged = F.regexp_replace("body", _JSON_STRING, '"s$1"')
     text_map = MapType(StringType(), StringType())
-    objects = _with_object(raw, tagged, text_map, text_map).where(F.col("object").isNotNull())
+    initials = F.transform(F.map_values("object"), lambda value: F.substring(value, 1, 1))
+    shapes = (
+        _with_object(raw, tagged, text_map, text_map)
+        .where(F.col("object").isNotNull())
+        .groupBy(*keys, F.map_keys("object").alias("names"), initials.alias("initials"))
+        .agg(F.count("*").alias("records"))
+    )
 
-    def entry(tagged_key: Column) -> Column:
-        first = F.substring(F.col("object")[tagged_key], 1, 1)
+    def entry(name: Column) -> Column:
+        initial = F.get("initials", F.array_position("names", name).cast("int") - 1)
         kind = (
-            F.when(first == "s", "string")
-            .when(first.isNull(), "null")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
+            F.when(initial == "s", "string")
+            .when(initial.isNull(), "null")
+            .when(initial == "{", "object")
+            .when(initial == "[", "array")
+            .when(initial.isin("t", "f"), "boolean")
             .otherwise("number")
         )
-        return F.struct(F.substr(tagged_key, F.lit(2)).alias("json_key"), kind.alias("kind"))
+        return F.struct(F.substr(name, F.lit(2)).alias("json_key"), kind.alias("kind"))
+
+    kinds = F.transform(F.array_distinct("names"), entry)
+    return shapes.select(*keys, "records", kinds.alias("kinds"))
+
+
+def _with_texts(
+    raw: DataFrame, columns: Columns, mapping: KeyMapping
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Parse the bodies into ``object``, and tell where in it each column's text is."""
+    keys = list(dict.fromkeys([_END_KEY, *mapping.values()]))
+    # Fields are renamed by position, as Spark cannot tell apart names that differ in case.
+    fields = [_END_KEY, *(f"key_{position}" for position in range(1, len(keys)))]
+    exact = [key for name, key in mapping.items() if columns[name] in INTEGER_TYPES | {"string"}]
+    body = _quote_fractions(F.col("body"), exact)
+    texts = dict.fromkeys(columns, F.lit(None).cast("string"))
+    texts.update({name: F.col(f"object.{fields[keys.index(key)]}") for name, key in mapping.items()})
+    return _with_object(raw, body, _text_fields(keys), _text_fields(fields)), texts
+
+
+def _with_numbers(
+    rows: DataFrame, columns: Columns, texts: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Convert the texts of the number columns, and tell where each column's number is.
+
+    Columns of one type are converted as one array. Written out one by one, they would make a
+    generated method that is too long for the JVM to compile.
+    """
+
+    def converted(names: list[str], data_type: str) -> Column:
+        listed = F.array(*(texts[name] for name in names))
+        return F.transform(listed, lambda text: parse_number(text, data_type))
 
-    kinds = F.transform(F.array_distinct(F.map_keys("object")), entry)
-    return objects.select(*raw.columns, kinds.alias("kinds"))
+    arrays, numbers = {}, {}
+    for data_type in sorted(set(columns.values()) - {"string"}):
+        names = [name for name in columns if columns[name] == data_type]
+        arrays[f"_{data_type}s"] = converted(names, data_type)
+        numbers.update({name: F.get(f"_{data_type}s", place) for place, name in enumerate(names)})
+    return _computed_once(rows, arrays) if arrays else rows, numbers
 
 
 def _text_fields(names: Iterable[str]) -> StructType:
@@ -120,9 +143,10 @@ def _quote_fractions(body: Column, keys: list[str]) -> Column:
     """Quote the bare fractions under ``keys``, which the parser would pass through a double."""
     if not keys:
         return body
-    any_key = "|".join(re.escape(key) for key in keys)
-    pattern = rf'([{{,]\s*+"(?:{any_key})"\s*+:\s*+)({_FRACTION_OR_EXPONENT})'
-    return F.regexp_replace(body, pattern, '$1"$2"')
+    # The value is looked at before the key, as few values are fractions.
+    after_key = "|".join(rf'(?<=[^\\]"{re.escape(key)}")' for key in keys)
+    pattern = rf'"(?=\s*+:\s*+-?[0-9]++[.eE])(?:{after_key})\s*+:\s*+({_FRACTION_OR_EXPONENT})'
+    return F.regexp_replace(body, pattern, '":"$1"')
 
 
 def _with_object(raw: DataFrame, text: Column, read_as: DataType, kept_as: DataType) -> DataFrame:
