@@ -4,7 +4,7 @@ Windows here run over a user's different days, so even the busiest account bring
 than the calendar has days.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinmart import scratch
@@ -37,7 +37,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
     )
 
-    def within(days: int, counted: str) -> F.Column:
+    def within(days: int, counted: str) -> Column:
         return F.sum(F.when(F.col("age") < days, F.col(counted)))
 
     return (
@@ -116,7 +116,7 @@ def upgrade_steps(events: DataFrame) -> DataFrame:
     """
     dated = _dated(events)
 
-    def played_at(level: str) -> F.Column:
+    def played_at(level: str) -> Column:
         return F.when(F.col("level") == level, F.col("ts"))
 
     def first_visit(page: str, step_before: DataFrame) -> DataFrame:

@@ -5,12 +5,16 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from spinmart.incremental import erasure
 from spinmart.plans import runs
 from spinmart.registry import all_jobs
 from spinmart.session import get_session
 from spinmart.sources import files, mapping
+from spinmart.streaming import loads
+from spinmart.streaming.runner import Target
 from spinmart.warehouse import inventory, lifecycle
 from spinmart.warehouse.inserts import NotNullViolation
+from spinmart.warehouse.model import EVENT_STG
 from spinmart.warehouse.staging import BadRecordError
 from spinmart.warehouse.store import UnmanagedTableError, Warehouse
 
@@ -58,6 +62,35 @@ def _load(options: argparse.Namespace) -> None:
     _print_counts(warehouse)
 
 
+def _merge(options: argparse.Namespace) -> None:
+    """Append raw files to staging, and only the rows that it lacks to the star."""
+    warehouse = _warehouse(options)
+    runs.merging_run(warehouse, _delivery(options), options.run_id)
+    _print_counts(warehouse)
+
+
+def _watch(options: argparse.Namespace) -> None:
+    """Stage the log files that appear in a folder, each exactly once."""
+    spark = get_session()
+    target = Target(_warehouse(options), options.checkpoint, options.interval)
+    lines = files.watch_lines(spark, options.folder, options.files_per_batch)
+    loads.ingest_logs(lines, mapping.from_file(spark, options.paths), target).awaitTermination()
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Delete from every table the rows of users who closed their account."""
+    warehouse = _warehouse(options)
+    for done in erasure.erase_users(warehouse, erasure.closed_accounts(warehouse.read(EVENT_STG))):
+        print(f"{done.table_name:24} {done.rows_deleted:>15,} rows of {done.users_deleted:,} users")
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite every table as few, well-ordered files. No run or stream may be unfinished."""
+    warehouse = _warehouse(options)
+    for table in warehouse.tables():
+        warehouse.compact(table)
+
+
 def _jobs(_options: argparse.Namespace) -> None:
     """List the jobs that run over a data set folder."""
     for name, job in all_jobs().items():
@@ -99,14 +132,18 @@ def _parser() -> argparse.ArgumentParser:
 
     new_tables = argparse.ArgumentParser(add_help=False)
     new_tables.add_argument(
-        "--track-loads", action="store_true", help="allow restartable runs and streams"
+        "--track-loads", action="store_true", help="allow restartable runs, merging and streams"
     )
 
-    raw = argparse.ArgumentParser(add_help=False)
+    paths = argparse.ArgumentParser(add_help=False)
+    paths.add_argument("--paths", required=True, help="JSON file with the event columns' paths")
+
+    raw = argparse.ArgumentParser(add_help=False, parents=[paths])
     raw.add_argument("--logs", required=True, help="path prefix of the event logs")
     raw.add_argument("--songs", required=True, help="path prefix of the catalog files")
-    raw.add_argument("--paths", required=True, help="JSON file with the event columns' paths")
-    raw.add_argument("--strict", action="store_true", help="fail instead of quarantining")
+
+    strict = argparse.ArgumentParser(add_help=False)
+    strict.add_argument("--strict", action="store_true", help="fail instead of quarantining")
 
     parser = argparse.ArgumentParser(prog="spinmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -118,13 +155,22 @@ def _parser() -> argparse.ArgumentParser:
 
     add("create", _create, target, new_tables)
     add("reset", _reset, target, new_tables)
-    add("refresh", _refresh, target, new_tables, raw)
-    load = add("load", _load, target, raw)
+    add("refresh", _refresh, target, new_tables, raw, strict)
+    load = add("load", _load, target, raw, strict)
     load.add_argument("--run-id", help="makes the run restartable under this name")
     load.add_argument("--stop-after", metavar="TABLE", help="pause after this table")
+    merge = add("merge", _merge, target, raw)
+    merge.add_argument("--run-id", required=True, help="a name that is new for each delivery")
+    watch = add("watch", _watch, target, paths)
+    watch.add_argument("--folder", required=True, help="where log files appear")
+    watch.add_argument("--checkpoint", required=True, help="where the stream saves its progress")
+    watch.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    watch.add_argument("--files-per-batch", type=int, help="the most files that a batch takes")
+    add("erase", _erase, target)
+    add("compact", _compact, target)
     add("jobs", _jobs)
     run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="the data set folder")
+    run.add_argument("--data", required=True, help="a data set folder, or a warehouse's folder")
     run.add_argument("--output", help="a new folder in which to save the result as Parquet")
     return parser

@@ -1,23 +1,17 @@
-"""Integer arithmetic that stays exact, and strict reading of numbers from JSON text."""
+"""Integer arithmetic that stays exact, and guards against missing or endless values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TYPES = frozenset({"smallint", "int", "bigint"})
-
-# The number grammar of JSON; the groups are the whole digits, the fraction and the exponent.
-_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
-_PLAIN_WHOLE_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.0+)?\z"
-
 
 def truncating_div(value: Column, divisor: int) -> Column:
     """Divide integers, cutting toward zero. Spark's ``/`` would go through doubles."""
     return F.call_function("div", value, F.lit(divisor))
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Divide integers, going down for negative values too."""
-    return truncating_div(value, divisor) - (value % divisor < 0).cast("int")
+def floor_div(value: str, divisor: int) -> Column:
+    """Divide an integer column or SQL expression, going down for negative values too."""
+    return F.expr(f"({value}) div {divisor} - CAST(({value}) % {divisor} < 0 AS int)")
 
 
 def is_finite(value: Column) -> Column:
@@ -28,28 +22,3 @@ def is_finite(value: Column) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """Sum that gives 0 instead of null for a group without values."""
     return F.coalesce(F.sum(value), F.lit(0))
-
-
-def parse_number(text: Column, data_type: str) -> Column:
-    """Read a JSON number as ``data_type``; null if it is no such number or does not fit.
-
-    Integer types take only whole values, in any spelling: ``12``, ``12.0`` or ``1.2e1``. A cast
-    would be laxer: it accepts padding, ``+1``, ``NaN`` and ``1d``, and turns ``1e999`` infinite.
-    """
-    if data_type in INTEGER_TYPES:
-        plain = F.substring_index(text, ".", 1).try_cast(data_type)
-        return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), plain).when(
-            text.rlike(_JSON_NUMBER), _whole_value(text).try_cast(data_type)
-        )
-    value = text.try_cast(data_type)
-    return F.when(text.rlike(_JSON_NUMBER) & is_finite(value), value)
-
-
-def _whole_value(number: Column) -> Column:
-    """The value of a JSON number if it is whole. Digits decide, so no precision is lost."""
-    whole, fraction, exponent = (F.regexp_extract(number, _JSON_NUMBER, i) for i in (1, 2, 3))
-    significant_digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
-    digits_before_point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
-    return F.when(significant_digits == 0, 0).when(
-        digits_before_point.between(significant_digits, 38), number.try_cast("decimal(38,0)")
-    )

@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 _LONGEST_CODE_POINT_BYTES = 4
 
 
+def sql_literal(text: str) -> str:
+    """Write a text as a literal of Spark SQL."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
+
+
 def is_blank(text: Column) -> Column:
     """True for the empty text and for text made only of white space."""
     return ~text.rlike(r"(?U)\S")
@@ -13,7 +19,8 @@ def is_blank(text: Column) -> Column:
 
 def fold(text: Column) -> Column:
     """Lower-case a text, strip its spaces at both ends and make inner runs of spaces one."""
-    return F.regexp_replace(F.trim(F.lower(text)), " {2,}", " ")
+    squeezed = F.when(text.contains("  "), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
+    return F.lower(F.trim(squeezed))
 
 
 def fit_to_bytes(text: Column, limit: int) -> Column:

@@ -30,7 +30,7 @@ def elapsed_ms(earlier: str, later: str) -> Column:
 
 def on_calendar(millis: str) -> Column:
     """True if the column lies within the years 1 to 9999; Parquet scans can push this down."""
-    return F.col(millis).between(epoch_ms(datetime.min), epoch_ms(datetime.max))
+    return F.expr(f"{millis} >= {epoch_ms(datetime.min)} AND {millis} <= {epoch_ms(datetime.max)}")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
@@ -45,12 +45,12 @@ def start_time(millis: str) -> Column:
 
 def epoch_hour(millis: str) -> Column:
     """The number of the clock hour, counted from the start of 1970."""
-    return floor_div(F.col(millis), HOUR_MS)
+    return floor_div(millis, HOUR_MS)
 
 
 def epoch_day(millis: str) -> Column:
     """The number of the UTC day, counted from the start of 1970."""
-    return floor_div(F.col(millis), DAY_MS)
+    return floor_div(millis, DAY_MS)
 
 
 def utc_date(millis: str) -> Column:
@@ -58,6 +58,12 @@ def utc_date(millis: str) -> Column:
     return F.when(on_calendar(millis), F.date_from_unix_date(epoch_day(millis).cast("int")))
 
 
+def nearest_date(millis: str) -> Column:
+    """Like :func:`utc_date`, but an instant beyond the calendar gets its first or last date."""
+    clamped = f"greatest(least({millis}, {epoch_ms(datetime.max)}), {epoch_ms(datetime.min)})"
+    return F.date_from_unix_date(epoch_day(clamped).cast("int"))
+
+
 def week_start(moment: Column) -> Column:
     """The Monday of the week of a date or zoneless timestamp."""
     return F.trunc(moment.cast("date"), "week")

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from spinmart.functions.events import is_play
 from spinmart.functions.timestamps import on_calendar
-from spinmart.incremental.ledger import event_ledger, in_partitions, merge_events
+from spinmart.incremental.ledger import merge_events
+from spinmart.schemas import EVENT_COLUMNS
+from spinmart.warehouse.days import dated_table, on_days
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import LOAD_ID, Table
 
 # Different listeners cannot be added up across loads, so the counted plays themselves are kept.
-COUNTED_PLAYS = event_ledger("counted_plays")
+COUNTED_PLAYS = dated_table("counted_plays", EVENT_COLUMNS)
 
 # restated_by is the load that last wrote the day, and plays_before the count without that load.
 DAILY_PLAYS = Table(
@@ -34,8 +36,8 @@ def restate_days(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     touched_days = merge_events(warehouse, plays, load_id, COUNTED_PLAYS)
     summary = (
         warehouse.read_loads(COUNTED_PLAYS)
-        .where(in_partitions(COUNTED_PLAYS, touched_days))
-        .groupBy(F.col("event_day").alias("play_day"))
+        .where(on_days(touched_days))
+        .groupBy(F.col("day").alias("play_day"))
         .agg(
             F.count("*").alias("plays"),
             F.count_if(F.col("level") == "paid").alias("paid_plays"),

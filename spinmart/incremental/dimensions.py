@@ -2,16 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinmart.frames import union_all
 from spinmart.functions.numbers import sum_or_zero
+from spinmart.functions.timestamps import start_time
 from spinmart.incremental.ledger import insert_unseen
-from spinmart.operators.joins import union_all
 from spinmart.parallel import run_together
 from spinmart.warehouse.inserts import Staged, admitted_rows, quarantine
 from spinmart.warehouse.inventory import label
-from spinmart.warehouse.model import DIMENSIONS
+from spinmart.warehouse.model import DIMENSIONS, TIME
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import LOAD_ID, Table
 
@@ -20,11 +21,12 @@ def extend_dimension(
     warehouse: Warehouse, table: Table, delivery: Staged, load_id: str | None = None
 ) -> None:
     """Insert the delivery's rows that the dimension lacks, and quarantine those without a key."""
-    writes = [
-        partial(insert_unseen, warehouse, table, admitted_rows(table, delivery), load_id),
-        partial(quarantine, warehouse, table, delivery, load_id),
-    ]
-    run_together(warehouse.spark, writes)
+
+    def insert() -> None:
+        nearby = _in_weeks_of(delivery.events) if table.name == TIME.name else None
+        insert_unseen(warehouse, table, admitted_rows(table, delivery), load_id, nearby)
+
+    run_together(warehouse.spark, [insert, partial(quarantine, warehouse, table, delivery, load_id)])
 
 
 def extend_dimensions(warehouse: Warehouse, delivery: Staged, load_id: str | None = None) -> None:
@@ -54,3 +56,10 @@ def growth_report(warehouse: Warehouse, delivery: Staged, load_id: str) -> DataF
         )
 
     return union_all(map(growth, DIMENSIONS))
+
+
+def _in_weeks_of(events: DataFrame) -> Column:
+    """A filter that prunes the time dimension to the years and weeks in which ``events`` fall."""
+    days = events.select(start_time("ts").cast("date").alias("day"))
+    years, weeks = days.selectExpr("collect_set(year(day))", "collect_set(weekofyear(day))").first()
+    return F.col("year").isin(years) & F.col("week").isin(weeks)

@@ -1,6 +1,5 @@
 """Deleting the rows of users who closed their account."""
 
-from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -11,12 +10,9 @@ from spinmart import scratch
 from spinmart.functions.events import CLOSING_PAGE, present
 from spinmart.functions.numbers import sum_or_zero
 from spinmart.parallel import run_together
-from spinmart.warehouse.model import EVENT_STG, QUARANTINES, SONGPLAYS, TIME, USERS
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import Table
 
-PERSONAL_TABLES = (EVENT_STG, SONGPLAYS, USERS, QUARANTINES[SONGPLAYS.name], QUARANTINES[TIME.name])
-
 
 class Erasure(NamedTuple):
     """What an erasure did to one table."""
@@ -35,15 +31,18 @@ def closed_accounts(events: DataFrame) -> DataFrame:
     return closings.select("userid").distinct()
 
 
-def erase_users(
-    warehouse: Warehouse, users: DataFrame, tables: Iterable[Table] = PERSONAL_TABLES
-) -> list[Erasure]:
-    """Remove all rows of ``users`` from the stored files of those ``tables`` that exist.
+def personal_tables(warehouse: Warehouse) -> list[Table]:
+    """Every stored table with a ``userid``, so that quarantines and ledgers are not forgotten."""
+    return [table for table in warehouse.tables() if "userid" in table.columns]
+
+
+def erase_users(warehouse: Warehouse, users: DataFrame) -> list[Erasure]:
+    """Remove all rows of ``users`` from the stored files of the :func:`personal_tables`.
 
     Other rows keep their ids and their layout. A table without such rows is not rewritten.
     """
     users = scratch.materialize(users.select("userid").distinct(), "erased-users")
-    erasures = (partial(_erase, warehouse, table, users) for table in filter(warehouse.exists, tables))
+    erasures = (partial(_erase, warehouse, table, users) for table in personal_tables(warehouse))
     return run_together(warehouse.spark, erasures)
 
 

@@ -11,20 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions.events import TRACK, is_play, present
-from spinmart.incremental.ledger import event_ledger, insert_unseen, merge_events
+from spinmart.incremental.ledger import insert_unseen, merge_events
 from spinmart.parallel import run_together
 from spinmart.warehouse import journal, star
-from spinmart.warehouse.inserts import Staged
-from spinmart.warehouse.model import QUARANTINES, SONGPLAYS
+from spinmart.warehouse.inserts import Staged, set_aside
+from spinmart.warehouse.model import KNOWN_ENTRIES, KNOWN_PLAYS, SONGPLAYS
 from spinmart.warehouse.store import Warehouse
-from spinmart.warehouse.table import Table
 
-KNOWN_PLAYS = event_ledger("known_plays")
-KNOWN_ENTRIES = Table(
-    "known_entries",
-    {"song": "string", "artist": "string", "songid": "string", "artistid": "string"},
-    track_loads=True,
-)
 MERGED_SONGPLAYS = SONGPLAYS.extended(origin="string").tracked()
 
 
@@ -34,13 +27,15 @@ def merge_songplays(
     """Add the facts that a delivery makes possible; a load that is finished already is skipped.
 
     A fact's ``origin`` is ``late_song`` if its play was known before. Otherwise it is ``new_play``,
-    or ``initial`` in the load that first fills the table.
+    or ``initial`` in the load that first fills the table. A fact table that was created without
+    that column does not keep it.
     """
     merge = partial(_merge, warehouse, delivery, load_id, "initial" if initial else "new_play")
     journal.run_steps(warehouse, load_id, {"merge_songplays": merge})
 
 
-def _merge(warehouse: Warehouse, delivery: Staged, load_id: str, origin: str) -> None:
+def remember(warehouse: Warehouse, delivery: Staged, load_id: str) -> None:
+    """Enter a delivery's plays and catalog entries into the ledgers, without adding any fact."""
     plays = delivery.events.where(is_play() & present(*TRACK))
     entries = star.catalog_entries(delivery.songs)
     ledgers = [
@@ -49,6 +44,10 @@ def _merge(warehouse: Warehouse, delivery: Staged, load_id: str, origin: str) ->
     ]
     run_together(warehouse.spark, ledgers)
 
+
+def _merge(warehouse: Warehouse, delivery: Staged, load_id: str, origin: str) -> None:
+    remember(warehouse, delivery, load_id)
+
     def new_pairs(wanted: Column) -> DataFrame:
         of_new_plays = star.match_plays(
             warehouse.read_load(KNOWN_PLAYS, load_id).where(wanted), warehouse.read(KNOWN_ENTRIES)
@@ -61,12 +60,9 @@ def _merge(warehouse: Warehouse, delivery: Staged, load_id: str, origin: str) ->
             of_new_entries.withColumn("origin", F.lit("late_song"))
         )
 
-    def store(table: Table, wanted: Column) -> None:
-        names = [name for name in table.columns if name != table.identity]
-        warehouse.append(table, new_pairs(wanted).select(*names), load_id)
-
+    loadable = star.is_loadable()
     writes = [
-        partial(store, MERGED_SONGPLAYS, star.is_loadable()),
-        partial(store, QUARANTINES[SONGPLAYS.name], ~star.is_loadable()),
+        lambda: warehouse.append(MERGED_SONGPLAYS, new_pairs(loadable), load_id),
+        lambda: set_aside(warehouse, SONGPLAYS, new_pairs(~loadable).drop("origin"), load_id),
     ]
     run_together(warehouse.spark, writes)

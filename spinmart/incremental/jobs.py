@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinmart.frames import literal_rows
 from spinmart.incremental import current, daily, dimensions, erasure, facts, ledger, levels
 from spinmart.parallel import run_together
 from spinmart.schemas import EVENT_COLUMNS
@@ -97,4 +98,5 @@ def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     run_together(spark, (partial(warehouse.append, *content) for content in contents))
     closed = erasure.closed_accounts(data.events().unionByName(data.new_events()))
-    return spark.createDataFrame(erasure.erase_users(warehouse, closed))
+    columns = dict.fromkeys(erasure.Erasure._fields, "bigint") | {"table_name": "string"}
+    return literal_rows(spark, erasure.erase_users(warehouse, closed), **columns)

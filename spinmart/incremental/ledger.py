@@ -1,61 +1,44 @@
 """Tables that only grow, and hold each different row once."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from spinmart.functions.timestamps import utc_date
 from spinmart.operators.joins import unseen_rows
 from spinmart.schemas import EVENT_COLUMNS
+from spinmart.warehouse.days import Days, dated_table, days_of, on_days, with_day
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import Table
 
-
-def event_ledger(name: str) -> Table:
-    """A table of whole events with a folder per UTC day, and one for events without a time."""
-    columns = {**EVENT_COLUMNS, "event_day": "date"}
-    return Table(name, columns, partition_by="event_day", sort_by=("ts",), track_loads=True)
-
-
-EVENTS = event_ledger("events")
-
-
-def partitions_of(table: Table, rows: DataFrame) -> set:
-    """The table's partitions that ``rows`` fall into. They are calendar periods, and so few."""
-    return {row[0] for row in rows.select(table.partition_by).distinct().collect()}
-
-
-def in_partitions(table: Table, values: Collection) -> Column:
-    """A filter with which the catalog skips every other partition."""
-    name, data_type = table.partition_by, table.columns[table.partition_by]
-    literals = [f"CAST('{value}' AS {data_type})" for value in values if value is not None]
-    listed = F.expr(f"{name} IN ({', '.join(literals)})") if literals else F.lit(False)
-    return listed | F.col(name).isNull() if None in values else listed
+EVENTS = dated_table("events", EVENT_COLUMNS)
 
 
 def insert_unseen(
-    warehouse: Warehouse, table: Table, offered: DataFrame, load_id: str | None = None
-) -> set:
+    warehouse: Warehouse,
+    table: Table,
+    offered: DataFrame,
+    load_id: str | None = None,
+    nearby: Column | None = None,
+) -> None:
     """Append the different rows of ``offered`` that equal no stored row, nulls being equal.
 
-    Only the partitions that the offer falls into are compared, however long the table's history.
-    They are returned.
+    ``nearby`` narrows the comparison to the stored rows among which an equal one could be, so that
+    the work does not grow with the table's history.
     """
     warehouse.create(table.tracked() if load_id else table)
     stored = warehouse.read_other_loads(table, load_id) if load_id else warehouse.read(table)
-    touched = set()
-    if table.partition_by:
-        touched = partitions_of(table, offered)
-        stored = stored.where(in_partitions(table, touched))
+    if nearby is not None:
+        stored = stored.where(nearby)
     warehouse.append(table, unseen_rows(offered, stored), load_id)
-    return touched
 
 
-def merge_events(warehouse: Warehouse, events: DataFrame, load_id: str, table: Table = EVENTS) -> set:
-    """Add the events that are not stored yet, however late, and return the days they were offered for.
+def merge_events(
+    warehouse: Warehouse, events: DataFrame, load_id: str, table: Table = EVENTS
+) -> Days:
+    """Add the events that are not stored yet, however late, and return the days of all offered.
 
     Events have no id, so two are the same event if all their columns are equal.
     """
-    offered = events.select(*EVENT_COLUMNS, utc_date("ts").alias("event_day"))
-    return insert_unseen(warehouse, table, offered, load_id)
+    offered = with_day(events.select(*EVENT_COLUMNS), utc_date("ts"))
+    days = days_of(offered)
+    insert_unseen(warehouse, table, offered, load_id, on_days(days))
+    return days

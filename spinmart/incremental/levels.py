@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart import scratch
+from spinmart.frames import union_all
 from spinmart.functions.events import present
 from spinmart.functions.timestamps import epoch_hour
-from spinmart.operators.joins import balanced_join, union_all
+from spinmart.operators.joins import balanced_join
 from spinmart.operators.sequences import with_next, with_previous, with_running_total
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import Table

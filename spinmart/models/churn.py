@@ -9,26 +9,29 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart import scratch
 from spinmart.functions.events import CLOSING_PAGE, is_play, present
-from spinmart.functions.timestamps import DAY_MS, epoch_day, epoch_ms
+from spinmart.functions.numbers import floor_div
+from spinmart.functions.timestamps import DAY_MS, epoch_ms
 
-_FEATURES = (
-    "log_plays",
-    "log_plays_7d",
-    "log_plays_28d",
-    "log_days",
-    "log_days_28d",
-    "idle_days",
-    "log_idle_days",
-    "paid_share",
-    "has_closed",
-)
-# Beyond this, being away longer says nothing more; it also keeps unset clocks from weighing in.
-_LONGEST_ABSENCE_DAYS = 90
+# Beyond 90 days, being away longer says nothing more; that also keeps unset clocks from weighing in.
+_IDLE_DAYS = "least(-max(last_seen), 90)"
+
+# Aggregates over a user's active days before some moment, which are numbered back from -1.
+_FEATURES = {
+    "log_plays": "log1p(sum(plays))",
+    "log_plays_7d": "log1p(sum(if(day >= -7, plays, 0)))",
+    "log_plays_28d": "log1p(sum(if(day >= -28, plays, 0)))",
+    "log_days": "log1p(count(*))",
+    "log_days_28d": "log1p(count_if(day >= -28))",
+    "idle_days": _IDLE_DAYS,
+    "log_idle_days": f"log1p({_IDLE_DAYS})",
+    "paid_share": "sum(paid_events) / sum(events)",
+    "has_closed": "sum(closings) > 0",
+}
 
 
 def churn_risks(events: DataFrame, cutoff: datetime, horizon_days: int = 28) -> DataFrame:
@@ -36,14 +39,14 @@ def churn_risks(events: DataFrame, cutoff: datetime, horizon_days: int = 28) ->
 
     ``churned`` tells whether the user really played nothing in the ``horizon_days`` that follow.
     """
-    cutoff_ms, horizon_ms = epoch_ms(cutoff), horizon_days * DAY_MS
+    days = scratch.materialize(_user_days(events, epoch_ms(cutoff), horizon_days), "user-days")
     examples, seen = scratch.materialize_and_measure(
-        _users_at(events, cutoff_ms - horizon_ms, horizon_ms),
+        _users_at(days, -horizon_days, horizon_days),
         "churn-examples",
         users=F.count("*"),
         churned=F.count_if("churned"),
     )
-    users = _users_at(events, cutoff_ms, horizon_ms)
+    users = _users_at(days, 0, horizon_days)
     if 0 < seen["churned"] < seen["users"]:
         assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
         labelled = examples.withColumn("label", F.col("churned").cast("double"))
@@ -57,34 +60,30 @@ def churn_risks(events: DataFrame, cutoff: datetime, horizon_days: int = 28) ->
     return users.select("userid", "plays_before", "churned", F.round(risk, 6).alias("risk"))
 
 
-def _users_at(events: DataFrame, moment_ms: int, horizon_ms: int) -> DataFrame:
-    """Each user's features from before a moment, and whether they were silent just after it."""
-    before = F.col("ts") < moment_ms
-
-    def recent(days: int) -> Column:
-        return before & (F.col("ts") >= moment_ms - days * DAY_MS)
-
-    def active_days(period: Column) -> Column:
-        return F.count_distinct(epoch_day("ts"), F.when(period, True))
-
-    last_seen = F.max(F.when(before, F.col("ts"))).cast("double")
-    idle_days = F.least((moment_ms - last_seen) / DAY_MS, F.lit(_LONGEST_ABSENCE_DAYS))
+def _user_days(events: DataFrame, cutoff_ms: int, horizon_days: int) -> DataFrame:
+    """Each user's activity per day, up to the horizon. Times are in days from the cutoff."""
+    since_cutoff = f"greatest(ts, {epoch_ms(datetime.min)}) - {cutoff_ms}"
     return (
-        events.where(present("userid") & (F.col("ts") < moment_ms + horizon_ms))
-        .groupBy("userid")
+        events.where(present("userid") & (F.col("ts") < cutoff_ms + horizon_days * DAY_MS))
+        .groupBy("userid", floor_div(since_cutoff, DAY_MS).alias("day"))
         .agg(
-            F.bool_or(before).alias("is_known"),
-            F.count_if(is_play() & before).alias("plays_before"),
-            (F.count_if(is_play() & ~before) == 0).alias("churned"),
-            F.log1p(F.count_if(is_play() & before)).alias("log_plays"),
-            F.log1p(F.count_if(is_play() & recent(7))).alias("log_plays_7d"),
-            F.log1p(F.count_if(is_play() & recent(28))).alias("log_plays_28d"),
-            F.log1p(active_days(before)).alias("log_days"),
-            F.log1p(active_days(recent(28))).alias("log_days_28d"),
-            idle_days.alias("idle_days"),
-            F.log1p(idle_days).alias("log_idle_days"),
-            F.avg(F.when(before, F.col("level").eqNullSafe("paid").cast("int"))).alias("paid_share"),
-            (F.count_if(before & (F.col("page") == CLOSING_PAGE)) > 0).alias("has_closed"),
+            F.count("*").alias("events"),
+            F.count_if(is_play()).alias("plays"),
+            F.count_if(F.col("level") == "paid").alias("paid_events"),
+            F.count_if(F.col("page") == CLOSING_PAGE).alias("closings"),
+            F.expr(f"max({since_cutoff}) / {DAY_MS} AS last_seen"),
         )
-        .where("is_known")
+    )
+
+
+def _users_at(days: DataFrame, moment: int, horizon_days: int) -> DataFrame:
+    """Each user's features from before the day ``moment``, and whether they were silent after."""
+    days = days.withColumns({name: F.col(name) - moment for name in ("day", "last_seen")})
+    features = (F.expr(aggregate).alias(name) for name, aggregate in _FEATURES.items())
+    known = days.where("day < 0").groupBy("userid")
+    played = days.where(f"day >= 0 AND day < {horizon_days} AND plays > 0")
+    return (
+        known.agg(F.sum("plays").alias("plays_before"), *features)
+        .join(played.selectExpr("userid", "false AS churned").distinct(), "userid", "left")
+        .fillna(True, "churned")
     )

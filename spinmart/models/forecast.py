@@ -34,12 +34,12 @@ def forecast_week(events: DataFrame, start: datetime) -> DataFrame:
     first_hour, past_the_hour = divmod(epoch_ms(start), HOUR_MS)
     if past_the_hour:
         raise ValueError(f"a forecast starts on a whole hour, not at {start}")
-    hour = epoch_hour("ts") - first_hour
     history = scratch.materialize(
         events.where(is_play() & on_calendar("ts") & (F.col("ts") < epoch_ms(start)))
+        .select((epoch_hour("ts") - first_hour).alias("hour"))
         .groupBy(
-            (-floor_div(hour, HOURS_PER_WEEK)).alias("weeks_ago"),
-            F.pmod(hour, HOURS_PER_WEEK).alias("slot"),
+            (-floor_div("hour", HOURS_PER_WEEK)).alias("weeks_ago"),
+            F.pmod("hour", HOURS_PER_WEEK).alias("slot"),
         )
         .agg(F.count("*").alias("plays")),
         "hourly-plays",

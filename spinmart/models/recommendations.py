@@ -1,92 +1,105 @@
-"""Song recommendations from a nearest-neighbour model.
+"""Song recommendations: what listeners of the same taste play.
 
-The model knows, for each artist, the tracks that listeners play right before or after that artist.
-A user is offered those of their favourite artists. Where that gives too few unheard tracks, the
-list is filled with the most widely heard ones, searched as far down as it takes.
+Tastes are learned by label propagation between listeners and artists. Each taste has a chart of all
+the tracks that its listeners play, and a listener is offered the highest ones they have not heard.
+That is exact and needs no list of candidates: someone who has heard n tracks finds ten new ones
+among any chart's first n + 10.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart import scratch
-from spinmart.analytics.sessions import play_sequence
 from spinmart.functions.events import TRACK, is_play, present
 from spinmart.operators.joins import balanced_join
 from spinmart.operators.ranking import top_per_group, with_position
+from spinmart.parallel import stage_width
 from spinmart.warehouse.table import Table
 
 RECOMMENDATIONS = Table(
     "song_recommendations",
     {"userid": "bigint", "place": "int", "song": "string", "artist": "string", "score": "double"},
     key=("userid", "place"),
-    sort_by=("userid", "place"),
+    cluster_by="userid",
 )
 
-# An artist's links count as if this many more had led nowhere, so that thin evidence weighs less.
-_PRIOR_LINKS = 20
 _POSITIONS_PER_BLOCK = 10_000
 _USER_TRACK = ["userid", *TRACK]
 
 
-def learn_neighbours(events: DataFrame, neighbours: int = 40) -> DataFrame:
-    """For each ``seed`` artist, the nearest tracks with the ``affinity`` of each.
+def recommend(events: DataFrame, places: int = 10) -> DataFrame:
+    """For every listener, ``places`` tracks they have not played, or all such tracks if fewer.
 
-    A link counts once per listener, so that a very busy account cannot dominate the model.
+    The whole part of a ``score`` is the track's listeners in the chart that it was taken from.
     """
-    links = (
-        play_sequence(events)
-        .where(present("next") & F.expr("(song, artist) <> (next.song, next.artist)"))
-        .selectExpr(
-            "userid",
-            "stack(2, artist, next.song, next.artist, next.artist, song, artist) AS (seed, song, artist)",
-        )
-        .groupBy("seed", *TRACK)
-        .agg(F.count_distinct("userid").alias("listeners"))
-    )
-    links = scratch.materialize(links, "track-links")
-    totals = links.groupBy("seed").agg((F.sum("listeners") + _PRIOR_LINKS).alias("total"))
-    nearest = top_per_group(links, ["seed"], [F.desc("listeners"), *TRACK], neighbours)
-    model = nearest.join(totals, "seed").selectExpr("seed", *TRACK, "listeners / total AS affinity")
-    return scratch.materialize(model, "neighbours")
-
-
-def recommend(events: DataFrame, places: int = 10, favourites: int = 25) -> DataFrame:
-    """For every listener, ``places`` tracks they have not played, or all such tracks if fewer."""
     plays = events.where(is_play() & present(*_USER_TRACK))
     heard = scratch.materialize(plays.select(*_USER_TRACK).distinct(), "heard")
-    tastes = heard.groupBy("userid", F.col("artist").alias("seed")).agg(F.count("*").alias("tracks"))
-    seeds = top_per_group(tastes, ["userid"], [F.desc("tracks"), F.xxhash64("seed")], favourites)
-    candidates = (
-        balanced_join(seeds, learn_neighbours(events), ["seed"])
-        .groupBy(*_USER_TRACK)
-        .agg(F.sum(F.col("tracks") * F.col("affinity")).alias("score"))
-    )
+    listeners = learn_tastes(heard)
+    charts = _charts(heard, listeners)
+    offered = balanced_join(_positions_to_visit(listeners, charts, places), charts, ["position"])
+    unheard = offered.join(heard, _USER_TRACK, "left_anti")
+    return top_per_group(unheard, ["userid"], ["position"], places).select(*RECOMMENDATIONS.columns)
+
 
-    def best_unheard(scored: DataFrame) -> DataFrame:
-        unheard = scored.join(heard, _USER_TRACK, "left_anti")
-        return top_per_group(unheard, ["userid"], [F.desc("score"), *TRACK], places)
+def learn_tastes(heard: DataFrame, passes: int = 2) -> DataFrame:
+    """Each ``userid`` of the (userid, song, artist) rows, with its ``tracks`` and its ``taste``.
 
-    personal = scratch.materialize(best_unheard(candidates).drop("place"), "personal")
-    filled = personal.unionByName(_popular_tracks(heard, personal, places))
-    best = best_unheard(filled.groupBy(*_USER_TRACK).agg(F.max("score").alias("score")))
-    return best.select(*RECOMMENDATIONS.columns)
+    Every artist starts as a taste of its own. In turns, listeners take the taste that stands out
+    among their artists, and artists the one that stands out among their listeners.
+    """
+    ties = heard.groupBy("userid", F.xxhash64("artist").alias("artist")).count()
+    ties, all_tracks = scratch.materialize(ties, "ties"), heard.count()
 
+    def sized(side: str) -> DataFrame:
+        return ties.groupBy(side).agg(F.sum("count").alias("tracks"))
 
-def _popular_tracks(heard: DataFrame, personal: DataFrame, places: int) -> DataFrame:
-    """For users with a short list, enough of the most heard tracks to hold ``places`` unheard ones.
+    def relabelled(side: str, other_side: str, labels: DataFrame) -> DataFrame:
+        votes = balanced_join(ties, labels.drop("tracks"), [other_side])
+        shares = labels.groupBy("taste").agg((F.sum("tracks") / all_tracks).alias("share"))
+        tallies = (
+            balanced_join(votes, shares, ["taste"])
+            .groupBy(side, "taste", "share")
+            .agg(F.sum("count").alias("votes"))
+        )
+        # Votes count only above what chance would give, or the largest taste would swallow all.
+        choice = F.expr("max(struct(votes - tracks * share, taste)).taste AS taste")
+        tallies = balanced_join(tallies, sized(side), [side], counted_in=ties)
+        return scratch.materialize(tallies.groupBy(side, "tracks").agg(choice), "tastes")
 
-    Their scores are negative, and so lie below every personal one.
+    listeners = relabelled("userid", "artist", sized("artist").withColumn("taste", F.col("artist")))
+    for _ in range(passes):
+        listeners = relabelled("userid", "artist", relabelled("artist", "userid", listeners))
+    return listeners
+
+
+def _charts(heard: DataFrame, listeners: DataFrame) -> DataFrame:
+    """All charts end to end, numbered by ``position``. That of all listeners has a null taste."""
+    overall = heard.groupBy(*TRACK).agg(F.count("*").alias("overall"))
+    by_taste = balanced_join(heard, listeners, ["userid"]).groupBy("taste", *TRACK).count()
+    entries = balanced_join(by_taste, overall, TRACK, counted_in=heard).unionByName(
+        overall.withColumn("count", F.col("overall")), allowMissingColumns=True
+    )
+    scored = entries.selectExpr("taste", *TRACK, "count + overall / (overall + 1) AS score")
+    return scratch.materialize(with_position(scored, ["taste", F.desc("score"), *TRACK]), "charts")
+
+
+def _positions_to_visit(listeners: DataFrame, charts: DataFrame, places: int) -> DataFrame:
+    """For each listener, enough of a chart to hold ``places`` unheard tracks.
+
+    It is the chart of their taste or, if they know nearly all of that, the chart of all listeners.
     """
-    chart = with_position(heard.groupBy(*TRACK).count(), [F.desc("count"), *TRACK])
-    served = personal.groupBy("userid").count().where(F.col("count") == places)
-    block_end = F.least(F.col("block") + _POSITIONS_PER_BLOCK - 1, "depth")
-    wanted = (
-        heard.groupBy("userid")
-        .agg((F.count("*") + places).alias("depth"))
-        .join(served, "userid", "left_anti")
-        .withColumn("block", F.explode(F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_BLOCK))))
-        .repartition("userid", "block")
-        .select("userid", F.explode(F.sequence("block", block_end)).alias("position"))
+    spans = charts.groupBy("taste").agg(F.min("position").alias("top"), F.count("*").alias("size"))
+    catalog_size = charts.where(F.col("taste").isNull()).count()
+    depth = f"tracks + {places}"
+    stretches = balanced_join(listeners, spans, ["taste"]).selectExpr(
+        "userid",
+        f"if(size >= {depth}, top, 1) AS top",
+        f"if(size >= {depth}, top + {depth} - 1, least({depth}, {catalog_size})) AS bottom",
+    )
+    # The stretch of a listener who has heard a great deal is shared between tasks.
+    block_end = f"least(block + {_POSITIONS_PER_BLOCK - 1}, bottom)"
+    return (
+        stretches.selectExpr("*", f"explode(sequence(top, bottom, {_POSITIONS_PER_BLOCK})) AS block")
+        .repartition(stage_width(listeners.sparkSession), "userid", "block")
+        .selectExpr("userid", f"explode(sequence(block, {block_end})) AS position")
     )
-    popular = balanced_join(wanted, scratch.materialize(chart, "chart"), ["position"])
-    return popular.select(*_USER_TRACK, (-1 / F.col("count")).alias("score"))

@@ -48,7 +48,7 @@ def account_signals(events: DataFrame) -> DataFrame:
         .agg(F.sum("plays").alias("plays"), *(F.max(name).alias(f"peak_daily_{name}") for name in daily))
     )
     parallel = (
-        plays.groupBy("userid", floor_div(F.col("ts"), _SLOT_MS))
+        plays.groupBy("userid", floor_div("ts", _SLOT_MS))
         .agg((F.min("sessionid") < F.max("sessionid")).alias("is_parallel"))
         .groupBy("userid")
         .agg((F.count_if("is_parallel") / (F.count("*") + _PRIOR_CASES)).alias("parallel_share"))

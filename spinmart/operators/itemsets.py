@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart import scratch
+from spinmart.frames import union_all
 from spinmart.operators.graphs import number_nodes
-from spinmart.operators.joins import balanced_join, union_all
+from spinmart.operators.joins import balanced_join
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, min_support: Fraction) -> DataFrame:

@@ -1,24 +1,13 @@
 """Joins and differences that do not send a hot key to a single task."""
 
-import math
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spinmart import scratch
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Check the optimizer's size estimate against the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+from spinmart.frames import is_small, literal_rows
+from spinmart.parallel import stage_width
 
 
 def balanced_join(
@@ -27,6 +16,7 @@ def balanced_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, in which some keys may be very common, to ``lookup``.
 
@@ -36,17 +26,18 @@ def balanced_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``spread_by`` names columns that
     vary within a key; giving a few instead of the default, all, leaves the others prunable.
+    ``counted_in`` is a frame that is cheaper than ``rows`` and has the same hot keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     keys = list(keys)
-    if fits_broadcast(lookup):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot_keys = _hot_keys(rows, keys)
+    hot_keys = _hot_keys(rows if counted_in is None else counted_in, keys)
     if not hot_keys:
         return rows.join(lookup, keys, how)
 
-    salts_by_key = rows.sparkSession.createDataFrame(hot_keys, "_key bigint, _salts int")
+    salts_by_key = literal_rows(rows.sparkSession, hot_keys, _key="bigint", _salts="int")
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salts(side: DataFrame) -> DataFrame:
@@ -63,19 +54,15 @@ def balanced_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> list[tuple[int, int]]:
+def _hot_keys(rows: DataFrame, keys: list[str]) -> list[Row]:
     """(key hash, number of salts) for each key that would fill over a quarter of a partition.
 
     By that definition there are fewer than four such keys per shuffle partition.
     """
-    shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    heaviest = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(shares + 1)
-    if not heaviest:
-        return []
-    (_, total), *key_counts = heaviest
-    share = max(total / shares, 1)
-    return [(key, math.ceil(count / share)) for key, count in key_counts if count > share]
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
+    share = counts.selectExpr(f"greatest(sum(count) / {4 * stage_width(rows.sparkSession)}, 1)")
+    salted = counts.select("key", F.ceil(F.col("count") / share.scalar()).alias("salts"))
+    return salted.where("salts > 1").collect()
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

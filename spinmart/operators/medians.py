@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinmart import scratch
 from spinmart.functions.numbers import truncating_div
 from spinmart.operators.sequences import with_running_total
 
@@ -18,6 +19,7 @@ def exact_median(
     and no task then sees more of a group than the different values within one ``slice_width``.
     """
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    histogram = scratch.materialize(histogram, "histogram")
     ranked = with_running_total(
         histogram, keys, [value], F.floor(F.col(value) / slice_width), F.col("count")
     )

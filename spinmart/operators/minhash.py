@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spinmart import scratch
 from spinmart.operators.buckets import bucket_mates
 from spinmart.operators.joins import balanced_join
+from spinmart.parallel import stage_width
 
 
 def banding(sets: int, sure_from: float, miss_rate: float) -> tuple[int, int]:
@@ -64,7 +65,7 @@ def _candidates(members: DataFrame, threshold: float, bands: int, hashes: int) -
     part = F.pmod("token", F.ceil(F.col("size") / 10_000))
     buckets = (
         members.select("owner", "size", F.xxhash64("item").alias("token"))
-        .repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), "owner", part)
+        .repartition(stage_width(members.sparkSession), "owner", part)
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
         .groupBy("owner", "size", "band")
         .agg(F.xxhash64("band", *least_hashes).alias("bucket"))

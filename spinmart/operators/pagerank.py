@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart import scratch
+from spinmart.frames import union_all
 from spinmart.operators.graphs import attach_nodes, number_nodes
-from spinmart.operators.joins import union_all
 
 _POOL = -1
 _ITERATIONS_PER_QUERY = 5

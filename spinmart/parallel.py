@@ -1,4 +1,4 @@
-"""Sharing one computation between several Spark jobs, and running such jobs side by side."""
+"""Keeping the cluster busy: sizing stages, sharing work between jobs, and running them together."""
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 
+def stage_width(spark: SparkSession) -> int:
+    """The number of tasks that a wide stage should have: at least one per core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a scan before costly work on each row, unless it has splits enough for all cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that the tail of one job leaves no executor idle.
 

@@ -10,38 +10,74 @@ from spinmart.functions.text import fold
 from spinmart.operators.joins import balanced_join
 from spinmart.operators.sequences import with_surrounding
 
+_PLAY = ("ts", "userid", "sessionid", *TRACK)
+_FOLDED = ("folded_song", "folded_artist")
 # What decides a play's match: its track, whether it has a length, and that length (else 0).
 _REQUEST = (*TRACK, "timed", "seconds")
 
 
-def best_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
+def best_matches(events: DataFrame, songs: DataFrame, crowded_from: int = 64) -> DataFrame:
     """Each play that has a time and a user, with its best ``songid`` and the ``match_kind``.
 
     Candidates are equal to the play in title and artist, apart from case and spacing. The best is
     one that is equal exactly, then the nearest in duration, then the one with the least id.
+
+    A track with ``crowded_from`` candidates is searched by sorting instead of trying each one.
+    That changes only the work done.
     """
-    timed = is_finite(F.col("length"))
-    plays = events.where(is_play() & present("ts", "userid")).select(
-        "ts",
-        "userid",
-        "sessionid",
-        *TRACK,
-        timed.alias("timed"),
-        F.when(timed, F.col("length")).otherwise(0.0).alias("seconds"),
-    )
-    requests = plays.where(present(*TRACK)).select(*_REQUEST).distinct()
-    choices = scratch.materialize(_choose(requests, _offers(songs)), "best-matches")
-    return balanced_join(plays, choices, _REQUEST, "left").select(
-        "ts",
-        "userid",
-        "sessionid",
-        *TRACK,
-        "songid",
-        F.coalesce("match_kind", F.lit("none")).alias("match_kind"),
+    folded = {name: fold(F.col(written)) for name, written in zip(_FOLDED, TRACK)}
+    plays = events.where(is_play() & present("ts", "userid")).select(*_PLAY, "length")
+    plays = plays.withColumns(folded)
+    candidates = scratch.materialize(
+        songs.selectExpr("title AS song", "artist_name AS artist", "song_id AS songid", "duration")
+        .where(present(*TRACK, "songid"))
+        .withColumns(folded),
+        "candidates",
     )
+    crowded = candidates.groupBy(*_FOLDED).count().where(F.col("count") >= crowded_from)
+    if crowded.isEmpty():
+        matched = _by_trying_all(plays, candidates)
+    else:
+        crowded = scratch.materialize(crowded, "crowded-tracks")
+        few, many = (
+            [balanced_join(side, crowded, _FOLDED, how) for side in (plays, candidates)]
+            for how in ("left_anti", "left_semi")
+        )
+        matched = _by_trying_all(*few).unionByName(_by_sorting(*many))
+    return matched.selectExpr(*_PLAY, "best.songid", "nvl(best.match_kind, 'none') AS match_kind")
+
+
+def _answer(match_kind: Column, distance: Column, songid: Column) -> Column:
+    """A candidate's standing. "exact" sorts before "folded", so the least answer is the best."""
+    return F.struct(match_kind.alias("match_kind"), distance.alias("off"), songid.alias("songid"))
+
+
+def _by_trying_all(plays: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add each play's ``best`` answer, for tracks with few candidates."""
 
+    def answer(candidate: Column) -> Column:
+        is_exact = (candidate["song"] == F.col("song")) & (candidate["artist"] == F.col("artist"))
+        # `least` passes over null, and takes NaN as greater than infinity.
+        distance = F.least(F.abs(candidate["duration"] - F.col("length")), F.lit(float("inf")))
+        return _answer(F.when(is_exact, "exact").otherwise("folded"), distance, candidate["songid"])
 
-def _offers(songs: DataFrame) -> DataFrame:
+    listed = F.collect_list(F.struct(*TRACK, "songid", "duration")).alias("listed")
+    pools = candidates.groupBy(*_FOLDED).agg(listed)
+    joined = balanced_join(plays, pools, _FOLDED, "left", spread_by=["userid", "ts"])
+    return joined.select(*_PLAY, F.array_min(F.transform("listed", answer)).alias("best"))
+
+
+def _by_sorting(plays: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add each play's ``best`` answer, for tracks with any number of candidates."""
+    timed = is_finite(F.col("length"))
+    seconds = F.when(timed, F.col("length")).otherwise(0.0)
+    plays = plays.withColumns({"timed": timed, "seconds": seconds})
+    requests = plays.select(*_REQUEST, *_FOLDED).distinct()
+    choices = scratch.materialize(_choose(requests, _offers(candidates)), "best-matches")
+    return balanced_join(plays, choices, _REQUEST).select(*_PLAY, "best")
+
+
+def _offers(candidates: DataFrame) -> DataFrame:
     """Each song as an answer to timed requests, and to untimed ones, for which all are as near.
 
     A song without a finite duration is infinitely far from any timed request.
@@ -51,24 +87,17 @@ def _offers(songs: DataFrame) -> DataFrame:
         .when(is_finite(F.col("duration")), F.col("duration"))
         .otherwise(float("inf"))
     )
-    return (
-        songs.selectExpr("title AS song", "artist_name AS artist", "song_id AS songid", "duration")
-        .where(present(*TRACK, "songid"))
-        .withColumn("timed", F.explode(F.lit([True, False])))
-        .select(*TRACK, "timed", seconds.alias("seconds"), "songid")
-    )
+    both_ways = candidates.withColumn("timed", F.explode(F.lit([True, False])))
+    return both_ways.withColumn("seconds", seconds)
 
 
 def _with_pools(rows: DataFrame) -> DataFrame:
     """Put each row into two pools: that of its track as written, and that of its folded track."""
 
-    def pool(kind: str, song: Column, artist: Column) -> Column:
-        return F.struct(
-            F.lit(kind).alias("match_kind"), song.alias("song"), artist.alias("artist"), "timed"
-        )
+    def pool(kind: str, song: str, artist: str) -> Column:
+        return F.expr(f"struct('{kind}' AS match_kind, {song} AS song, {artist} AS artist, timed)")
 
-    song, artist = map(F.col, TRACK)
-    pools = F.array(pool("exact", song, artist), pool("folded", fold(song), fold(artist)))
+    pools = F.array(pool("exact", *TRACK), pool("folded", *_FOLDED))
     return rows.withColumn("pool", F.explode(pools))
 
 
@@ -81,17 +110,16 @@ def _choose(requests: DataFrame, offers: DataFrame) -> DataFrame:
         .agg(F.min("offer").alias("offer"))
     )
     points = _with_pools(requests).unionByName(offered, allowMissingColumns=True)
+    points = scratch.materialize(points, "pools")
     placed = with_surrounding(points, ["pool"], "seconds", F.floor("seconds"), "offer")
 
-    def ranked(side: str) -> Column:
-        distance = F.abs(F.col(f"{side}.seconds") - F.col("seconds")).alias("distance")
-        return F.when(present(side), F.struct("pool.match_kind", distance, f"{side}.songid"))
+    def answer(side: str) -> Column:
+        distance = F.abs(F.col(f"{side}.seconds") - F.col("seconds"))
+        standing = _answer(F.col("pool.match_kind"), distance, F.col(f"{side}.songid"))
+        return F.when(present(side), standing)
 
-    # "exact" sorts before "folded", so the least answer is the best one.
     return (
         placed.where(F.col("offer").isNull())
         .groupBy(*_REQUEST)
-        .agg(F.min(F.least(ranked("below"), ranked("above"))).alias("best"))
-        .where(present("best"))
-        .select(*_REQUEST, "best.songid", "best.match_kind")
+        .agg(F.min(F.least(answer("below"), answer("above"))).alias("best"))
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinmart.frames import union_all
 from spinmart.functions.numbers import sum_or_zero
 from spinmart.functions.text import fit_to_bytes
-from spinmart.operators.joins import union_all
 
 # The size of a text column in SQL warehouses where none is declared.
 DEFAULT_TEXT_BYTES = 256

@@ -6,15 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinmart.operators.joins import union_all
-from spinmart.parallel import run_together
+from spinmart.frames import union_all
+from spinmart.parallel import run_together, spread
 from spinmart.quality import best_match, columns, keys, matching, raw
 from spinmart.sources.dataset import Dataset
-from spinmart.sources.records import parse_events, parse_songs
 from spinmart.warehouse import staging, star
+from spinmart.warehouse.inserts import Staged, admitted_rows
 from spinmart.warehouse.inventory import label
 from spinmart.warehouse.model import (
     ARTISTS,
+    DIMENSIONS,
     LOAD_ERRORS,
     SONGPLAYS,
     SONGS,
@@ -29,10 +30,7 @@ def load_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every archived record that cannot be loaded, with its place and reason."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     warehouse.create(LOAD_ERRORS)
-    parsed = [
-        (staging.LOG_FEED, parse_events(data.log_archive(), data.log_mapping())),
-        (staging.SONG_FEED, parse_songs(data.song_archive())),
-    ]
+    parsed = [(staging.LOG_FEED, data.parsed_logs()), (staging.SONG_FEED, data.parsed_song_files())]
     run_together(spark, (partial(staging.record_errors, warehouse, *pair) for pair in parsed))
     return warehouse.read(LOAD_ERRORS)
 
@@ -42,13 +40,12 @@ def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     archives = [(staging.LOG_FEED, data.log_archive()), (staging.SONG_FEED, data.song_archive())]
     bodies = (rows.select(F.lit(feed.source).alias("source"), "body") for feed, rows in archives)
-    return raw.key_drift(union_all(bodies))
+    return raw.key_drift(spread(union_all(bodies)))
 
 
 def log_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late log records arrive, and how many are sent again."""
-    data = Dataset(spark, data_dir)
-    return raw.arrival_lag(parse_events(data.log_archive(), data.log_mapping()))
+    return raw.arrival_lag(Dataset(spark, data_dir).parsed_logs())
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +69,16 @@ def primary_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(keys.repeated_keys(*dimension) for dimension in dimensions)
 
 
+def star_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dimension, the facts that a join to it would lose or multiply."""
+    data = Dataset(spark, data_dir)
+    staged = Staged(data.events(), data.songs())
+    facts = star.build_weighted_songplays(staged.events, staged.songs)
+    return union_all(
+        keys.key_integrity(facts, table, admitted_rows(table, staged)) for table in DIMENSIONS
+    )
+
+
 def distribution_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten heaviest key values of each table that is distributed by a key."""
     data = Dataset(spark, data_dir)

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart import scratch
-from spinmart.operators.joins import union_all
+from spinmart.frames import union_all
+from spinmart.functions.numbers import sum_or_zero
 from spinmart.operators.ranking import top_per_group
 from spinmart.warehouse.inventory import label
 from spinmart.warehouse.star import fact_weight
@@ -17,7 +18,7 @@ def repeated_keys(table: Table, rows: DataFrame) -> DataFrame:
     """The primary key values that have several rows, and the columns in which those disagree."""
     attributes = sorted(name for name in table.columns if name not in table.key)
 
-    def named_if_differing(name: str) -> F.Column:
+    def named_if_differing(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
@@ -37,6 +38,35 @@ def repeated_keys(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
+def key_integrity(facts: DataFrame, table: Table, rows: DataFrame) -> DataFrame:
+    """One row on how the facts meet a dimension, whose key nothing enforces.
+
+    A fact is ``keyless`` if its key is null, ``orphaned`` if the dimension lacks that key, and
+    ``multiplied`` if it has the key more than once. An inner join would give ``joined_rows``. Both
+    sides are only counted per key, so this is cheap even where that join would be huge.
+    """
+    (key,) = table.key
+    sides = [
+        facts.select(key, fact_weight(facts).alias("facts"), F.lit(0).alias("matches")),
+        rows.selectExpr(key, "0 AS facts", "1 AS matches"),
+    ]
+    totals = (F.sum(name).alias(name) for name in ("facts", "matches"))
+
+    def facts_with(condition: str) -> Column:
+        return sum_or_zero(F.when(F.expr(condition), F.col("facts")))
+
+    per_key = union_all(sides).groupBy(key).agg(*totals)
+    return per_key.agg(
+        label(table),
+        sum_or_zero("facts").alias("facts"),
+        facts_with(f"{key} IS NULL").alias("keyless"),
+        facts_with(f"{key} IS NOT NULL AND matches = 0").alias("orphaned"),
+        facts_with("matches > 1").alias("multiplied"),
+        sum_or_zero(F.expr("facts * matches")).alias("joined_rows"),
+        F.count_if(F.col("facts") == 0).alias("unused_keys"),
+    )
+
+
 def distribution_skew(tables: Iterable[tuple[Table, DataFrame]], places: int = 10) -> DataFrame:
     """The heaviest values of each table's distribution key, null being a value of its own.
 

@@ -5,6 +5,15 @@ Results do not depend on any of them, so every job also runs in a session made e
 
 from pyspark.sql import SparkSession
 
+# These count only when the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream's batches and a graph's iterations repeat more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even where that costs the next aggregation its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -18,7 +27,7 @@ RECOMMENDED_SETTINGS = {
 
 def get_session(app_name: str = "spinmart") -> SparkSession:
     """Get or start a session; what ``spark-submit`` configured wins over the recommendations."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
     configured = spark.sparkContext.getConf()
     for setting, value in RECOMMENDED_SETTINGS.items():
         if not configured.contains(setting):

@@ -56,7 +56,7 @@ class Landing:
         """
         lines = archive.select(
             "file_path",
-            floor_div(F.col("line_no"), lines_per_part).alias("part"),
+            floor_div("line_no", lines_per_part).alias("part"),
             "line_no",
             F.concat(F.regexp_replace("body", "[\r\n]", "\t"), F.lit("\n")).alias("text"),
         )

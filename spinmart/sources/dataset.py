@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinmart import scratch
+from spinmart import filesystem, scratch
+from spinmart.parallel import spread
 from spinmart.schemas import EVENT_COLUMNS, SONG_COLUMNS, Columns, to_ddl
 from spinmart.sources import mapping
 from spinmart.sources.archive import Landing
+from spinmart.sources.records import parse_events, parse_songs
 
 DATASET_TABLES: dict[str, Columns] = {
     "event_stg": EVENT_COLUMNS,
@@ -28,15 +30,21 @@ DATASET_TABLES: dict[str, Columns] = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads ``<folder>/<table>.parquet``. A job needs only the tables that it asks for."""
+    """Reads ``<folder>/<table>.parquet``, or ``<folder>/<table>`` as a warehouse stores it.
+
+    A job needs only the tables that it asks for.
+    """
 
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> DataFrame:
         """One of :data:`DATASET_TABLES`, with its declared schema."""
-        schema = to_ddl(DATASET_TABLES[name])
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        path = filesystem.escape_glob(f"{self.folder}/{name}")
+        if filesystem.matches_anything(self.spark, f"{path}.parquet"):
+            path += ".parquet"
+        columns = DATASET_TABLES[name]
+        return self.spark.read.schema(to_ddl(columns)).parquet(path).selectExpr(*columns)
 
     def events(self) -> DataFrame:
         """The staged app events."""
@@ -66,6 +74,14 @@ class Dataset:
         """Which JSON key feeds which event column."""
         return mapping.from_table(self.table("log_paths"))
 
+    def parsed_logs(self) -> DataFrame:
+        """The records of the log archive, good and bad, each with its place."""
+        return parse_events(spread(self.log_archive()), self.log_mapping())
+
+    def parsed_song_files(self) -> DataFrame:
+        """The records of the catalog archive, good and bad, each with its place."""
+        return parse_songs(spread(self.song_archive()))
+
     def restore_logs(self) -> Landing:
         """Write the archived event logs out as files in a scratch folder."""
         landing = Landing(scratch.new_folder(self.spark, "logs"))

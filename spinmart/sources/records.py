@@ -4,16 +4,15 @@ Spark's typed JSON reader is too forgiving for a warehouse load: it nulls a quot
 ignores whatever follows the first object. So values are read as text and converted here.
 """
 
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from spinmart.functions.numbers import INTEGER_TYPES, parse_number
 from spinmart.functions.text import is_blank
 from spinmart.schemas import EVENT_COLUMNS, SONG_COLUMNS, Columns
+from spinmart.sources.coercion import coerced
 from spinmart.sources.mapping import KeyMapping, by_name
 
 NOT_AN_OBJECT = "not_an_object"
@@ -22,7 +21,6 @@ BAD_NUMBER = "bad_number"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_KEY = "end"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_FRACTION_OR_EXPONENT = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)"
 
 
 def parse_events(raw: DataFrame, mapping: KeyMapping) -> DataFrame:
@@ -50,20 +48,31 @@ def parse_records(raw: DataFrame, columns: Columns, mapping: KeyMapping) -> Data
     ``reason`` is null for a good record. Otherwise it is ``not_an_object``, or ``bad_number``
     with the first offending column in ``column_name``.
     """
-    objects, texts = _with_texts(raw.where(~is_blank(F.col("body"))), columns, mapping)
-    converted, numbers = _with_numbers(objects, columns, texts)
+    keys = list(dict.fromkeys([_END_KEY, *mapping.values()]))
+    # Fields are renamed by position, as Spark cannot tell apart names that differ in case.
+    fields = [_END_KEY, *(f"key_{position}" for position in range(1, len(keys)))]
+    texts = {name: f"object.{fields[keys.index(key)]}" for name, key in mapping.items()}
+
+    def value(name: str, data_type: str) -> str:
+        loaded = coerced(texts[name], data_type, mapping[name]) if name in mapping else "NULL"
+        return f"CAST({loaded} AS {data_type}) AS `{name}`"
+
     offenders = [
-        F.when(numbers[name].isNull() & (texts[name] != ""), name)
-        for name in columns
-        if name in numbers
+        f"if(`{name}` IS NULL AND {texts[name]} <> '', '{name}', NULL)"
+        for name, data_type in columns.items()
+        if name in mapping and data_type != "string"
     ]
-    first_offender = F.coalesce(*offenders, F.lit(None).cast("string"))
-    reason = F.when(F.isnull("object"), NOT_AN_OBJECT).when(first_offender.isNotNull(), BAD_NUMBER)
-    return converted.select(
-        *raw.columns,
-        *(numbers.get(name, texts[name]).alias(name) for name in columns),
-        reason.alias("reason"),
-        first_offender.alias("column_name"),
+    records = raw.where(~is_blank(F.col("body")))
+    return (
+        _with_object(records, F.col("body"), _text_fields(keys), _text_fields(fields))
+        .selectExpr("*", *(value(*column) for column in columns.items()))
+        .selectExpr("*", f"coalesce({', '.join([*offenders, 'string(NULL)'])}) AS column_name")
+        .selectExpr(
+            *(f"`{name}`" for name in (*raw.columns, *columns)),
+            f"CASE WHEN object IS NULL THEN '{NOT_AN_OBJECT}' "
+            f"WHEN column_name IS NOT NULL THEN '{BAD_NUMBER}' END AS reason",
+            "column_name",
+        )
     )
 
 
@@ -100,74 +109,22 @@ def object_shapes(raw: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return shapes.select(*keys, "records", kinds.alias("kinds"))
 
 
-def _with_texts(
-    raw: DataFrame, columns: Columns, mapping: KeyMapping
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Parse the bodies into ``object``, and tell where in it each column's text is."""
-    keys = list(dict.fromkeys([_END_KEY, *mapping.values()]))
-    # Fields are renamed by position, as Spark cannot tell apart names that differ in case.
-    fields = [_END_KEY, *(f"key_{position}" for position in range(1, len(keys)))]
-    exact = [key for name, key in mapping.items() if columns[name] in INTEGER_TYPES | {"string"}]
-    body = _quote_fractions(F.col("body"), exact)
-    texts = dict.fromkeys(columns, F.lit(None).cast("string"))
-    texts.update({name: F.col(f"object.{fields[keys.index(key)]}") for name, key in mapping.items()})
-    return _with_object(raw, body, _text_fields(keys), _text_fields(fields)), texts
-
-
-def _with_numbers(
-    rows: DataFrame, columns: Columns, texts: dict[str, Column]
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Convert the texts of the number columns, and tell where each column's number is.
-
-    Columns of one type are converted as one array. Written out one by one, they would make a
-    generated method that is too long for the JVM to compile.
-    """
-
-    def converted(names: list[str], data_type: str) -> Column:
-        listed = F.array(*(texts[name] for name in names))
-        return F.transform(listed, lambda text: parse_number(text, data_type))
-
-    arrays, numbers = {}, {}
-    for data_type in sorted(set(columns.values()) - {"string"}):
-        names = [name for name in columns if columns[name] == data_type]
-        arrays[f"_{data_type}s"] = converted(names, data_type)
-        numbers.update({name: F.get(f"_{data_type}s", place) for place, name in enumerate(names)})
-    return _computed_once(rows, arrays) if arrays else rows, numbers
-
-
 def _text_fields(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _quote_fractions(body: Column, keys: list[str]) -> Column:
-    """Quote the bare fractions under ``keys``, which the parser would pass through a double."""
-    if not keys:
-        return body
-    # The value is looked at before the key, as few values are fractions.
-    after_key = "|".join(rf'(?<=[^\\]"{re.escape(key)}")' for key in keys)
-    pattern = rf'"(?=\s*+:\s*+-?[0-9]++[.eE])(?:{after_key})\s*+:\s*+({_FRACTION_OR_EXPONENT})'
-    return F.regexp_replace(body, pattern, '":"$1"')
-
-
 def _with_object(raw: DataFrame, text: Column, read_as: DataType, kept_as: DataType) -> DataFrame:
     """Add ``object``: the parsed ``text``, or null unless it is exactly one JSON object.
 
     The parser stops after the first value it has read. So the text is parsed inside an array that
     ends with its own checksum: only a text that is one value leaves the checksum in second place.
     """
-    checksum = F.xxhash64("body").cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":"'), checksum, F.lit('"}]'))
+    checksum = "string(xxhash64(body))"
+    wrapped = F.concat(F.lit("["), text, F.expr(f"""',{{"{_END_KEY}":"' || {checksum} || '"}}]'"""))
     parsed = F.from_json(wrapped, ArrayType(read_as), _STRICT_JSON).cast(ArrayType(kept_as))
-    is_single = (F.size("parsed") == 2) & (F.get("parsed", 1)[_END_KEY] == checksum)
-    return _computed_once(raw, {"parsed": parsed}).select(
-        *raw.columns, F.when(is_single, F.get("parsed", 0)).alias("object")
+    is_single = f"size(parsed) = 2 AND get(parsed, 1).{_END_KEY} = {checksum}"
+    # After a plain projection the optimizer would repeat the parse in every later filter. It does
+    # not look through a generator.
+    return raw.select("*", F.explode(F.array(parsed)).alias("parsed")).selectExpr(
+        "* EXCEPT (parsed)", f"if({is_single}, get(parsed, 0), NULL) AS object"
     )
-
-
-def _computed_once(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Add costly columns through a one-row generator.
-
-    After a plain projection the optimizer would copy their expressions into every later filter.
-    """
-    row = F.struct(*(value.alias(name) for name, value in values.items()))
-    return rows.select("*", F.inline(F.array(row)))

@@ -17,28 +17,26 @@ from spinmart.functions.events import (
     running_time_ms,
 )
 from spinmart.functions.numbers import floor_div
-from spinmart.functions.timestamps import MINUTE_MS, epoch_day
-from spinmart.incremental.ledger import in_partitions, partitions_of
+from spinmart.functions.timestamps import MINUTE_MS, nearest_date
 from spinmart.operators.joins import balanced_join
 from spinmart.streaming.runner import Target
+from spinmart.warehouse.days import around, dated_table, days_of, on_days, with_day
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import LOAD_ID, Table
 
+READS = (*SESSION, *TRACK, "page", "ts", "length")
+
 REACTION_PAGES = ("Like", "Dislike", "AddToPlaylist")
 
-_SESSION_AND_TRACK = {"userid": "bigint", "sessionid": "bigint", "song": "string", "artist": "string"}
+_HEARD = {"userid": "bigint", "sessionid": "bigint", "song": "string", "artist": "string"}
 
 PLAY_FEEDBACK = Table(
     "play_feedback",
-    {**_SESSION_AND_TRACK, "play_ts": "bigint", "reaction": "string", "reaction_ts": "bigint"},
+    {**_HEARD, "play_ts": "bigint", "reaction": "string", "reaction_ts": "bigint"},
     track_loads=True,
 )
-PLAYS_AND_REACTIONS = Table(
-    "plays_and_reactions",
-    {**_SESSION_AND_TRACK, "page": "string", "ts": "bigint", "running_ms": "bigint", "day": "bigint"},
-    partition_by="day",
-    sort_by=("ts",),
-    track_loads=True,
+PLAYS_AND_REACTIONS = dated_table(
+    "plays_and_reactions", {**_HEARD, "page": "string", "ts": "bigint", "running_ms": "bigint"}
 )
 
 # Rows meet only within a stretch of the clock, so a long session is never paired with itself whole.
@@ -47,22 +45,19 @@ _SLOT_MS = 5 * MINUTE_MS
 
 def pair_feedback(events: DataFrame, target: Target) -> StreamingQuery:
     """Append to ``play_feedback`` each reaction with every play of its session running just then."""
-    in_session = events.where(present(*SESSION) & (F.col("ts") > 0))
-    plays = in_session.where(is_play() & has_running_time()).select(
-        *SESSION, "page", "ts", *TRACK, running_time_ms().alias("running_ms")
-    )
-    reactions = in_session.where(F.col("page").isin(*REACTION_PAGES)).select(*SESSION, "page", "ts")
-    return target.start(plays.unionByName(reactions, allowMissingColumns=True), add_events)
+    wanted = (is_play() & has_running_time()) | F.col("page").isin(*REACTION_PAGES)
+    rows = events.where(wanted & present(*SESSION) & (F.col("ts") > 0))
+    running_ms = running_time_ms().alias("running_ms")
+    return target.start(rows.select(*_HEARD, "page", "ts", running_ms), add_events)
 
 
 def add_events(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
     """Keep one batch of plays and reactions, and append the pairs that it completes."""
     kept = PLAYS_AND_REACTIONS
-    warehouse.append(kept, batch.withColumn("day", epoch_day("ts")), load_id)
+    warehouse.append(kept, with_day(batch, nearest_date("ts")), load_id)
     new = warehouse.read_load(kept, load_id)
     # No play runs longer than a day, so partners lie at most one day away.
-    days = {day + step for day in partitions_of(kept, new) for step in (-1, 0, 1)}
-    nearby = warehouse.read_loads(kept).where(in_partitions(kept, days))
+    nearby = warehouse.read_loads(kept).where(on_days(around(days_of(new), before=1, after=1)))
     earlier = nearby.where(F.col(LOAD_ID) != load_id)
 
     meeting = [*SESSION, "slot"]
@@ -76,8 +71,8 @@ def add_events(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
 
 def _plays(kept: DataFrame) -> DataFrame:
     """Each play once for every slot in which it runs."""
-    first_slot = floor_div(F.col("ts"), _SLOT_MS)
-    further_slots = floor_div(F.col("ts") % _SLOT_MS + F.col("running_ms") - 1, _SLOT_MS)
+    first_slot = floor_div("ts", _SLOT_MS)
+    further_slots = floor_div(f"ts % {_SLOT_MS} + running_ms - 1", _SLOT_MS)
     return kept.where(is_play()).select(
         *SESSION,
         *TRACK,
@@ -92,5 +87,5 @@ def _reactions(kept: DataFrame) -> DataFrame:
         *SESSION,
         F.col("page").alias("reaction"),
         F.col("ts").alias("reaction_ts"),
-        floor_div(F.col("ts"), _SLOT_MS).alias("slot"),
+        floor_div("ts", _SLOT_MS).alias("slot"),
     )

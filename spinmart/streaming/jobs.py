@@ -4,7 +4,7 @@ The input arrives in instalments. After each one the stream is started from its
 off what is new and stops. The job then returns what its temporary warehouse holds.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinmart import scratch
 from spinmart.functions.events import is_play
+from spinmart.schemas import EVENT_COLUMNS
 from spinmart.sources import files
 from spinmart.sources.archive import Landing
 from spinmart.sources.dataset import Dataset
@@ -48,43 +49,51 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table from the event stream and the stored catalog."""
     data = Dataset(spark, data_dir)
     songs = data.songs()
-    warehouse = _replay(data, lambda events, target: loads.append_songplays(events, songs, target))
-    return warehouse.read(SONGPLAYS)
+
+    def start(events: DataFrame, target: Target) -> StreamingQuery:
+        return loads.append_songplays(events, songs, target)
+
+    return _replay(data, start, loads.SONGPLAYS_READS).read(SONGPLAYS)
 
 
 def stream_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the time dimension from the event stream."""
-    return _replay(Dataset(spark, data_dir), loads.extend_time).read(TIME)
+    return _replay(Dataset(spark, data_dir), loads.extend_time, EVENT_COLUMNS).read(TIME)
 
 
 def stream_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current level, location and play count, kept from the event stream."""
-    return _replay(Dataset(spark, data_dir), loads.track_users).read(loads.USER_STATUS)
+    warehouse = _replay(Dataset(spark, data_dir), loads.track_users, loads.USERS_READS)
+    return warehouse.read(loads.USER_STATUS)
 
 
 def stream_trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most played artists of every sliding day, counted from the event stream."""
-    warehouse = _replay(Dataset(spark, data_dir), trending.count_windows)
+    warehouse = _replay(Dataset(spark, data_dir), trending.count_windows, trending.READS)
     return trending.chart(warehouse.read(trending.WINDOW_PLAYS))
 
 
 def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's spells of continuous listening, grown from the event stream."""
-    warehouse = _replay(Dataset(spark, data_dir), spells.track_spells)
-    return warehouse.read(spells.SPELLS).select(*spells.SPELL)
+    warehouse = _replay(Dataset(spark, data_dir), spells.track_spells, spells.READS)
+    return spells.standing_spells(warehouse.read(spells.SPELLS))
 
 
 def stream_play_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reactions paired with the plays they fall into, from the event stream."""
-    return _replay(Dataset(spark, data_dir), feedback.pair_feedback).read(feedback.PLAY_FEEDBACK)
+    warehouse = _replay(Dataset(spark, data_dir), feedback.pair_feedback, feedback.READS)
+    return warehouse.read(feedback.PLAY_FEEDBACK)
 
 
 def _temporary_target(spark: SparkSession) -> Target:
     return Target(Warehouse.temporary(spark), scratch.new_folder(spark, "progress"))
 
 
-def _replay(data: Dataset, start: Callable[[DataFrame, Target], StreamingQuery]) -> Warehouse:
+def _replay(
+    data: Dataset, start: Callable[[DataFrame, Target], StreamingQuery], columns: Iterable[str]
+) -> Warehouse:
+    """Send every event through a stream. Only the ``columns`` that it reads are copied for it."""
     target, inbox = _temporary_target(data.spark), scratch.new_folder(data.spark, "inbox")
-    for _ in replay.replay_events(data.events(), inbox, INSTALMENTS):
+    for _ in replay.replay_events(data.events().select(*columns), inbox, INSTALMENTS):
         start(watch_events(data.spark, inbox), target).awaitTermination()
     return target.warehouse

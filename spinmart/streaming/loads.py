@@ -5,17 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinmart import scratch
-from spinmart.functions.events import is_play, present
+from spinmart.functions.events import SESSION, TRACK, is_play, present
 from spinmart.incremental.dimensions import extend_dimension
+from spinmart.parallel import cached
 from spinmart.sources.mapping import KeyMapping
 from spinmart.sources.records import parse_events
 from spinmart.streaming.runner import Target
-from spinmart.warehouse import staging
+from spinmart.warehouse import staging, star
 from spinmart.warehouse.inserts import Staged, insert
 from spinmart.warehouse.model import LOAD_ERRORS, SONGPLAYS, TIME
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import Table
 
+# The event columns that the fact stream and the user stream read.
+SONGPLAYS_READS = (*SESSION, *TRACK, "page", "ts", "level", "location", "useragent")
+USERS_READS = ("userid", "page", "ts", "level", "location")
+
 USER_STATUS = Table(
     "user_status",
     {
@@ -59,17 +64,20 @@ def append_songplays(events: DataFrame, songs: DataFrame, target: Target) -> Str
         insert(warehouse, SONGPLAYS, Staged(plays, songs), load_id)
 
     # A batch is read with the stream's columns, whatever its writer goes on to use.
-    used = ("page", "ts", "userid", "level", "song", "artist", "sessionid", "location", "useragent")
-    return target.start(events.where(is_play()).select(*used), write)
+    return target.start(events.where(is_play()).select(*SONGPLAYS_READS), write)
 
 
 def extend_time(events: DataFrame, target: Target) -> StreamingQuery:
     """Add to the time dimension each second that arriving events are the first to fall into."""
 
     def write(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
-        extend_dimension(warehouse, TIME, Staged(events=batch), load_id)
+        with cached(batch) as times:
+            extend_dimension(warehouse, TIME, Staged(times.select("ts", "untimed.*")), load_id)
 
-    return target.start(events, write)
+    # Only an event that goes to the quarantine needs more than its time.
+    others = F.struct(*(name for name in events.columns if name != "ts"))
+    untimed = F.when(~star.has_usable_time(), others).alias("untimed")
+    return target.start(events.select("ts", untimed), write)
 
 
 def track_users(events: DataFrame, target: Target) -> StreamingQuery:

@@ -4,9 +4,11 @@ Both functions are generators: each step puts one more instalment into the watch
 instalments together hold every row exactly once.
 """
 
+import itertools
+import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart import filesystem, scratch
@@ -17,28 +19,21 @@ def replay_events(events: DataFrame, folder: str, instalments: int) -> Iterator[
     """Deliver a table's rows as Parquet files, in the order in which the table holds them."""
     spark = events.sparkSession
     holding = scratch.new_folder(spark, "replay")
-    numbered = _with_instalment(events, F.monotonically_increasing_id(), instalments)
-    numbered.write.mode("append").partitionBy("instalment").parquet(holding)
+    rows_per_file = math.ceil(events.count() / instalments)
+    events.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(holding)
+    files = sorted(filesystem.glob(spark, f"{filesystem.escape_glob(holding)}/part-*"))
     for number in range(instalments):
-        files = f"{holding}/instalment={number}"
-        if filesystem.matches_anything(spark, filesystem.escape_glob(files)):
-            filesystem.move(spark, files, f"{folder}/{number}")
+        first, end = (len(files) * cut // instalments for cut in (number, number + 1))
+        for path in files[first:end]:
+            filesystem.move(spark, path, f"{folder}/{path.rpartition('/')[2]}")
         yield number
 
 
 def replay_log_files(archive: DataFrame, landing: Landing, instalments: int) -> Iterator[int]:
     """Deliver a line archive as text files, in the order of ``arrived_at``."""
-    arrival = F.unix_millis(F.col("arrived_at").cast("timestamp"))
-    numbered = _with_instalment(archive, arrival, instalments)
-    for number in range(instalments):
-        landing.restore_lines(numbered.where(F.col("instalment") == number))
-        yield number
-
-
-def _with_instalment(rows: DataFrame, position: Column, instalments: int) -> DataFrame:
-    """Number the rows' instalments from 0, as stretches of ``position`` of about equal size."""
-    placed = rows.withColumn("_position", position)
+    timed = archive.withColumn("arrival", F.unix_millis(F.col("arrived_at").cast("timestamp")))
     fractions = [number / instalments for number in range(1, instalments)]
-    cuts = placed.approxQuantile("_position", fractions, 0.01)
-    passed = sum(((F.col("_position") > cut).cast("int") for cut in cuts), F.lit(0))
-    return placed.select(*rows.columns, passed.alias("instalment"))
+    cuts = [-math.inf, *timed.approxQuantile("arrival", fractions, 0.01), math.inf]
+    for number, (after, until) in enumerate(itertools.pairwise(cuts)):
+        landing.restore_lines(timed.where((F.col("arrival") > after) & (F.col("arrival") <= until)))
+        yield number

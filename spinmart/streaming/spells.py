@@ -1,8 +1,8 @@
 """Spells of continuous listening, kept current however late a play arrives.
 
-A late play can lengthen a stored spell or join two of them. So each batch writes a change log, with
--1 for the spells that it ends and +1 for those that take their place, and the spells table is then
-restated from that log. Both writes can be repeated.
+A late play can lengthen a stored spell or join two of them. Rewriting stored days for that would
+cost far more than the batch itself. So the table takes signed rows, -1 for each spell that a batch
+ends and +1 for each that takes its place, and :func:`standing_spells` adds them up.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,26 +12,20 @@ from pyspark.sql.streaming import StreamingQuery
 from spinmart import scratch
 from spinmart.functions.events import is_play, present
 from spinmart.functions.numbers import floor_div
-from spinmart.functions.timestamps import DAY_MS, MINUTE_MS, epoch_day
-from spinmart.incremental.ledger import in_partitions, partitions_of
+from spinmart.functions.timestamps import DAY_MS, MINUTE_MS, nearest_date
 from spinmart.streaming.runner import Target
+from spinmart.warehouse.days import around, dated_table, days_of, on_days, with_day
 from spinmart.warehouse.store import Warehouse
-from spinmart.warehouse.table import LOAD_ID, Table
+
+READS = ("page", "userid", "ts")
 
 LONGEST_PAUSE_MS = 30 * MINUTE_MS
 
 SPELL = {"userid": "bigint", "start_ts": "bigint", "end_ts": "bigint", "plays": "bigint"}
 
-# A spell is shelved under the number of the day it starts on. The rare ones that last a day or more
-# share one shelf, so that a play has to be looked for only there and on the days around it.
-_LONG_SPELLS = -1
-SPELLS = Table("listening_spells", {**SPELL, "shelf": "bigint"}, partition_by="shelf")
-SPELL_CHANGES = Table(
-    "listening_spell_changes",
-    {**SPELLS.columns, "change": "int"},
-    partition_by="shelf",
-    track_loads=True,
-)
+# A spell is filed under the day it starts on. The rare ones that last a day or more are filed under
+# no day, so that a play has to be looked for only among those and on the days around it.
+SPELLS = dated_table("listening_spells", {**SPELL, "change": "int"})
 
 
 def track_spells(events: DataFrame, target: Target) -> StreamingQuery:
@@ -42,21 +36,24 @@ def track_spells(events: DataFrame, target: Target) -> StreamingQuery:
 
 def add_plays(warehouse: Warehouse, plays: DataFrame, load_id: str) -> None:
     """Merge one batch of (userid, ts) rows into the stored spells."""
-    warehouse.create(SPELL_CHANGES)
+    warehouse.create(SPELLS)
     with scratch.materialized(_fragments(plays), "spell-fragments") as fragments:
-        days = partitions_of(SPELLS, fragments.withColumn("shelf", _shelf()))
-        shelves = {_LONG_SPELLS, *(day + step for day in days for step in (-2, -1, 0, 1))}
-        nearby = in_partitions(SPELL_CHANGES, shelves)
-        log = warehouse.read_other_loads(SPELL_CHANGES, load_id).where(nearby)
-        stored = _standing(log.join(fragments, "userid", "left_semi"))
+        days = around(days_of(_filed(fragments)), before=2, after=1)
+        nearby = warehouse.read_other_loads(SPELLS, load_id).where(on_days({*days, None}))
+        stored = standing_spells(nearby.join(fragments, "userid", "left_semi"))
         changes = _changes(stored, _join_up(fragments.unionByName(stored)))
-        warehouse.append(SPELL_CHANGES, changes.withColumn("shelf", _shelf()), load_id)
-    _restate(warehouse, warehouse.read_loads(SPELL_CHANGES).where(nearby), load_id)
+        warehouse.append(SPELLS, _filed(changes), load_id)
+
+
+def standing_spells(changes: DataFrame) -> DataFrame:
+    """The spells that the signed rows of ``listening_spells`` have added and not ended."""
+    balance = changes.groupBy(*SPELL).agg(F.sum("change").alias("balance"))
+    return balance.where(F.col("balance") > 0).select(*SPELL)
 
 
-def _shelf() -> Column:
+def _filed(spells: DataFrame) -> DataFrame:
     is_short = F.col("end_ts") - F.col("start_ts") < DAY_MS
-    return F.when(is_short, epoch_day("start_ts")).otherwise(_LONG_SPELLS)
+    return with_day(spells, F.when(is_short, nearest_date("start_ts")))
 
 
 def _fragments(plays: DataFrame) -> DataFrame:
@@ -65,7 +62,7 @@ def _fragments(plays: DataFrame) -> DataFrame:
     That leaves even the busiest user at most 48 rows per day.
     """
     return (
-        plays.groupBy("userid", floor_div(F.col("ts"), LONGEST_PAUSE_MS))
+        plays.groupBy("userid", floor_div("ts", LONGEST_PAUSE_MS))
         .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("plays"))
         .select(*SPELL)
     )
@@ -97,20 +94,3 @@ def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"))
         .where(F.col("change") != 0)
     )
-
-
-def _standing(changes: DataFrame) -> DataFrame:
-    """The spells that a change log has added and not ended."""
-    balance = changes.groupBy(*SPELL).agg(F.sum("change").alias("balance"))
-    return balance.where(F.col("balance") > 0).select(*SPELL)
-
-
-def _restate(warehouse: Warehouse, changes: DataFrame, load_id: str) -> None:
-    """Rewrite the shelves that this load changed, and drop those that it left empty."""
-    shelves = changes.groupBy("shelf").agg(
-        F.sum("change").alias("spells"), F.bool_or(F.col(LOAD_ID) == load_id).alias("changed")
-    )
-    spells_on = dict(shelves.where("changed").drop("changed").collect())
-    standing = _standing(changes.where(in_partitions(SPELL_CHANGES, spells_on)))
-    warehouse.replace_partitions(SPELLS, standing.withColumn("shelf", _shelf()))
-    warehouse.drop_partitions(SPELLS, (shelf for shelf, spells in spells_on.items() if not spells))

@@ -5,41 +5,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinmart.functions.events import is_play, present
-from spinmart.functions.timestamps import on_calendar, start_time
-from spinmart.incremental.ledger import in_partitions, partitions_of
+from spinmart.functions.timestamps import HOUR_MS, on_calendar, start_time
 from spinmart.operators.ranking import top_per_group
 from spinmart.streaming.runner import Target
+from spinmart.warehouse.days import around, dated_table, days_of, on_days, with_day
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import Table
 
-WINDOW, SLIDE = "24 hours", "6 hours"
+READS = ("page", "artist", "ts")
 
-_COLUMNS = {"day": "date", "window_start": "timestamp_ntz", "artist": "string", "plays": "bigint"}
+# A window lasts a day, and a new one starts with every pane.
+PANE_HOURS = 6
 
-WINDOW_PLAYS = Table("artist_window_plays", _COLUMNS, partition_by="day")
+WINDOW_PLAYS = Table(
+    "artist_window_plays",
+    {"day": "date", "window_start": "timestamp_ntz", "artist": "string", "plays": "bigint"},
+    partition_by="day",
+)
 # What each batch added. Totals are summed from here, so a repeated batch is not counted twice.
-WINDOW_INCREMENTS = Table("artist_window_increments", _COLUMNS, partition_by="day", track_loads=True)
+PANE_PLAYS = dated_table(
+    "artist_pane_plays", {"pane": "timestamp_ntz", "artist": "string", "plays": "bigint"}
+)
 
 
 def count_windows(events: DataFrame, target: Target) -> StreamingQuery:
     """Keep each artist's plays per sliding window current in ``artist_window_plays``."""
     plays = events.where(is_play() & present("artist") & (F.col("ts") > 0) & on_calendar("ts"))
-    window = F.window(start_time("ts"), WINDOW, SLIDE)
-    return target.start(plays.select(window["start"].alias("window_start"), "artist"), add_plays)
+    return target.start(plays.select("ts", "artist"), add_plays)
 
 
 def add_plays(warehouse: Warehouse, plays: DataFrame, load_id: str) -> None:
-    """Count one batch of (window_start, artist) rows, and restate the days of its windows."""
-    increments = (
-        plays.groupBy("window_start", "artist")
+    """Count one batch of (ts, artist) rows, and restate the days on which its windows start."""
+    panes = (
+        plays.groupBy(F.expr(f"ts - ts % {PANE_HOURS * HOUR_MS} AS pane"), "artist")
         .agg(F.count("*").alias("plays"))
-        .withColumn("day", F.col("window_start").cast("date"))
+        .withColumn("pane", start_time("pane"))
     )
-    warehouse.append(WINDOW_INCREMENTS, increments, load_id)
-    days = partitions_of(WINDOW_INCREMENTS, warehouse.read_load(WINDOW_INCREMENTS, load_id))
+    warehouse.append(PANE_PLAYS, with_day(panes, F.col("pane").cast("date")), load_id)
+
+    days = around(days_of(warehouse.read_load(PANE_PLAYS, load_id)), before=1, after=0)
+    nearby = warehouse.read(PANE_PLAYS).where(on_days(around(days, before=0, after=1)))
+    window_start = F.window("pane", "1 day", f"{PANE_HOURS} hours")["start"].alias("window_start")
     totals = (
-        warehouse.read(WINDOW_INCREMENTS)
-        .where(in_partitions(WINDOW_INCREMENTS, days))
+        with_day(nearby.select(window_start, "artist", "plays"), F.col("window_start").cast("date"))
+        .where(on_days(days))
         .groupBy("day", "window_start", "artist")
         .agg(F.sum("plays").alias("plays"))
     )

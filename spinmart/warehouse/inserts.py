@@ -100,9 +100,14 @@ def quarantine(
 ) -> None:
     """Store, in a star table's quarantine, the rows of ``staged`` that it cannot admit."""
     recipe = _RECIPES[table.name]
-    set_aside = recipe.quarantined or recipe.violating
-    if set_aside:
-        warehouse.append(QUARANTINES[table.name], set_aside(staged), load_id)
+    refused = recipe.quarantined or recipe.violating
+    if refused:
+        set_aside(warehouse, table, refused(staged), load_id)
+
+
+def set_aside(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str | None) -> None:
+    """Append to a star table's quarantine. Its few rows come from many tasks, so are gathered."""
+    warehouse.append(QUARANTINES[table.name], rows.hint("rebalance"), load_id)
 
 
 def insert(warehouse: Warehouse, table: Table, staged: Staged, load_id: str | None = None) -> None:

@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinmart.frames import literal_rows, union_all
 from spinmart.functions.numbers import sum_or_zero
-from spinmart.operators.joins import union_all
 from spinmart.warehouse.model import ALL_TABLES
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import Table
@@ -67,5 +67,12 @@ def column_listing(warehouse: Warehouse) -> DataFrame:
         for table in ALL_TABLES
         for ordinal, (name, data_type) in enumerate(stored_types(warehouse, table).items(), 1)
     ]
-    schema = "table_name string, ordinal int, column_name string, data_type string, row_count bigint"
-    return warehouse.spark.createDataFrame(rows, schema)
+    return literal_rows(
+        warehouse.spark,
+        rows,
+        table_name="string",
+        ordinal="int",
+        column_name="string",
+        data_type="string",
+        row_count="bigint",
+    )

@@ -1,6 +1,7 @@
 """The seven tables of the warehouse, and the tables in which it keeps its own books."""
 
 from spinmart.schemas import EVENT_COLUMNS, SONG_COLUMNS
+from spinmart.warehouse.days import dated_table
 from spinmart.warehouse.table import Table
 
 EVENT_STG = Table("event_stg", EVENT_COLUMNS)
@@ -118,6 +119,14 @@ QUARANTINES = {
 }
 
 # The finished steps of restartable runs.
-JOURNAL = Table("load_journal", {"run_id": "string", "step": "string", "finished_at": "timestamp"})
+JOURNAL = Table("load_journal", {"run_id": "string", "step": "string", "finished": "timestamp_ltz"})
 
-BOOKKEEPING_TABLES = (JOURNAL, LOAD_ERRORS, *QUARANTINES.values())
+# Every different play and catalog entry that merging loads have brought, matched or not.
+KNOWN_PLAYS = dated_table("known_plays", EVENT_COLUMNS)
+KNOWN_ENTRIES = Table(
+    "known_entries",
+    {"song": "string", "artist": "string", "songid": "string", "artistid": "string"},
+    track_loads=True,
+)
+
+BOOKKEEPING_TABLES = (JOURNAL, LOAD_ERRORS, *QUARANTINES.values(), KNOWN_PLAYS, KNOWN_ENTRIES)

@@ -1,6 +1,6 @@
 """Queries that the star's layouts are made for, and the join of the whole star."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinmart.functions.events import present
@@ -16,7 +16,7 @@ def play_histories(songplays: DataFrame) -> DataFrame:
     very busy account is not sorted in one task.
     """
 
-    def pause(later: str, earlier: str, window: Window) -> F.Column:
+    def pause(later: str, earlier: str, window: Window) -> Column:
         return (F.col(later) - F.lag(earlier).over(window)).cast("bigint")
 
     user_day = F.struct("userid", F.col("starttime").cast("date").alias("day")).alias("user_day")
@@ -102,7 +102,7 @@ def star_join(
     wide = songplays.selectExpr("starttime", "userid", "songid", "artistid", "level AS play_level")
     # The dimensions that multiply rows most are joined last.
     for key, dimension in dimensions.items():
-        wide = balanced_join(wide, dimension, [key], "left", spread_by=list(dimensions))
+        wide = balanced_join(wide, dimension, [key], "left", list(dimensions), counted_in=songplays)
     return wide.select(
         *("starttime", "userid", "songid", "artistid", "play_level"),
         *("firstname", "lastname", "gender", "user_level"),

@@ -6,20 +6,21 @@ Every write is one Spark job with its own commit. A table takes one writer at a
 import json
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart import filesystem, scratch
+from spinmart.functions.text import sql_literal
 from spinmart.operators.joins import balanced_join
 from spinmart.warehouse.table import LOAD_ID, Table
 
 _DEFINITION_FILE = "_definition.sql"
 _REPLACEMENT = "__next"
 _ID_FLOOR = "identity_floor"
+_MERGED_LOADS = "compacted"
 
 
 class UnmanagedTableError(Exception):
@@ -49,7 +50,7 @@ class Warehouse:
         self.database = database
         self.buckets = buckets or spark.sparkContext.defaultParallelism
         if not spark.catalog.databaseExists(database):
-            place = f"LOCATION {_sql_text(location)}" if location else ""
+            place = f"LOCATION {sql_literal(location)}" if location else ""
             spark.sql(f"CREATE DATABASE `{database}` {place}")
             self._attach_earlier_tables()
 
@@ -63,14 +64,8 @@ class Warehouse:
         return self._qualified(table.name)
 
     def exists(self, table: Table) -> bool:
-        """Tell whether the table is there, first finishing a rewrite that stopped midway."""
-        if self.spark.catalog.tableExists(self.name_of(table)):
-            return True
-        # A table is dropped for its replacement only once that is complete.
-        if self.spark.catalog.tableExists(self._qualified(table.name + _REPLACEMENT)):
-            self._rename(table.name + _REPLACEMENT, table.name)
-            return True
-        return False
+        """Tell whether the table is there."""
+        return self._has(table.name)
 
     def create(self, table: Table) -> bool:
         """Create the table if it is absent, and tell whether it was."""
@@ -87,7 +82,7 @@ class Warehouse:
 
     def require_managed(self, table: Table) -> None:
         """Refuse to go on if the table's files are not the catalog's own to remove."""
-        if self.exists(table) and self._describe(table)["type"] != "MANAGED":
+        if self.exists(table) and self._describe(table.name)["type"] != "MANAGED":
             raise UnmanagedTableError(
                 f"the catalog does not own the files of table {table.name}, so it is neither "
                 "dropped nor rewritten; use a metastore, or a new location"
@@ -95,14 +90,16 @@ class Warehouse:
 
     def as_stored(self, table: Table) -> Table:
         """The table with the bucketing and load tracking that the catalog records for it."""
-        described = self._describe(table)
+        stored = Table.from_catalog(self._describe(table.name))
         return replace(
-            table,
-            bucket_by=next(iter(described.get("bucket_columns", ())), None),
-            buckets=described.get("num_buckets"),
-            track_loads=LOAD_ID in described.get("partition_columns", ()),
+            table, bucket_by=stored.bucket_by, buckets=stored.buckets, track_loads=stored.track_loads
         )
 
+    def tables(self) -> list[Table]:
+        """All tables of the database that were created through this class."""
+        names = {folder.rpartition("/")[2].removesuffix(_REPLACEMENT) for folder in self._folders()}
+        return [Table.from_catalog(self._describe(name)) for name in sorted(names) if self._has(name)]
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its declared columns in declared order."""
         return self._scan(table).select(*table.columns)
@@ -127,7 +124,7 @@ class Warehouse:
         """
         if table.identity in rows.columns:
             raise ValueError(f"{table.name}.{table.identity} is filled by the warehouse")
-        self.create(table.tracked() if load_id else table)
+        is_new = self.create(table.tracked() if load_id else table)
         table = self.as_stored(table)
         if table.track_loads:
             rows = rows.withColumn(LOAD_ID, F.lit(load_id or uuid.uuid4().hex))
@@ -136,8 +133,8 @@ class Warehouse:
         rows = table.arrange(table.conform(rows))
         if table.identity:
             # Ids are made in the writing task, of which only one attempt is ever committed.
-            ids = F.monotonically_increasing_id() + (self._greatest_id(table) + 1)
-            rows = rows.withColumn(table.identity, ids)
+            first_id = 1 if is_new else self._greatest_id(table) + 1
+            rows = rows.withColumn(table.identity, F.monotonically_increasing_id() + first_id)
         self._insert(table.name, rows, overwrite_partitions=table.track_loads)
 
     def append_by_position(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
@@ -153,12 +150,6 @@ class Warehouse:
         table = self.as_stored(table)
         self._insert(table.name, table.arrange(table.conform(rows)), overwrite_partitions=True)
 
-    def drop_partitions(self, table: Table, values: Iterable[date | int | str]) -> None:
-        """Drop the partitions with these values, where they exist."""
-        specs = [f"PARTITION ({table.partition_by} = {_sql_text(str(value))})" for value in values]
-        if specs:
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP IF EXISTS {', '.join(specs)}")
-
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's contents, keeping its layout. ``rows`` may be computed from it.
 
@@ -184,18 +175,44 @@ class Warehouse:
         stored = self.read(table).select(*table.key, whole_row.alias("stored"))
         offered = table.conform(rows).select(*table.key, whole_row.alias("offered"))
         merged = stored.join(offered, list(table.key), "full")
-        self.rewrite(table, merged.select(F.coalesce("offered", "stored").alias("row")).select("row.*"))
+        self.rewrite(table, merged.selectExpr("coalesce(offered, stored) AS row").select("row.*"))
 
     def delete_matching(self, table: Table, doomed: DataFrame, on: Sequence[str]) -> None:
         """Remove from the stored files every row that matches a row of ``doomed``."""
         self.rewrite(table, balanced_join(self._scan(table), doomed, on, "left_anti"))
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the many small files that appends leave as few, in the table's layout.
+
+        Rows and ids stay. Tracked loads become one and can no longer be repeated singly, so this is
+        for times when no run or stream is unfinished.
+        """
+        rows = self._scan(table)
+        if LOAD_ID in rows.columns:
+            rows = rows.withColumn(LOAD_ID, F.lit(_MERGED_LOADS))
+        self.rewrite(table, rows)
+
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
     def _folder(self) -> str:
         return self.spark.catalog.getDatabase(self.database).locationUri
 
+    def _folders(self) -> list[str]:
+        """The folders that hold a table of this warehouse, which its definition file shows."""
+        pattern = f"{filesystem.escape_glob(self._folder())}/*/{_DEFINITION_FILE}"
+        return [path.rpartition("/")[0] for path in filesystem.glob(self.spark, pattern)]
+
+    def _has(self, name: str) -> bool:
+        """Look a table up, first finishing a rewrite that stopped midway."""
+        if self.spark.catalog.tableExists(self._qualified(name)):
+            return True
+        # A table is dropped for its replacement only once that is complete.
+        if self.spark.catalog.tableExists(self._qualified(name + _REPLACEMENT)):
+            self._rename(name + _REPLACEMENT, name)
+            return True
+        return False
+
     def _scan(self, table: Table) -> DataFrame:
         if not self.exists(table):
             raise LookupError(f"database {self.database} has no table {table.name}")
@@ -203,8 +220,8 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name_of(table))
         return self.spark.table(self.name_of(table))
 
-    def _describe(self, table: Table) -> dict:
-        statement = f"DESCRIBE EXTENDED {self.name_of(table)} AS JSON"
+    def _describe(self, name: str) -> dict:
+        statement = f"DESCRIBE EXTENDED {self._qualified(name)} AS JSON"
         return json.loads(self.spark.sql(statement).collect()[0][0])
 
     def _create_as(self, name: str, table: Table) -> None:
@@ -229,7 +246,7 @@ class Warehouse:
         The last answer is kept with the table. Filtering on it lets Parquet skip all files but
         those written since, and it keeps the ids of deleted rows from being used again.
         """
-        floor = int(self._describe(table).get("table_properties", {}).get(_ID_FLOOR, 0))
+        floor = int(self._describe(table.name).get("table_properties", {}).get(_ID_FLOOR, 0))
         newer = self._scan(table).where(F.col(table.identity) > floor)
         greatest = newer.agg(F.max(table.identity)).collect()[0][0] or floor
         self._set_id_floor(table.name, greatest)
@@ -246,16 +263,9 @@ class Warehouse:
         Without a metastore the catalog forgets them when the application ends, which is why each
         table keeps its definition beside its data. Other folders are left alone.
         """
-        pattern = f"{filesystem.escape_glob(self._folder())}/*/{_DEFINITION_FILE}"
-        for path in filesystem.glob(self.spark, pattern):
-            folder = path.rpartition("/")[0]
+        for folder in self._folders():
             name = self._qualified(folder.rpartition("/")[2])
-            definition = filesystem.read_text(self.spark, path)
-            self.spark.sql(f"CREATE TABLE {name} {definition} LOCATION {_sql_text(folder)}")
+            definition = filesystem.read_text(self.spark, f"{folder}/{_DEFINITION_FILE}")
+            self.spark.sql(f"CREATE TABLE {name} {definition} LOCATION {sql_literal(folder)}")
             if "PARTITIONED BY" in definition:
                 self.spark.catalog.recoverPartitions(name)
-
-
-def _sql_text(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

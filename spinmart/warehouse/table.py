@@ -1,10 +1,12 @@
 """Table definitions: columns, constraints and physical layout."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinmart.frames import is_small
 from spinmart.functions.events import present
 from spinmart.schemas import Columns, to_ddl
 
@@ -25,6 +27,7 @@ class Table:
         buckets: The number of buckets; the warehouse chooses it if left open.
         partition_by: A column with a folder per value, which can be read or replaced alone.
         sort_by: The order within each file, which lets scans skip data.
+        cluster_by: A column whose equal values are kept together. That is cheaper than an order.
         track_loads: Keep each load in a partition of its own, named by ``load_id``. A load then
             becomes visible whole, and writing it again replaces it instead of doubling it.
     """
@@ -38,8 +41,36 @@ class Table:
     buckets: int | None = None
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    cluster_by: str | None = None
     track_loads: bool = False
 
+    @classmethod
+    def from_catalog(cls, described: dict) -> "Table":
+        """Read back a :meth:`definition` from the result of ``DESCRIBE EXTENDED ... AS JSON``."""
+
+        def noted(note: str) -> tuple[str, ...]:
+            names = described.get("table_properties", {}).get(note)
+            return tuple(names.split(",")) if names else ()
+
+        def first(names: Iterable[str]) -> str | None:
+            return next((name for name in names if name != LOAD_ID), None)
+
+        columns = {column["name"]: column["type"]["name"] for column in described["columns"]}
+        folders = described.get("partition_columns", ())
+        return cls(
+            name=described["table_name"],
+            columns={name: data_type for name, data_type in columns.items() if name != LOAD_ID},
+            key=noted("primary_key"),
+            required=noted("not_null"),
+            identity=first(noted("identity")),
+            bucket_by=first(described.get("bucket_columns", ())),
+            buckets=described.get("num_buckets"),
+            partition_by=first(folders),
+            sort_by=noted("sort_key"),
+            cluster_by=first(noted("cluster_key")),
+            track_loads=LOAD_ID in folders,
+        )
+
     def tracked(self) -> "Table":
         """This table, keeping track of its loads."""
         return replace(self, track_loads=True)
@@ -73,8 +104,14 @@ class Table:
         if self.bucket_by:
             order = f"SORTED BY ({', '.join(self.sort_by)}) " if self.sort_by else ""
             clauses.append(f"CLUSTERED BY ({self.bucket_by}) {order}INTO {self.buckets} BUCKETS")
-        notes = {"primary_key": self.key, "not_null": self.required, "sort_key": self.sort_by}
-        properties = (f"'{note}' = '{','.join(names)}'" for note, names in notes.items())
+        notes = {
+            "primary_key": ",".join(self.key),
+            "not_null": ",".join(self.required),
+            "identity": self.identity or "",
+            "sort_key": ",".join(self.sort_by),
+            "cluster_key": self.cluster_by or "",
+        }
+        properties = (f"'{note}' = '{names}'" for note, names in notes.items())
         clauses.append(f"TBLPROPERTIES ({', '.join(properties)})")
         return "\n".join(clauses)
 
@@ -97,18 +134,35 @@ class Table:
         return rows.selectExpr(*(conformed(*column) for column in self.stored_columns.items()))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute and sort rows so that writing them gives few, well-filled, sorted files.
+        """Distribute and order rows so that writing them gives few, well-filled files.
+
+        A table without a layout, such as a staging table, is written without a shuffle.
+        """
+        if self.bucket_by or self.sort_by:
+            return self._in_ranges(rows)
+        return self._in_clusters(rows) if self.cluster_by or self.partition_by else rows
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Give tasks equal ranges of (folder, bucket, sort key).
 
-        Tasks take equal ranges of (folder, bucket, sort key). A hot bucket or folder is therefore
-        written by many tasks, each giving one file with its own stretch of the sort key. Where
-        there is no order to keep, adaptive execution sizes the tasks.
+        A hot bucket or folder is therefore written by many tasks, each giving one file with its own
+        stretch of the sort key.
         """
-        folders = self.partition_columns
-        if not (self.bucket_by or self.sort_by):
-            return rows.hint("rebalance", *(folders if self.partition_by else ()))
         buckets = [F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))] if self.bucket_by else []
-        order = [*folders, *buckets, *self.sort_by]
+        order = [*self.partition_columns, *buckets, *self.sort_by]
         # The source partition breaks ties, so that a range can end among equal rows.
         spread = rows.withColumn("_source", F.spark_partition_id())
         ranged = spread.repartitionByRange(*order, "_source").drop("_source")
         return ranged.sortWithinPartitions(*order)
+
+    def _in_clusters(self, rows: DataFrame) -> DataFrame:
+        """Bring equal values together; adaptive execution splits the clusters that are too large.
+
+        For a small write the time goes into opening files, so all cores take some.
+        """
+        cluster = self.cluster_by or self.partition_by
+        if is_small(rows):
+            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, cluster)
+        else:
+            rows = rows.hint("rebalance", cluster)
+        return rows.sortWithinPartitions(*dict.fromkeys([*self.partition_columns, cluster]))

@@ -4,9 +4,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from spinmart.session import STARTUP_SETTINGS
 from spinmart.warehouse.store import Warehouse
 from tests import datasets
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,8 +17,11 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[8]")
         .appName("spinmart-tests")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        # On inputs this small, the JVM's optimising compiler costs more time than it saves.
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")

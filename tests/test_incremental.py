@@ -6,7 +6,7 @@ from spinmart.incremental import current, daily, dimensions, erasure, facts, led
 from spinmart.sources.dataset import Dataset
 from spinmart.warehouse import inventory
 from spinmart.warehouse.inserts import Staged, admitted_rows, fill_star
-from spinmart.warehouse.model import DIMENSIONS, EVENT_STG, QUARANTINES, SONGPLAYS, SONGS
+from spinmart.warehouse.model import DIMENSIONS, EVENT_STG, QUARANTINES, SONGPLAYS, SONGS, USERS
 from tests.datasets import DAY, NEW_YEAR
 from tests.support import assert_same_rows, events_frame, play, song, songs_frame, stored_files
 
@@ -106,7 +106,8 @@ def test_erasure_reaches_quarantines_keeps_ids_and_then_finds_nothing(spark, war
     assert warehouse.read(SONGPLAYS).collect() == survivors
     assert warehouse.as_stored(SONGPLAYS).bucket_by == "userid"
     assert not any(path.exists() for path in old_files)
-    assert all(warehouse.read(table).where("userid = 1").isEmpty() for table in erasure.PERSONAL_TABLES)
+    for table in (EVENT_STG, SONGPLAYS, USERS, QUARANTINES["songplays"], QUARANTINES["time"]):
+        assert warehouse.read(table).where("userid = 1").isEmpty()
     assert inventory.row_counts(warehouse, [EVENT_STG]) == {"event_stg": 4}
 
     new_files = stored_files(warehouse, EVENT_STG)

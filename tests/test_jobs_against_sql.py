@@ -6,6 +6,8 @@ from spinmart.analytics import jobs as analytics
 from spinmart.incremental import jobs as incremental
 from spinmart.plans import jobs as plans
 from spinmart.quality import jobs as quality
+from spinmart.quality.best_match import best_matches
+from spinmart.sources.dataset import Dataset
 from spinmart.streaming import jobs as streaming
 from spinmart.warehouse import jobs as warehouse
 from tests.support import assert_matches_sql, without_broadcasts
@@ -28,6 +30,7 @@ STATEMENTS = {
     plans.warehouse_full_refresh: "totals_after_refresh",
     plans.warehouse_append_run: "totals_around_append",
     plans.warehouse_resume_after_stop: "totals_around_restart",
+    plans.warehouse_merging_run: "totals_after_merging",
     plans.star_not_null_gate: "strict_insert_outcomes",
     plans.load_all_or_nothing: "strict_folder_loads",
     plans.load_logs_by_prefix: "files_loaded_by_prefix",
@@ -37,6 +40,7 @@ STATEMENTS = {
     quality.staging_column_profile: "column_profile",
     quality.overlong_text_report: "overlong_texts",
     quality.primary_key_report: "repeated_keys",
+    quality.star_key_integrity: "key_integrity",
     quality.distribution_key_skew: "distribution_skew",
     quality.fact_reconciliation_daily: "daily_reconciliation",
     quality.catalog_match_report: "mismatched_tracks",
@@ -90,3 +94,10 @@ def test_job_matches_sql(spark, job, data_dir):
 def test_job_matches_sql_when_nothing_can_be_broadcast(spark, job, awkward_dir):
     with without_broadcasts(spark):
         assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
+
+
+@pytest.mark.parametrize("crowded_from", [1, 3])
+def test_best_matches_are_the_same_whichever_tracks_are_crowded(spark, awkward_dir, crowded_from):
+    data = Dataset(spark, awkward_dir)
+    matches = best_matches(data.events(), data.songs(), crowded_from)
+    assert_matches_sql(matches, "best_matches", awkward_dir)

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from spinmart.sources import mapping
-from spinmart.sources.records import parse_records, value_kinds
+from spinmart.sources.records import object_shapes, parse_records
 from tests.support import physical_plan, settings
 
 COLUMNS = {"name": "string", "count": "int", "big": "bigint", "ratio": "float", "size": "double"}
@@ -94,6 +94,14 @@ def test_keys_are_case_sensitive_and_top_level(spark):
     assert parse(spark, [body], {})[body][1:] == (None,) * 7
 
 
+def test_a_fraction_keeps_its_digits_under_any_key_and_beside_a_nested_one(spark):
+    key = "it's ${env:HOME} \\"
+    bodies = ['{"name" :\n 1.50 }', '{"name": 1.5, "deep": {"name": 7.0}}', json.dumps({key: 2.5})]
+    rows = parse(spark, bodies)
+    assert [rows[body].name for body in bodies] == ["1.50", "1.5", None]
+    assert parse(spark, bodies, {"name": key})[bodies[2]].name == "2.5"
+
+
 def test_paths_are_read_in_both_notations():
     paths = ["$.a", "$['b.c']", "size", None]
     assert mapping.by_paths(paths, COLUMNS) == {"name": "a", "count": "b.c"}
@@ -106,6 +114,6 @@ def test_each_body_is_parsed_once_even_under_a_filter(spark):
 
 def test_value_kinds_tell_quoted_from_bare_values(spark):
     body = r'{"a": "1", "A": 1e999, " é\"": "{", "": {"x": 1, "x": 2}, "e": [], "f": false, "g": null, "g": null}'
-    (row,) = value_kinds(raw(spark, [body, "[]", "{} x"])).collect()
+    (row,) = object_shapes(raw(spark, [body, "[]", "{} x"])).collect()
     kinds = ["string", "number", "string", "object", "array", "boolean", "null"]
     assert row.kinds == list(zip(["a", "A", ' é"', "", "e", "f", "g"], kinds))

@@ -1,6 +1,7 @@
 """Tables: their layouts on disk, and the guarantees of each way to write."""
 
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from spinmart import scratch
 from spinmart.sources.dataset import Dataset
-from spinmart.warehouse import lifecycle
+from spinmart.warehouse import days, lifecycle
 from spinmart.warehouse.inserts import Staged, fill_star
-from spinmart.warehouse.model import SONGPLAYS, STAR_TABLES, TIME
+from spinmart.warehouse.model import ALL_TABLES, BOOKKEEPING_TABLES, SONGPLAYS, STAR_TABLES, TIME
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import Table
 from tests.support import assert_same_rows, physical_plan, stored_files, without_broadcasts
@@ -136,6 +137,24 @@ def test_a_hot_bucket_is_written_by_several_tasks(spark, warehouse):
     assert sum(sizes) == 24_000 and max(sizes) <= 6_000
 
 
+def test_definitions_can_be_read_back_from_the_catalog(spark, warehouse):
+    declared = {table.name: table for table in (*ALL_TABLES, *BOOKKEEPING_TABLES)}
+    for table in declared.values():
+        warehouse.create(table)
+    spark.range(1).write.saveAsTable(f"{warehouse.database}.foreign")
+    assert {table.name: replace(table, buckets=None) for table in warehouse.tables()} == declared
+
+
+def test_a_dated_table_is_read_only_on_the_days_asked_for(spark, warehouse):
+    table = days.dated_table("diary", {"id": "bigint"})
+    day = F.expr("date_from_unix_date(int(nullif(id, 30)))")
+    warehouse.append(table, days.with_day(spark.range(-10, 31), day))
+    rows = warehouse.read(table).where(days.on_days({*days.around([4], 1, 0), None}))
+    assert_same_rows(rows.select("id"), [(3,), (4,), (30,)])
+    assert len({Path(uri).parent for uri in rows.inputFiles()}) == 3
+    assert "PushedFilters: [Or(In(day" in physical_plan(rows)
+
+
 def test_database_names_are_checked(spark):
     with pytest.raises(ValueError, match="plain database name"):
         Warehouse(spark, "a`; DROP DATABASE b")

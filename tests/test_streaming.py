@@ -53,7 +53,8 @@ def test_a_late_play_joins_spells_even_across_many_days(spark, warehouse):
     def spells_after(load_id, steps):
         plays = [(1, NEW_YEAR + step * spells.LONGEST_PAUSE_MS) for step in steps]
         spells.add_plays(warehouse, spark.createDataFrame(plays, ["userid", "ts"]), load_id)
-        return sorted(row.plays for row in warehouse.read(spells.SPELLS).collect())
+        standing = spells.standing_spells(warehouse.read(spells.SPELLS))
+        return sorted(row.plays for row in standing.collect())
 
     assert spells_after("1", [*range(300), *range(301, 310), 900]) == [1, 9, 300]
     assert spells_after("2", [300]) == [1, 310]
