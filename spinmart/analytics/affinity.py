@@ -40,9 +40,9 @@ def artist_sets(
 
 
 def identity_clusters(songs: DataFrame) -> DataFrame:
-    """Group the artist ids that are credited under one name, directly or through a chain of them."""
+    """Group the artist ids that are credited under one name, directly or through chains."""
     identified = songs.where(present("artist_id"))
-    credits = identified.where(F.col("artist_name") != "").select("artist_name", "artist_id").distinct()
+    credits = identified.where("artist_name <> ''").select("artist_name", "artist_id").distinct()
     # Linking each id to the least id of its name joins them all with one edge each.
     hubs = credits.groupBy("artist_name").agg(F.min("artist_id").alias("target"))
     edges = balanced_join(credits, hubs, ["artist_name"]).withColumnRenamed("artist_id", "source")
@@ -62,10 +62,10 @@ def identity_clusters(songs: DataFrame) -> DataFrame:
 
 def flow_ranks(events: DataFrame, iterations: int = 20) -> DataFrame:
     """Score tracks by where listening flows, following each play to the next in its session."""
-    next_track = F.struct(*(f"next.{name}" for name in TRACK))
+    next_track = F.when(present("next"), F.struct(*(f"next.{name}" for name in TRACK)))
     edges = (
         play_sequence(events)
-        .groupBy(F.struct(*TRACK).alias("source"), F.when(present("next"), next_track).alias("target"))
+        .groupBy(F.struct(*TRACK).alias("source"), next_track.alias("target"))
         .agg(F.count("*").alias("weight"))
     )
     return pagerank(edges, iterations).select("node.*", "score")
@@ -82,7 +82,7 @@ def scenes(events: DataFrame) -> DataFrame:
 def similar_listeners(
     events: DataFrame, threshold: float = 0.5, sure_from: float = 0.6, min_songs: int = 10
 ) -> DataFrame:
-    """Pairs of users whose sets of played tracks have a Jaccard similarity of ``threshold`` or more.
+    """Pairs of users whose played tracks have a Jaccard similarity of ``threshold`` or more.
 
     Nearly all pairs from ``sure_from`` on are found, and all pairs with equal sets.
     """

@@ -54,6 +54,9 @@ def artist_map(facts: DataFrame, songs: DataFrame, cell_degrees: int = 5) -> Dat
     listening = (
         balanced_join(facts, homes, ["artistid"], spread_by=["userid"])
         .groupBy(*cell)
-        .agg(F.sum(fact_weight(facts)).alias("plays"), F.count_distinct("userid").alias("listeners"))
+        .agg(
+            F.sum(fact_weight(facts)).alias("plays"),
+            F.count_distinct("userid").alias("listeners"),
+        )
     )
     return artists.join(listening, list(cell), "left").fillna(0, ["plays", "listeners"])

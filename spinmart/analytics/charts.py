@@ -48,8 +48,9 @@ def local_favourites(facts: DataFrame, places: int = 3) -> DataFrame:
     ``share`` is the artist's part of the location's plays, and ``lift`` is how many times larger
     that is than the artist's part of all plays.
     """
+    known = facts.where(present("location", "artistid"))
     counts, overall = scratch.materialize_and_measure(
-        facts.where(present("location", "artistid")).groupBy("location", "artistid").agg(_plays(facts)),
+        known.groupBy("location", "artistid").agg(_plays(facts)),
         "local-plays",
         plays=F.sum("plays"),
     )

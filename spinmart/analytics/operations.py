@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from spinmart.functions.events import has_running_time, is_play, present, running_time_ms
 from spinmart.functions.timestamps import (
     HOUR_MS,
-    SECOND_MS,
     epoch_hour,
-    from_epoch_seconds,
+    from_epoch_hour,
     on_calendar,
     utc_date,
 )
@@ -83,9 +82,10 @@ def hourly_error_rates(events: DataFrame, min_failures: int = 5, factor: int = 3
         return F.col(first).cast("decimal(19,0)") * F.col(second)
 
     # The rates are compared cross-multiplied, as doubles could tip an exact tie either way.
-    far_above = product("failures", "earlier_requests") > product("earlier_failures", "requests") * factor
+    limit = factor * product("earlier_failures", "requests")
+    far_above = product("failures", "earlier_requests") > limit
     return with_baseline.select(
-        from_epoch_seconds(F.col("hour") * (HOUR_MS // SECOND_MS)).alias("hour_start"),
+        from_epoch_hour(F.col("hour")).alias("hour_start"),
         "requests",
         "failures",
         (F.col("failures") / F.col("requests")).alias("error_rate"),

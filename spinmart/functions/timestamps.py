@@ -38,6 +38,11 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + seconds * F.expr("INTERVAL 1 SECOND")
 
 
+def from_epoch_hour(hour: Column) -> Column:
+    """The zoneless timestamp at which the clock hour of that number begins."""
+    return from_epoch_seconds(hour * (HOUR_MS // SECOND_MS))
+
+
 def start_time(millis: str) -> Column:
     """The warehouse's time key: the column cut toward zero to whole seconds, without zone."""
     return F.when(on_calendar(millis), from_epoch_seconds(truncating_div(F.col(millis), SECOND_MS)))

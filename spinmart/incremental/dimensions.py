@@ -26,17 +26,18 @@ def extend_dimension(
         nearby = _in_weeks_of(delivery.events) if table.name == TIME.name else None
         insert_unseen(warehouse, table, admitted_rows(table, delivery), load_id, nearby)
 
-    run_together(warehouse.spark, [insert, partial(quarantine, warehouse, table, delivery, load_id)])
+    writes = [insert, partial(quarantine, warehouse, table, delivery, load_id)]
+    run_together(warehouse.spark, writes)
 
 
 def extend_dimensions(warehouse: Warehouse, delivery: Staged, load_id: str | None = None) -> None:
     """Extend all four dimensions. Each ends as if it had been built from all deliveries at once."""
-    writes = (partial(extend_dimension, warehouse, table, delivery, load_id) for table in DIMENSIONS)
-    run_together(warehouse.spark, writes)
+    extend = partial(extend_dimension, warehouse, delivery=delivery, load_id=load_id)
+    run_together(warehouse.spark, (partial(extend, table) for table in DIMENSIONS))
 
 
 def growth_report(warehouse: Warehouse, delivery: Staged, load_id: str) -> DataFrame:
-    """Per dimension, what the latest load offered and inserted, and how many of its keys were new."""
+    """Per dimension, what the latest load offered and inserted, and how many keys were new."""
 
     def growth(table: Table) -> DataFrame:
         role = F.when(F.col(LOAD_ID) == load_id, "inserted").otherwise("before")

@@ -12,7 +12,7 @@ from spinmart.frames import union_all
 from spinmart.functions.events import present
 from spinmart.functions.timestamps import epoch_hour
 from spinmart.operators.joins import balanced_join
-from spinmart.operators.sequences import with_next, with_previous, with_running_total
+from spinmart.operators.sequences import runs
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import Table
 
@@ -64,9 +64,8 @@ def merge_levels(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
         _USER,
     ).where(F.col("ts") >= F.col("since"))
 
-    starts = _period_starts(union_all([settled_starts, reopened.drop("since"), delivered]))
-    starts = balanced_join(starts, affected.select("userid", "last_seen"), _USER)
-    rebuilt = _periods(scratch.materialize(starts, "period-starts"))
+    periods = _periods(union_all([settled_starts, reopened.drop("since"), delivered]))
+    rebuilt = balanced_join(periods, affected.select("userid", "last_seen"), _USER)
     untouched = stored.where(F.col("since").isNull()).drop("since")
     warehouse.rewrite(LEVEL_HISTORY, untouched.unionByName(rebuilt))
 
@@ -76,26 +75,21 @@ def _affected_users(delivered: DataFrame, history: DataFrame) -> DataFrame:
     spans = delivered.groupBy("userid").agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
     current = history.where("is_current").select("userid", "last_seen")
     return spans.join(current, "userid", "left").selectExpr(
-        "userid", "since", "since <= last_seen AS is_late", "greatest(until, last_seen) AS last_seen"
+        "userid",
+        "since",
+        "since <= last_seen AS is_late",
+        "greatest(until, last_seen) AS last_seen",
     )
 
 
-def _period_starts(observations: DataFrame) -> DataFrame:
-    """The observations at which a user's level changes. At one instant the greatest level holds."""
+def _periods(observations: DataFrame) -> DataFrame:
+    """Each user's runs of one level. Of several levels at one instant, the greatest holds."""
     levels = observations.groupBy("userid", "ts").agg(F.max("level").alias("level"))
-    linked = with_previous(levels, _USER, ["ts", "level"], epoch_hour("ts"))
-    return linked.where(~F.col("previous.level").eqNullSafe(F.col("level"))).drop("previous")
-
-
-def _periods(starts: DataFrame) -> DataFrame:
-    user = ["userid", "last_seen"]
-    ended = with_next(starts, user, ["ts", "level"], epoch_hour("ts"))
-    return with_running_total(ended, user, ["ts"], epoch_hour("ts"), F.lit(1)).selectExpr(
+    return runs(levels, _USER, "ts", epoch_hour("ts"), "level").selectExpr(
         "userid",
-        "CAST(running_total AS int) AS version_no",
+        "CAST(number AS int) AS version_no",
         "level",
         "ts AS valid_from",
-        "next.ts AS valid_to",
-        "next IS NULL AS is_current",
-        "last_seen",
+        "until AS valid_to",
+        "until IS NULL AS is_current",
     )

@@ -17,7 +17,7 @@ from spinmart.functions.events import CLOSING_PAGE, is_play, present
 from spinmart.functions.numbers import floor_div
 from spinmart.functions.timestamps import DAY_MS, epoch_ms
 
-# Beyond 90 days, being away longer says nothing more; that also keeps unset clocks from weighing in.
+# An absence beyond 90 days says nothing more, and unset clocks must not weigh in.
 _IDLE_DAYS = "least(-max(last_seen), 90)"
 
 # Aggregates over a user's active days before some moment, which are numbered back from -1.

@@ -11,10 +11,9 @@ from spinmart.functions.events import is_play
 from spinmart.functions.numbers import floor_div
 from spinmart.functions.timestamps import (
     HOUR_MS,
-    SECOND_MS,
     epoch_hour,
     epoch_ms,
-    from_epoch_seconds,
+    from_epoch_hour,
     on_calendar,
 )
 
@@ -48,7 +47,7 @@ def forecast_week(events: DataFrame, start: datetime) -> DataFrame:
     last_week = history.where("weeks_ago = 1").select("slot", "plays")
     slots = events.sparkSession.range(HOURS_PER_WEEK, numPartitions=1).toDF("slot")
     return slots.join(last_week, "slot", "left").select(
-        from_epoch_seconds((F.col("slot") + first_hour) * (HOUR_MS // SECOND_MS)).alias("hour_start"),
+        from_epoch_hour(F.col("slot") + first_hour).alias("hour_start"),
         F.coalesce("plays", F.lit(0)).alias("plays_week_before"),
         F.get(expected, F.col("slot").cast("int")).alias("forecast"),
     )

@@ -97,9 +97,10 @@ def _positions_to_visit(listeners: DataFrame, charts: DataFrame, places: int) ->
         f"if(size >= {depth}, top + {depth} - 1, least({depth}, {catalog_size})) AS bottom",
     )
     # The stretch of a listener who has heard a great deal is shared between tasks.
+    blocks = f"sequence(top, bottom, {_POSITIONS_PER_BLOCK})"
     block_end = f"least(block + {_POSITIONS_PER_BLOCK - 1}, bottom)"
     return (
-        stretches.selectExpr("*", f"explode(sequence(top, bottom, {_POSITIONS_PER_BLOCK})) AS block")
+        stretches.selectExpr("*", f"explode({blocks}) AS block")
         .repartition(stage_width(listeners.sparkSession), "userid", "block")
         .selectExpr("userid", f"explode(sequence(block, {block_end})) AS position")
     )

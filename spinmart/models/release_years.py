@@ -27,8 +27,8 @@ def estimate_years(catalog: DataFrame, delivery: DataFrame) -> DataFrame:
     )
     credits = balanced_join(credits, catalog.select("song_id").distinct(), ["song_id"], "left_anti")
     for clue in _CLUES:
-        learned = dated.where(F.col(clue) != "").groupBy(clue).agg(_typical_year().alias(f"by_{clue}"))
-        credits = balanced_join(credits, learned, [clue], "left")
+        learned = dated.where(F.col(clue) != "").groupBy(clue).agg(_typical_year())
+        credits = balanced_join(credits, learned.toDF(clue, f"by_{clue}"), [clue], "left")
 
     estimate = F.coalesce(*(F.avg(f"by_{clue}") for clue in _CLUES), F.lit(overall))
     return credits.groupBy(F.col("song_id").alias("songid")).agg(
@@ -37,7 +37,7 @@ def estimate_years(catalog: DataFrame, delivery: DataFrame) -> DataFrame:
 
 
 def _typical_year() -> Column:
-    """The mean of some middle percentiles: nearly as precise as the mean, but not moved by typos."""
+    """The mean of some middle percentiles: nearly as precise as the mean, but robust to typos."""
     middle = [0.2, 0.4, 0.6, 0.8]
     years = F.percentile_approx(F.col("year").cast("double"), middle)
     return sum(years[position] for position in range(len(middle))) / len(middle)

@@ -45,7 +45,10 @@ def account_signals(events: DataFrame) -> DataFrame:
         plays.groupBy("userid", epoch_day("ts"))
         .agg(*(count.alias(name) for name, count in daily.items()))
         .groupBy("userid")
-        .agg(F.sum("plays").alias("plays"), *(F.max(name).alias(f"peak_daily_{name}") for name in daily))
+        .agg(
+            F.sum("plays").alias("plays"),
+            *(F.max(name).alias(f"peak_daily_{name}") for name in daily),
+        )
     )
     parallel = (
         plays.groupBy("userid", floor_div("ts", _SLOT_MS))

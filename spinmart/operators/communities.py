@@ -25,13 +25,14 @@ def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
     ``edges`` has undirected (source, target, weight) rows. The search ends when all possible moves
     together would raise modularity by less than ``min_gain``.
     """
-    both_ways = F.expr("inline(array(struct(source, target), struct(target AS source, source AS target)))")
+    both_ways = F.expr("stack(2, source, target, target, source) AS (source, target)")
     arcs, graph = scratch.materialize_and_measure(
         _summed(edges.select(both_ways, "weight")), "arcs", weight=F.sum("weight")
     )
     degrees = arcs.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("weight"))
     nodes = number_nodes(degrees.orderBy("node"))
-    arcs = attach_nodes(arcs, nodes).selectExpr("source.id AS source", "target.id AS target", "weight")
+    arcs = attach_nodes(arcs, nodes)
+    arcs = arcs.selectExpr("source.id AS source", "target.id AS target", "weight")
 
     members = nodes
     while graph["weight"]:
@@ -83,14 +84,13 @@ def _group_nodes(arcs: DataFrame, total_weight: int, min_gain: float) -> DataFra
 
 
 def _with_best_moves(arcs: DataFrame, grouping: DataFrame, total_weight: int) -> DataFrame:
-    """Add each node's ``best`` community, the ``gain`` of going there, and its part of modularity."""
-    volumes = grouping.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("volume"))
-    is_loop = F.col("source") == F.col("target")
-    ties = arcs.select(
-        F.col("source").alias("id"),
+    """Add each node's ``best`` community, the ``gain`` of going there, and its ``modularity``."""
+    volumes = grouping.groupBy("community").sum("degree").toDF("target", "volume")
+    ties = arcs.selectExpr(
+        "source AS id",
         "target",
-        F.when(~is_loop, F.col("weight")).otherwise(0).alias("tie"),
-        F.when(is_loop, F.col("weight")).otherwise(0).alias("loop"),
+        "if(source <> target, weight, 0) AS tie",
+        "if(source = target, weight, 0) AS loop",
     )
     # Staying is always an option, even for a node with no tie to its own community.
     stays = grouping.selectExpr("id", "community AS target", "0 AS tie", "0 AS loop")
@@ -102,14 +102,16 @@ def _with_best_moves(arcs: DataFrame, grouping: DataFrame, total_weight: int) ->
     )
     options = balanced_join(balanced_join(options, volumes, ["target"]), grouping, ["id"])
 
-    is_own = F.col("target") == F.col("community")
-    share = F.col("degree") / total_weight
-    others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    pull = F.col("tie") - share * others_volume
-    held = F.col("tie") + F.col("loop") - share * F.col("volume")
-    best = F.max(F.struct(pull.alias("pull"), is_own.alias("is_own"), "target"))
-    return options.groupBy("id", "degree", "community").agg(
-        best["target"].alias("best"),
-        (2 * (best["pull"] - F.sum(F.when(is_own, pull))) / total_weight).alias("gain"),
-        (F.sum(F.when(is_own, held)) / total_weight).alias("modularity"),
+    # A community pulls a node by their ties, less what chance would give with its other members.
+    share = f"degree / {total_weight}"
+    scored = options.selectExpr(
+        "*",
+        "target = community AS is_own",
+        f"tie - {share} * (volume - if(target = community, degree, 0)) AS pull",
+        f"tie + loop - {share} * volume AS held",
+    )
+    return scored.groupBy("id", "degree", "community").agg(
+        F.expr("max(struct(pull, is_own, target)).target AS best"),
+        F.expr(f"2 * (max(pull) - sum(pull) FILTER (WHERE is_own)) / {total_weight} AS gain"),
+        F.expr(f"sum(held) FILTER (WHERE is_own) / {total_weight} AS modularity"),
     )

@@ -19,7 +19,7 @@ from spinmart.operators.ranking import top_per_group
 def closest_companions(
     members: DataFrame, places: int, min_shared: int, large_from: int = 256
 ) -> DataFrame:
-    """Return ``item``, ``place``, ``companion``, their ``shared`` baskets and Jaccard ``similarity``.
+    """Return ``item``, ``place``, ``companion``, ``shared`` baskets and Jaccard ``similarity``.
 
     ``members`` has (basket, item) rows. Companions share at least ``min_shared`` baskets, and are
     placed by similarity and then by their own order. ``large_from`` changes only the work done.
@@ -68,7 +68,7 @@ def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
         members.groupBy("basket")
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
         .select("ids", F.posexplode("ids").alias("position", "left"))
-        .select("left", F.explode(F.slice("ids", F.col("position") + 2, F.size("ids"))).alias("right"))
+        .selectExpr("left", "explode(slice(ids, position + 2, size(ids))) AS right")
         .groupBy("left", "right")
         .agg(F.count("*").alias("shared"))
     )
@@ -77,7 +77,7 @@ def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
 def _add_large_baskets(
     pairs: DataFrame, in_large: DataFrame, items: DataFrame, places: int, min_shared: int
 ) -> DataFrame:
-    """Complete the counts of ``pairs``, and add those who meet only in large baskets and may win."""
+    """Complete the counts of ``pairs``, and add the contenders that meet only in large baskets."""
     # A class is known by a 128-bit fingerprint of its set of baskets.
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
     classes = scratch.materialize(

@@ -2,15 +2,19 @@
 
 Cut a text into k + 1 pieces. Since k edits spoil at most k of them, any text within k edits holds
 one piece unchanged, close to its old place. So an equi-join on pieces finds every near pair, and
-the distance is computed only for those.
+the distance is computed only for those. See Li et al., "Pass-Join", 2011.
+
+Many texts may share a piece, as numbered titles do. What is left of two near texts without their
+shared piece is just as near, so a crowded bucket is split further by the pieces of those rests.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.functions.numbers import truncating_div
+from spinmart import scratch
+from spinmart.frames import union_all
 from spinmart.operators.joins import balanced_join
 
 
@@ -21,53 +25,89 @@ def near_matches(
     query: str,
     target: str,
     max_edits: int,
+    crowded_from: int = 200,
 ) -> DataFrame:
     """Pair rows with equal ``keys`` whose ``query`` and ``target`` texts are within ``max_edits``.
 
     The result has the columns of both sides and ``distance``, counted in code points. A pair comes
-    once for each piece that found it, so callers aggregate or deduplicate.
+    once for each piece that found it, so callers aggregate or deduplicate. A bucket is split if it
+    has ``crowded_from`` rows on both sides, which changes only the work done.
     """
+    start = {"_bucket": F.xxhash64(*keys)}
+    pairs = _candidates(
+        queries.withColumns({**start, "_rest": F.col(query)}),
+        targets.withColumns({**start, "_rest": F.col(target)}),
+        keys,
+        max_edits,
+        crowded_from,
+    )
+    measured = pairs.withColumn("distance", F.levenshtein(query, target, max_edits))
+    return measured.where(F.col("distance") >= 0)
+
+
+def _candidates(
+    queries: DataFrame, targets: DataFrame, keys: Sequence[str], max_edits: int, crowded_from: int
+) -> DataFrame:
+    """Pair the rows of one ``_bucket`` whose ``_rest`` texts share a piece."""
     pieces = max_edits + 1
+    queries = _by_piece(queries, pieces, _places_to_probe(max_edits))
+    targets = _by_piece(targets, pieces, [(piece, 0, 0) for piece in range(pieces)])
+
+    def paired(asking: DataFrame, offered: DataFrame) -> DataFrame:
+        sides = (side.drop("_rest") for side in (asking, offered))
+        return balanced_join(*sides, [*keys, "_bucket"]).drop("_bucket")
+
+    def full_buckets(side: DataFrame) -> DataFrame:
+        return side.groupBy("_bucket").count().where(F.col("count") >= crowded_from).drop("count")
+
+    # A rest of at most k code points is near every other, so cutting it would part nothing.
+    crowded = full_buckets(targets.where(F.length("_rest") > max_edits))
+    crowded = scratch.materialize(crowded, "crowded-pieces")
+    if not crowded.isEmpty():
+        asked = balanced_join(queries, crowded, ["_bucket"], "left_semi")
+        crowded = scratch.materialize(full_buckets(asked), "crowded-pieces")
+    if crowded.isEmpty():
+        return paired(queries, targets)
+
+    few, many = (
+        [balanced_join(side, crowded, ["_bucket"], how) for side in (queries, targets)]
+        for how in ("left_anti", "left_semi")
+    )
+    many = [scratch.materialize(side.distinct(), "rests") for side in many]
+    return union_all([paired(*few), _candidates(*many, keys, max_edits, crowded_from)])
+
+
+def _places_to_probe(max_edits: int) -> list[tuple[int, int, int]]:
+    """Each (piece number, growth, shift) at which a query may hold a near target's piece.
 
-    def with_piece(rows: DataFrame, text: str, cuts: list[tuple[int, int, int]]) -> DataFrame:
-        """For each (piece number, growth, shift), cut where a target that much longer would be."""
-        listed = ", ".join(f"struct({n} AS _piece, {g} AS _growth, {s} AS _shift)" for n, g, s in cuts)
-        size = F.length(text) + F.col("_growth")
-
-        def boundary(piece: Column) -> Column:
-            return truncating_div(size.cast("bigint") * piece, pieces).cast("int")
-
-        width = boundary(F.col("_piece") + 1) - boundary(F.col("_piece"))
-        start = boundary(F.col("_piece")) + F.col("_shift")
-        return (
-            rows.select("*", F.expr(f"inline(array({listed}))"))
-            .where((size >= 0) & (start >= 0) & (start + width <= F.length(text)))
-            .select(
-                *rows.columns,
-                "_piece",
-                size.alias("_size"),
-                F.substring(text, start + 1, width).alias("_text"),
-            )
-        )
-
-    # Some piece n has at most n edits before it and at most k - n after it. These bound how far
-    # it can have moved from the beginning and from the end of the text.
+    Some piece n has at most n edits before it and at most k - n after it. These bound how far it
+    can have moved from the beginning and from the end of the text.
+    """
     edits = range(-max_edits, max_edits + 1)
-    probes = [
+    return [
         (piece, growth, shift)
-        for piece in range(pieces)
+        for piece in range(max_edits + 1)
         for growth in edits
         for shift in edits
         if abs(shift) <= piece and abs(shift + growth) <= max_edits - piece
     ]
-    piece_key = ["_size", "_piece", "_text"]
-    candidates = balanced_join(
-        with_piece(queries, query, probes),
-        with_piece(targets, target, [(piece, 0, 0) for piece in range(pieces)]),
-        [*keys, *piece_key],
-    )
+
+
+def _by_piece(rows: DataFrame, pieces: int, cuts: Iterable[tuple[int, int, int]]) -> DataFrame:
+    """For each (piece number, growth, shift), move a piece from ``_rest`` into ``_bucket``.
+
+    The piece is cut as in a text that is ``growth`` longer, and then ``shift`` places later.
+    """
+    listed = ", ".join(f"struct({piece}, {growth}, {shift})" for piece, growth, shift in cuts)
+    size = "(length(_rest) + _growth)"
+    start, end = (f"int({size} * (_piece + {n}L) div {pieces} + _shift)" for n in (0, 1))
+    moved = {
+        "_bucket": f"xxhash64(_bucket, {size}, _piece, substr(left(_rest, {end}), {start} + 1))",
+        "_rest": f"left(_rest, {start}) || substr(_rest, {end} + 1)",
+    }
     return (
-        candidates.drop(*piece_key)
-        .withColumn("distance", F.levenshtein(query, target, max_edits))
-        .where(F.col("distance") >= 0)
+        rows.selectExpr("*", f"inline(array({listed})) AS (_piece, _growth, _shift)")
+        .where(f"{size} >= 0 AND {start} >= 0 AND {end} <= length(_rest)")
+        .withColumns({name: F.expr(value) for name, value in moved.items()})
+        .select(*rows.columns)
     )

@@ -22,9 +22,13 @@ def banding(sets: int, sure_from: float, miss_rate: float) -> tuple[int, int]:
 
 
 def similar_sets(
-    members: DataFrame, threshold: float, sure_from: float, min_size: int = 1, miss_rate: float = 0.002
+    members: DataFrame,
+    threshold: float,
+    sure_from: float,
+    min_size: int = 1,
+    miss_rate: float = 0.002,
 ) -> DataFrame:
-    """Return owners ``left`` < ``right`` with their exact ``shared`` items and Jaccard ``similarity``.
+    """Return owners ``left`` < ``right`` with exact ``shared`` items and Jaccard ``similarity``.
 
     ``members`` has (owner, item) rows. No pair below ``threshold`` is returned, a pair at or above
     ``sure_from`` is missed with a chance of at most ``miss_rate``, and equal sets always are found.
@@ -54,7 +58,10 @@ def similar_sets(
         near = balanced_join(near, copies, [end]).drop(end).withColumnRenamed("owner", end)
     equal = bucket_mates(stands_for, ["delegate", "size"], "owner")
     return near.selectExpr(
-        "least(smaller, larger) AS left", "greatest(smaller, larger) AS right", "shared", "similarity"
+        "least(smaller, larger) AS left",
+        "greatest(smaller, larger) AS right",
+        "shared",
+        "similarity",
     ).unionByName(equal.selectExpr("left", "right", "size AS shared", "1D AS similarity"))
 
 
@@ -74,7 +81,9 @@ def _candidates(members: DataFrame, threshold: float, bands: int, hashes: int) -
     return (
         bucket_mates(scratch.materialize(buckets, "bands"), ["bucket"], "set")
         .where(F.col("left.size") >= threshold * F.col("right.size"))
-        .selectExpr("left.owner AS smaller", "right.owner AS larger", "left.size + right.size AS sizes")
+        .selectExpr(
+            "left.owner AS smaller", "right.owner AS larger", "left.size + right.size AS sizes"
+        )
         .distinct()
     )
 

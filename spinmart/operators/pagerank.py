@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart import scratch
-from spinmart.frames import union_all
+from spinmart.frames import is_small, literal_rows, union_all
 from spinmart.operators.graphs import attach_nodes, number_nodes
 
 _POOL = -1
@@ -35,20 +35,26 @@ def pagerank(
         )
     )
     size = nodes.count()
-    pool = F.struct(_long(_POOL).alias("id"), _long(size // edges_per_lane + 1).alias("lanes"))
+    pool_lanes = size // edges_per_lane + 1
+    pool = F.expr(f"struct({_POOL}L AS id, {pool_lanes}L AS lanes)")
     flows = _flows(attach_nodes(edges.where(has_target), nodes), nodes, size, pool)
+    # Hashing the scores spares a large graph's edges from being sorted in every iteration.
+    hash_scores = not is_small(flows)
 
     def pooled(amount: float) -> DataFrame:
-        one_row = edges.sparkSession.range(1, numPartitions=1)
-        return one_row.select(pool["id"].alias("id"), pool["lanes"].alias("lanes"), F.lit(amount).alias("held"))
+        row = (_POOL, pool_lanes, amount)
+        return literal_rows(edges.sparkSession, [row], id="bigint", lanes="bigint", held="double")
 
-    held = pooled(1.0)
+    held, undamped = pooled(1.0), pooled(1 - damping)
     for iteration in range(1, iterations + 1):
-        lane = F.explode(F.sequence(_long(0), F.col("lanes") - 1)).alias("lane")
-        sent = held.select(F.col("id").alias("source"), lane, "held").join(flows, ["source", "lane"])
-        received = sent.select("id", "lanes", (F.col("held") * F.col("share") * damping).alias("held"))
-        held = received.unionByName(pooled(1 - damping))
-        held = held.groupBy("id", "lanes").agg(F.sum("held").alias("held"))
+        sent = held.selectExpr("id AS source", "explode(sequence(0, lanes - 1)) AS lane", "held")
+        held = (
+            flows.join(sent.hint("shuffle_hash") if hash_scores else sent, ["source", "lane"])
+            .selectExpr("id", "lanes", f"held * share * {damping}D AS held")
+            .unionByName(undamped)
+            .groupBy("id", "lanes")
+            .agg(F.sum("held").alias("held"))
+        )
         if iteration % _ITERATIONS_PER_QUERY == 0 or iteration == iterations:
             held = scratch.materialize(held, "scores")
 
@@ -57,10 +63,6 @@ def pagerank(
     return nodes.join(held, "id", "left").select("node", score.alias("score"))
 
 
-def _long(value: int) -> Column:
-    return F.lit(value).cast("bigint")
-
-
 def _flows(edges: DataFrame, nodes: DataFrame, size: int, pool: Column) -> DataFrame:
     """What ``share`` of each (source, lane)'s score goes to each node ``id``, the pool included."""
 

@@ -6,46 +6,72 @@ a second window, over one row per slice, carries results across the cuts. The ou
 the plain window. Keys and slices must not be null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinmart import scratch
+
 
 def with_next(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column
 ) -> DataFrame:
     """Return ``keys``, ``order`` and ``next``: the following row's ``order`` columns, or null."""
-    return _with_neighbour(rows, keys, order, slice_by, "next", F.asc)
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column
-) -> DataFrame:
-    """Return ``keys``, ``order`` and ``previous``: the prior row's ``order`` columns, or null."""
-    return _with_neighbour(rows, keys, order, slice_by, "previous", F.desc)
-
-
-def _with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column,
-    name: str,
-    direction: Callable[[str], Column],
-) -> DataFrame:
     row = F.struct(*order)
-    within = Window.partitionBy(*keys, "_slice").orderBy(*map(direction, order))
-    across = Window.partitionBy(*keys).orderBy(direction("_slice"))
+    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy("_slice")
     linked = rows.select(*keys, *order, slice_by.alias("_slice")).withColumns(
         {
-            name: F.lead(row).over(within),
+            "next": F.lead(row).over(within),
             "_head": F.first(row).over(within.rowsBetween(Window.unboundedPreceding, 0)),
         }
     )
-    inner = linked.where(F.col(name).isNotNull())
-    at_cuts = linked.where(F.col(name).isNull()).withColumn(name, F.lead("_head").over(across))
-    return inner.unionByName(at_cuts).drop("_slice", "_head")
+    at_cuts = linked.where("next IS NULL").withColumn("next", F.lead("_head").over(across))
+    return linked.where("next IS NOT NULL").unionByName(at_cuts).drop("_slice", "_head")
+
+
+def runs(
+    rows: DataFrame, keys: Sequence[str], position: str, slice_by: Column, value: str
+) -> DataFrame:
+    """One row per longest run of a non-null ``value`` along ``position``, which must not repeat.
+
+    It has ``keys``, the ``value``, the run's first ``position``, its ``number`` from 1 and
+    ``until``, the position at which the next run starts.
+    """
+    within = Window.partitionBy(*keys, "_slice").orderBy(position)
+    # A slice's first row counts as a start until it is known how the slice before it ended.
+    starts = scratch.materialize(
+        rows.select(*keys, position, value, slice_by.alias("_slice"))
+        .withColumn("_before", F.lag(value).over(within))
+        .where(~F.col("_before").eqNullSafe(F.col(value)))
+        .withColumns({"_nth": F.row_number().over(within), "_next": F.lead(position).over(within)}),
+        "run-starts",
+    )
+    slices = starts.groupBy(*keys, "_slice").agg(
+        F.count("*").alias("_starts"),
+        F.min(F.struct(position, value, "_next")).alias("_first"),
+        F.max_by(value, position).alias("_last"),
+    )
+
+    group = Window.partitionBy(*keys)
+    ended_on = F.lag("_last").over(group.orderBy("_slice"))
+    earlier, later = (
+        group.orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+        for direction in (F.asc, F.desc)
+    )
+    goes_on = ended_on.eqNullSafe(F.col("_first")[value]).cast("int")
+    first_real_start = F.expr(f"if(_goes_on = 1, _first._next, _first.{position})")
+    carried = slices.withColumn("_goes_on", goes_on).select(
+        *keys,
+        "_slice",
+        "_goes_on",
+        F.expr("sum(_starts - _goes_on)").over(earlier).alias("_offset"),
+        F.min(first_real_start).over(later).alias("_then"),
+    )
+    real_starts = starts.join(carried, [*keys, "_slice"]).where("_nth > _goes_on")
+    number, until = "nvl(_offset, 0) + _nth - _goes_on AS number", "nvl(_next, _then) AS until"
+    return real_starts.selectExpr(*keys, value, position, number, until)
 
 
 def with_running_total(

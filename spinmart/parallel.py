@@ -18,7 +18,7 @@ def stage_width(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan before costly work on each row, unless it has splits enough for all cores."""
+    """Share out a scan before costly work on each row, unless it has more splits than cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 

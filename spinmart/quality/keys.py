@@ -76,7 +76,8 @@ def distribution_skew(tables: Iterable[tuple[Table, DataFrame]], places: int = 1
     def key_counts(table: Table, rows: DataFrame) -> DataFrame:
         key = table.bucket_by or table.partition_by
         counts = rows.groupBy(key).agg(F.sum(fact_weight(rows)).alias("row_count"))
-        return counts.select(label(table), F.col(key).cast("string").alias("key_value"), "row_count")
+        key_value = F.col(key).cast("string").alias("key_value")
+        return counts.select(label(table), key_value, "row_count")
 
     counts = scratch.materialize(union_all(key_counts(*pair) for pair in tables), "key-counts")
     totals = counts.groupBy("table_name").agg(

@@ -60,7 +60,7 @@ def mismatched_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def title_suggestions(events: DataFrame, songs: DataFrame, max_edits: int = 2) -> DataFrame:
-    """For each played track that the catalog lacks, the same artist's nearest title, if one is near."""
+    """For each played track that the catalog lacks, the artist's nearest title, if one is near."""
     listed = catalog_entries(songs).select(*TRACK).distinct()
     played = _plays(events).groupBy(*TRACK).agg(F.count("*").alias("plays"))
     unmatched = scratch.materialize(played.join(listed, list(TRACK), "left_anti"), "unmatched")

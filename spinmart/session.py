@@ -10,7 +10,7 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A stream's batches and a graph's iterations repeat more generated classes than the default 100.
+    # Batches and iterations repeat more generated classes than the 100 that are kept by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

@@ -34,7 +34,7 @@ class Landing:
     """A folder with restored files; ``folder`` is its full address, scheme included.
 
     Archived paths are escaped, so that none can leave the folder or look hidden. A file comes in
-    parts named by their first line (``name~1``, ``name~20000``), so no task writes a long one whole.
+    parts named by their first line (``name~1``, ``name~20000``), so that tasks share a long one.
     """
 
     folder: str
@@ -58,7 +58,7 @@ class Landing:
             "file_path",
             floor_div("line_no", lines_per_part).alias("part"),
             "line_no",
-            F.concat(F.regexp_replace("body", "[\r\n]", "\t"), F.lit("\n")).alias("text"),
+            F.expr(r"replace(replace(body, '\r', '\t'), '\n', '\t') || '\n' AS text"),
         )
         parts = lines.repartition("file_path", "part")
         self._write(parts.sortWithinPartitions("file_path", "line_no"))
@@ -87,15 +87,13 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     files = 0
     for (path, _), group in itertools.groupby(pieces, key=lambda piece: piece[:2]):
-        _, _, first_line_no, first_text = next(group)
-        target = f"{root}/{_escape(path)}{_PART_MARK}{first_line_no}"
+        _, _, line_numbers, texts = zip(*group)
+        target = f"{root}/{_escape(path)}{_PART_MARK}{line_numbers[0]}"
         parent = target.rpartition("/")[0]
         draft = f"{parent}/.{uuid.uuid4().hex}"
         system.create_dir(parent)
-        with system.open_output_stream(draft, buffer_size=1 << 16) as stream:
-            stream.write(first_text.encode())
-            for *_, text in group:
-                stream.write(text.encode())
+        with system.open_output_stream(draft) as stream:
+            stream.write("".join(texts).encode())
         system.move(draft, target)
         files += 1
     yield pa.record_batch({"files": [files]})

@@ -44,7 +44,7 @@ _SLOT_MS = 5 * MINUTE_MS
 
 
 def pair_feedback(events: DataFrame, target: Target) -> StreamingQuery:
-    """Append to ``play_feedback`` each reaction with every play of its session running just then."""
+    """Append to ``play_feedback`` each reaction with every play then running in its session."""
     wanted = (is_play() & has_running_time()) | F.col("page").isin(*REACTION_PAGES)
     rows = events.where(wanted & present(*SESSION) & (F.col("ts") > 0))
     running_ms = running_time_ms().alias("running_ms")

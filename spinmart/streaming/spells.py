@@ -5,7 +5,7 @@ cost far more than the batch itself. So the table takes signed rows, -1 for each
 ends and +1 for each that takes its place, and :func:`standing_spells` adds them up.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,7 +63,11 @@ def _fragments(plays: DataFrame) -> DataFrame:
     """
     return (
         plays.groupBy("userid", floor_div("ts", LONGEST_PAUSE_MS))
-        .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("plays"))
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("plays"),
+        )
         .select(*SPELL)
     )
 

@@ -92,13 +92,17 @@ class Warehouse:
         """The table with the bucketing and load tracking that the catalog records for it."""
         stored = Table.from_catalog(self._describe(table.name))
         return replace(
-            table, bucket_by=stored.bucket_by, buckets=stored.buckets, track_loads=stored.track_loads
+            table,
+            bucket_by=stored.bucket_by,
+            buckets=stored.buckets,
+            track_loads=stored.track_loads,
         )
 
     def tables(self) -> list[Table]:
         """All tables of the database that were created through this class."""
         names = {folder.rpartition("/")[2].removesuffix(_REPLACEMENT) for folder in self._folders()}
-        return [Table.from_catalog(self._describe(name)) for name in sorted(names) if self._has(name)]
+        known = filter(self._has, sorted(names))
+        return [Table.from_catalog(self._describe(name)) for name in known]
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its declared columns in declared order."""

@@ -35,8 +35,9 @@ TITLES = ["Alpha", "alpha", "Alpha ", "Alpah", "Al  pha", "Al pha", "Beta", "Bet
 TITLES += ["é" * 129, "a" + "\U0001f3b5" * 70, 'say "hi"', "tab\there"]
 PAGES = ["NextSong"] * 14 + ["Like", "Dislike", "AddToPlaylist", "Plans", "UpgradeDone", "nextsong"]
 AGENTS = ["App/1 (Desk; x64)", '"App/2 ( Phone )"', "App/3 (", "App ()", "App (a(b) (c)", "App", ""]
-LOG_FILES = ["logs/2020/12/26/a.json", "logs/2020/12/26/retry/a.json", "logs/2020/12/3/b c+%41.json"]
-LOG_FILES += ["logs/2021/_x/.y.gz", "logs/2021/../z", "logs/2021", "LOGS/2020/é[1]*~:=", "/a//b/", ""]
+LOG_FILES = ["logs/2020/12/26/a.json", "logs/2020/12/26/retry/a.json"]
+LOG_FILES += ["logs/2020/12/3/b c+%41.json", "logs/2021/_x/.y.gz", "logs/2021/../z", "logs/2021"]
+LOG_FILES += ["LOGS/2020/é[1]*~:=", "/a//b/", ""]
 
 
 def write(folder, **tables):

@@ -10,7 +10,8 @@ import duckdb
 import pyarrow.parquet as pq
 
 from spinmart.crosscheck import load_sql
-from spinmart.schemas import EVENT_COLUMNS, SONG_COLUMNS, to_ddl
+from spinmart.frames import literal_rows
+from spinmart.schemas import EVENT_COLUMNS, SONG_COLUMNS
 from spinmart.sources.dataset import DATASET_TABLES
 
 SPARK_TYPES = {
@@ -29,7 +30,7 @@ SPARK_TYPES = {
 
 def frame(spark, columns, rows):
     """A frame from dicts; a column that a dict lacks is null."""
-    return spark.createDataFrame([[row.get(name) for name in columns] for row in rows], to_ddl(columns))
+    return literal_rows(spark, ([row.get(name) for name in columns] for row in rows), **columns)
 
 
 def events_frame(spark, rows):

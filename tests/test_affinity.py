@@ -59,9 +59,8 @@ def successions(data_dir, *played):
 
 def test_identity_clusters_match_brute_force(spark, data_dir):
     songs = [row for row in read_rows(data_dir, "song_stg") if row["artist_id"] is not None]
-    groups = components(
-        (("id", row["artist_id"]), ("name", row["artist_name"])) for row in songs if row["artist_name"]
-    )
+    named = [row for row in songs if row["artist_name"]]
+    groups = components((("id", row["artist_id"]), ("name", row["artist_name"])) for row in named)
     expected = []
     for artist in {row["artist_id"] for row in songs}:
         ids = [text for kind, text in groups.get(("id", artist), [("id", artist)]) if kind == "id"]
@@ -71,10 +70,11 @@ def test_identity_clusters_match_brute_force(spark, data_dir):
 
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(1).sample(range(1000), 400)
-    edges = [*itertools.pairwise(chain), *((5000, leaf) for leaf in range(2000, 2200)), (7000, 7000)]
-    expected = [(node, min(group)) for node, group in components(edges).items() if node != min(group)]
+    hub = [(5000, leaf) for leaf in range(2000, 2200)]
+    edges = [*itertools.pairwise(chain), *hub, (7000, 7000)]
+    roots = [(node, min(group)) for node, group in components(edges).items() if node != min(group)]
     with without_broadcasts(spark):
-        assert_same_rows(component_roots(spark.createDataFrame(edges, ["source", "target"])), expected)
+        assert_same_rows(component_roots(spark.createDataFrame(edges, ["source", "target"])), roots)
 
 
 def test_flow_rank_matches_brute_force(spark, data_dir):
@@ -108,7 +108,7 @@ def test_communities_cover_every_artist_with_an_edge(spark, data_dir):
 def test_communities_of_the_sample_are_well_separated(spark, sample_dir):
     _, pairs = successions(sample_dir, "artist")
     weights = {(a, b): weight for ((a,), (b,)), weight in pairs.items() if a != b}
-    found = {row.artist: row.community for row in jobs.artist_communities(spark, sample_dir).collect()}
+    found = dict(jobs.artist_communities(spark, sample_dir).drop("weight").collect())
     assert modularity(weights, found) >= 0.55
 
 
@@ -167,7 +167,7 @@ def test_frequent_sets_cope_with_a_basket_that_holds_everything(spark):
 
 
 def check_similar_pairs(found, sets):
-    """Reported pairs are exact and at 0.5 or more; nearly all from 0.6 on, and all equal, are there."""
+    """Pairs are exact and at 0.5 or more; nearly all from 0.6 on, and all equal, are there."""
     exact = {}
     for (a, left), (b, right) in itertools.combinations(sorted(sets.items()), 2):
         shared = len(left & right)

@@ -25,7 +25,8 @@ def test_fact_merges_keep_stored_ids_and_recover_plays_of_late_songs(spark, ware
     old_plays = [play(1000), play(2000, song="Beta"), play(3000, None, "Beta")]
     first = Staged(events_frame(spark, old_plays), songs_frame(spark, [song()]))
     second = Staged(
-        events_frame(spark, [play(1000), play(4000)]), songs_frame(spark, [song(), song("S2", "Beta")])
+        events_frame(spark, [play(1000), play(4000)]),
+        songs_frame(spark, [song(), song("S2", "Beta")]),
     )
 
     def stored():
@@ -65,7 +66,8 @@ def test_a_song_correction_replaces_the_row_whole(spark, warehouse):
     current.upsert_songs(warehouse, songs_frame(spark, [song(year=2001, duration=1.0)]), "1")
     for _ in range(2):
         current.upsert_songs(warehouse, songs_frame(spark, [song(year=1999), song(None)]), "2")
-    assert_same_rows(warehouse.read(current.CURRENT_SONGS), [("S1", "Alpha", "A1", 1999, None, "kept")])
+    stored = warehouse.read(current.CURRENT_SONGS)
+    assert_same_rows(stored, [("S1", "Alpha", "A1", 1999, None, "kept")])
     assert warehouse.read(QUARANTINES[SONGS.name]).count() == 1
 
 

@@ -34,8 +34,8 @@ def checked_lists(rows, heard):
         lists[row.userid].append(row)
     assert lists.keys() <= heard.keys()
     for userid, known in heard.items():
-        own = lists[userid]
-        assert [row.place for row in own] == list(range(1, min(10, len(all_tracks) - len(known)) + 1))
+        own, unheard = lists[userid], len(all_tracks) - len(known)
+        assert [row.place for row in own] == list(range(1, min(10, unheard) + 1))
         assert len({row[2:4] for row in own} - known) == len(own)
         scores = [row.score for row in own]
         assert all(map(math.isfinite, scores)) and scores == sorted(scores, reverse=True)
@@ -145,7 +145,8 @@ def test_segments_cope_with_fewer_different_listeners_than_segments(spark, plays
 
 
 def hourly_plays(data_dir, table, first_hour):
-    counts = Counter((ts - START_MS) // HOUR for (ts,) in complete_plays(data_dir, "ts", table=table))
+    plays = complete_plays(data_dir, "ts", table=table)
+    counts = Counter((ts - START_MS) // HOUR for (ts,) in plays)
     return np.array([counts[first_hour + hour] for hour in range(168)])
 
 
@@ -160,7 +161,8 @@ def test_forecast_beats_last_week_and_its_mean(spark, large_dir):
     rows = sorted(jobs.hourly_plays_forecast(spark, large_dir).collect())
     last_week, forecast = np.array([row[1:] for row in rows]).T
     actual = hourly_plays(large_dir, "event_delta", 0)
-    errors = [np.sqrt(((guess - actual) ** 2).mean()) for guess in (forecast, last_week, last_week.mean())]
+    guesses = (forecast, last_week, last_week.mean())
+    errors = [np.sqrt(((guess - actual) ** 2).mean()) for guess in guesses]
     assert errors[0] <= 0.9 * min(errors[1:])
 
 
@@ -181,7 +183,7 @@ def test_every_new_song_gets_a_year_within_the_known_range(spark, data_dir):
 
 
 def test_year_estimates_beat_the_median_year(spark, sample_dir):
-    dated = [row for row in jobs.song_year_estimates(spark, sample_dir).collect() if row.stated_year]
+    dated = jobs.song_year_estimates(spark, sample_dir).where("stated_year IS NOT NULL").collect()
     median = statistics.median(known_years(sample_dir))
     error = sum(abs(row.estimated_year - row.stated_year) for row in dated)
     assert error <= 0.4 * sum(abs(median - row.stated_year) for row in dated)
@@ -212,7 +214,8 @@ def test_planted_shared_and_automated_accounts_are_flagged(spark, sample_dir):
     for person in range(6):
         device = {"sessionid": person, "location": f"Town {person}", "useragent": f"App {person}"}
         for n in range(30):
-            planted.append(play(NEW_YEAR + 4 * MINUTE * n, shared, f"Song {rng.random()}", **device))
+            title = f"Song {rng.random()}"
+            planted.append(play(NEW_YEAR + 4 * MINUTE * n, shared, title, **device))
     events = Dataset(spark, sample_dir).events().unionByName(events_frame(spark, planted))
     rows = unusual_accounts.score_accounts(events).collect()
     flagged = {row.userid: row.main_signal for row in rows if row.is_unusual}

@@ -12,12 +12,7 @@ from spinmart.operators.edit_distance import near_matches
 from spinmart.operators.joins import balanced_join, unseen_rows
 from spinmart.operators.medians import exact_median
 from spinmart.operators.ranking import top_per_group, with_position
-from spinmart.operators.sequences import (
-    with_next,
-    with_previous,
-    with_running_total,
-    with_surrounding,
-)
+from spinmart.operators.sequences import runs, with_next, with_running_total, with_surrounding
 from tests.support import assert_same_rows, physical_plan, without_broadcasts
 
 
@@ -60,7 +55,8 @@ def test_balanced_join_equals_a_plain_join(spark, series, how):
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_balanced_join_spreads_even_exact_copies(spark, hot_key):
-    rows = spark.range(0, 64_000, numPartitions=64).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS id")
+    numbers = spark.range(0, 64_000, numPartitions=64)
+    rows = numbers.selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS id")
     lookup = spark.range(64_000).withColumn("value", F.lit(1))
     assert largest_task_share(rows.join(lookup, "id", "left")) > 0.5
     assert largest_task_share(balanced_join(rows, lookup, ["id"], "left")) < 0.3
@@ -71,24 +67,36 @@ def test_unseen_rows_treat_nulls_as_equal(series):
     assert_same_rows(unseen_rows(series.union(series), stored), series.where("at >= 0"))
 
 
-def test_neighbours_equal_lead_and_lag(series):
-    whole, row = Window.partitionBy("key").orderBy("at", "tag"), F.struct("at", "tag")
-    for sliced, plain in ((with_next, F.lead), (with_previous, F.lag)):
-        expected = series.select("*", plain(row).over(whole))
-        assert_same_rows(sliced(series, ["key"], ["at", "tag"], tens()), expected)
+def test_next_rows_equal_lead(series):
+    whole = Window.partitionBy("key").orderBy("at", "tag")
+    expected = series.select("*", F.lead(F.struct("at", "tag")).over(whole))
+    assert_same_rows(with_next(series, ["key"], ["at", "tag"], tens()), expected)
+
+
+def test_runs_equal_brute_force(series):
+    tagged = series.groupBy("key", "at").agg(F.max("tag").alias("tag")).dropna()
+    expected = []
+    for key, rows in itertools.groupby(sorted(tagged.collect()), lambda row: row.key):
+        starts = [next(run) for _, run in itertools.groupby(rows, lambda row: row.tag)]
+        for number, (start, following) in enumerate(itertools.pairwise([*starts, None]), 1):
+            expected.append((key, start.tag, start.at, number, following and following.at))
+    assert_same_rows(runs(tagged, ["key"], "at", tens(), "tag"), expected)
 
 
 def test_running_totals_equal_a_plain_window(series):
     group = Window.partitionBy("key")
-    expected = series.select("*", F.sum("at").over(group.orderBy("at", "tag")), F.sum("at").over(group))
-    assert_same_rows(with_running_total(series, ["key"], ["at", "tag"], tens(), F.col("at")), expected)
+    totals = (F.sum("at").over(window) for window in (group.orderBy("at", "tag"), group))
+    sliced = with_running_total(series, ["key"], ["at", "tag"], tens(), F.col("at"))
+    assert_same_rows(sliced, series.select("*", *totals))
 
 
 def test_surrounding_markers_equal_a_plain_window(series):
     marked = series.withColumn("marker", F.when(F.expr("tag = 'a' AND at % 3 = 0"), F.struct("at")))
     group = Window.partitionBy("key")
     expected = marked.select(
-        "*", F.max("marker").over(group.orderBy("at")), F.min("marker").over(group.orderBy(F.desc("at")))
+        "*",
+        F.max("marker").over(group.orderBy("at")),
+        F.min("marker").over(group.orderBy(F.desc("at"))),
     )
     assert_same_rows(with_surrounding(marked, ["key"], "at", tens(), "marker"), expected)
 
@@ -113,16 +121,26 @@ def test_a_crowded_bucket_is_paired_in_tiles(spark):
     rows = spark.range(130).selectExpr("if(id < 120, -1, id div 2) AS bucket", "id")
     mates = bucket_mates(rows, ["bucket"], "id", tile=10)
     couples = [(n // 2, n, n + 1) for n in range(120, 130, 2)]
-    assert_same_rows(mates, [(-1, *pair) for pair in itertools.combinations(range(120), 2)] + couples)
+    crowd = [(-1, *pair) for pair in itertools.combinations(range(120), 2)]
+    assert_same_rows(mates, crowd + couples)
     assert largest_task_share(mates) < 0.3
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_near_matches_find_every_pair_that_comparing_all_would(spark, max_edits):
+@pytest.mark.parametrize("max_edits, crowded_from", [(1, 200), (2, 200), (3, 200), (1, 3), (2, 3)])
+def test_near_matches_find_every_pair_that_comparing_all_would(spark, max_edits, crowded_from):
     rng = random.Random(8)
     words = {"".join(rng.choices("ab\U0001f3b5", k=rng.randrange(11))) for _ in range(400)}
     queries = spark.createDataFrame([(1, word) for word in words], "key int, query string")
     targets = queries.toDF("key", "target")
-    every_pair = queries.join(targets, "key").withColumn("distance", F.levenshtein("query", "target"))
-    found = near_matches(queries, targets, ["key"], "query", "target", max_edits)
-    assert_same_rows(found.distinct(), every_pair.where(F.col("distance") <= max_edits))
+    pairs = queries.join(targets, "key").withColumn("distance", F.levenshtein("query", "target"))
+    found = near_matches(queries, targets, ["key"], "query", "target", max_edits, crowded_from)
+    assert_same_rows(found.distinct(), pairs.where(F.col("distance") <= max_edits))
+
+
+def test_texts_with_a_common_beginning_are_not_all_compared(spark, monkeypatch):
+    title = "'Opus ' || left(md5(string(id)), 10)"
+    titles = spark.range(2000).selectExpr("1 AS key", f"{title} AS query")
+    # With a distance of 0 for all, every pair that is compared is returned.
+    monkeypatch.setattr(F, "levenshtein", lambda *_: F.lit(0))
+    compared = near_matches(titles, titles.toDF("key", "target"), ["key"], "query", "target", 2)
+    assert 2000 <= compared.count() < 20 * 2000

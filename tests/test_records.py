@@ -51,9 +51,11 @@ def test_text_columns_keep_strings_and_the_text_of_other_values(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_integer_columns_take_whole_numbers_that_fit(spark, ansi):
-    expected = {"12": 12, '"12"': 12, "12.0": 12, "1.2e1": 12, '"120E-1"': 12, "-0": 0, "0e99999": 0}
+    expected = {"12": 12, '"12"': 12, "12.0": 12, "1.2e1": 12, '"120E-1"': 12}
+    expected |= {"-0": 0, "0e99999": 0}
     expected |= {'""': None, "null": None, "2147483647": 2**31 - 1, "-2147483648.00": -(2**31)}
-    bad = ["12.5", "2147483648", "1e10", "1e400", "1e-400", "12.0000000000000000000001", "true", "[1]"]
+    bad = ["12.5", "2147483648", "1e10", "1e400", "1e-400", "12.0000000000000000000001"]
+    bad += ["true", "[1]"]
     bad += ['" 1"', '"1\\n"', '"+1"', '"01"', '"1."', '"0x1"', '"١"', '"n/a"', "1e99999999999"]
     expected |= dict.fromkeys(bad, "bad_number")
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
@@ -66,7 +68,8 @@ def test_long_integers_lose_no_digit(spark):
     for _ in range(300):
         digits = str(rng.randrange(10 ** rng.randrange(1, 21)))
         fraction = rng.choice(["", ".0", ".50", f".{rng.randrange(1000):03}"])
-        literals.append(rng.choice(["", "-"]) + digits + fraction + rng.choice(["", "e2", "E-1", "e+3"]))
+        sign, exponent = rng.choice(["", "-"]), rng.choice(["", "e2", "E-1", "e+3"])
+        literals.append(sign + digits + fraction + exponent)
     expected = {}
     for literal in literals:
         value = Decimal(literal)
@@ -108,12 +111,13 @@ def test_paths_are_read_in_both_notations():
 
 
 def test_each_body_is_parsed_once_even_under_a_filter(spark):
-    good = parse_records(raw(spark, ["{}"]), COLUMNS, mapping.by_name(COLUMNS)).where("reason IS NULL")
-    assert physical_plan(good).count("from_json(") == 1
+    records = parse_records(raw(spark, ["{}"]), COLUMNS, mapping.by_name(COLUMNS))
+    assert physical_plan(records.where("reason IS NULL")).count("from_json(") == 1
 
 
 def test_value_kinds_tell_quoted_from_bare_values(spark):
-    body = r'{"a": "1", "A": 1e999, " é\"": "{", "": {"x": 1, "x": 2}, "e": [], "f": false, "g": null, "g": null}'
+    body = r'{"a": "1", "A": 1e999, " é\"": "{", "": {"x": 1, "x": 2}, '
+    body += '"e": [], "f": false, "g": null, "g": null}'
     (row,) = object_shapes(raw(spark, [body, "[]", "{} x"])).collect()
     kinds = ["string", "number", "string", "object", "array", "boolean", "null"]
     assert row.kinds == list(zip(["a", "A", ' é"', "", "e", "f", "g"], kinds))

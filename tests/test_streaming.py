@@ -7,14 +7,21 @@ from spinmart.streaming import feedback, jobs, loads, spells
 from spinmart.streaming.runner import Target, watch_events
 from spinmart.warehouse.model import SONGPLAYS
 from tests.datasets import DAY, MINUTE, NEW_YEAR
-from tests.support import assert_matches_sql, assert_same_rows, events_frame, play, song, songs_frame
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    events_frame,
+    play,
+    song,
+    songs_frame,
+)
 from tests.test_jobs_against_sql import STATEMENTS
 
 STREAM_JOBS = [job for job in STATEMENTS if job.__module__ == jobs.__name__]
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS, ids=lambda job: job.__name__)
-def test_a_batch_that_fails_after_its_writes_is_not_stored_twice(spark, awkward_dir, monkeypatch, job):
+def test_a_batch_that_fails_after_its_writes_is_stored_once(spark, awkward_dir, monkeypatch, job):
     start, load_ids = Target.start, []
 
     def start_and_fail_once(target, rows, write, mode="append"):
@@ -39,7 +46,8 @@ def test_two_streams_do_not_replace_each_others_batches(spark, warehouse, tmp_pa
     songs = songs_frame(spark, [song()])
     for userid in (1, 2):
         inbox = str(tmp_path / f"inbox-{userid}")
-        events_frame(spark, [play(1000, userid), play(2000, userid)]).repartition(2).write.parquet(inbox)
+        for ts in (1000, 2000):
+            events_frame(spark, [play(ts, userid)]).write.mode("append").parquet(inbox)
         target = Target(warehouse, str(tmp_path / f"progress-{userid}"), interval="1 second")
         query = loads.append_songplays(watch_events(spark, inbox, files_per_batch=1), songs, target)
         query.processAllAvailable()
