@@ -99,11 +99,15 @@ def _jobs(_options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run one job over a data set folder, and show or save its result."""
-    result = all_jobs()[options.job](get_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    spark = get_session()
+    try:
+        result = all_jobs()[options.job](spark, options.data)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=False)
+    finally:
+        Warehouse.drop_temporary(spark)
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:

@@ -7,9 +7,10 @@ becomes a fact, and stored facts are never touched.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinmart import scratch
 from spinmart.functions.events import TRACK, is_play, present
 from spinmart.incremental.ledger import insert_unseen, merge_events
 from spinmart.parallel import run_together
@@ -47,22 +48,20 @@ def remember(warehouse: Warehouse, delivery: Staged, load_id: str) -> None:
 
 def _merge(warehouse: Warehouse, delivery: Staged, load_id: str, origin: str) -> None:
     remember(warehouse, delivery, load_id)
+    new_plays, entries = warehouse.read_load(KNOWN_PLAYS, load_id), warehouse.read(KNOWN_ENTRIES)
+    earlier_plays = warehouse.read_other_loads(KNOWN_PLAYS, load_id)
+    # These pairs are few, but finding them takes a scan of all earlier plays.
+    late = star.match_plays(earlier_plays, warehouse.read_load(KNOWN_ENTRIES, load_id))
+    late = scratch.materialize(late, "late-songs").withColumn("origin", F.lit("late_song"))
 
-    def new_pairs(wanted: Column) -> DataFrame:
-        of_new_plays = star.match_plays(
-            warehouse.read_load(KNOWN_PLAYS, load_id).where(wanted), warehouse.read(KNOWN_ENTRIES)
-        )
-        of_new_entries = star.match_plays(
-            warehouse.read_other_loads(KNOWN_PLAYS, load_id).where(wanted),
-            warehouse.read_load(KNOWN_ENTRIES, load_id),
-        )
-        return of_new_plays.withColumn("origin", F.lit(origin)).unionByName(
-            of_new_entries.withColumn("origin", F.lit("late_song"))
+    def new_pairs(admitted: bool) -> DataFrame:
+        pairs = star.match_plays(new_plays.where(star.is_loadable() == admitted), entries)
+        return pairs.withColumn("origin", F.lit(origin)).unionByName(
+            late.where(SONGPLAYS.is_complete() == admitted)
         )
 
-    loadable = star.is_loadable()
     writes = [
-        lambda: warehouse.append(MERGED_SONGPLAYS, new_pairs(loadable), load_id),
-        lambda: set_aside(warehouse, SONGPLAYS, new_pairs(~loadable).drop("origin"), load_id),
+        lambda: warehouse.append(MERGED_SONGPLAYS, new_pairs(admitted=True), load_id),
+        lambda: set_aside(warehouse, SONGPLAYS, new_pairs(admitted=False).drop("origin"), load_id),
     ]
     run_together(warehouse.spark, writes)

@@ -47,31 +47,41 @@ def learn_tastes(heard: DataFrame, passes: int = 2) -> DataFrame:
     Every artist starts as a taste of its own. In turns, listeners take the taste that stands out
     among their artists, and artists the one that stands out among their listeners.
     """
-    ties = heard.groupBy("userid", F.xxhash64("artist").alias("artist")).count()
-    ties, all_tracks = scratch.materialize(ties, "ties"), heard.count()
+    counts = heard.groupBy("userid", F.xxhash64("artist").alias("artist")).count()
+    counts, all_tracks = scratch.materialize(counts, "ties"), heard.count()
 
-    def sized(side: str) -> DataFrame:
-        return ties.groupBy(side).agg(F.sum("count").alias("tracks"))
+    def sizes(side: str, name: str) -> DataFrame:
+        return counts.groupBy(side).agg(F.sum("count").alias(name))
+
+    ties = counts
+    for side in ("userid", "artist"):
+        ties = balanced_join(ties, sizes(side, f"{side}_tracks"), [side], counted_in=counts)
+    ties = scratch.materialize(ties, "ties")
 
     def relabelled(side: str, other_side: str, labels: DataFrame) -> DataFrame:
-        votes = balanced_join(ties, labels.drop("tracks"), [other_side])
         shares = labels.groupBy("taste").agg((F.sum("tracks") / all_tracks).alias("share"))
+        voters = balanced_join(labels.drop("tracks"), shares, ["taste"])
         tallies = (
-            balanced_join(votes, shares, ["taste"])
-            .groupBy(side, "taste", "share")
-            .agg(F.sum("count").alias("votes"))
+            balanced_join(ties, voters, [other_side])
+            .groupBy(side, f"{side}_tracks", "taste", "share")
+            .agg(F.sum("count").alias("count"))
         )
-        # Votes count only above what chance would give, or the largest taste would swallow all.
-        choice = F.expr("max(struct(votes - tracks * share, taste)).taste AS taste")
-        tallies = balanced_join(tallies, sized(side), [side], counted_in=ties)
-        return scratch.materialize(tallies.groupBy(side, "tracks").agg(choice), "tastes")
+        return _choose_tastes(tallies, side)
 
-    listeners = relabelled("userid", "artist", sized("artist").withColumn("taste", F.col("artist")))
+    own_taste = {"taste": F.col("artist"), "share": F.col("artist_tracks") / all_tracks}
+    listeners = _choose_tastes(ties.withColumns(own_taste), "userid")
     for _ in range(passes):
         listeners = relabelled("userid", "artist", relabelled("artist", "userid", listeners))
     return listeners
 
 
+def _choose_tastes(tallies: DataFrame, side: str) -> DataFrame:
+    """Take the taste with most tracks above chance; by tracks alone, the largest would get all."""
+    choice = F.expr(f"max(struct(count - {side}_tracks * share, taste)).taste AS taste")
+    chosen = tallies.groupBy(side, F.col(f"{side}_tracks").alias("tracks")).agg(choice)
+    return scratch.materialize(chosen, "tastes")
+
+
 def _charts(heard: DataFrame, listeners: DataFrame) -> DataFrame:
     """All charts end to end, numbered by ``position``. That of all listeners has a null taste."""
     overall = heard.groupBy(*TRACK).agg(F.count("*").alias("overall"))

@@ -32,16 +32,18 @@ def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
     degrees = arcs.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("weight"))
     nodes = number_nodes(degrees.orderBy("node"))
     arcs = attach_nodes(arcs, nodes)
-    arcs = arcs.selectExpr("source.id AS source", "target.id AS target", "weight")
 
-    members = nodes
+    members, grouping = nodes, nodes.selectExpr("id", "weight AS degree", "id AS community")
     while graph["weight"]:
-        arcs = scratch.materialize(arcs, "arcs")
-        grouping = _group_nodes(arcs, graph["weight"], min_gain)
+        arcs = scratch.materialize(_by_ids(arcs), "arcs")
+        grouping = _improved(grouping, arcs, graph["weight"], min_gain)
         if grouping is None:
             break
-        members = scratch.materialize(_regrouped(members, grouping, "id"), "members")
-        arcs = _summed(_regrouped(_regrouped(arcs, grouping, "source"), grouping, "target"))
+        moved = balanced_join(members, grouping, ["id"]).withColumn("id", F.col("community"))
+        members = scratch.materialize(moved.select(*members.columns), "members")
+        merged = _with_volumes(grouping).select("id", "community", "volume")
+        arcs = attach_nodes(arcs.drop("degree"), merged.toDF("node", "id", "weight"))
+        grouping = _volumes(grouping).selectExpr("community AS id", "volume AS degree", "community")
 
     names = members.groupBy("id").agg(F.min("node").alias("community"))
     return balanced_join(members, names, ["id"]).select("node", "community", "weight")
@@ -51,14 +53,24 @@ def _summed(arcs: DataFrame) -> DataFrame:
     return arcs.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def _regrouped(rows: DataFrame, grouping: DataFrame, column: str) -> DataFrame:
-    """Replace the node ids in ``column`` by the ids of their communities."""
-    lookup = grouping.select(F.col("id").alias(column), "community")
-    return balanced_join(rows, lookup, [column]).drop(column).withColumnRenamed("community", column)
+def _by_ids(arcs: DataFrame) -> DataFrame:
+    """Sum arcs with attached nodes by their ids, keeping the ``degree`` of the source."""
+    ends = ("source.id AS source", "source.weight AS degree", "target.id AS target")
+    return arcs.groupBy(*map(F.expr, ends)).agg(F.sum("weight").alias("weight"))
 
 
-def _group_nodes(arcs: DataFrame, total_weight: int, min_gain: float) -> DataFrame | None:
-    """Move nodes while that pays. Returns (id, community), or None if all are best left alone."""
+def _volumes(grouping: DataFrame) -> DataFrame:
+    return grouping.groupBy("community").agg(F.sum("degree").alias("volume"))
+
+
+def _with_volumes(grouping: DataFrame) -> DataFrame:
+    return balanced_join(grouping, _volumes(grouping), ["community"])
+
+
+def _improved(
+    grouping: DataFrame, arcs: DataFrame, total_weight: int, min_gain: float
+) -> DataFrame | None:
+    """Move the (id, degree, community) nodes while that pays; None if no move does."""
 
     def weighed(grouping: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         return scratch.materialize_and_measure(
@@ -68,8 +80,7 @@ def _group_nodes(arcs: DataFrame, total_weight: int, min_gain: float) -> DataFra
             promise=F.sum("gain"),
         )
 
-    degrees = arcs.groupBy(F.col("source").alias("id")).agg(F.sum("weight").alias("degree"))
-    grouping, quality = weighed(degrees.withColumn("community", F.col("id")))
+    grouping, quality = weighed(grouping)
     improved, pace = None, _FIRST_PACE
     for attempt in itertools.count():
         if quality["promise"] * pace < min_gain:
@@ -85,33 +96,31 @@ def _group_nodes(arcs: DataFrame, total_weight: int, min_gain: float) -> DataFra
 
 def _with_best_moves(arcs: DataFrame, grouping: DataFrame, total_weight: int) -> DataFrame:
     """Add each node's ``best`` community, the ``gain`` of going there, and its ``modularity``."""
-    volumes = grouping.groupBy("community").sum("degree").toDF("target", "volume")
-    ties = arcs.selectExpr(
-        "source AS id",
-        "target",
-        "if(source <> target, weight, 0) AS tie",
-        "if(source = target, weight, 0) AS loop",
+    placed = _with_volumes(grouping)
+    neighbours = placed.selectExpr("id AS target", "community", "volume")
+    option = ("id", "degree", "community", "volume")
+    ties = balanced_join(arcs.withColumnRenamed("source", "id"), neighbours, ["target"]).selectExpr(
+        *option, "if(id <> target, weight, 0) AS tie", "if(id = target, weight, 0) AS loop"
     )
     # Staying is always an option, even for a node with no tie to its own community.
-    stays = grouping.selectExpr("id", "community AS target", "0 AS tie", "0 AS loop")
+    stays = placed.selectExpr(*option, "0 AS tie", "0 AS loop", "true AS is_own")
     options = (
-        _regrouped(ties, grouping, "target")
+        ties.withColumn("is_own", F.lit(False))
         .unionByName(stays)
-        .groupBy("id", "target")
-        .agg(F.sum("tie").alias("tie"), F.sum("loop").alias("loop"))
+        .groupBy(*option)
+        .agg(*map(F.expr, ["sum(tie) AS tie", "sum(loop) AS loop", "bool_or(is_own) AS is_own"]))
     )
-    options = balanced_join(balanced_join(options, volumes, ["target"]), grouping, ["id"])
 
     # A community pulls a node by their ties, less what chance would give with its other members.
     share = f"degree / {total_weight}"
     scored = options.selectExpr(
         "*",
-        "target = community AS is_own",
-        f"tie - {share} * (volume - if(target = community, degree, 0)) AS pull",
+        f"tie - {share} * (volume - if(is_own, degree, 0)) AS pull",
         f"tie + loop - {share} * volume AS held",
     )
-    return scored.groupBy("id", "degree", "community").agg(
-        F.expr("max(struct(pull, is_own, target)).target AS best"),
+    return scored.groupBy("id", "degree").agg(
+        F.expr("max(community) FILTER (WHERE is_own) AS community"),
+        F.expr("max(struct(pull, is_own, community)).community AS best"),
         F.expr(f"2 * (max(pull) - sum(pull) FILTER (WHERE is_own)) / {total_weight} AS gain"),
         F.expr(f"sum(held) FILTER (WHERE is_own) / {total_weight} AS modularity"),
     )

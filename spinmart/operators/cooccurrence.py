@@ -43,11 +43,12 @@ def closest_companions(
         pairs = _add_large_baskets(pairs, in_large, items, places, min_shared)
     else:
         pairs = _both_ways(pairs)
+    pairs = scratch.materialize(pairs.where(F.col("shared") >= min_shared), "pairs")
 
-    pairs = pairs.where(F.col("shared") >= min_shared)
-    pairs = balanced_join(pairs, items.selectExpr("id AS left", "item", "baskets"), ["left"])
+    named = balanced_join(pairs, items.selectExpr("id AS left", "item", "baskets"), ["left"])
     companions = items.selectExpr("id AS right", "item AS companion", "baskets AS other_baskets")
-    scored = balanced_join(pairs, companions, ["right"]).withColumn("similarity", _similarity())
+    named = balanced_join(named, companions, ["right"], counted_in=pairs)
+    scored = named.withColumn("similarity", _similarity())
     return top_per_group(scored, ["left"], [F.desc("similarity"), "right"], places).select(
         "item", "place", "companion", "shared", "similarity"
     )
@@ -58,8 +59,7 @@ def _similarity() -> Column:
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    ends = "inline(array(struct(left, right), struct(right AS left, left AS right)))"
-    return pairs.selectExpr(ends, "shared")
+    return pairs.selectExpr("stack(2, left, right, right, left) AS (left, right)", "shared")
 
 
 def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
@@ -86,11 +86,12 @@ def _add_large_baskets(
     )
     overlaps = _class_overlaps(in_large, classes)
 
+    classed = pairs = scratch.materialize(pairs, "pairs")
     for end, name in (("left", "class"), ("right", "other_class")):
         lookup = classes.select(F.col("id").alias(end), F.col("class").alias(name))
-        pairs = balanced_join(pairs, lookup, [end], "left")
+        classed = balanced_join(classed, lookup, [end], "left", counted_in=pairs)
     completed = balanced_join(
-        pairs, overlaps.withColumnRenamed("shared", "more"), ["class", "other_class"], "left"
+        classed, overlaps.withColumnRenamed("shared", "more"), ["class", "other_class"], "left"
     ).selectExpr("left", "right", "shared + coalesce(more, 0) AS shared")
 
     # Going by large baskets alone, the best members of a class are those in fewest baskets. One
@@ -105,7 +106,7 @@ def _add_large_baskets(
     offered = balanced_join(classes, scratch.materialize(offers, "offers"), profile)
     offered = offered.selectExpr("id AS left", "right", "shared").where("left <> right")
 
-    candidates = _both_ways(completed).unionByName(offered)
+    candidates = _both_ways(completed.where(F.col("shared") >= min_shared)).unionByName(offered)
     return candidates.groupBy("left", "right").agg(F.max("shared").alias("shared"))
 
 

@@ -21,7 +21,9 @@ def attach_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     ``nodes`` has its key in ``node``; the structs hold its other columns.
     """
     attributes = F.struct(*(name for name in nodes.columns if name != "node"))
+    attached = edges
     for end in ("source", "target"):
         lookup = nodes.select(F.col("node").alias(end), attributes.alias("_node"))
-        edges = balanced_join(edges, lookup, [end]).drop(end).withColumnRenamed("_node", end)
-    return edges
+        joined = balanced_join(attached, lookup, [end], counted_in=edges)
+        attached = joined.drop(end).withColumnRenamed("_node", end)
+    return attached

@@ -22,7 +22,8 @@ def balanced_join(
 
     A lookup of checked small size is broadcast. Otherwise the keys of ``rows`` are counted first.
     A key with more rows than one shuffle partition should hold is salted over as many partitions
-    as it needs, and only its lookup rows are repeated.
+    as it needs, and only its lookup rows are repeated. A key that is common in the lookup itself is
+    left to adaptive execution's skew join.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``spread_by`` names columns that
     vary within a key; giving a few instead of the default, all, leaves the others prunable.

@@ -5,6 +5,7 @@ are ordered by day, so Parquet's statistics let a scan skip the other days.
 """
 
 from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from spinmart.functions.timestamps import week_start
 from spinmart.schemas import Columns
 from spinmart.warehouse.table import Table
 
-# Days by their number since the start of 1970. None stands for the rows that have no day.
-Days = Collection[int | None]
+# None stands for the rows that have no day.
+Days = Collection[date | None]
 
 
 def dated_table(name: str, columns: Columns) -> Table:
@@ -30,21 +31,24 @@ def with_day(rows: DataFrame, day: Column) -> DataFrame:
 
 def days_of(rows: DataFrame) -> Days:
     """The different values of ``day``. The calendar bounds their number, not the data's size."""
-    return {day for (day,) in rows.select(F.unix_date("day")).distinct().collect()}
+    return {day for (day,) in rows.select("day").distinct().collect()}
 
 
 def around(days: Days, before: int, after: int) -> Days:
     """The days themselves, and those up to so many days before and after them."""
-    return {day + step for day in days if day is not None for step in range(-before, after + 1)}
+    steps = range(-before, after + 1)
+    numbers = {day.toordinal() + step for day in days if day for step in steps}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
 
 
 def on_days(days: Days) -> Column:
     """A filter for a dated table that prunes both its folders and its row groups."""
-    dates = [f"date_from_unix_date({day})" for day in days if day is not None]
-    weeks = [f"trunc({date}, 'week')" for date in dates]
+    dates = {day for day in days if day}
+    weeks = {day - timedelta(days=day.weekday()) for day in dates}
 
-    def among(column: str, values: list[str]) -> str:
-        listed = f"{column} IN ({', '.join(values)})" if values else "false"
+    def among(column: str, values: set[date]) -> str:
+        literals = ", ".join(f"DATE '{value}'" for value in sorted(values))
+        listed = f"{column} IN ({literals})" if values else "false"
         return f"({listed} OR {column} IS NULL)" if None in days else listed
 
     return F.expr(f"{among('week', weeks)} AND {among('day', dates)}")

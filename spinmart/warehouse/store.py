@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart import filesystem, scratch
+from spinmart.frames import is_small
 from spinmart.functions.text import sql_literal
 from spinmart.operators.joins import balanced_join
 from spinmart.warehouse.table import LOAD_ID, Table
 
 _DEFINITION_FILE = "_definition.sql"
 _REPLACEMENT = "__next"
-_ID_FLOOR = "identity_floor"
+_ID_FLOOR, _LAST_LOAD = "identity_floor", "identity_last_load"
 _MERGED_LOADS = "compacted"
+_TEMPORARY = f"spinmart_{uuid.uuid4().hex}_"
 
 
 class UnmanagedTableError(Exception):
@@ -46,6 +48,8 @@ class Warehouse:
     ) -> None:
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"{database!r} is not a plain database name")
+        if location and filesystem.escape_glob(location) != location:
+            raise ValueError(f"the catalog would read the folder {location!r} as a pattern")
         self.spark = spark
         self.database = database
         self.buckets = buckets or spark.sparkContext.defaultParallelism
@@ -57,7 +61,13 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty database in scratch space, which lasts as long as the application."""
-        return cls(spark, f"spinmart_{uuid.uuid4().hex}", scratch.new_folder(spark, "warehouse"))
+        return cls(spark, _TEMPORARY + uuid.uuid4().hex, scratch.new_folder(spark, "warehouse"))
+
+    @staticmethod
+    def drop_temporary(spark: SparkSession) -> None:
+        """Drop this process's temporary databases, whose entries a metastore would keep."""
+        for (database,) in spark.sql(f"SHOW DATABASES LIKE '{_TEMPORARY}*'").collect():
+            spark.sql(f"DROP DATABASE `{database}` CASCADE")
 
     def name_of(self, table: Table) -> str:
         """The table's full name, for use in SQL."""
@@ -131,14 +141,16 @@ class Warehouse:
         is_new = self.create(table.tracked() if load_id else table)
         table = self.as_stored(table)
         if table.track_loads:
-            rows = rows.withColumn(LOAD_ID, F.lit(load_id or uuid.uuid4().hex))
+            load_id = load_id or uuid.uuid4().hex
+            rows = rows.withColumn(LOAD_ID, F.lit(load_id))
         elif load_id:
             raise ValueError(f"table {table.name} was created without load tracking")
         rows = table.arrange(table.conform(rows))
         if table.identity:
+            floor = 0 if is_new else self._greatest_id(table)
+            self._note_ids(table.name, floor, load_id)
             # Ids are made in the writing task, of which only one attempt is ever committed.
-            first_id = 1 if is_new else self._greatest_id(table) + 1
-            rows = rows.withColumn(table.identity, F.monotonically_increasing_id() + first_id)
+            rows = rows.withColumn(table.identity, F.monotonically_increasing_id() + (floor + 1))
         self._insert(table.name, rows, overwrite_partitions=table.track_loads)
 
     def append_by_position(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
@@ -154,11 +166,12 @@ class Warehouse:
         table = self.as_stored(table)
         self._insert(table.name, table.arrange(table.conform(rows)), overwrite_partitions=True)
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
+    def rewrite(self, table: Table, rows: DataFrame, shuffle: bool = True) -> None:
         """Replace the table's contents, keeping its layout. ``rows`` may be computed from it.
 
         They go to a second table that then takes the first one's name, so the old rows stay
-        until the new ones are all stored.
+        until the new ones are all stored. Rows that come straight from the table's own files need
+        no ``shuffle``.
         """
         self.create(table)
         self.require_managed(table)
@@ -167,8 +180,9 @@ class Warehouse:
         self._drop(replacement)
         self._create_as(replacement, table)
         if table.identity:
-            self._set_id_floor(replacement, self._greatest_id(table))
-        self._insert(replacement, table.arrange(table.conform(rows)))
+            self._note_ids(replacement, self._greatest_id(table))
+        rows = table.conform(rows)
+        self._insert(replacement, table.arrange(rows) if shuffle else table.in_file_order(rows))
         self._drop(table.name)
         self._rename(replacement, table.name)
 
@@ -183,7 +197,8 @@ class Warehouse:
 
     def delete_matching(self, table: Table, doomed: DataFrame, on: Sequence[str]) -> None:
         """Remove from the stored files every row that matches a row of ``doomed``."""
-        self.rewrite(table, balanced_join(self._scan(table), doomed, on, "left_anti"))
+        kept = balanced_join(self._scan(table), doomed, on, "left_anti")
+        self.rewrite(table, kept, shuffle=not is_small(doomed))
 
     def compact(self, table: Table) -> None:
         """Rewrite the many small files that appends leave as few, in the table's layout.
@@ -191,7 +206,7 @@ class Warehouse:
         Rows and ids stay. Tracked loads become one and can no longer be repeated singly, so this is
         for times when no run or stream is unfinished.
         """
-        rows = self._scan(table)
+        rows = self._scan(table).hint("rebalance")
         if LOAD_ID in rows.columns:
             rows = rows.withColumn(LOAD_ID, F.lit(_MERGED_LOADS))
         self.rewrite(table, rows)
@@ -247,19 +262,19 @@ class Warehouse:
     def _greatest_id(self, table: Table) -> int:
         """The greatest id ever given out, or 0.
 
-        The last answer is kept with the table. Filtering on it lets Parquet skip all files but
-        those written since, and it keeps the ids of deleted rows from being used again.
+        Every write first notes the answer with the table, along with its own load. So only that
+        load has to be searched, and the ids of deleted rows are never used again.
         """
-        floor = int(self._describe(table.name).get("table_properties", {}).get(_ID_FLOOR, 0))
+        notes = self._describe(table.name).get("table_properties", {})
+        floor = int(notes.get(_ID_FLOOR, 0))
         newer = self._scan(table).where(F.col(table.identity) > floor)
-        greatest = newer.agg(F.max(table.identity)).collect()[0][0] or floor
-        self._set_id_floor(table.name, greatest)
-        return greatest
+        if notes.get(_LAST_LOAD):
+            newer = newer.where(F.col(LOAD_ID) == notes[_LAST_LOAD])
+        return newer.agg(F.max(table.identity)).collect()[0][0] or floor
 
-    def _set_id_floor(self, name: str, floor: int) -> None:
-        self.spark.sql(
-            f"ALTER TABLE {self._qualified(name)} SET TBLPROPERTIES ('{_ID_FLOOR}' = '{floor}')"
-        )
+    def _note_ids(self, name: str, floor: int, load_id: str | None = None) -> None:
+        notes = f"'{_ID_FLOOR}' = '{floor}', '{_LAST_LOAD}' = {sql_literal(load_id or '')}"
+        self.spark.sql(f"ALTER TABLE {self._qualified(name)} SET TBLPROPERTIES ({notes})")
 
     def _attach_earlier_tables(self) -> None:
         """Attach, as external tables, those that an earlier application left in the folder.

@@ -26,7 +26,7 @@ class Table:
         bucket_by: The distribution key. All rows of one value lie in one bucket.
         buckets: The number of buckets; the warehouse chooses it if left open.
         partition_by: A column with a folder per value, which can be read or replaced alone.
-        sort_by: The order within each file, which lets scans skip data.
+        sort_by: The order within each file, which keeps the ranges in its statistics narrow.
         cluster_by: A column whose equal values are kept together. That is cheaper than an order.
         track_loads: Keep each load in a partition of its own, named by ``load_id``. A load then
             becomes visible whole, and writing it again replaces it instead of doubling it.
@@ -139,8 +139,20 @@ class Table:
         A table without a layout, such as a staging table, is written without a shuffle.
         """
         if self.bucket_by or self.sort_by:
-            return self._in_ranges(rows)
-        return self._in_clusters(rows) if self.cluster_by or self.partition_by else rows
+            rows = self._in_ranges(rows)
+        elif self.cluster_by or self.partition_by:
+            rows = self._in_clusters(rows)
+        return self.in_file_order(rows)
+
+    def in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Order each task's rows as the layout asks, without moving any between tasks."""
+        order = self._order()
+        return rows.sortWithinPartitions(*order) if order else rows
+
+    def _order(self) -> list[Column | str]:
+        bucket = [F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))] if self.bucket_by else []
+        in_folder = [*bucket, *self.sort_by, *([self.cluster_by] if self.cluster_by else [])]
+        return [*self.partition_columns, *in_folder] if in_folder else []
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         """Give tasks equal ranges of (folder, bucket, sort key).
@@ -148,12 +160,9 @@ class Table:
         A hot bucket or folder is therefore written by many tasks, each giving one file with its own
         stretch of the sort key.
         """
-        buckets = [F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))] if self.bucket_by else []
-        order = [*self.partition_columns, *buckets, *self.sort_by]
         # The source partition breaks ties, so that a range can end among equal rows.
         spread = rows.withColumn("_source", F.spark_partition_id())
-        ranged = spread.repartitionByRange(*order, "_source").drop("_source")
-        return ranged.sortWithinPartitions(*order)
+        return spread.repartitionByRange(*self._order(), "_source").drop("_source")
 
     def _in_clusters(self, rows: DataFrame) -> DataFrame:
         """Bring equal values together; adaptive execution splits the clusters that are too large.
@@ -162,7 +171,5 @@ class Table:
         """
         cluster = self.cluster_by or self.partition_by
         if is_small(rows):
-            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, cluster)
-        else:
-            rows = rows.hint("rebalance", cluster)
-        return rows.sortWithinPartitions(*dict.fromkeys([*self.partition_columns, cluster]))
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, cluster)
+        return rows.hint("rebalance", cluster)

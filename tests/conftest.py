@@ -15,13 +15,12 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 def spark(tmp_path_factory):
     # The zone is far from UTC and has daylight saving, so that any dependence on it shows.
     session = (
-        SparkSession.builder.master("local[8]")
+        SparkSession.builder.master("local[8, 2]")
         .appName("spinmart-tests")
         .config(map=STARTUP_SETTINGS)
         .config("spark.driver.memory", "4g")
         # On inputs this small, the JVM's optimising compiler costs more time than it saves.
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")

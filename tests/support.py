@@ -82,7 +82,7 @@ def settings(spark, values):
     try:
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(name)
             else:

@@ -3,9 +3,10 @@
 from datetime import date
 
 from spinmart.incremental import current, daily, dimensions, erasure, facts, ledger, levels
+from spinmart.quality.keys import key_integrity
 from spinmart.sources.dataset import Dataset
 from spinmart.warehouse import inventory
-from spinmart.warehouse.inserts import Staged, admitted_rows, fill_star
+from spinmart.warehouse.inserts import Staged, admitted_rows, fill_star, insert
 from spinmart.warehouse.model import DIMENSIONS, EVENT_STG, QUARANTINES, SONGPLAYS, SONGS, USERS
 from tests.datasets import DAY, NEW_YEAR
 from tests.support import assert_same_rows, events_frame, play, song, songs_frame, stored_files
@@ -55,6 +56,22 @@ def test_dimensions_filled_by_a_plain_run_can_be_extended(spark, warehouse, awkw
         assert_same_rows(warehouse.read(table), admitted_rows(table, together))
 
 
+def test_facts_are_orphaned_until_their_dimension_is_extended(spark, warehouse):
+    songs = songs_frame(spark, [song()])
+    first = Staged(events_frame(spark, [play(1000), play(1000, 3, page="Home")]), songs)
+    second = Staged(events_frame(spark, [play(2000, level="paid"), play(2000, 2)]), songs)
+
+    def integrity():
+        (row,) = key_integrity(warehouse.read(SONGPLAYS), USERS, warehouse.read(USERS)).collect()
+        return row.facts, row.orphaned, row.multiplied, row.joined_rows, row.unused_keys
+
+    fill_star(warehouse, first)
+    insert(warehouse, SONGPLAYS, second)
+    assert integrity() == (3, 1, 0, 2, 1)
+    dimensions.extend_dimension(warehouse, USERS, second)
+    assert integrity() == (3, 0, 2, 5, 1)
+
+
 def test_a_late_event_does_not_overwrite_a_newer_user_row(spark, warehouse):
     for events in ([play(20, level="paid")], [play(10)], [play(10)]):
         current.upsert_users(warehouse, events_frame(spark, events))

@@ -2,15 +2,16 @@
 
 from collections import defaultdict
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from spinmart import scratch
+from spinmart.incremental.erasure import erase_users
 from spinmart.sources.dataset import Dataset
 from spinmart.warehouse import days, lifecycle
 from spinmart.warehouse.inserts import Staged, fill_star
@@ -69,12 +70,14 @@ def test_a_load_id_needs_a_table_that_tracks_loads(spark, warehouse):
         warehouse.append(NOTES, notes(spark, ("a", "b")), "1")
 
 
-def test_ids_rise_across_appends_and_are_never_used_again(spark, warehouse):
+@pytest.mark.parametrize("table", [NOTES, NOTES.tracked()], ids=["plain", "tracked"])
+def test_ids_rise_across_appends_and_are_never_used_again(spark, warehouse, table):
     def ids(topic):
         return sorted(row.id for row in warehouse.read(NOTES).collect() if row.topic == topic)
 
-    for topic in "ab":
-        warehouse.append(NOTES, notes(spark, *[(topic, "same")] * 20))
+    warehouse.create(table)
+    for topic, rows in (("a", 20), ("nothing", 0), ("b", 20)):
+        warehouse.append(NOTES, notes(spark, *[(topic, "same")] * rows))
     first, second = ids("a"), ids("b")
     warehouse.delete_matching(NOTES, notes(spark, ("b", None)).select("topic"), ["topic"])
     warehouse.append(NOTES, notes(spark, ("c", "same")))
@@ -82,6 +85,20 @@ def test_ids_rise_across_appends_and_are_never_used_again(spark, warehouse):
     assert 1 <= first[0] and first[-1] < second[0] and second[-1] < ids("c")[0]
 
 
+@pytest.mark.parametrize("load_id", [None, "1"])
+def test_tasks_that_die_midway_neither_lose_nor_double_rows_or_ids(spark, warehouse, load_id):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    rows = spark.range(0, 1000, numPartitions=4).selectExpr("string(id) AS topic")
+    warehouse.append(NOTES, rows.mapInArrow(die_on_the_first_attempt, rows.schema), load_id)
+    stored = warehouse.read(NOTES)
+    assert_same_rows(stored.select("topic"), rows)
+    assert stored.select("id").distinct().count() == 1000
+
+
 @pytest.mark.parametrize("step, survivor", [("_insert", "old"), ("_rename", "new")])
 def test_a_rewrite_that_stops_midway_loses_nothing(spark, warehouse, monkeypatch, step, survivor):
     def stop(*_):
@@ -111,7 +128,13 @@ def test_the_star_is_stored_in_its_declared_layouts(spark, warehouse, sample_dir
     with without_broadcasts(spark):
         fill_star(warehouse, Staged(data.events(), data.songs()))
     fill_star(warehouse, Staged(data.new_events(), data.songs()))
+    assert_layouts(warehouse)
+    erased = erase_users(warehouse, data.events().where("userid % 5 = 0"))
+    assert {"songplays", "users"} <= {done.table_name for done in erased if done.rows_deleted}
+    assert_layouts(warehouse)
+
 
+def assert_layouts(warehouse):
     for table in STAR_TABLES:
         buckets_of = defaultdict(set)
         for path in stored_files(warehouse, table):
@@ -149,20 +172,22 @@ def test_a_dated_table_is_read_only_on_the_days_asked_for(spark, warehouse):
     table = days.dated_table("diary", {"id": "bigint"})
     day = F.expr("date_from_unix_date(int(nullif(id, 30)))")
     warehouse.append(table, days.with_day(spark.range(-10, 31), day))
-    rows = warehouse.read(table).where(days.on_days({*days.around([4], 1, 0), None}))
+    monday = date(1970, 1, 5)
+    rows = warehouse.read(table).where(days.on_days({*days.around([monday], 1, 0), None}))
     assert_same_rows(rows.select("id"), [(3,), (4,), (30,)])
     assert len({Path(uri).parent for uri in rows.inputFiles()}) == 3
     assert "PushedFilters: [Or(In(day" in physical_plan(rows)
 
 
-def test_database_names_are_checked(spark):
+def test_database_names_and_folders_are_checked(spark, tmp_path):
     with pytest.raises(ValueError, match="plain database name"):
         Warehouse(spark, "a`; DROP DATABASE b")
+    with pytest.raises(ValueError, match="as a pattern"):
+        Warehouse(spark, "a", f"{tmp_path}/*")
 
 
-def test_scratch_space_lies_in_the_shared_folder_and_can_be_given_back(spark):
-    root = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or scratch.shared_root(spark)
-    with scratch.materialized(spark.range(3), "numbers") as numbers:
-        path = Path(urlparse(numbers.inputFiles()[0]).path)
-        assert path.is_relative_to(urlparse(root).path) and numbers.count() == 3
-    assert not path.parent.exists()
+def test_only_temporary_databases_are_dropped_as_such(spark, warehouse, tmp_path):
+    lasting = Warehouse(spark, "spinmart_lasting", str(tmp_path))
+    Warehouse.drop_temporary(spark)
+    assert spark.catalog.databaseExists(lasting.database)
+    assert not spark.catalog.databaseExists(warehouse.database)
