@@ -16,8 +16,8 @@ from spinmart.functions.timestamps import MINUTE_MS, epoch_day, epoch_hour
 SIGNAL_STEPS = {
     "peak_daily_plays": 40.0,
     "peak_daily_hours": 3.0,
-    "peak_daily_places": 2.0,
-    "peak_daily_devices": 2.0,
+    "places": 2.0,
+    "devices": 2.0,
     "parallel_share": 0.05,
     "repeat_share": 0.1,
 }
@@ -30,26 +30,24 @@ _PRIOR_CASES = 20
 def account_signals(events: DataFrame) -> DataFrame:
     """Per listener, their ``plays`` and the signals of :data:`SIGNAL_STEPS`.
 
-    The peaks are the most plays, active hours, locations and user agents on any one day.
-    ``parallel_share`` is the part of their listening time with several sessions playing, and
-    ``repeat_share`` the part of their plays that went to their most played track.
+    The peaks are the most plays and active hours on any one day, and ``places`` and ``devices``
+    count their locations and user agents. ``parallel_share`` is the part of their listening time
+    with several sessions playing, and ``repeat_share`` the part that their most played track has.
     """
     plays = events.where(is_play() & present("userid", "ts"))
-    daily = {
-        "plays": F.count("*"),
-        "hours": F.count_distinct(epoch_hour("ts")),
-        "places": F.count_distinct("location"),
-        "devices": F.count_distinct("useragent"),
-    }
     peaks = (
         plays.groupBy("userid", epoch_day("ts"))
-        .agg(*(count.alias(name) for name, count in daily.items()))
+        .agg(F.count("*").alias("plays"), F.count_distinct(epoch_hour("ts")).alias("hours"))
         .groupBy("userid")
         .agg(
             F.sum("plays").alias("plays"),
-            *(F.max(name).alias(f"peak_daily_{name}") for name in daily),
+            F.max("plays").alias("peak_daily_plays"),
+            F.max("hours").alias("peak_daily_hours"),
         )
     )
+    clients = plays.groupBy("userid").agg(
+        F.count_distinct("location").alias("places"), F.count_distinct("useragent").alias("devices")
+    )
     parallel = (
         plays.groupBy("userid", floor_div("ts", _SLOT_MS))
         .agg((F.min("sessionid") < F.max("sessionid")).alias("is_parallel"))
@@ -63,7 +61,7 @@ def account_signals(events: DataFrame) -> DataFrame:
         .groupBy("userid")
         .agg((F.max(track_plays) / (F.sum("count") + _PRIOR_CASES)).alias("repeat_share"))
     )
-    return peaks.join(parallel, "userid").join(repeats, "userid")
+    return peaks.join(clients, "userid").join(parallel, "userid").join(repeats, "userid")
 
 
 def score_accounts(events: DataFrame, flag_from: float = 6.0) -> DataFrame:

@@ -18,7 +18,11 @@ from spinmart.sources.mapping import KeyMapping, by_name
 NOT_AN_OBJECT = "not_an_object"
 BAD_NUMBER = "bad_number"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 _END_KEY = "end"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 

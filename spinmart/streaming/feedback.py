@@ -48,6 +48,7 @@ def pair_feedback(events: DataFrame, target: Target) -> StreamingQuery:
     wanted = (is_play() & has_running_time()) | F.col("page").isin(*REACTION_PAGES)
     rows = events.where(wanted & present(*SESSION) & (F.col("ts") > 0))
     running_ms = running_time_ms().alias("running_ms")
+    target.prepare(PLAY_FEEDBACK)
     return target.start(rows.select(*_HEARD, "page", "ts", running_ms), add_events)
 
 

@@ -44,6 +44,7 @@ def ingest_logs(
     def write(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
         staging.stage(warehouse, feed, records, load_id)
 
+    target.prepare(feed.table.tracked(), LOAD_ERRORS)
     return target.start(parse_events(lines, mapping), write)
 
 
@@ -63,6 +64,7 @@ def append_songplays(events: DataFrame, songs: DataFrame, target: Target) -> Str
     def write(warehouse: Warehouse, plays: DataFrame, load_id: str) -> None:
         insert(warehouse, SONGPLAYS, Staged(plays, songs), load_id)
 
+    target.prepare(SONGPLAYS.tracked())
     # A batch is read with the stream's columns, whatever its writer goes on to use.
     return target.start(events.where(is_play()).select(*SONGPLAYS_READS), write)
 
@@ -74,6 +76,7 @@ def extend_time(events: DataFrame, target: Target) -> StreamingQuery:
         with cached(batch) as times:
             extend_dimension(warehouse, TIME, Staged(times.select("ts", "untimed.*")), load_id)
 
+    target.prepare(TIME.tracked())
     # Only an event that goes to the quarantine needs more than its time.
     others = F.struct(*(name for name in events.columns if name != "ts"))
     untimed = F.when(~star.has_usable_time(), others).alias("untimed")
@@ -105,4 +108,5 @@ def track_users(events: DataFrame, target: Target) -> StreamingQuery:
             F.count_if(is_play()).alias("plays"),
         )
     )
+    target.prepare(USER_STATUS)
     return target.start(status, write, mode="update")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spinmart import filesystem
 from spinmart.schemas import EVENT_COLUMNS, to_ddl
 from spinmart.warehouse.store import Warehouse
+from spinmart.warehouse.table import Table
 
 BatchWriter = Callable[[Warehouse, DataFrame, str], None]
 
@@ -25,6 +26,11 @@ class Target:
     checkpoint: str
     interval: str | None = None
 
+    def prepare(self, *tables: Table) -> None:
+        """Create the absent ones of a stream's tables, so they can be read before any batch."""
+        for table in tables:
+            self.warehouse.create(table)
+
     def start(self, rows: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Call ``write(warehouse, batch, load_id)`` for each batch of the stream ``rows``.
 

@@ -31,6 +31,7 @@ SPELLS = dated_table("listening_spells", {**SPELL, "change": "int"})
 def track_spells(events: DataFrame, target: Target) -> StreamingQuery:
     """Keep every user's spells, open ones too, in ``listening_spells``."""
     plays = events.where(is_play() & present("userid") & (F.col("ts") > 0))
+    target.prepare(SPELLS)
     return target.start(plays.select("userid", "ts"), add_plays)
 
 

@@ -31,6 +31,7 @@ PANE_PLAYS = dated_table(
 def count_windows(events: DataFrame, target: Target) -> StreamingQuery:
     """Keep each artist's plays per sliding window current in ``artist_window_plays``."""
     plays = events.where(is_play() & present("artist") & (F.col("ts") > 0) & on_calendar("ts"))
+    target.prepare(WINDOW_PLAYS)
     return target.start(plays.select("ts", "artist"), add_plays)
 
 

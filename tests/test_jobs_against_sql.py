@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against DuckDB, on sample, awkward and empty data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spinmart.analytics import jobs as analytics
@@ -82,18 +84,33 @@ STATEMENTS = {
     streaming.stream_play_feedback: "play_feedback",
 }
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Run the selected cases several at a time, since one small job leaves most cores idle."""
+    no_broadcasts = spark.newSession()
+    setups = {
+        "sample": (spark, sample_dir),
+        "awkward": (spark, awkward_dir),
+        "empty": (spark, empty_dir),
+        "no-broadcasts": (no_broadcasts, awkward_dir),
+    }
+
+    def compare(job, setup):
+        session, data_dir = setups[setup]
+        assert_matches_sql(job(session, data_dir), STATEMENTS[job], data_dir)
 
-@every_job
-def test_job_matches_sql(spark, job, data_dir):
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+    tests = [item for item in request.session.items if item.function is test_job_matches_sql]
+    cases = [(test.callspec.params["job"], test.callspec.params["setup"]) for test in tests]
+    with without_broadcasts(no_broadcasts), ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(compare, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_job_matches_sql_when_nothing_can_be_broadcast(spark, job, awkward_dir):
-    with without_broadcasts(spark):
-        assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
+@pytest.mark.parametrize("setup", ["sample", "awkward", "empty", "no-broadcasts"])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_sql(comparisons, job, setup):
+    comparisons[job, setup].result()
 
 
 @pytest.mark.parametrize("crowded_from", [1, 3])

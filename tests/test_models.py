@@ -208,6 +208,13 @@ def test_every_listener_gets_a_finite_account_score(spark, data_dir):
     assert all(0 <= row.score < math.inf for row in rows)
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
+def test_the_shared_account_of_the_samples_is_flagged_and_few_others(spark, request, folder):
+    rows = jobs.unusual_account_scores(spark, request.getfixturevalue(folder)).collect()
+    assert max(rows, key=lambda row: row.plays).is_unusual
+    assert sum(row.is_unusual for row in rows) <= 0.01 * len(rows)
+
+
 def test_planted_shared_and_automated_accounts_are_flagged(spark, sample_dir):
     rng, looping, shared = random.Random(5), -1, -2
     planted = [play(NEW_YEAR + 3 * MINUTE * n, looping) for n in range(400)]

@@ -49,6 +49,12 @@ def test_text_columns_keep_strings_and_the_text_of_other_values(spark):
     assert values_of(spark, "name", expected) == expected
 
 
+def test_a_text_beyond_the_parsers_usual_limit_is_kept_whole(spark):
+    bodies = spark.range(1).selectExpr("to_json(map('name', repeat(id, 21000000))) AS body")
+    records = parse_records(bodies, COLUMNS, mapping.by_name(COLUMNS))
+    assert records.selectExpr("length(name)", "reason").first() == (21_000_000, None)
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_integer_columns_take_whole_numbers_that_fit(spark, ansi):
     expected = {"12": 12, '"12"': 12, "12.0": 12, "1.2e1": 12, '"120E-1"': 12}
