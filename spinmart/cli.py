@@ -16,7 +16,7 @@ from spinmart.warehouse import inventory, lifecycle
 from spinmart.warehouse.inserts import NotNullViolation
 from spinmart.warehouse.model import EVENT_STG
 from spinmart.warehouse.staging import BadRecordError
-from spinmart.warehouse.store import UnmanagedTableError, Warehouse
+from spinmart.warehouse.store import UnmanagedTableError, UntrackedTableError, Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("spinmart").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (BadRecordError, NotNullViolation, UnmanagedTableError) as refusal:
+    except (BadRecordError, NotNullViolation, UnmanagedTableError, UntrackedTableError) as refusal:
         raise SystemExit(str(refusal)) from refusal
 
 
@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     strict = argparse.ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="fail instead of quarantining")
 
-    parser = argparse.ArgumentParser(prog="spinmart", description=__doc__)
+    parser = argparse.ArgumentParser("spinmart", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:

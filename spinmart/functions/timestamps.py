@@ -45,7 +45,12 @@ def from_epoch_hour(hour: Column) -> Column:
 
 def start_time(millis: str) -> Column:
     """The warehouse's time key: the column cut toward zero to whole seconds, without zone."""
-    return F.when(on_calendar(millis), from_epoch_seconds(truncating_div(F.col(millis), SECOND_MS)))
+    return from_epoch_seconds(start_second(millis))
+
+
+def start_second(millis: str) -> Column:
+    """The same as :func:`start_time`, but as a number of seconds, which is cheaper to get."""
+    return F.when(on_calendar(millis), truncating_div(F.col(millis), SECOND_MS))
 
 
 def epoch_hour(millis: str) -> Column:

@@ -9,6 +9,7 @@ from spinmart.functions.numbers import sum_or_zero
 from spinmart.functions.timestamps import utc_date
 from spinmart.operators.edit_distance import near_matches
 from spinmart.operators.joins import balanced_join
+from spinmart.parallel import spread
 from spinmart.warehouse.star import catalog_entries, is_loadable
 
 
@@ -66,7 +67,7 @@ def title_suggestions(events: DataFrame, songs: DataFrame, max_edits: int = 2) -
     unmatched = scratch.materialize(played.join(listed, list(TRACK), "left_anti"), "unmatched")
     titles = listed.withColumnRenamed("song", "suggested_title")
     return (
-        near_matches(unmatched, titles, ["artist"], "song", "suggested_title", max_edits)
+        near_matches(spread(unmatched), titles, ["artist"], "song", "suggested_title", max_edits)
         .groupBy(*TRACK, "plays")
         .agg(F.min(F.struct("distance", "suggested_title")).alias("nearest"))
         .select(*TRACK, "plays", "nearest.suggested_title", "nearest.distance")

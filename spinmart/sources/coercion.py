@@ -9,8 +9,7 @@ from spinmart.functions.text import sql_literal
 
 INTEGER_TYPES = frozenset({"smallint", "int", "bigint"})
 
-# The number grammar of JSON; the groups are the whole digits, the fraction and the exponent.
-_JSON_NUMBER = r"r'\A-?(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z'"
+_JSON_NUMBER = r"r'\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z'"
 _PLAINLY_WHOLE = r"r'\A-?(?:0|[1-9][0-9]*)(?:\.0+)?\z'"
 
 
@@ -28,7 +27,7 @@ def coerced(text: str, data_type: str, key: str) -> str:
         return f"if({fits}, {value}, NULL)"
     plain = f"try_cast({text} AS {data_type})"
     return f"""CASE
-        WHEN nvl({text}, '') = '' THEN NULL
+        WHEN coalesce({text}, '') = '' THEN NULL
         WHEN NOT contains({text}, '.') AND string({plain}) = {text} THEN {plain}
         ELSE transform(array({_as_written(text, key)}), number -> {_whole("number", data_type)})[0]
     END"""
@@ -45,15 +44,15 @@ def _as_written(text: str, key: str) -> str:
 
 
 def _whole(number: str, data_type: str) -> str:
-    """The value of a JSON number if it is whole. Its digits decide, so no precision is lost."""
-    whole, fraction, exponent = (f"regexp_extract({number}, {_JSON_NUMBER}, {n})" for n in "123")
-    significant_digits = f"length(trim(TRAILING '0' FROM {whole} || {fraction}))"
-    digits_before_point = f"length({whole}) + nvl(try_cast({exponent} AS double), 0)"
+    """The value of a JSON number if it is whole: if dropping its fraction keeps all its digits."""
+    digits = f"btrim(regexp_replace({number}, '[eE].*|[.]', ''), '-0')"
+    nearest = f"try_cast({number} AS decimal(38, 0))"
+    # The test on magnitude keeps absurd exponents away from decimal arithmetic.
     return f"""CASE
         WHEN {number} RLIKE {_PLAINLY_WHOLE}
             THEN try_cast(substring_index({number}, '.', 1) AS {data_type})
         WHEN NOT {number} RLIKE {_JSON_NUMBER} THEN NULL
-        WHEN {significant_digits} = 0 THEN CAST(0 AS {data_type})
-        WHEN {digits_before_point} >= {significant_digits} AND {digits_before_point} <= 38
-            THEN try_cast(try_cast({number} AS decimal(38, 0)) AS {data_type})
+        WHEN {digits} = '' THEN CAST(0 AS {data_type})
+        WHEN abs(double({number})) < 1 OR abs(double({number})) > 1e19 THEN NULL
+        WHEN {digits} = btrim(string({nearest}), '-0') THEN try_cast({nearest} AS {data_type})
     END"""

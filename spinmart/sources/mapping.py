@@ -1,6 +1,7 @@
 """Mappings from staging columns to the top-level JSON keys that feed them."""
 
 import json
+import logging
 import re
 from collections.abc import Mapping, Sequence
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from spinmart import filesystem
 from spinmart.schemas import EVENT_COLUMNS, Columns
 
+_log = logging.getLogger(__name__)
+
 # A column without an entry loads as null.
 KeyMapping = Mapping[str, str]
 
@@ -25,7 +28,11 @@ def by_name(columns: Columns) -> KeyMapping:
 def by_paths(paths: Sequence[str | None], columns: Columns = EVENT_COLUMNS) -> KeyMapping:
     """Feed column *i* from path *i*. A missing or unreadable path leaves its column null."""
     matches = ((name, _PATH.fullmatch(path or "")) for name, path in zip(columns, paths))
-    return {name: match[match.lastgroup] for name, match in matches if match}
+    keys = {name: match[match.lastgroup] for name, match in matches if match}
+    unmapped = [name for name in columns if name not in keys]
+    if unmapped:
+        _log.warning("these columns have no readable path and stay null: %s", ", ".join(unmapped))
+    return keys
 
 
 def from_table(paths: DataFrame, columns: Columns = EVENT_COLUMNS) -> KeyMapping:

@@ -123,12 +123,13 @@ def _with_object(raw: DataFrame, text: Column, read_as: DataType, kept_as: DataT
     The parser stops after the first value it has read. So the text is parsed inside an array that
     ends with its own checksum: only a text that is one value leaves the checksum in second place.
     """
-    checksum = "string(xxhash64(body))"
-    wrapped = F.concat(F.lit("["), text, F.expr(f"""',{{"{_END_KEY}":"' || {checksum} || '"}}]'"""))
+    checksum = F.xxhash64("body").cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":"'), checksum, F.lit('"}]'))
     parsed = F.from_json(wrapped, ArrayType(read_as), _STRICT_JSON).cast(ArrayType(kept_as))
-    is_single = f"size(parsed) = 2 AND get(parsed, 1).{_END_KEY} = {checksum}"
+
+    def only_object(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (values[1][_END_KEY] == checksum), values[0])
+
     # After a plain projection the optimizer would repeat the parse in every later filter. It does
     # not look through a generator.
-    return raw.select("*", F.explode(F.array(parsed)).alias("parsed")).selectExpr(
-        "* EXCEPT (parsed)", f"if({is_single}, get(parsed, 0), NULL) AS object"
-    )
+    return raw.withColumn("object", F.explode(F.transform(F.array(parsed), only_object)))

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions.events import TRACK, is_play, present
-from spinmart.functions.timestamps import calendar_parts, on_calendar, start_time
+from spinmart.functions.timestamps import (
+    calendar_parts,
+    from_epoch_seconds,
+    on_calendar,
+    start_second,
+    start_time,
+)
 from spinmart.operators.joins import balanced_join
 from spinmart.warehouse.model import ARTISTS, FACT_COLUMNS, SONGS, USERS
 
@@ -111,8 +117,9 @@ def time_rows(events: DataFrame) -> DataFrame:
 
     Only the seconds are shuffled, and calendar parts are worked out once for each.
     """
-    seconds = events.select(start_time("ts").alias("starttime")).distinct()
-    return seconds.withColumns(calendar_parts(F.col("starttime")))
+    seconds = events.select(start_second("ts").alias("second")).distinct()
+    instants = seconds.select(from_epoch_seconds(F.col("second")).alias("starttime"))
+    return instants.withColumns(calendar_parts(F.col("starttime")))
 
 
 def build_time(events: DataFrame) -> DataFrame:

@@ -29,6 +29,10 @@ class UnmanagedTableError(Exception):
     """A table was to be dropped or rewritten, but is only attached to the catalog."""
 
 
+class UntrackedTableError(ValueError):
+    """A repeatable load was to go into a table that does not keep its loads apart."""
+
+
 class Warehouse:
     """One database in the session's catalog.
 
@@ -144,7 +148,7 @@ class Warehouse:
             load_id = load_id or uuid.uuid4().hex
             rows = rows.withColumn(LOAD_ID, F.lit(load_id))
         elif load_id:
-            raise ValueError(f"table {table.name} was created without load tracking")
+            raise UntrackedTableError(f"table {table.name} was created without load tracking")
         rows = table.arrange(table.conform(rows))
         if table.identity:
             floor = 0 if is_new else self._greatest_id(table)

@@ -61,7 +61,7 @@ def test_integer_columns_take_whole_numbers_that_fit(spark, ansi):
     expected |= {"-0": 0, "0e99999": 0}
     expected |= {'""': None, "null": None, "2147483647": 2**31 - 1, "-2147483648.00": -(2**31)}
     bad = ["12.5", "2147483648", "1e10", "1e400", "1e-400", "12.0000000000000000000001"]
-    bad += ["true", "[1]"]
+    bad += ["true", "[1]", "0.1", "9.5", "1e-999999999", "0.99999999999999999999"]
     bad += ['" 1"', '"1\\n"', '"+1"', '"01"', '"1."', '"0x1"', '"١"', '"n/a"', "1e99999999999"]
     expected |= dict.fromkeys(bad, "bad_number")
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
@@ -111,9 +111,10 @@ def test_a_fraction_keeps_its_digits_under_any_key_and_beside_a_nested_one(spark
     assert parse(spark, bodies, {"name": key})[bodies[2]].name == "2.5"
 
 
-def test_paths_are_read_in_both_notations():
+def test_paths_are_read_in_both_notations(caplog):
     paths = ["$.a", "$['b.c']", "size", None]
     assert mapping.by_paths(paths, COLUMNS) == {"name": "a", "count": "b.c"}
+    assert "big, ratio, size" in caplog.text
 
 
 def test_each_body_is_parsed_once_even_under_a_filter(spark):
