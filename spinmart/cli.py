@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from spinmart.errors import Refused
 from spinmart.incremental import erasure
 from spinmart.plans import runs
 from spinmart.registry import all_jobs
@@ -13,10 +14,8 @@ from spinmart.sources import files, mapping
 from spinmart.streaming import loads
 from spinmart.streaming.runner import Target
 from spinmart.warehouse import inventory, lifecycle
-from spinmart.warehouse.inserts import NotNullViolation
 from spinmart.warehouse.model import EVENT_STG
-from spinmart.warehouse.staging import BadRecordError
-from spinmart.warehouse.store import UnmanagedTableError, UntrackedTableError, Warehouse
+from spinmart.warehouse.store import Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("spinmart").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (BadRecordError, NotNullViolation, UnmanagedTableError, UntrackedTableError) as refusal:
+    except Refused as refusal:
         raise SystemExit(str(refusal)) from refusal
 
 
@@ -80,13 +79,14 @@ def _watch(options: argparse.Namespace) -> None:
 def _erase(options: argparse.Namespace) -> None:
     """Delete from every table the rows of users who closed their account."""
     warehouse = _warehouse(options)
-    for done in erasure.erase_users(warehouse, erasure.closed_accounts(warehouse.read(EVENT_STG))):
+    for done in erasure.erase_closed_accounts(warehouse, warehouse.read(EVENT_STG)):
         print(f"{done.table_name:24} {done.rows_deleted:>15,} rows of {done.users_deleted:,} users")
 
 
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite every table as few, well-ordered files. No run or stream may be unfinished."""
     warehouse = _warehouse(options)
+    runs.require_merges_finished(warehouse)
     for table in warehouse.tables():
         warehouse.compact(table)
 

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from spinmart import scratch
 from spinmart.functions.events import CLOSING_PAGE, present
 from spinmart.functions.numbers import sum_or_zero
+from spinmart.incremental.ledger import insert_unseen
 from spinmart.parallel import run_together
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import Table
 
+CLOSED_ACCOUNTS = Table("closed_accounts", {"account": "bigint"})
+
 
 class Erasure(NamedTuple):
     """What an erasure did to one table."""
@@ -25,10 +28,15 @@ class Erasure(NamedTuple):
     users_after: int
 
 
-def closed_accounts(events: DataFrame) -> DataFrame:
-    """The ``userid`` of everyone who closed their account, at any time."""
+def erase_closed_accounts(warehouse: Warehouse, events: DataFrame) -> list[Erasure]:
+    """Erase everyone who closed their account, in ``events`` or before an earlier erasure.
+
+    Their ids are stored first, because the closing events are erased too. So a failed erasure can
+    be repeated, and events that arrive after one are caught by the next.
+    """
     closings = events.where((F.col("page") == CLOSING_PAGE) & present("userid"))
-    return closings.select("userid").distinct()
+    insert_unseen(warehouse, CLOSED_ACCOUNTS, closings.selectExpr("userid AS account"))
+    return erase_users(warehouse, warehouse.read(CLOSED_ACCOUNTS).toDF("userid"))
 
 
 def personal_tables(warehouse: Warehouse) -> list[Table]:

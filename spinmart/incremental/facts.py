@@ -2,7 +2,8 @@
 
 Two ledgers remember every different play and catalog entry, matched or not. A load adds exactly the
 pairs in which the play or the entry is new, so a play whose song reaches the catalog late still
-becomes a fact, and stored facts are never touched.
+becomes a fact, and stored facts are never touched. A load that fails has to be repeated before the
+next one starts.
 """
 
 from functools import partial

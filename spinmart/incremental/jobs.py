@@ -97,6 +97,6 @@ def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
         (USERS, admitted_rows(USERS, staged)),
     ]
     run_together(spark, (partial(warehouse.append, *content) for content in contents))
-    closed = erasure.closed_accounts(data.events().unionByName(data.new_events()))
+    erased = erasure.erase_closed_accounts(warehouse, data.events().unionByName(data.new_events()))
     columns = dict.fromkeys(erasure.Erasure._fields, "bigint") | {"table_name": "string"}
-    return literal_rows(spark, erasure.erase_users(warehouse, closed), **columns)
+    return literal_rows(spark, erased, **columns)

@@ -16,18 +16,21 @@ from spinmart.operators.joins import balanced_join
 
 # If all nodes moved at once, neighbours would swap places for ever. So only this part moves at
 # first, and a smaller one after a pass that did not pay.
-_FIRST_PACE = 0.8
+_FIRST_PACE, _LEAST_PACE = 0.8, 0.01
+_NOISE = 1e-9
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.035) -> DataFrame:
     """Return each ``node``, its ``community`` (named by its least node) and its edges' ``weight``.
 
     ``edges`` has undirected (source, target, weight) rows. The search ends when all possible moves
-    together would raise modularity by less than ``min_gain``.
+    together would raise modularity by less than the part ``min_gain`` of its value. A fixed amount
+    would not do: in a dense graph, the first moves gain next to nothing.
     """
     both_ways = F.expr("stack(2, source, target, target, source) AS (source, target)")
+    arcs = edges.select(both_ways, "weight").groupBy("source", "target")
     arcs, graph = scratch.materialize_and_measure(
-        _summed(edges.select(both_ways, "weight")), "arcs", weight=F.sum("weight")
+        arcs.agg(F.sum("weight").alias("weight")), "arcs", weight=F.sum("weight")
     )
     degrees = arcs.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("weight"))
     nodes = number_nodes(degrees.orderBy("node"))
@@ -49,10 +52,6 @@ def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
     return balanced_join(members, names, ["id"]).select("node", "community", "weight")
 
 
-def _summed(arcs: DataFrame) -> DataFrame:
-    return arcs.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-
-
 def _by_ids(arcs: DataFrame) -> DataFrame:
     """Sum arcs with attached nodes by their ids, keeping the ``degree`` of the source."""
     ends = ("source.id AS source", "source.weight AS degree", "target.id AS target")
@@ -83,12 +82,13 @@ def _improved(
     grouping, quality = weighed(grouping)
     improved, pace = None, _FIRST_PACE
     for attempt in itertools.count():
-        if quality["promise"] * pace < min_gain:
+        worthwhile = max(min_gain * quality["modularity"], _NOISE)
+        if quality["promise"] * pace < worthwhile or pace < _LEAST_PACE:
             return improved
         moves = F.pmod(F.xxhash64("id", F.lit(attempt)), F.lit(1000)) < 1000 * pace
         community = F.when(moves, F.col("best")).otherwise(F.col("community"))
         moved, outcome = weighed(grouping.select("id", "degree", community.alias("community")))
-        if outcome["modularity"] > quality["modularity"] + 1e-9:
+        if outcome["modularity"] > quality["modularity"] + _NOISE:
             grouping, quality, improved = moved, outcome, moved
         else:
             pace *= 0.7

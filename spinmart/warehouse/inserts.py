@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinmart.errors import NotNullViolation
 from spinmart.parallel import run_together
 from spinmart.warehouse import star
 from spinmart.warehouse.model import (
@@ -81,15 +82,6 @@ _RECIPES = {
 }
 
 
-class NotNullViolation(Exception):
-    """A strict insert was refused. ``nulls`` counts the offending rows by column."""
-
-    def __init__(self, table: Table, rows: int, nulls: dict[str, int]) -> None:
-        self.table, self.rows, self.nulls = table, rows, nulls
-        found = ", ".join(f"{table.name}.{name} is null in {n}" for name, n in nulls.items())
-        super().__init__(f"nothing was inserted, as {rows} rows break NOT NULL: {found}")
-
-
 def admitted_rows(table: Table, staged: Staged) -> DataFrame:
     """The rows that a star table gets from ``staged``."""
     return _RECIPES[table.name].admitted(staged)
@@ -126,7 +118,7 @@ def insert_strictly(
         rows, *nulls = violating(staged).agg(F.count("*"), *null_counts).collect()[0]
         if rows:
             by_column = {name: count for name, count in zip(table.required, nulls) if count}
-            raise NotNullViolation(table, rows, by_column)
+            raise NotNullViolation(table.name, rows, by_column)
     _store(warehouse, table, staged, load_id)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart import filesystem, scratch
+from spinmart.errors import UnmanagedTableError, UntrackedTableError
 from spinmart.frames import is_small
 from spinmart.functions.text import sql_literal
 from spinmart.operators.joins import balanced_join
@@ -25,14 +26,6 @@ _MERGED_LOADS = "compacted"
 _TEMPORARY = f"spinmart_{uuid.uuid4().hex}_"
 
 
-class UnmanagedTableError(Exception):
-    """A table was to be dropped or rewritten, but is only attached to the catalog."""
-
-
-class UntrackedTableError(ValueError):
-    """A repeatable load was to go into a table that does not keep its loads apart."""
-
-
 class Warehouse:
     """One database in the session's catalog.
 
@@ -114,9 +107,10 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """All tables of the database that were created through this class."""
-        names = {folder.rpartition("/")[2].removesuffix(_REPLACEMENT) for folder in self._folders()}
-        known = filter(self._has, sorted(names))
-        return [Table.from_catalog(self._describe(name)) for name in known]
+        listed = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
+        names = {row.tableName.removesuffix(_REPLACEMENT) for row in listed if not row.isTemporary}
+        described = map(self._describe, filter(self._has, sorted(names)))
+        return [Table.from_catalog(entry) for entry in described if Table.is_defined_in(entry)]
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its declared columns in declared order."""
@@ -221,11 +215,6 @@ class Warehouse:
     def _folder(self) -> str:
         return self.spark.catalog.getDatabase(self.database).locationUri
 
-    def _folders(self) -> list[str]:
-        """The folders that hold a table of this warehouse, which its definition file shows."""
-        pattern = f"{filesystem.escape_glob(self._folder())}/*/{_DEFINITION_FILE}"
-        return [path.rpartition("/")[0] for path in filesystem.glob(self.spark, pattern)]
-
     def _has(self, name: str) -> bool:
         """Look a table up, first finishing a rewrite that stopped midway."""
         if self.spark.catalog.tableExists(self._qualified(name)):
@@ -286,9 +275,11 @@ class Warehouse:
         Without a metastore the catalog forgets them when the application ends, which is why each
         table keeps its definition beside its data. Other folders are left alone.
         """
-        for folder in self._folders():
+        pattern = f"{filesystem.escape_glob(self._folder())}/*/{_DEFINITION_FILE}"
+        for path in filesystem.glob(self.spark, pattern):
+            folder = path.rpartition("/")[0]
             name = self._qualified(folder.rpartition("/")[2])
-            definition = filesystem.read_text(self.spark, f"{folder}/{_DEFINITION_FILE}")
+            definition = filesystem.read_text(self.spark, path)
             self.spark.sql(f"CREATE TABLE {name} {definition} LOCATION {sql_literal(folder)}")
             if "PARTITIONED BY" in definition:
                 self.spark.catalog.recoverPartitions(name)

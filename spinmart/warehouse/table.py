@@ -11,6 +11,7 @@ from spinmart.functions.events import present
 from spinmart.schemas import Columns, to_ddl
 
 LOAD_ID = "load_id"
+_MAKER = "spinmart"
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,11 @@ class Table:
     cluster_by: str | None = None
     track_loads: bool = False
 
+    @staticmethod
+    def is_defined_in(described: dict) -> bool:
+        """Tell whether a catalog entry was made from a :meth:`definition`."""
+        return described.get("table_properties", {}).get("defined_by") == _MAKER
+
     @classmethod
     def from_catalog(cls, described: dict) -> "Table":
         """Read back a :meth:`definition` from the result of ``DESCRIBE EXTENDED ... AS JSON``."""
@@ -105,6 +111,7 @@ class Table:
             order = f"SORTED BY ({', '.join(self.sort_by)}) " if self.sort_by else ""
             clauses.append(f"CLUSTERED BY ({self.bucket_by}) {order}INTO {self.buckets} BUCKETS")
         notes = {
+            "defined_by": _MAKER,
             "primary_key": ",".join(self.key),
             "not_null": ",".join(self.required),
             "identity": self.identity or "",

@@ -127,6 +127,15 @@ def test_communities_do_not_oscillate_on_symmetric_graphs(spark, pairs):
     assert modularity(dict.fromkeys(pairs, 1), found) >= 0.5
 
 
+def test_communities_are_found_in_a_dense_graph(spark):
+    cliques = [range(first, first + 150) for first in (0, 150, 300)]
+    pairs = [pair for clique in cliques for pair in itertools.combinations(clique, 2)]
+    pairs += [(node, node + 150) for node in range(0, 300, 7)]
+    edges = spark.createDataFrame([(*pair, 1) for pair in pairs], ["source", "target", "weight"])
+    found = {row.node: row.community for row in find_communities(edges).collect()}
+    assert modularity(dict.fromkeys(pairs, 1), found) >= 0.6
+
+
 @pytest.mark.parametrize("large_from", [2, 7, 30])
 def test_companions_are_exact_whichever_baskets_count_as_large(spark, large_from):
     rng = random.Random(3)

@@ -121,7 +121,7 @@ def test_erasure_reaches_quarantines_keeps_ids_and_then_finds_nothing(spark, war
     survivors = warehouse.read(SONGPLAYS).where("userid = 2").collect()
     old_files = stored_files(warehouse, EVENT_STG)
 
-    erasure.erase_users(warehouse, erasure.closed_accounts(events))
+    erasure.erase_closed_accounts(warehouse, events)
     assert warehouse.read(SONGPLAYS).collect() == survivors
     assert warehouse.as_stored(SONGPLAYS).bucket_by == "userid"
     assert not any(path.exists() for path in old_files)
@@ -130,6 +130,10 @@ def test_erasure_reaches_quarantines_keeps_ids_and_then_finds_nothing(spark, war
     assert inventory.row_counts(warehouse, [EVENT_STG]) == {"event_stg": 4}
 
     new_files = stored_files(warehouse, EVENT_STG)
-    again = erasure.erase_users(warehouse, erasure.closed_accounts(events))
+    again = erasure.erase_closed_accounts(warehouse, events)
     assert {report.rows_deleted for report in again} == {0}
     assert stored_files(warehouse, EVENT_STG) == new_files
+
+    warehouse.append(EVENT_STG, events_frame(spark, [play(900, 1)]))
+    erasure.erase_closed_accounts(warehouse, warehouse.read(EVENT_STG))
+    assert warehouse.read(EVENT_STG).where("userid = 1").isEmpty()
