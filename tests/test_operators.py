@@ -13,7 +13,7 @@ from spinmart.operators.joins import balanced_join, unseen_rows
 from spinmart.operators.medians import exact_median
 from spinmart.operators.ranking import top_per_group, with_position
 from spinmart.operators.sequences import runs, with_next, with_running_total, with_surrounding
-from tests.support import assert_same_rows, physical_plan, without_broadcasts
+from tests.support import assert_same_rows, physical_plan, settings, without_broadcasts
 
 
 @pytest.fixture(autouse=True)
@@ -62,6 +62,19 @@ def test_balanced_join_spreads_even_exact_copies(spark, hot_key):
     assert largest_task_share(balanced_join(rows, lookup, ["id"], "left")) < 0.3
 
 
+def test_a_key_that_is_hot_in_the_lookup_is_split_too(spark):
+    numbers = spark.range(0, 64_000, numPartitions=64)
+    rows = numbers.selectExpr("if(id % 2 = 0, 9, id) AS id")
+    lookup = numbers.selectExpr("md5(string(id)) AS value", "if(id % 2 = 0, 7, id) AS id")
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings(spark, scaled_down):
+        joined = balanced_join(rows, lookup, ["id"])
+        assert len(joined.collect()) == 96_000 and "skew=true" in physical_plan(joined)
+
+
 def test_unseen_rows_treat_nulls_as_equal(series):
     stored = series.where("at < 0")
     assert_same_rows(unseen_rows(series.union(series), stored), series.where("at >= 0"))
