@@ -1,13 +1,17 @@
 """Making, combining and sizing DataFrames."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinmart.schemas import to_ddl
 
+_EXPLODES = re.compile(r"^[ :+-]*Generate ", re.MULTILINE)
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
@@ -21,7 +25,27 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], **columns: str)
     return spark.createDataFrame(table, to_ddl(columns))
 
 
+def number_rows(spark: SparkSession, rows: Iterable[Sequence[int]], *names: str) -> DataFrame:
+    """A few rows of whole numbers, as a literal of the plan."""
+    values = ", ".join(f"({', '.join(f'{number:d}L' for number in row)})" for row in rows)
+    if not values:
+        return spark.range(0).select(*(F.col("id").alias(name) for name in names))
+    return spark.sql(f"VALUES {values}").toDF(*names)
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """``name`` for a working column, lengthened until none of the frames has such a column."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Check the optimizer's size estimate against the session's broadcast threshold."""
+    """Check the optimizer's size estimate against the session's broadcast threshold.
+
+    The estimate ignores the rows that ``explode`` adds, so a plan with one never counts as small.
+    """
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(plan.stats().sizeInBytes()) <= threshold and not _EXPLODES.search(plan.treeString())

@@ -4,7 +4,7 @@ The number of steps grows with the logarithm of a chain's length, not with the l
 the edge list never grows. See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014.
 """
 
-import itertools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +21,24 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.where("source <> target").selectExpr(
         "greatest(source, target) AS high", "least(source, target) AS low"
     )
-    links = scratch.materialize(links.distinct(), "links")
-    steps = itertools.cycle([_large_star, _small_star])
-    quiet_steps = 0
-    while quiet_steps < 2:
-        stepped = next(steps)(links).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        links, step = scratch.materialize_and_measure(stepped, "links", moved=F.max("moved"))
-        quiet_steps = 0 if step["moved"] else quiet_steps + 1
+    passes = scratch.Passes("links")
+    links, step = passes.store(links.distinct()), _small_star
+    while needed := _needed_steps(links):
+        step = next((other for other in needed if other is not step), step)
+        links = passes.store(step(links).distinct())
     return links.selectExpr("high AS node", "low AS root")
 
 
+def _needed_steps(links: DataFrame) -> list[Callable[[DataFrame], DataFrame]]:
+    """The steps that would change the links; there are none once these form stars."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg(
+        F.count_if("is_high").alias("smaller"), F.bool_or(~F.col("is_high")).alias("has_greater")
+    )
+    found = nodes.selectExpr("any(smaller > 0 AND has_greater)", "any(smaller > 1)").first()
+    return [step for step, is_needed in zip((_large_star, _small_star), found) if is_needed]
+
+
 def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
 
@@ -38,12 +46,10 @@ def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its greater neighbours over to its least neighbour."""
     joined = balanced_join(links, _least_neighbours(links, "low"), ["low"], "left")
-    return joined.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
+    return joined.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node keeps its least neighbour, and hands its other smaller neighbours over to it."""
     joined = balanced_join(links, _least_neighbours(links, "high"), ["high"])
-    return joined.selectExpr(
-        "if(low = least, high, low) AS high", "least AS low", "low <> least AS moved"
-    )
+    return joined.selectExpr("if(low = least, high, low) AS high", "least AS low")

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart import scratch
-from spinmart.frames import is_small, literal_rows
+from spinmart.frames import is_small, number_rows, union_all, unused_name
 from spinmart.parallel import stage_width
 
+# Into how many parts to split each hot key, by the key's hash.
+HotKeys = dict[int, int]
+
 
 def balanced_join(
     rows: DataFrame,
@@ -17,53 +20,105 @@ def balanced_join(
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
     counted_in: DataFrame | None = None,
+    split_lookup: bool = False,
 ) -> DataFrame:
     """Equi-join ``rows``, in which some keys may be very common, to ``lookup``.
 
     A lookup of checked small size is broadcast. Otherwise the keys of ``rows`` are counted first.
     A key with more rows than one shuffle partition should hold is salted over as many partitions
-    as it needs, and only its lookup rows are repeated. A key that is common in the lookup itself is
-    left to adaptive execution's skew join.
+    as it needs, and only its lookup rows are repeated. With ``split_lookup``, an inner join counts
+    the lookup's keys in the same job, and splits those that are common there as well.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``spread_by`` names columns that
     vary within a key; giving a few instead of the default, all, leaves the others prunable.
     ``counted_in`` is a frame that is cheaper than ``rows`` and has the same hot keys.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the repeated lookup rows")
-    keys = list(keys)
+    if how not in (("inner",) if split_lookup else ("inner", "left", "left_semi", "left_anti")):
+        raise ValueError(f"a {how} join would return the rows that salting repeats")
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    hot_keys = _hot_keys(rows if counted_in is None else counted_in, keys)
-    if not hot_keys:
-        return rows.join(lookup, keys, how)
-
-    salts_by_key = literal_rows(rows.sparkSession, hot_keys, _key="bigint", _salts="int")
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
-        return side.withColumn("_key", key).join(F.broadcast(salts_by_key), "_key", "left")
-
-    # The partition number parts exact copies. Unlike a random salt it is the same in a task that
-    # is run again, so no row is lost or doubled when an executor goes away.
-    spread = F.xxhash64(*(spread_by or rows.columns), F.spark_partition_id())
-    salted = with_salts(rows).select(*rows.columns, F.pmod(spread, salts).alias("_salt"))
-    repeated = with_salts(lookup).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)).alias("_salt")
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    sides = [rows if counted_in is None else counted_in, *([lookup] if split_lookup else [])]
+    hashes = (
+        side.select(F.lit(number).alias("side"), _key_hash(rows, keys).alias("key"))
+        for number, side in enumerate(sides)
     )
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(rows, lookup, keys, how, spread_by, *_hot_keys(union_all(hashes), 2))
+
+
+def join_lookups(rows: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Left-join each lookup, in turn, on the column that it is filed under.
+
+    This is :func:`balanced_join` for each, but with all keys counted in one pass over ``rows``.
+    """
+    large = [key for key, lookup in lookups.items() if not is_small(lookup)]
+    hot = {}
+    if large:
+        hashes = F.posexplode(F.array(*(_key_hash(rows, [key]) for key in large)))
+        hot = dict(zip(large, _hot_keys(rows.select(hashes.alias("side", "key")), len(large))))
+    for key, lookup in lookups.items():
+        if key in hot:
+            rows = _salted_join(rows, lookup, [key], "left", list(lookups), hot[key], {})
+        else:
+            rows = rows.join(F.broadcast(lookup), key, "left")
+    return rows
+
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> list[Row]:
-    """(key hash, number of salts) for each key that would fill over a quarter of a partition.
 
-    By that definition there are fewer than four such keys per shuffle partition.
+def _hot_keys(hashes: DataFrame, sides: int) -> list[HotKeys]:
+    """For each numbered ``side``, every ``key`` that would fill over a quarter of a partition.
+
+    By that definition a side has fewer than four such keys per shuffle partition.
     """
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
-    share = counts.selectExpr(f"greatest(sum(count) / {4 * stage_width(rows.sparkSession)}, 1)")
-    salted = counts.select("key", F.ceil(F.col("count") / share.scalar()).alias("salts"))
-    return salted.where("salts > 1").collect()
+    counts = hashes.groupBy("side", "key").count()
+    totals = F.array(*(F.sum(F.when(F.col("side") == n, F.col("count"))) for n in range(sides)))
+    total = F.get(counts.select(totals).scalar(), F.col("side"))
+    share = F.greatest(total / (4 * stage_width(hashes.sparkSession)), F.lit(1))
+    split = counts.select("side", "key", F.ceil(F.col("count") / share).alias("parts"))
+    hot: list[HotKeys] = [{} for _ in range(sides)]
+    for side, key, parts in split.where("parts > 1").collect():
+        hot[side][key] = parts
+    return hot
+
+
+def _salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str] | None,
+    hot_in_rows: HotKeys,
+    hot_in_lookup: HotKeys,
+) -> DataFrame:
+    """Give each hot key a grid of salts: a row takes one line of it, a lookup row one column."""
+    hot = hot_in_rows.keys() | hot_in_lookup.keys()
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    key, lines, columns, salt = (
+        unused_name(name, rows, lookup) for name in ("_key", "_lines", "_columns", "_salt")
+    )
+    shapes = [(hashed, hot_in_rows.get(hashed, 1), hot_in_lookup.get(hashed, 1)) for hashed in hot]
+    grids = F.broadcast(number_rows(rows.sparkSession, shapes, key, lines, columns))
+    height, width = F.coalesce(lines, F.lit(1)), F.coalesce(columns, F.lit(1))
+
+    def dealt(side: DataFrame, varying: Sequence[str], parts: Column) -> DataFrame:
+        # The partition number parts exact copies. Unlike a random salt it is the same in a task
+        # that is run again, so no row is lost or doubled when an executor goes away.
+        part = F.pmod(F.xxhash64(*varying, F.spark_partition_id()), parts)
+        placed = side.withColumn(key, _key_hash(rows, keys)).join(grids, key, "left")
+        return placed.withColumn(salt, part)
+
+    salted = dealt(rows, spread_by or rows.columns, height)
+    if hot_in_lookup:
+        first = F.col(salt) * width
+        salted = salted.withColumn(salt, F.explode(F.sequence(first, first + width - 1)))
+    whole_column = F.sequence(F.col(salt), height * width - 1, width)
+    repeated = dealt(lookup, lookup.columns if hot_in_lookup else keys, width)
+    repeated = repeated.withColumn(salt, F.explode(whole_column))
+    salted, repeated = (side.drop(key, lines, columns) for side in (salted, repeated))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinmart import scratch
-from spinmart.frames import literal_rows
+from spinmart.frames import number_rows
 
 
 def top_per_group(
@@ -42,7 +42,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     for number, first_id, size in sorted(ranges):
         shifts.append((number, next_position - first_id))
         next_position += size
-    shift_by_range = literal_rows(rows.sparkSession, shifts, _range="int", _shift="bigint")
+    shift_by_range = number_rows(rows.sparkSession, shifts, "_range", "_shift")
     return numbered.join(F.broadcast(shift_by_range), "_range").select(
         *rows.columns, (F.col("_id") + F.col("_shift")).alias("position")
     )
