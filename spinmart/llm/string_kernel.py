@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from spinmart.llm.arrays import flatten, offsets_of, ranges, scramble
 
-DECAY = 0.7
+DECAY = 0.55
 MAX_SKIPPED = 3
 # The normalised kernel is raised to this power, so that faint likenesses do not add up.
 DEGREE = 3
