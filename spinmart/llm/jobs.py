@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from spinmart import scratch
 from spinmart.frames import literal_rows
 from spinmart.llm import forest, language, mixing, simhash, toxicity, urls, warc, warc_writer
+from spinmart.llm.chat import expand_replies
 from spinmart.llm.corpus import in_fold, read_table
+from spinmart.llm.phrases import with_fingerprints
 from spinmart.llm.pieces import Tokenizer
 from spinmart.llm.segmentation import count_words
 
@@ -72,6 +74,12 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out, "score", "predicted")
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Lempel-Ziv phrase fingerprint."""
+    printed = with_fingerprints(read_table(spark, data_dir, "documents"), {"text": "fingerprint"})
+    return printed.select("doc_id", "fingerprint")
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, and mark those that were held out."""
     documents = read_table(spark, data_dir, "documents")
@@ -85,6 +93,11 @@ def group_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.link_embeddings(read_table(spark, data_dir, "embeddings"))
 
 
+def expand_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One formatted training example for every assistant turn."""
+    return expand_replies(read_table(spark, data_dir, "conversations"))
+
+
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash over three-word shingles differs in at most two bits."""
     return simhash.find_near_copies(read_table(spark, data_dir, "documents"))

@@ -25,8 +25,8 @@ ODD_TEXTS = [
     "1234 !?",
     "  two  spaces   and a trail ",
     "line\nbreaks\r\nand\ttabs\x0b\x0c\x00",
-    "Ärger İstanbul straße é non breaking",
-    "音楽 🎵 موسيقى ﻿ \U000e0041",
+    "Ärger İstanbul straße e\u0301 non\u00a0breaking",
+    "音楽 🎵 موسيقى \ufeff \U000e0041",
     "<s> </s> <unk> <0x41>",
     "a" * 5000,
 ]

@@ -30,7 +30,7 @@ def reshared_targets(sizes):
 
 
 def test_the_excess_of_full_sources_is_reshared(spark):
-    sizes = {"B": 900, "a": 3, "b": 60, "é": 0, "￿": 170, "🎵": 700, "": 45, None: 400}
+    sizes = {"B": 900, "a": 3, "b": 60, "é": 0, "\uffff": 170, "🎵": 700, "": 45, None: 400}
     rows = [(n, "w " * size, None, source) for n, (source, size) in enumerate(sizes.items())]
     with without_broadcasts(spark):
         planned = mixing.plan_mix(documents_frame(spark, rows), WEIGHTS).collect()
