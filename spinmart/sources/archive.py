@@ -1,99 +1,77 @@
 """Archives: raw files kept as rows of a table, which is cheaper than millions of small objects.
 
 A line archive has ``file_path``, ``line_no`` and ``body``; a document archive has one ``body`` per
-``file_path``. Restoring one writes its files out again, so that a backlog can go through the same
-loaders as fresh files. Executors write the files, and a repeated task writes the same ones.
+``file_path``. Restoring one writes its files out again with Spark's text writer, so that a backlog
+can go through the same loaders as fresh files.
 """
 
-import itertools
 import re
-import sys
-import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote_plus
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.functions.numbers import floor_div
+from spinmart.parallel import spread
 
 LINES_PER_PART = 20_000
-_PART_MARK = "~"
-_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
-# The file writer travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A step ends with a slash, or where its escaped name might grow beyond 255 bytes.
+_STEP = "[^/]{0,19}/|[^/]{1,20}"
+_NO_STEP = "~"
+_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
 class Landing:
     """A folder with restored files; ``folder`` is its full address, scheme included.
 
-    Archived paths are escaped, so that none can leave the folder or look hidden. A file comes in
-    parts named by their first line (``name~1``, ``name~20000``), so that tasks share a long one.
+    An archived path becomes a chain of folders, one per step, that ends in the file's parts:
+    ``logs/a.json`` lies in ``d0=logs@2F/d1=a.json``. Steps are escaped, so that none can leave the
+    folder or look hidden.
     """
 
     folder: str
 
     def prefix(self, archived_prefix: str = "") -> str:
         """The prefix that covers the files whose archived path begins with ``archived_prefix``."""
-        return f"{self.folder}/{_escape(archived_prefix)}"
+        steps = (quote_plus(step) for step in re.findall(_STEP, archived_prefix))
+        escaped = (step.replace("~", "%7E").replace("%", "@") for step in steps)
+        return f"{self.folder}/" + "/".join(f"d{n}={step}" for n, step in enumerate(escaped))
 
     def archived_path(self, file_path: Column) -> Column:
         """The archived path of a restored file."""
-        root = re.sub(_SCHEME_AND_HOST, "", self.prefix())
-        escaped = F.substr(F.regexp_replace(file_path, _SCHEME_AND_HOST, ""), F.lit(len(root) + 1))
-        return F.url_decode(F.substring_index(escaped, _PART_MARK, 1))
+        root = re.sub(_SCHEME_AND_HOST, "", self.folder)
+        chain = F.substr(F.regexp_replace(file_path, _SCHEME_AND_HOST, ""), F.lit(len(root) + 1))
+        escaped = F.regexp_replace(chain, rf"/d\d+={_NO_STEP}?|/[^/]*\z", "")
+        return F.url_decode(F.translate(escaped, "@", "%"))
 
     def restore_lines(self, archive: DataFrame, lines_per_part: int = LINES_PER_PART) -> None:
-        """Write out a line archive.
+        """Write out a line archive, so that each line reads as good or as bad as it was.
 
-        A line break inside a body becomes a tab, which JSON treats the same way in every place.
+        A line break inside a body becomes a tab, which JSON treats the same way in every place. A
+        body that begins with a byte-order mark follows a blank line, since a file's first one is
+        dropped on reading.
         """
-        lines = archive.select(
-            "file_path",
-            floor_div("line_no", lines_per_part).alias("part"),
-            "line_no",
-            F.expr(r"replace(replace(body, '\r', '\t'), '\n', '\t') || '\n' AS text"),
-        )
-        parts = lines.repartition("file_path", "part")
-        self._write(parts.sortWithinPartitions("file_path", "line_no"))
+        line = F.expr(r"replace(replace(body, '\r', '\t'), '\n', '\t')")
+        guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line))
+        self._write(archive, guarded.otherwise(line), lines_per_part)
 
     def restore_documents(self, archive: DataFrame) -> None:
         """Write out a document archive."""
-        files = archive.selectExpr("file_path", "0 AS part", "1 AS line_no", "body AS text")
-        self._write(files.repartition("file_path"))
-
-    def _write(self, pieces: DataFrame) -> None:
-        folder = self.folder
-        written = pieces.mapInArrow(lambda batches: _write_files(folder, batches), "files bigint")
-        written.write.format("noop").mode("append").save()
-
-
-def _escape(path: str) -> str:
-    """Escape a path so that each beginning of it stays a beginning of the result."""
-    quoted = quote(path).replace(_PART_MARK, "%7E")
-    return re.sub(r"(?<![^/])[._/]", lambda match: f"%{ord(match[0]):02X}", quoted)
-
-
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write (file_path, part, line_no, text) rows, given in order; a part appears only whole."""
-    address = quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
-    system, root = pyarrow.fs.FileSystem.from_uri(address)
-    pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    files = 0
-    for (path, _), group in itertools.groupby(pieces, key=lambda piece: piece[:2]):
-        _, _, line_numbers, texts = zip(*group)
-        target = f"{root}/{_escape(path)}{_PART_MARK}{line_numbers[0]}"
-        parent = target.rpartition("/")[0]
-        draft = f"{parent}/.{uuid.uuid4().hex}"
-        system.create_dir(parent)
-        with system.open_output_stream(draft) as stream:
-            stream.write("".join(texts).encode())
-        system.move(draft, target)
-        files += 1
-    yield pa.record_batch({"files": [files]})
+        self._write(spread(archive), F.col("body"), 1)
+
+    def _write(self, archive: DataFrame, text: Column, rows_per_part: int) -> None:
+        steps = F.regexp_extract_all("file_path", F.lit(_STEP), 0)
+        (depth,) = archive.select("file_path").distinct().agg(F.max(F.size(steps))).first()
+        chain = {f"d{n}": _folder_name(F.get("steps", n)) for n in range(depth or 1)}
+        rows = archive.select(steps.alias("steps"), text).withColumns(chain).drop("steps")
+        writer = rows.write.mode("append").option("maxRecordsPerFile", rows_per_part)
+        writer.partitionBy(*chain).text(self.folder)
+
+
+def _folder_name(step: Column) -> Column:
+    """Percent-encode a step with ``@`` for ``%``, which Spark would escape once more."""
+    encoded = F.replace(F.url_encode(step), F.lit("*"), F.lit("%2A"))
+    return F.coalesce(F.translate(encoded, "%", "@"), F.lit(_NO_STEP))

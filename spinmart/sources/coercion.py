@@ -5,22 +5,20 @@ A cast would be too lax for a load: it accepts padding, ``+1``, ``NaN`` and ``1d
 the unusual ones to regular expressions.
 """
 
-from spinmart.functions.text import sql_literal
-
 INTEGER_TYPES = frozenset({"smallint", "int", "bigint"})
 
 _JSON_NUMBER = r"r'\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z'"
 _PLAINLY_WHOLE = r"r'\A-?(?:0|[1-9][0-9]*)(?:\.0+)?\z'"
 
 
-def coerced(text: str, data_type: str, key: str) -> str:
-    """SQL for the value that ``text``, read from ``key`` of the column ``body``, loads as.
+def coerced(text: str, data_type: str) -> str:
+    """SQL for the value that ``text`` loads as.
 
     A number type gives null unless the text is a JSON number that fits. An integer type takes only
     whole values, but in any spelling: ``12``, ``12.0`` or ``1.2e1``.
     """
     if data_type == "string":
-        return f"if({text} < ':' AND contains({text}, '.'), {_as_written(text, key)}, {text})"
+        return text
     if data_type not in INTEGER_TYPES:
         value = f"try_cast({text} AS {data_type})"
         fits = f"{text} RLIKE {_JSON_NUMBER} AND abs({value}) < double('inf')"
@@ -29,20 +27,10 @@ def coerced(text: str, data_type: str, key: str) -> str:
     return f"""CASE
         WHEN coalesce({text}, '') = '' THEN NULL
         WHEN NOT contains({text}, '.') AND string({plain}) = {text} THEN {plain}
-        ELSE transform(array({_as_written(text, key)}), number -> {_whole("number", data_type)})[0]
+        ELSE transform(array({text}), number -> {_whole("number", data_type)})[0]
     END"""
 
 
-def _as_written(text: str, key: str) -> str:
-    """A bare fraction with its own digits, which the parser has passed through a double."""
-    quoted_key = sql_literal(f'"{key}"')
-    rest = f"substring_index(body, {quoted_key}, -1)"
-    written = rf"btrim(substring_index(substring_index({rest}, ',', 1), '}}', 1), ': \t\r\n')"
-    # A nested key of the same name could have been found instead.
-    is_same = f"try_cast(written AS double) = try_cast({text} AS double)"
-    return f"transform(array({written}), written -> if({is_same}, written, {text}))[0]"
-
-
 def _whole(number: str, data_type: str) -> str:
     """The value of a JSON number if it is whole: if dropping its fraction keeps all its digits."""
     digits = f"btrim(regexp_replace({number}, '[eE].*|[.]', ''), '-0')"

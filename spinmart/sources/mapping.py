@@ -1,4 +1,4 @@
-"""Mappings from staging columns to the top-level JSON keys that feed them."""
+"""Mappings from staging columns to the places in a JSON record that feed them."""
 
 import json
 import logging
@@ -13,11 +13,18 @@ from spinmart.schemas import EVENT_COLUMNS, Columns
 
 _log = logging.getLogger(__name__)
 
+# A top-level key, or the keys and array positions that lead to a nested value.
+Path = str | tuple[str | int, ...]
 # A column without an entry loads as null.
-KeyMapping = Mapping[str, str]
+KeyMapping = Mapping[str, Path]
 
-# The two ways to write a path: $.key and $['key'].
-_PATH = re.compile(r"\$\.(?P<dotted>[^.\[\]]+)|\$\['(?P<bracketed>[^']*)'\]")
+# The ways to write a step of a path: .key, ['key'] and [0].
+_STEP = re.compile(r"\.(?P<dotted>[^.\[\]]+)|\['(?P<quoted>[^']*)'\]|\[(?P<position>[0-9]{1,9})\]")
+
+
+def steps_of(path: Path) -> tuple[str | int, ...]:
+    """The steps of a path, of which the first is a key."""
+    return (path,) if isinstance(path, str) else path
 
 
 def by_name(columns: Columns) -> KeyMapping:
@@ -26,9 +33,12 @@ def by_name(columns: Columns) -> KeyMapping:
 
 
 def by_paths(paths: Sequence[str | None], columns: Columns = EVENT_COLUMNS) -> KeyMapping:
-    """Feed column *i* from path *i*. A missing or unreadable path leaves its column null."""
-    matches = ((name, _PATH.fullmatch(path or "")) for name, path in zip(columns, paths))
-    keys = {name: match[match.lastgroup] for name, match in matches if match}
+    """Feed column *i* from path *i*, such as ``$.ts`` or ``$.client['flags'][0]``.
+
+    A missing or unreadable path leaves its column null.
+    """
+    parsed = ((name, _parse(path or "")) for name, path in zip(columns, paths))
+    keys = {name: path for name, path in parsed if path is not None}
     unmapped = [name for name in columns if name not in keys]
     if unmapped:
         _log.warning("these columns have no readable path and stay null: %s", ", ".join(unmapped))
@@ -45,3 +55,11 @@ def from_table(paths: DataFrame, columns: Columns = EVENT_COLUMNS) -> KeyMapping
 def from_file(spark: SparkSession, path: str, columns: Columns = EVENT_COLUMNS) -> KeyMapping:
     """Take the paths from a file like ``{"jsonpaths": ["$.artist", "$['auth']", ...]}``."""
     return by_paths(json.loads(filesystem.read_text(spark, path))["jsonpaths"], columns)
+
+
+def _parse(text: str) -> Path | None:
+    found = list(_STEP.finditer(text))
+    if not found or found[0]["position"] or text != "$" + "".join(step[0] for step in found):
+        return None
+    steps = tuple((int if step["position"] else str)(step[step.lastgroup]) for step in found)
+    return steps if len(steps) > 1 else steps[0]

@@ -5,6 +5,7 @@ ignores whatever follows the first object. So values are read as text and conver
 """
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from spinmart.functions.text import is_blank
 from spinmart.schemas import EVENT_COLUMNS, SONG_COLUMNS, Columns
+from spinmart.sources import literals
 from spinmart.sources.coercion import coerced
-from spinmart.sources.mapping import KeyMapping, by_name
+from spinmart.sources.mapping import KeyMapping, by_name, steps_of
 
 NOT_AN_OBJECT = "not_an_object"
 BAD_NUMBER = "bad_number"
@@ -22,6 +24,7 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
 _END_KEY = "end"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -45,30 +48,39 @@ def is_good() -> Column:
 def parse_records(raw: DataFrame, columns: Columns, mapping: KeyMapping) -> DataFrame:
     """Add the typed ``columns``, ``reason`` and ``column_name`` to each row that is not blank.
 
-    Keys are case-sensitive, and a missing key or a JSON null gives null. A text column takes a
-    string as it is and any other value as its JSON text. A number column takes a JSON number
-    that fits, bare or quoted, and reads the empty string as null.
+    Keys are case-sensitive. A JSON null gives null, as does a path that meets anything but the key
+    or element it needs. A text column takes a string as it is and any other value as its JSON text.
+    A number column takes a JSON number that fits, bare or quoted, and reads the empty string as
+    null.
 
     ``reason`` is null for a good record. Otherwise it is ``not_an_object``, or ``bad_number``
     with the first offending column in ``column_name``.
     """
-    keys = list(dict.fromkeys([_END_KEY, *mapping.values()]))
+    paths = {name: steps_of(path) for name, path in mapping.items() if name in columns}
+    keys = list(dict.fromkeys([_END_KEY, *(steps[0] for steps in paths.values())]))
     # Fields are renamed by position, as Spark cannot tell apart names that differ in case.
     fields = [_END_KEY, *(f"key_{position}" for position in range(1, len(keys)))]
-    texts = {name: f"object.{fields[keys.index(key)]}" for name, key in mapping.items()}
+    texts = {name: f"_text_{position}" for position, name in enumerate(paths)}
+    found = {
+        texts[name]: reduce(_step_into, deeper, F.col("object")[fields[keys.index(key)]])
+        for name, (key, *deeper) in paths.items()
+    }
 
     def value(name: str, data_type: str) -> str:
-        loaded = coerced(texts[name], data_type, mapping[name]) if name in mapping else "NULL"
+        loaded = coerced(texts[name], data_type) if name in texts else "NULL"
         return f"CAST({loaded} AS {data_type}) AS `{name}`"
 
     offenders = [
         f"if(`{name}` IS NULL AND {texts[name]} <> '', '{name}', NULL)"
         for name, data_type in columns.items()
-        if name in mapping and data_type != "string"
+        if name in texts and data_type != "string"
     ]
-    records = raw.where(~is_blank(F.col("body")))
+    body = F.col("body")
+    records = raw.where(~is_blank(body)).withColumn(literals.MARK, literals.mark_for(body))
     return (
-        _with_object(records, F.col("body"), _text_fields(keys), _text_fields(fields))
+        _with_object(records, literals.marked(body), _text_fields(keys), _text_fields(fields))
+        .withColumns(found)
+        .withColumns({text: F.expr(literals.as_written(text)) for text in found})
         .selectExpr("*", *(value(*column) for column in columns.items()))
         .selectExpr("*", f"coalesce({', '.join([*offenders, 'string(NULL)'])}) AS column_name")
         .selectExpr(
@@ -113,6 +125,19 @@ def object_shapes(raw: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return shapes.select(*keys, "records", kinds.alias("kinds"))
 
 
+def _step_into(container: Column, step: str | int) -> Column:
+    """The text of an object's value or of an array's element, from the text of the container."""
+
+    def inner(text: Column) -> Column:
+        if isinstance(step, int):
+            elements = F.from_json(text, ArrayType(StringType()), _STRICT_JSON)
+            return F.when(text.startswith("["), F.get(elements, step))
+        fields = F.from_json(text, _text_fields([step]), _STRICT_JSON)
+        return F.when(text.startswith("{"), fields[step])
+
+    return F.transform(F.array(container), inner)[0]
+
+
 def _text_fields(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 

@@ -50,3 +50,20 @@ def test_restored_lines_keep_their_paths_and_stay_in_the_folder(spark, tmp_path)
         restored.select(landing.archived_path(F.col("file_path")), "body"), archive.drop("line_no")
     )
     assert [path.name for path in tmp_path.iterdir()] == ["landing zone"]
+
+
+def test_long_and_odd_names_are_restored_and_found_by_prefix(spark, tmp_path):
+    names = ["s/" + "歌" * 80 + ".json", "s/a b+~*@%=.json", "s//_x", "s", ""]
+    archive = spark.createDataFrame(zip(names, "abcde"), "file_path string, body string")
+    landing = Landing(f"file:{tmp_path}/landing")
+    landing.restore_documents(archive)
+    for prefix in ("", "s", "s/", "s/" + "歌" * 20, "s/" + "歌" * 21, "s/a b+~*@%=", "t"):
+        restored = files.read_documents(spark, landing.prefix(prefix))
+        found = restored.select(landing.archived_path(F.col("file_path")))
+        assert_same_rows(found, [(name,) for name in names if name.startswith(prefix)])
+
+
+def test_an_archived_line_keeps_its_byte_order_mark(spark, tmp_path):
+    landing = Landing(f"file:{tmp_path}/landing")
+    landing.restore_lines(spark.createDataFrame([("a", "\ufeff{}")], ["file_path", "body"]))
+    assert bodies(files.read_lines(spark, landing.prefix())) == ["", "\ufeff{}"]

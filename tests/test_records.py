@@ -111,6 +111,43 @@ def test_a_fraction_keeps_its_digits_under_any_key_and_beside_a_nested_one(spark
     assert parse(spark, bodies, {"name": key})[bodies[2]].name == "2.5"
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_an_ignored_key_never_changes_a_value(spark, order):
+    cases = [
+        ("name", '"1.50"', '"x":{"name":1.5}', "1.50"),
+        ("name", "1.50", '"page":"name"', "1.50"),
+        ("name", "1e400", '"x":"\\" 1.0, "', "1e400"),
+        ("name", "-0", '"x":[-0.0]', "-0"),
+        ("name", '[1.50,"2.50",{"[":"{1.0}"}]', '"x":1.0', '[1.50,"2.50",{"[":"{1.0}"}]'),
+        ("name", '"[1.50]"', '"x":' + "9" * 2000, "[1.50]"),
+        ("big", "9007199254740993.0", '"x":{"big":1}', 9007199254740993),
+        ("big", '"+12.0"', '"x":{"big":12}', "bad_number"),
+        ("count", "200.00000000000000001", '"x":{"count":1}', "bad_number"),
+        ("count", "1", "1.5:2", "not_an_object"),
+        ("count", "1.0", f'"x":{[0.5] * 20_000 + ["a"] * 20_000}'.replace("'", '"'), 1),
+    ]
+    members = ([f'"{key}":{text}', other] for key, text, other, _ in cases)
+    bodies = ["{" + ",".join(pair[::order]) + "}" for pair in members]
+    rows = parse(spark, bodies)
+    for body, (key, *_, expected) in zip(bodies, cases):
+        assert (rows[body].reason or rows[body][key]) == expected
+
+
+def test_a_nested_path_needs_the_very_objects_and_arrays_that_it_names(spark):
+    keys = mapping.by_paths(["$.c.flags[1]", "$['c'].build"], COLUMNS)
+    expected = {
+        '{"c": {"flags": [{}, 1.50], "build": "7.0"}}': ("1.50", 7, None),
+        '{"c": {"build": 1.5, "flags": [1, true]}}': ("true", None, "bad_number"),
+        '{"c": {"Build": 1, "flags": ["a"], "x": {"build": 2}}, "build": 3}': (None, None, None),
+        r'{"c": "{\"build\": 1}"}': (None, None, None),
+        r'{"c": {"flags": "\u005b1, 2]", "build": null}}': (None, None, None),
+        '{"c": [{"build": 1}]}': (None, None, None),
+        '{"c": {"flags": {"1": "a"}, "build": {}}}': (None, None, "bad_number"),
+    }
+    rows = parse(spark, expected, keys)
+    assert {body: (row.name, row["count"], row.reason) for body, row in rows.items()} == expected
+
+
 def test_paths_are_read_in_both_notations(caplog):
     paths = ["$.a", "$['b.c']", "size", None]
     assert mapping.by_paths(paths, COLUMNS) == {"name": "a", "count": "b.c"}
