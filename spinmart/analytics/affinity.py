@@ -12,8 +12,8 @@ from spinmart.operators.components import component_roots
 from spinmart.operators.cooccurrence import closest_companions
 from spinmart.operators.itemsets import frequent_sets
 from spinmart.operators.joins import balanced_join
-from spinmart.operators.minhash import similar_sets
 from spinmart.operators.pagerank import pagerank
+from spinmart.operators.set_join import similar_sets
 
 
 def companions_of_artists(events: DataFrame, places: int = 5, min_shared: int = 2) -> DataFrame:
@@ -79,17 +79,12 @@ def scenes(events: DataFrame) -> DataFrame:
     return find_communities(edges.where("source <> target")).withColumnRenamed("node", "artist")
 
 
-def similar_listeners(
-    events: DataFrame, threshold: float = 0.5, sure_from: float = 0.6, min_songs: int = 10
-) -> DataFrame:
-    """Pairs of users whose played tracks have a Jaccard similarity of ``threshold`` or more.
-
-    Nearly all pairs from ``sure_from`` on are found, and all pairs with equal sets.
-    """
+def similar_listeners(events: DataFrame, threshold: float = 0.5, min_songs: int = 10) -> DataFrame:
+    """All pairs of users whose played tracks have a Jaccard similarity of ``threshold`` or more."""
     heard = events.where(is_play() & present("userid", *TRACK)).select(
         F.col("userid").alias("owner"), F.struct(*TRACK).alias("item")
     )
-    return similar_sets(heard, threshold, sure_from, min_songs).selectExpr(
+    return similar_sets(heard, threshold, min_songs).selectExpr(
         "left AS userid_a", "right AS userid_b", "shared AS shared_songs", "similarity"
     )
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from spinmart.functions.events import SESSION, TRACK, is_play, present
 from spinmart.functions.timestamps import month_label, month_start, on_calendar, utc_date
-from spinmart.parallel import stage_width
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import Table
 
@@ -90,8 +89,6 @@ def heavy_tracks(events: DataFrame, share: float = 1 / 500) -> DataFrame:
     summary = (
         events.where(is_play() & present(*TRACK))
         .select(track.alias("track"))
-        # Each task gives one sketch, so this bounds how many are left to merge.
-        .coalesce(stage_width(events.sparkSession))
         .agg(
             F.expr(f"approx_top_k(track, {math.ceil(2 / share)}, {counters})").alias("heaviest"),
             F.count("*").alias("total_plays"),

@@ -20,12 +20,12 @@ _FIRST_PACE, _LEAST_PACE = 0.8, 0.01
 _NOISE = 1e-9
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.035) -> DataFrame:
+def find_communities(edges: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """Return each ``node``, its ``community`` (named by its least node) and its edges' ``weight``.
 
-    ``edges`` has undirected (source, target, weight) rows. The search ends when all possible moves
-    together would raise modularity by less than the part ``min_gain`` of its value. A fixed amount
-    would not do: in a dense graph, the first moves gain next to nothing.
+    ``edges`` has undirected (source, target, weight) rows. The search has converged when the next
+    moves together would raise modularity by less than the part ``tolerance`` of its value. A fixed
+    amount would not do: in a dense graph, the first moves gain next to nothing.
     """
     both_ways = F.expr("stack(2, source, target, target, source) AS (source, target)")
     arcs = edges.select(both_ways, "weight").groupBy("source", "target")
@@ -39,7 +39,7 @@ def find_communities(edges: DataFrame, min_gain: float = 0.035) -> DataFrame:
     members, grouping = nodes, nodes.selectExpr("id", "weight AS degree", "id AS community")
     while graph["weight"]:
         arcs = scratch.materialize(_by_ids(arcs), "arcs")
-        grouping = _improved(grouping, arcs, graph["weight"], min_gain)
+        grouping = _improved(grouping, arcs, graph["weight"], tolerance)
         if grouping is None:
             break
         moved = balanced_join(members, grouping, ["id"]).withColumn("id", F.col("community"))
@@ -67,22 +67,20 @@ def _with_volumes(grouping: DataFrame) -> DataFrame:
 
 
 def _improved(
-    grouping: DataFrame, arcs: DataFrame, total_weight: int, min_gain: float
+    grouping: DataFrame, arcs: DataFrame, total_weight: int, tolerance: float
 ) -> DataFrame | None:
     """Move the (id, degree, community) nodes while that pays; None if no move does."""
 
     def weighed(grouping: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-        return scratch.materialize_and_measure(
-            _with_best_moves(arcs, grouping, total_weight),
-            "grouping",
-            modularity=F.sum("modularity"),
-            promise=F.sum("gain"),
-        )
+        stored = passes.store(_with_best_moves(arcs, grouping, total_weight))
+        totals = stored.selectExpr("sum(modularity) AS modularity", "sum(gain) AS promise")
+        return stored, totals.first().asDict()
 
+    passes = scratch.Passes(arcs.sparkSession, "grouping", kept=2)
     grouping, quality = weighed(grouping)
     improved, pace = None, _FIRST_PACE
     for attempt in itertools.count():
-        worthwhile = max(min_gain * quality["modularity"], _NOISE)
+        worthwhile = max(tolerance * quality["modularity"], _NOISE)
         if quality["promise"] * pace < worthwhile or pace < _LEAST_PACE:
             return improved
         moves = F.pmod(F.xxhash64("id", F.lit(attempt)), F.lit(1000)) < 1000 * pace
@@ -91,6 +89,7 @@ def _improved(
         if outcome["modularity"] > quality["modularity"] + _NOISE:
             grouping, quality, improved = moved, outcome, moved
         else:
+            passes.discard_latest()
             pace *= 0.7
 
 

@@ -21,7 +21,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.where("source <> target").selectExpr(
         "greatest(source, target) AS high", "least(source, target) AS low"
     )
-    passes = scratch.Passes("links")
+    passes = scratch.Passes(edges.sparkSession, "links")
     links, step = passes.store(links.distinct()), _small_star
     while needed := _needed_steps(links):
         step = next((other for other in needed if other is not step), step)

@@ -1,19 +1,24 @@
 """Each item's closest companions by the baskets they share, exactly, for baskets of any size.
 
 Companions are counted directly only within baskets of bounded size, where that is a bounded amount
-of work per row. A large basket is never expanded into pairs of items. Items that lie in exactly the
-same large baskets form a class, overlaps are counted between classes, and only the few members of a
-class that can win a place are offered as companions. One basket with every item is thus one class.
+of work per row. For large baskets, items that lie in the same ones and in equally many overall form
+a profile, so one basket with every item gives few of them. A profile's similarities to some close
+neighbours set a bar, which prunes its other partners by their size and by where they first meet.
+Only those that may clear the bar are counted, and no table of all pairs is made.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart import scratch
-from spinmart.operators.buckets import bucket_mates
 from spinmart.operators.graphs import number_nodes
 from spinmart.operators.joins import balanced_join
-from spinmart.operators.ranking import top_per_group
+from spinmart.operators.ranking import top_per_group, with_position
+from spinmart.operators.set_join import SLACK, count_shared, rarest_first
+from spinmart.parallel import spread
+
+_NEIGHBOURS = 64
+_BITMAP_WORDS = 4
 
 
 def closest_companions(
@@ -31,18 +36,16 @@ def closest_companions(
     members = scratch.materialize(
         balanced_join(members, items, ["item"]).select("basket", "id"), "members"
     )
-    large, found = scratch.materialize_and_measure(
-        members.groupBy("basket").count().where(F.col("count") >= large_from),
-        "large-baskets",
-        baskets=F.count("*"),
-    )
+    large = members.groupBy("basket").count().where(F.col("count") >= large_from)
+    large = scratch.materialize(large, "large-baskets")
 
     pairs = _pairs_in_small_baskets(balanced_join(members, large, ["basket"], "left_anti"))
-    if found["baskets"]:
-        in_large = balanced_join(members, large, ["basket"], "left_semi")
-        pairs = _add_large_baskets(pairs, in_large, items, places, min_shared)
-    else:
+    if large.isEmpty():
         pairs = _both_ways(pairs)
+    else:
+        numbered = with_position(large, ["basket"]).selectExpr("basket", "position AS number")
+        in_large = balanced_join(members, numbered, ["basket"])
+        pairs = _add_large_baskets(pairs, in_large, items, places, min_shared)
     pairs = scratch.materialize(pairs.where(F.col("shared") >= min_shared), "pairs")
 
     named = balanced_join(pairs, items.selectExpr("id AS left", "item", "baskets"), ["left"])
@@ -78,44 +81,91 @@ def _add_large_baskets(
     pairs: DataFrame, in_large: DataFrame, items: DataFrame, places: int, min_shared: int
 ) -> DataFrame:
     """Complete the counts of ``pairs``, and add the contenders that meet only in large baskets."""
-    # A class is known by a 128-bit fingerprint of its set of baskets.
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
-    classes = scratch.materialize(
-        in_large.groupBy("id").agg(fingerprint.alias("class")).join(items.drop("item"), "id"),
-        "classes",
+    profiled = _profiles(in_large, items)
+    profiles = profiled.where("id = profile")
+    held = balanced_join(in_large, profiles.select("id"), ["id"], "left_semi")
+    held = rarest_first(held.selectExpr("id AS owner", "number AS item"))
+
+    placed = pairs = scratch.materialize(pairs, "pairs")
+    for end in ("left", "right"):
+        lookup = profiled.selectExpr(f"id AS {end}", f"profile AS {end}_of", f"size AS {end}_size")
+        placed = balanced_join(placed, lookup, [end], "left", counted_in=pairs)
+    between = placed.selectExpr("left_of AS left", "right_of AS right", "left_size", "right_size")
+    overlaps = count_shared(between.dropna(), held)
+    overlaps = overlaps.selectExpr("left AS left_of", "right AS right_of", "shared AS more")
+    completed = balanced_join(placed, overlaps, ["left_of", "right_of"], "left").selectExpr(
+        "left", "right", "shared + coalesce(more, 0) AS shared"
     )
-    overlaps = _class_overlaps(in_large, classes)
-
-    classed = pairs = scratch.materialize(pairs, "pairs")
-    for end, name in (("left", "class"), ("right", "other_class")):
-        lookup = classes.select(F.col("id").alias(end), F.col("class").alias(name))
-        classed = balanced_join(classed, lookup, [end], "left", counted_in=pairs)
-    completed = balanced_join(
-        classed, overlaps.withColumnRenamed("shared", "more"), ["class", "other_class"], "left"
-    ).selectExpr("left", "right", "shared + coalesce(more, 0) AS shared")
-
-    # Going by large baskets alone, the best members of a class are those in fewest baskets. One
-    # more than `places` is kept throughout, since an item may find itself among them.
-    leaders = top_per_group(classes, ["class"], ["baskets", "id"], places + 1).selectExpr(
-        "class AS other_class", "id AS right", "baskets AS other_baskets"
-    )
-    profile = ["class", "baskets"]
-    offers = balanced_join(overlaps.where(F.col("shared") >= min_shared), leaders, ["other_class"])
-    offers = balanced_join(offers, classes.select(*profile).distinct(), ["class"])
-    offers = top_per_group(offers, profile, [_similarity().desc(), "right"], places + 1)
-    offered = balanced_join(classes, scratch.materialize(offers, "offers"), profile)
-    offered = offered.selectExpr("id AS left", "right", "shared").where("left <> right")
+
+    # One more than `places` is kept, since an item may find itself among them.
+    offers = _best_in_large_baskets(profiled, held, places + 1, min_shared)
+    offered = balanced_join(profiled, offers, ["profile"]).where("id <> companion")
+    offered = offered.selectExpr("id AS left", "companion AS right", "shared")
 
     candidates = _both_ways(completed.where(F.col("shared") >= min_shared)).unionByName(offered)
     return candidates.groupBy("left", "right").agg(F.max("shared").alias("shared"))
 
 
-def _class_overlaps(in_large: DataFrame, classes: DataFrame) -> DataFrame:
-    """How many large baskets each ``class`` has ``shared`` with each ``other_class`` and itself."""
-    present = balanced_join(in_large, classes, ["id"]).select("basket", "class").distinct()
-    present = scratch.materialize(present, "class-baskets")
-    between = bucket_mates(present, ["basket"], "class").groupBy("left", "right")
-    within = present.groupBy(F.col("class").alias("left"), F.col("class").alias("right"))
-    shared = F.count("*").alias("shared")
-    overlaps = _both_ways(between.agg(shared)).unionByName(within.agg(shared))
-    return scratch.materialize(overlaps.toDF("class", "other_class", "shared"), "overlaps")
+def _profiles(in_large: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``profile``, named by its least id, and what its members have in common.
+
+    That is their ``baskets`` overall, the ``size`` of their set of large baskets, and ``bits``, to
+    which each large basket adds one by exclusive or.
+    """
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "number")) for seed in (1, 2)))
+    in_word = f"number div 64 % {_BITMAP_WORDS}"
+    words = (
+        F.expr(f"bit_xor(if({in_word} = {word}, shiftleft(1L, int(number % 64)), 0L))")
+        for word in range(_BITMAP_WORDS)
+    )
+    described = in_large.groupBy("id").agg(
+        fingerprint.alias("content"), F.count("*").alias("size"), F.array(*words).alias("bits")
+    )
+    described = scratch.materialize(described.join(items.drop("item"), "id"), "profiles")
+    names = described.groupBy("content", "baskets").agg(F.min("id").alias("profile"))
+    named = balanced_join(described, names, ["content", "baskets"])
+    return scratch.materialize(named.drop("content"), "profiles")
+
+
+def _best_in_large_baskets(
+    profiled: DataFrame, held: DataFrame, places: int, min_shared: int
+) -> DataFrame:
+    """Each ``profile``'s best ``companion`` items, going by the large baskets ``shared`` alone."""
+    profiles = profiled.where("id = profile").drop("id")
+    leaders = top_per_group(profiled, ["profile"], ["id"], places)
+    leaders = leaders.selectExpr("profile AS right", "id AS companion")
+
+    def best_of(met: DataFrame) -> DataFrame:
+        candidates = met.selectExpr(
+            *("one.profile AS left", "other.profile AS right"),
+            *("one.size AS left_size", "other.size AS right_size"),
+            *("one.baskets AS baskets", "other.baskets AS other_baskets"),
+        )
+        measured = count_shared(candidates, held).where(F.col("shared") >= min_shared)
+        offers = measured.join(leaders, "right").withColumn("similarity", _similarity())
+        best = top_per_group(offers, ["left"], [F.desc("similarity"), "companion"], places)
+        return scratch.materialize(best.withColumnRenamed("left", "profile"), "offers")
+
+    whole = F.struct(*profiles.columns)
+    cells = with_position(profiles, ["bits", "baskets", "profile"])
+    cells = cells.select(F.floor(F.col("position") / _NEIGHBOURS).alias("cell"), whole)
+    neighbours = best_of(cells.toDF("cell", "one").join(cells.toDF("cell", "other"), "cell"))
+    bars = neighbours.where(F.col("place") == places).selectExpr("profile", "similarity AS bar")
+
+    barred = profiles.join(bars, "profile", "left").fillna(0.0, "bar")
+    usable = held.where(F.col("rest") >= min_shared).selectExpr("owner AS profile", "item", "rest")
+    present = scratch.materialize(balanced_join(usable, barred, ["profile"]), "prefixes")
+    bar = F.col("bar") - SLACK
+    probes = spread(present.where(F.col("rest") >= bar * F.col("baskets")))
+    met = balanced_join(
+        probes.select("item", "rest", "bar", whole.alias("one")),
+        present.select("item", F.col("rest").alias("other_rest"), whole.alias("other")),
+        ["item"],
+        split_lookup=True,
+    )
+    # Two profiles differ in at least as many baskets as their bitmaps do in bits.
+    flips = (f"bit_count(one.bits[{word}] ^ other.bits[{word}])" for word in range(_BITMAP_WORDS))
+    at_most = F.expr(f"least(rest, other_rest, (one.size + other.size - {' - '.join(flips)}) / 2)")
+    either = F.col("one.baskets") + F.col("other.baskets") - at_most
+    contenders = met.where((at_most >= min_shared) & (at_most >= bar * either))
+    return best_of(contenders).select("profile", "companion", "shared")

@@ -1,7 +1,7 @@
 """Frequent item sets of any size, grown one item at a time.
 
 A row holds a frequent ``prefix`` and the ``tail`` of items that follow it in a basket. Each level
-drops the tail items with which the prefix is not frequent, and makes longer prefixes of the others.
+counts the longer sets first, and stores of each tail only the items that go on a frequent one.
 Rare items come first, which keeps every prefix's rows few. Unlike MLlib's FP-growth, which recurses
 once per item of a basket and overflows the stack on a long one, this holds no tree in memory.
 """
@@ -16,6 +16,9 @@ from spinmart import scratch
 from spinmart.frames import union_all
 from spinmart.operators.graphs import number_nodes
 from spinmart.operators.joins import balanced_join
+from spinmart.parallel import stage_width
+
+_STRIP = 64
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, min_support: Fraction) -> DataFrame:
@@ -38,23 +41,22 @@ def frequent_sets(members: DataFrame, min_baskets: int, min_support: Fraction) -
         .selectExpr("CAST(array() AS array<bigint>) AS prefix", "tail", "1L AS baskets")
     )
 
-    levels = []
+    levels, passes = [], scratch.Passes(members.sparkSession, "item-sets")
+    branches = passes.store(branches)
     while True:
-        branches, level = scratch.materialize_and_measure(
-            _one_item_longer(branches), "item-sets", longest_tail=F.max(F.size("tail"))
-        )
-        frequent = (
-            branches.select("prefix", F.explode("tail").alias("id"), "baskets")
+        longer = _one_item_longer(branches)
+        frequent, level = scratch.materialize_and_measure(
+            longer.select("prefix", F.explode("tail").alias("id"), "baskets")
             .groupBy("prefix", "id")
             .agg(F.sum("baskets").alias("baskets"))
-            .where(F.col("baskets") >= needed)
+            .where(F.col("baskets") >= needed),
+            "item-sets",
+            has_siblings=F.count("*") > F.count_distinct("prefix"),
         )
         levels.append(frequent)
-        if (level["longest_tail"] or 0) < 2:
+        if not level["has_siblings"]:
             break
-        allowed = frequent.groupBy("prefix").agg(F.collect_list("id").alias("allowed"))
-        branches = balanced_join(branches, allowed.where(F.size("allowed") > 1), ["prefix"])
-        branches = branches.withColumn("tail", F.array_intersect("tail", "allowed"))
+        branches = passes.store(_trimmed(longer, frequent))
 
     listed = union_all(levels).select(F.array_append("prefix", F.col("id")).alias("ids"), "baskets")
     return (
@@ -66,13 +68,34 @@ def frequent_sets(members: DataFrame, min_baskets: int, min_support: Fraction) -
 
 
 def _one_item_longer(branches: DataFrame) -> DataFrame:
-    """Move each tail item in turn to the prefix, keeping the items after it; equal rows merge."""
+    """Move each tail item in turn to the prefix, keeping the items after it.
+
+    A long tail is dealt out in strips of positions, so that no one task expands it whole.
+    """
+    firsts = F.sequence(F.lit(0), F.size("tail") - 2, F.lit(_STRIP))
+    strips = branches.where(F.size("tail") > 1).withColumn("first", F.explode(firsts))
+    tasks = stage_width(branches.sparkSession)
+    later = strips.where("first > 0").repartition(tasks, "tail", "first")
+    positions = F.sequence("first", F.least(F.col("first") + _STRIP, F.size("tail") - 1) - 1)
     return (
-        branches.select("*", F.posexplode("tail").alias("position", "id"))
-        .where(F.col("position") + 1 < F.size("tail"))
-        .groupBy(
-            F.array_append("prefix", F.col("id")).alias("prefix"),
-            F.slice("tail", F.col("position") + 2, F.size("tail")).alias("tail"),
+        strips.where("first = 0")
+        .unionByName(later)
+        .withColumn("position", F.explode(positions))
+        .selectExpr(
+            "array_append(prefix, tail[position]) AS prefix",
+            "slice(tail, position + 2, size(tail)) AS tail",
+            "baskets",
         )
+    )
+
+
+def _trimmed(branches: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep only the tail items with which the prefix is frequent; equal rows merge."""
+    allowed = frequent.groupBy("prefix").agg(F.collect_list("id").alias("allowed"))
+    return (
+        balanced_join(branches, allowed.where(F.size("allowed") > 1), ["prefix"])
+        .withColumn("tail", F.array_intersect("tail", "allowed"))
+        .where(F.size("tail") > 1)
+        .groupBy("prefix", "tail")
         .agg(F.sum("baskets").alias("baskets"))
     )

@@ -46,6 +46,7 @@ def pagerank(
         return literal_rows(edges.sparkSession, [row], id="bigint", lanes="bigint", held="double")
 
     held, undamped = pooled(1.0), pooled(1 - damping)
+    passes = scratch.Passes(edges.sparkSession, "scores")
     for iteration in range(1, iterations + 1):
         sent = held.selectExpr("id AS source", "explode(sequence(0, lanes - 1)) AS lane", "held")
         held = (
@@ -56,7 +57,7 @@ def pagerank(
             .agg(F.sum("held").alias("held"))
         )
         if iteration % _ITERATIONS_PER_QUERY == 0 or iteration == iterations:
-            held = scratch.materialize(held, "scores")
+            held = passes.store(held)
 
     even_part = held.where(F.col("id") == _POOL).first().held / max(size, 1)
     score = F.coalesce("held", F.lit(0.0)) + even_part

@@ -56,19 +56,24 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 class Passes:
     """Materializes the passes of a loop, and frees all but the ``kept`` latest ones."""
 
-    def __init__(self, label: str, kept: int = 1) -> None:
+    def __init__(self, spark: SparkSession, label: str, kept: int = 1) -> None:
+        self._spark = spark
         self._label = label
         self._kept = kept
         self._folders: list[str] = []
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`. ``rows`` may be computed from the passes that are kept."""
-        self._folders.append(new_folder(rows.sparkSession, self._label))
+        self._folders.append(new_folder(self._spark, self._label))
         stored = _write_and_read(rows, self._folders[-1])
         if len(self._folders) > self._kept:
-            filesystem.release_temporary_folder(rows.sparkSession, self._folders.pop(0))
+            filesystem.release_temporary_folder(self._spark, self._folders.pop(0))
         return stored
 
+    def discard_latest(self) -> None:
+        """Free a pass that the loop does not go on from."""
+        filesystem.release_temporary_folder(self._spark, self._folders.pop())
+
 
 def materialize_and_measure(
     rows: DataFrame, label: str, **measures: Column

@@ -7,13 +7,14 @@ from fractions import Fraction
 
 import pytest
 
+from spinmart import scratch
 from spinmart.analytics import jobs
 from spinmart.operators.communities import find_communities
 from spinmart.operators.components import component_roots
 from spinmart.operators.cooccurrence import closest_companions
 from spinmart.operators.itemsets import frequent_sets
-from spinmart.operators.minhash import banding, similar_sets
 from spinmart.operators.pagerank import pagerank
+from spinmart.operators.set_join import similar_sets
 from tests.support import assert_same_rows, complete_plays, read_rows, without_broadcasts
 
 
@@ -109,7 +110,7 @@ def test_communities_of_the_sample_are_well_separated(spark, sample_dir):
     _, pairs = successions(sample_dir, "artist")
     weights = {(a, b): weight for ((a,), (b,)), weight in pairs.items() if a != b}
     found = dict(jobs.artist_communities(spark, sample_dir).drop("weight").collect())
-    assert modularity(weights, found) >= 0.55
+    assert modularity(weights, found) >= 0.6
 
 
 @pytest.mark.parametrize(
@@ -136,11 +137,7 @@ def test_communities_are_found_in_a_dense_graph(spark):
     assert modularity(dict.fromkeys(pairs, 1), found) >= 0.6
 
 
-@pytest.mark.parametrize("large_from", [2, 7, 30])
-def test_companions_are_exact_whichever_baskets_count_as_large(spark, large_from):
-    rng = random.Random(3)
-    baskets = [range(70), range(5, 60), range(0, 80, 2)]
-    baskets += [rng.sample(range(40), rng.randint(1, 10)) for _ in range(40)]
+def check_companions(spark, baskets, **options):
     holders = defaultdict(set)
     for number, basket in enumerate(baskets):
         for item in basket:
@@ -156,7 +153,34 @@ def test_companions_are_exact_whichever_baskets_count_as_large(spark, large_from
             expected.append((item, place, other, shared, -behind))
     members = [(basket, item) for item, own in holders.items() for basket in own]
     frame = spark.createDataFrame(members * 2, ["basket", "item"])
-    assert_same_rows(closest_companions(frame, 3, min_shared=2, large_from=large_from), expected)
+    assert_same_rows(closest_companions(frame, 3, min_shared=2, **options), expected)
+
+
+@pytest.mark.parametrize("large_from", [2, 7, 30])
+def test_companions_are_exact_whichever_baskets_count_as_large(spark, large_from):
+    rng = random.Random(3)
+    baskets = [range(70), range(5, 60), range(0, 80, 2)]
+    baskets += [rng.sample(range(40), rng.randint(1, 10)) for _ in range(40)]
+    check_companions(spark, baskets, large_from=large_from)
+
+
+def test_companions_are_exact_with_more_large_baskets_than_bitmap_bits(spark):
+    rng = random.Random(6)
+    check_companions(spark, [rng.sample(range(150), 12) for _ in range(600)], large_from=12)
+
+
+def test_many_large_baskets_store_no_table_of_all_pairs(spark, monkeypatch):
+    sizes, materialize = [], scratch.materialize
+
+    def measuring(rows, label):
+        stored = materialize(rows, label)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "materialize", measuring)
+    rng = random.Random(7)
+    check_companions(spark, [rng.sample(range(2000), 1000) for _ in range(16)])
+    assert max(sizes) <= 2000 * 64
 
 
 def test_frequent_sets_cope_with_a_basket_that_holds_everything(spark):
@@ -176,22 +200,18 @@ def test_frequent_sets_cope_with_a_basket_that_holds_everything(spark):
 
 
 def check_similar_pairs(found, sets):
-    """Pairs are exact and at 0.5 or more; nearly all from 0.6 on, and all equal, are there."""
+    """Exactly the pairs at 0.5 or more are there."""
     exact = {}
     for (a, left), (b, right) in itertools.combinations(sorted(sets.items()), 2):
         shared = len(left & right)
         similarity = shared / (len(left) + len(right) - shared)
         if min(len(left), len(right)) >= 10 and similarity >= 0.5:
             exact[a, b] = (a, b, shared, similarity)
-    reported = {tuple(row[:2]) for row in found}
-    assert_same_rows(found, [exact[pair] for pair in reported])
-    sure = {pair for pair, row in exact.items() if row[3] >= 0.6}
-    assert len(sure & reported) >= int(0.9 * len(sure))
-    assert {pair for pair, row in exact.items() if row[3] == 1} <= reported
+    assert_same_rows(found, exact.values())
 
 
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir", "empty_dir"])
-def test_similar_listeners_keep_their_bounds(spark, request, folder):
+def test_similar_listeners_are_exact(spark, request, folder):
     data_dir, sets = request.getfixturevalue(folder), defaultdict(set)
     for userid, *track in complete_plays(data_dir, "userid", "song", "artist"):
         sets[userid].add(tuple(track))
@@ -204,12 +224,17 @@ def test_copies_of_a_set_share_its_neighbours(spark):
     sets |= {100: set(range(9)), 101: set(range(9)), 102: set(range(50, 70))}
     rows = [(owner, item) for owner, items in sets.items() for item in items]
     with without_broadcasts(spark):
-        found = similar_sets(spark.createDataFrame(rows, ["owner", "item"]), 0.5, 0.6, 10).collect()
+        found = similar_sets(spark.createDataFrame(rows, ["owner", "item"]), 0.5, 10).collect()
     check_similar_pairs(found, sets)
     assert len(found) == 33 * 32 // 2
 
 
-@pytest.mark.parametrize("sets", [0, 500, 10**6, 10**9])
-def test_banding_keeps_its_miss_rate_at_any_size(sets):
-    bands, hashes = banding(sets, sure_from=0.6, miss_rate=0.002)
-    assert (1 - 0.6**hashes) ** bands <= 0.002
+@pytest.mark.parametrize("unrelated", [0, 1500])
+def test_unrelated_sets_change_no_pair_at_the_threshold(spark, unrelated):
+    rng = random.Random(5)
+    sets = {owner: set(rng.sample(range(24), rng.randint(10, 20))) for owner in range(60)}
+    sets |= {-n: {n % 24, *range(100 * n, 100 * n + 10)} for n in range(1, unrelated)}
+    rows = [(owner, item) for owner, items in sets.items() for item in items]
+    found = similar_sets(spark.createDataFrame(rows, ["owner", "item"]), 0.5, 10).collect()
+    check_similar_pairs(found, sets)
+    assert any(row.similarity == 0.5 for row in found)

@@ -75,6 +75,15 @@ def test_a_key_that_is_hot_in_the_lookup_is_split_too(spark):
         assert len(joined.collect()) == 96_000 and "skew=true" in physical_plan(joined)
 
 
+def test_keys_that_are_hot_on_either_side_get_a_grid_of_salts(spark):
+    rows = spark.range(0, 40, numPartitions=8).selectExpr("if(id < 8, 7, id) AS id", "1 AS _salt")
+    lookup = spark.range(0, 6400, numPartitions=64).selectExpr("if(id % 2 = 0, 7, id) AS id")
+    joined = balanced_join(rows, lookup, ["id"], split_lookup=True)
+    assert_same_rows(joined, rows.join(lookup, "id"))
+    hot_in_lookup_alone = balanced_join(spark.range(40), lookup, ["id"], split_lookup=True)
+    assert largest_task_share(hot_in_lookup_alone) < 0.4
+
+
 def test_unseen_rows_treat_nulls_as_equal(series):
     stored = series.where("at < 0")
     assert_same_rows(unseen_rows(series.union(series), stored), series.where("at >= 0"))
