@@ -17,8 +17,9 @@ from spinmart.functions.events import CLOSING_PAGE, is_play, present
 from spinmart.functions.numbers import floor_div
 from spinmart.functions.timestamps import DAY_MS, epoch_ms
 
-# An absence beyond 90 days says nothing more, and unset clocks must not weigh in.
-_IDLE_DAYS = "least(-max(last_seen), 90)"
+# An earlier time comes from a device whose clock was never set, and tells nothing of an absence.
+CLOCKS_SET_FROM = datetime(2000, 1, 1)
+_IDLE_DAYS = "coalesce(-max(last_seen), 0)"
 
 # Aggregates over a user's active days before some moment, which are numbered back from -1.
 _FEATURES = {
@@ -29,6 +30,7 @@ _FEATURES = {
     "log_days_28d": "log1p(count_if(day >= -28))",
     "idle_days": _IDLE_DAYS,
     "log_idle_days": f"log1p({_IDLE_DAYS})",
+    "only_unset_clocks": "max(last_seen) IS NULL",
     "paid_share": "sum(paid_events) / sum(events)",
     "has_closed": "sum(closings) > 0",
 }
@@ -50,7 +52,8 @@ def churn_risks(events: DataFrame, cutoff: datetime, horizon_days: int = 28) ->
     if 0 < seen["churned"] < seen["users"]:
         assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
         labelled = examples.withColumn("label", F.col("churned").cast("double"))
-        model = LogisticRegression(regParam=0.02, maxIter=30).fit(assembler.transform(labelled))
+        until_converged = LogisticRegression(regParam=0.02, tol=1e-9, maxIter=2**31 - 1)
+        model = until_converged.fit(assembler.transform(labelled))
         users = model.transform(assembler.transform(users))
         risk = vector_to_array(F.col("probability"))[1]
     else:
@@ -63,6 +66,7 @@ def churn_risks(events: DataFrame, cutoff: datetime, horizon_days: int = 28) ->
 def _user_days(events: DataFrame, cutoff_ms: int, horizon_days: int) -> DataFrame:
     """Each user's activity per day, up to the horizon. Times are in days from the cutoff."""
     since_cutoff = f"greatest(ts, {epoch_ms(datetime.min)}) - {cutoff_ms}"
+    is_set = f"ts >= {epoch_ms(CLOCKS_SET_FROM)}"
     return (
         events.where(present("userid") & (F.col("ts") < cutoff_ms + horizon_days * DAY_MS))
         .groupBy("userid", floor_div(since_cutoff, DAY_MS).alias("day"))
@@ -71,7 +75,7 @@ def _user_days(events: DataFrame, cutoff_ms: int, horizon_days: int) -> DataFram
             F.count_if(is_play()).alias("plays"),
             F.count_if(F.col("level") == "paid").alias("paid_events"),
             F.count_if(F.col("page") == CLOSING_PAGE).alias("closings"),
-            F.expr(f"max({since_cutoff}) / {DAY_MS} AS last_seen"),
+            F.expr(f"max({since_cutoff}) FILTER (WHERE {is_set}) / {DAY_MS} AS last_seen"),
         )
     )
 

@@ -1,9 +1,9 @@
 """Song recommendations: what listeners of the same taste play.
 
 Tastes are learned by label propagation between listeners and artists. Each taste has a chart of all
-the tracks that its listeners play, and a listener is offered the highest ones they have not heard.
-That is exact and needs no list of candidates: someone who has heard n tracks finds ten new ones
-among any chart's first n + 10.
+the tracks that its listeners play. A listener is offered its highest tracks that they have not
+heard, and after those the highest of the overall chart. That is exact and needs no list of
+candidates: someone who has heard n tracks finds ten new ones among any chart's first n + 10.
 """
 
 from pyspark.sql import DataFrame
@@ -24,13 +24,14 @@ RECOMMENDATIONS = Table(
 )
 
 _POSITIONS_PER_BLOCK = 10_000
+_TOLERANCE = 1e-4
 _USER_TRACK = ["userid", *TRACK]
 
 
 def recommend(events: DataFrame, places: int = 10) -> DataFrame:
     """For every listener, ``places`` tracks they have not played, or all such tracks if fewer.
 
-    The whole part of a ``score`` is the track's listeners in the chart that it was taken from.
+    The whole part of a ``score`` is the number of the track's listeners who share the taste.
     """
     plays = events.where(is_play() & present(*_USER_TRACK))
     heard = scratch.materialize(plays.select(*_USER_TRACK).distinct(), "heard")
@@ -38,14 +39,17 @@ def recommend(events: DataFrame, places: int = 10) -> DataFrame:
     charts = _charts(heard, listeners)
     offered = balanced_join(_positions_to_visit(listeners, charts, places), charts, ["position"])
     unheard = offered.join(heard, _USER_TRACK, "left_anti")
-    return top_per_group(unheard, ["userid"], ["position"], places).select(*RECOMMENDATIONS.columns)
+    best = unheard.groupBy(*_USER_TRACK).agg(F.max("score").alias("score"))
+    placed = top_per_group(best, ["userid"], [F.desc("score"), *TRACK], places)
+    return placed.select(*RECOMMENDATIONS.columns)
 
 
-def learn_tastes(heard: DataFrame, passes: int = 2) -> DataFrame:
+def learn_tastes(heard: DataFrame) -> DataFrame:
     """Each ``userid`` of the (userid, song, artist) rows, with its ``tracks`` and its ``taste``.
 
     Every artist starts as a taste of its own. In turns, listeners take the taste that stands out
-    among their artists, and artists the one that stands out among their listeners.
+    among their artists, and artists the one that stands out among their listeners. No turn lowers
+    the number of tracks heard within a taste beyond chance, and the search ends when that settles.
     """
     counts = heard.groupBy("userid", F.xxhash64("artist").alias("artist")).count()
     counts, all_tracks = scratch.materialize(counts, "ties"), heard.count()
@@ -60,7 +64,7 @@ def learn_tastes(heard: DataFrame, passes: int = 2) -> DataFrame:
 
     def relabelled(side: str, other_side: str, labels: DataFrame) -> DataFrame:
         shares = labels.groupBy("taste").agg((F.sum("tracks") / all_tracks).alias("share"))
-        voters = balanced_join(labels.drop("tracks"), shares, ["taste"])
+        voters = balanced_join(labels.drop("tracks", "excess"), shares, ["taste"])
         tallies = (
             balanced_join(ties, voters, [other_side])
             .groupBy(side, f"{side}_tracks", "taste", "share")
@@ -70,16 +74,18 @@ def learn_tastes(heard: DataFrame, passes: int = 2) -> DataFrame:
 
     own_taste = {"taste": F.col("artist"), "share": F.col("artist_tracks") / all_tracks}
     listeners = _choose_tastes(ties.withColumns(own_taste), "userid")
-    for _ in range(passes):
+    before = 0.0
+    while (fit := listeners.agg(F.sum("excess")).first()[0] or 0.0) > before * (1 + _TOLERANCE):
         listeners = relabelled("userid", "artist", relabelled("artist", "userid", listeners))
-    return listeners
+        before = fit
+    return listeners.drop("excess")
 
 
 def _choose_tastes(tallies: DataFrame, side: str) -> DataFrame:
     """Take the taste with most tracks above chance; by tracks alone, the largest would get all."""
-    choice = F.expr(f"max(struct(count - {side}_tracks * share, taste)).taste AS taste")
+    choice = F.expr(f"max(struct(count - {side}_tracks * share AS excess, taste)) AS choice")
     chosen = tallies.groupBy(side, F.col(f"{side}_tracks").alias("tracks")).agg(choice)
-    return scratch.materialize(chosen, "tastes")
+    return scratch.materialize(chosen.select(side, "tracks", "choice.*"), "tastes")
 
 
 def _charts(heard: DataFrame, listeners: DataFrame) -> DataFrame:
@@ -87,24 +93,26 @@ def _charts(heard: DataFrame, listeners: DataFrame) -> DataFrame:
     overall = heard.groupBy(*TRACK).agg(F.count("*").alias("overall"))
     by_taste = balanced_join(heard, listeners, ["userid"]).groupBy("taste", *TRACK).count()
     entries = balanced_join(by_taste, overall, TRACK, counted_in=heard).unionByName(
-        overall.withColumn("count", F.col("overall")), allowMissingColumns=True
+        overall.withColumn("count", F.lit(0)), allowMissingColumns=True
     )
     scored = entries.selectExpr("taste", *TRACK, "count + overall / (overall + 1) AS score")
     return scratch.materialize(with_position(scored, ["taste", F.desc("score"), *TRACK]), "charts")
 
 
 def _positions_to_visit(listeners: DataFrame, charts: DataFrame, places: int) -> DataFrame:
-    """For each listener, enough of a chart to hold ``places`` unheard tracks.
+    """For each listener, enough of the charts to hold ``places`` unheard tracks.
 
-    It is the chart of their taste or, if they know nearly all of that, the chart of all listeners.
+    The overall chart, which comes first, is skipped where the taste's alone is sure to suffice.
     """
     spans = charts.groupBy("taste").agg(F.min("position").alias("top"), F.count("*").alias("size"))
     catalog_size = charts.where(F.col("taste").isNull()).count()
     depth = f"tracks + {places}"
-    stretches = balanced_join(listeners, spans, ["taste"]).selectExpr(
-        "userid",
-        f"if(size >= {depth}, top, 1) AS top",
-        f"if(size >= {depth}, top + {depth} - 1, least({depth}, {catalog_size})) AS bottom",
+    of_taste = f"top, top + least({depth}, size) - 1"
+    of_all = f"1L, if(size < {depth}, least({depth}, {catalog_size}), NULL)"
+    stretches = (
+        balanced_join(listeners, spans, ["taste"])
+        .selectExpr("userid", f"stack(2, {of_taste}, {of_all}) AS (top, bottom)")
+        .dropna()
     )
     # The stretch of a listener who has heard a great deal is shared between tasks.
     blocks = f"sequence(top, bottom, {_POSITIONS_PER_BLOCK})"

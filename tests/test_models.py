@@ -53,6 +53,14 @@ def test_lists_are_filled_however_far_down_the_unheard_songs_lie(spark):
     checked_lists(rows, {u: {(f"Song {n}", "Ann") for n in songs} for u, songs in heard.items()})
 
 
+def test_a_short_taste_chart_comes_before_the_overall_one(spark):
+    events = [play(None, userid, f"Hit {n}", "Star") for userid in range(10) for n in range(20)]
+    events += [play(None, 20, f"Rare {n}", "Niche") for n in range(5)]
+    events += [play(None, 21, f"Rare {n}", "Niche") for n in range(2)]
+    rows = recommendations.recommend(events_frame(spark, events)).where("userid = 21").collect()
+    assert [row.artist for row in sorted(rows)] == ["Niche"] * 3 + ["Star"] * 7
+
+
 def test_recommendations_beat_popularity_on_the_next_delivery(spark, sample_dir):
     heard, later = tracks_by_user(sample_dir), tracks_by_user(sample_dir, "event_delta")
     lists = checked_lists(jobs.song_recommendations(spark, sample_dir).collect(), heard)
@@ -97,6 +105,16 @@ def test_churn_risk_does_not_see_past_the_cutoff(spark, sample_dir):
     assert_same_rows(cut, full)
 
 
+def test_long_absences_count_and_unset_clocks_do_not(spark):
+    last_seen = {userid: CUTOFF_MS - (userid + 30) * DAY for userid in range(300)}
+    events = [play(ts, userid) for userid, ts in last_seen.items()]
+    events += [play(CUTOFF_MS - DAY, userid) for userid in range(150)]
+    events += [play(0, 1000), play(-(10**12), 1001)]
+    risks = churn.churn_risks(events_frame(spark, events), jobs.CHURN_CUTOFF)
+    risk = dict(risks.select("userid", "risk").collect())
+    assert risk[160] < risk[200] < risk[290] and risk[1000] == risk[1001]
+
+
 def test_listener_traits_are_exact(spark, data_dir):
     plays = defaultdict(list)
     for row in read_rows(data_dir, "event_stg"):
