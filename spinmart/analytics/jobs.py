@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spinmart.analytics import affinity, audience, catalog, charts, operations, sessions, sketches
+from spinmart.analytics.star_reports import monthly_audience
+from spinmart.plans import runs
 from spinmart.sources.dataset import Dataset
-from spinmart.warehouse.star import build_weighted_songplays
 from spinmart.warehouse.store import Warehouse
+from spinmart.warehouse.views import StarView
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,14 @@ def artist_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.artist_map(_facts(spark, data_dir), Dataset(spark, data_dir).songs())
 
 
+def star_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who listens to which decade each month, from a stored star whose staging has moved on."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    runs.append_run(warehouse, runs.TypedDelivery(data.events(), data.songs()))
+    runs.stage(warehouse, runs.TypedDelivery(data.new_events(), data.new_songs()))
+    return monthly_audience(warehouse)
+
+
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active users, and first-time users, for every day."""
     return audience.rolling_active_users(Dataset(spark, data_dir).events())
@@ -136,5 +146,4 @@ def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Dataset(spark, data_dir)
-    return build_weighted_songplays(data.events(), data.songs())
+    return StarView(Dataset(spark, data_dir)).weighted_facts()

@@ -5,16 +5,20 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from spinmart.errors import Refused
 from spinmart.incremental import erasure
-from spinmart.plans import runs
+from spinmart.plans import runs, upkeep
+from spinmart.quality.differences import star_differences
 from spinmart.registry import all_jobs
 from spinmart.session import get_session
 from spinmart.sources import files, mapping
 from spinmart.streaming import loads
 from spinmart.streaming.runner import Target
-from spinmart.warehouse import inventory, lifecycle
+from spinmart.warehouse import export, inventory, lifecycle
 from spinmart.warehouse.model import EVENT_STG
+from spinmart.warehouse.staging import LOG_FEED
 from spinmart.warehouse.store import Warehouse
 
 
@@ -73,7 +77,7 @@ def _watch(options: argparse.Namespace) -> None:
     spark = get_session()
     target = Target(_warehouse(options), options.checkpoint, options.interval)
     lines = files.watch_lines(spark, options.folder, options.files_per_batch)
-    loads.ingest_logs(lines, mapping.from_file(spark, options.paths), target).awaitTermination()
+    loads.ingest_logs(lines, _log_mapping(options), target).awaitTermination()
 
 
 def _erase(options: argparse.Namespace) -> None:
@@ -81,14 +85,47 @@ def _erase(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     for done in erasure.erase_closed_accounts(warehouse, warehouse.read(EVENT_STG)):
         print(f"{done.table_name:24} {done.rows_deleted:>15,} rows of {done.users_deleted:,} users")
+    if retired := warehouse.retired_folders():
+        raise SystemExit("\n".join(["the erasure is complete only once you remove:", *retired]))
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite every table as few, well-ordered files. No run or stream may be unfinished."""
+    """Rewrite every table that has many small files as few, well-ordered ones."""
+    upkeep.compact(_warehouse(options))
+
+
+def _undo(options: argparse.Namespace) -> None:
+    """Take back all that the latest named run stored."""
     warehouse = _warehouse(options)
-    runs.require_merges_finished(warehouse)
-    for table in warehouse.tables():
-        warehouse.compact(table)
+    upkeep.undo_load(warehouse, options.run_id)
+    _print_counts(warehouse)
+
+
+def _widen(options: argparse.Namespace) -> None:
+    """Add columns to event staging; later loads fill them from the further paths."""
+    _warehouse(options).add_columns(EVENT_STG, dict(options.column))
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Write the star as CSV files with a manifest."""
+    export.export_star(_warehouse(options), options.folder)
+
+
+def _restore(options: argparse.Namespace) -> None:
+    """Fill an empty star from an export."""
+    export.restore_star(_warehouse(options), options.folder)
+
+
+def _diff(options: argparse.Namespace) -> None:
+    """List the keys whose rows differ in another warehouse's star."""
+    other = Warehouse(get_session(), options.new_database, options.new_location)
+    _deliver(star_differences(_warehouse(options), other), options.output)
+
+
+def _retired(options: argparse.Namespace) -> None:
+    """List the folders of dropped and rewritten tables that are left for you to remove."""
+    for folder in _warehouse(options).retired_folders():
+        print(folder)
 
 
 def _jobs(_options: argparse.Namespace) -> None:
@@ -101,15 +138,23 @@ def _run(options: argparse.Namespace) -> None:
     """Run one job over a data set folder, and show or save its result."""
     spark = get_session()
     try:
-        result = all_jobs()[options.job](spark, options.data)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=False)
+        _deliver(all_jobs()[options.job](spark, options.data), options.output)
     finally:
         Warehouse.drop_temporary(spark)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
+def _log_mapping(options: argparse.Namespace) -> mapping.KeyMapping:
+    columns = LOG_FEED.as_stored(_warehouse(options)).parsed_columns
+    return mapping.from_file(get_session(), options.paths, columns)
+
+
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(get_session(), options.database, options.location, options.buckets)
 
@@ -120,7 +165,7 @@ def _delivery(options: argparse.Namespace) -> runs.JsonDelivery:
     for prefix in (options.logs, options.songs):
         if not files.covers_anything(spark, prefix):
             raise SystemExit(f"nothing lies under the prefix {prefix}")
-    return runs.JsonDelivery(options.logs, options.songs, mapping.from_file(spark, options.paths))
+    return runs.JsonDelivery(options.logs, options.songs, _log_mapping(options))
 
 
 def _print_counts(warehouse: Warehouse) -> None:
@@ -149,6 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     strict = argparse.ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="fail instead of quarantining")
 
+    report = argparse.ArgumentParser(add_help=False)
+    report.add_argument("--output", help="a new folder in which to save the result as Parquet")
+
     parser = argparse.ArgumentParser("spinmart", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -172,9 +220,17 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--files-per-batch", type=int, help="the most files that a batch takes")
     add("erase", _erase, target)
     add("compact", _compact, target)
+    add("undo", _undo, target).add_argument("--run-id", required=True, help="the run's name")
+    widen = add("widen", _widen, target)
+    widen.add_argument("--column", action="append", nargs=2, metavar=("NAME", "TYPE"), default=[])
+    add("export", _export, target).add_argument("--folder", required=True, help="a new folder")
+    add("restore", _restore, target).add_argument("--folder", required=True, help="an export")
+    diff = add("diff", _diff, target, report)
+    diff.add_argument("--new-database", required=True, help="the warehouse to compare with")
+    diff.add_argument("--new-location", help="its folder, if the catalog does not know it yet")
+    add("retired", _retired, target)
     add("jobs", _jobs)
-    run = add("run", _run)
+    run = add("run", _run, report)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="a data set folder, or a warehouse's folder")
-    run.add_argument("--output", help="a new folder in which to save the result as Parquet")
     return parser

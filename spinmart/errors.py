@@ -19,7 +19,7 @@ class NotNullViolation(Refused):
 
 
 class UnmanagedTableError(Refused):
-    """A table was to be dropped or rewritten, but is only attached to the catalog."""
+    """A table was to be dropped or rewritten, but its folder is not one that a warehouse made."""
 
 
 class UntrackedTableError(Refused, ValueError):
@@ -27,4 +27,12 @@ class UntrackedTableError(Refused, ValueError):
 
 
 class UnfinishedRunError(Refused):
-    """A merging run stopped midway, and has to be restarted before anything else is merged."""
+    """A merging run or an undo stopped midway, and has to be repeated before another run."""
+
+
+class UndoError(Refused):
+    """A load cannot be taken back, because later work builds on it."""
+
+
+class RestoreError(Refused):
+    """An export does not match its manifest, or the tables to restore are not empty."""

@@ -15,6 +15,17 @@ def escape_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in _GLOB_CHARACTERS else char for char in path)
 
 
+def resolve(spark: SparkSession, base: str, path: str) -> str:
+    """The address of ``path``, which if relative lies in the folder ``base``."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(base, path).toString()
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder, at any depth."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a pattern."""
     system, location = _locate(spark, pattern)

@@ -18,8 +18,16 @@ DAY_MS = 24 * HOUR_MS
 
 def epoch_ms(moment: datetime) -> int:
     """Milliseconds since 1970 of a moment; one without a zone is read as UTC."""
-    utc = moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())
-    return (utc - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+    return (_in_utc(moment) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+
+
+def zoneless(moment: datetime) -> Column:
+    """A moment as a zoneless timestamp in UTC; one without a zone is read as UTC."""
+    return F.expr(f"TIMESTAMP_NTZ '{_in_utc(moment).isoformat()}'")
+
+
+def _in_utc(moment: datetime) -> datetime:
+    return moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())
 
 
 def elapsed_ms(earlier: str, later: str) -> Column:

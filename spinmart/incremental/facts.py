@@ -8,7 +8,6 @@ next one starts.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart import scratch
@@ -16,7 +15,7 @@ from spinmart.functions.events import TRACK, is_play, present
 from spinmart.incremental.ledger import insert_unseen, merge_events
 from spinmart.parallel import run_together
 from spinmart.warehouse import journal, star
-from spinmart.warehouse.inserts import Staged, set_aside
+from spinmart.warehouse.inserts import Staged, insert_facts, matched_once
 from spinmart.warehouse.model import KNOWN_ENTRIES, KNOWN_PLAYS, SONGPLAYS
 from spinmart.warehouse.store import Warehouse
 
@@ -54,15 +53,6 @@ def _merge(warehouse: Warehouse, delivery: Staged, load_id: str, origin: str) ->
     # These pairs are few, but finding them takes a scan of all earlier plays.
     late = star.match_plays(earlier_plays, warehouse.read_load(KNOWN_ENTRIES, load_id))
     late = scratch.materialize(late, "late-songs").withColumn("origin", F.lit("late_song"))
-
-    def new_pairs(admitted: bool) -> DataFrame:
-        pairs = star.match_plays(new_plays.where(star.is_loadable() == admitted), entries)
-        return pairs.withColumn("origin", F.lit(origin)).unionByName(
-            late.where(SONGPLAYS.is_complete() == admitted)
-        )
-
-    writes = [
-        lambda: warehouse.append(MERGED_SONGPLAYS, new_pairs(admitted=True), load_id),
-        lambda: set_aside(warehouse, SONGPLAYS, new_pairs(admitted=False).drop("origin"), load_id),
-    ]
-    run_together(warehouse.spark, writes)
+    with matched_once(new_plays, entries) as new:
+        pairs = new.withColumn("origin", F.lit(origin)).unionByName(late)
+        insert_facts(warehouse, MERGED_SONGPLAYS, pairs, load_id)

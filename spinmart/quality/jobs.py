@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinmart import scratch
 from spinmart.frames import union_all
 from spinmart.parallel import run_together, spread
-from spinmart.quality import best_match, columns, keys, matching, raw
+from spinmart.quality import best_match, columns, differences, keys, matching, raw
 from spinmart.sources.dataset import Dataset
-from spinmart.warehouse import staging, star
-from spinmart.warehouse.inserts import Staged, admitted_rows
+from spinmart.warehouse import staging
+from spinmart.warehouse.inserts import Staged, fill_star
 from spinmart.warehouse.inventory import label
 from spinmart.warehouse.model import (
     ARTISTS,
@@ -23,7 +24,9 @@ from spinmart.warehouse.model import (
     TIME,
     USERS,
 )
+from spinmart.warehouse.star import COPIES
 from spinmart.warehouse.store import Warehouse
+from spinmart.warehouse.views import StarView
 
 
 def load_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,35 +63,37 @@ def overlong_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, songs and artists that have several dimension rows."""
-    data = Dataset(spark, data_dir)
-    dimensions = [
-        (USERS, star.build_users(data.events())),
-        (SONGS, star.build_songs(data.songs())),
-        (ARTISTS, star.build_artists(data.songs())),
-    ]
-    return union_all(keys.repeated_keys(*dimension) for dimension in dimensions)
+    view = StarView(Dataset(spark, data_dir))
+    tables = (USERS, SONGS, ARTISTS)
+    return union_all(keys.repeated_keys(table, view.read(table)) for table in tables)
 
 
 def star_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dimension, the facts that a join to it would lose or multiply."""
-    data = Dataset(spark, data_dir)
-    staged = Staged(data.events(), data.songs())
-    facts = star.build_weighted_songplays(staged.events, staged.songs)
-    return union_all(
-        keys.key_integrity(facts, table, admitted_rows(table, staged)) for table in DIMENSIONS
-    )
+    view = StarView(Dataset(spark, data_dir))
+    facts = view.reusable(view.weighted_facts(), COPIES, *(table.key[0] for table in DIMENSIONS))
+    return union_all(keys.key_integrity(facts, table, view.read(table)) for table in DIMENSIONS)
 
 
 def distribution_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten heaviest key values of each table that is distributed by a key."""
+    view = StarView(Dataset(spark, data_dir))
+    dimensions = [(table, view.read(table)) for table in (SONGS, TIME)]
+    return keys.distribution_skew([(SONGPLAYS, view.weighted_facts()), *dimensions])
+
+
+def star_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys whose rows change if the star is rebuilt from both deliveries without repeats."""
     data = Dataset(spark, data_dir)
-    return keys.distribution_skew(
-        [
-            (SONGPLAYS, star.build_weighted_songplays(data.events(), data.songs())),
-            (SONGS, star.build_songs(data.songs())),
-            (TIME, star.build_time(data.events())),
-        ]
-    )
+    live, rebuilt = Warehouse.temporary(spark), Warehouse.temporary(spark)
+    both = (data.events().union(data.new_events()), data.songs().union(data.new_songs()))
+    without_repeats = (scratch.materialize(rows.distinct(), "deliveries") for rows in both)
+    builds = [
+        lambda: fill_star(live, Staged(data.events(), data.songs())),
+        lambda: fill_star(rebuilt, Staged(*without_repeats)),
+    ]
+    run_together(spark, builds)
+    return differences.star_differences(live, rebuilt)
 
 
 def fact_reconciliation_daily(spark: SparkSession, data_dir: str) -> DataFrame:

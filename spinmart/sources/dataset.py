@@ -1,6 +1,9 @@
 """A data set: one folder with the app's deliveries as Parquet tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from spinmart.schemas import EVENT_COLUMNS, SONG_COLUMNS, Columns, to_ddl
 from spinmart.sources import mapping
 from spinmart.sources.archive import Landing
 from spinmart.sources.records import parse_events, parse_songs
+from spinmart.warehouse import folders
 
 DATASET_TABLES: dict[str, Columns] = {
     "event_stg": EVENT_COLUMNS,
@@ -30,7 +34,7 @@ DATASET_TABLES: dict[str, Columns] = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads ``<folder>/<table>.parquet``, or ``<folder>/<table>`` as a warehouse stores it.
+    """Reads ``<folder>/<table>.parquet``, or the table of the warehouse in that folder.
 
     A job needs only the tables that it asks for.
     """
@@ -40,11 +44,19 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """One of :data:`DATASET_TABLES`, with its declared schema."""
-        path = filesystem.escape_glob(f"{self.folder}/{name}")
-        if filesystem.matches_anything(self.spark, f"{path}.parquet"):
-            path += ".parquet"
-        columns = DATASET_TABLES[name]
-        return self.spark.read.schema(to_ddl(columns)).parquet(path).selectExpr(*columns)
+        columns, path = DATASET_TABLES[name], f"{self.folder}/{name}.parquet"
+        if not filesystem.matches_anything(self.spark, filesystem.escape_glob(path)):
+            path = folders.live_tables(self.spark, self.folder).get(name, f"{self.folder}/{name}")
+        return self._read(path, columns)
+
+    def stored(self, name: str, columns: Columns) -> DataFrame | None:
+        """A table of the warehouse in this folder, or None if there is none."""
+        path = folders.live_tables(self.spark, self.folder).get(name)
+        return self._read(path, columns) if path else None
+
+    def _read(self, path: str, columns: Columns) -> DataFrame:
+        reader = self.spark.read.schema(to_ddl(columns))
+        return reader.parquet(filesystem.escape_glob(path)).selectExpr(*columns)
 
     def events(self) -> DataFrame:
         """The staged app events."""
@@ -82,10 +94,11 @@ class Dataset:
         """The records of the catalog archive, good and bad, each with its place."""
         return parse_songs(spread(self.song_archive()))
 
-    def restore_logs(self) -> Landing:
-        """Write the archived event logs out as files in a scratch folder."""
+    def restore_logs(self, prefixes: Sequence[str] = ("",)) -> Landing:
+        """Write the archived event logs under the prefixes out as files in a scratch folder."""
+        covered = reduce(or_, map(F.col("file_path").startswith, prefixes))
         landing = Landing(scratch.new_folder(self.spark, "logs"))
-        landing.restore_lines(self.log_archive())
+        landing.restore_lines(self.log_archive().where(covered))
         return landing
 
     def restore_song_files(self) -> Landing:

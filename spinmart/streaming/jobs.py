@@ -64,7 +64,7 @@ def stream_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current level, location and play count, kept from the event stream."""
     warehouse = _replay(Dataset(spark, data_dir), loads.track_users, loads.USERS_READS)
-    return warehouse.read(loads.USER_STATUS)
+    return warehouse.read(loads.USER_STATUS).drop("version")
 
 
 def stream_trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:

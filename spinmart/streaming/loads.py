@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spinmart import scratch
 from spinmart.functions.events import SESSION, TRACK, is_play, present
 from spinmart.incremental.dimensions import extend_dimension
 from spinmart.parallel import cached
 from spinmart.sources.mapping import KeyMapping
-from spinmart.sources.records import parse_events
+from spinmart.sources.records import parse_records
 from spinmart.streaming.runner import Target
 from spinmart.warehouse import staging, star
 from spinmart.warehouse.inserts import Staged, insert
@@ -30,9 +29,13 @@ USER_STATUS = Table(
         "first_ts": "bigint",
         "last_ts": "bigint",
         "plays": "bigint",
+        "version": "bigint",
     },
     key=("userid",),
-    sort_by=("userid",),
+    identity="version",
+    cluster_by="userid",
+    track_loads=True,
+    versioned=True,
 )
 
 
@@ -40,12 +43,13 @@ def ingest_logs(
     lines: DataFrame, mapping: KeyMapping, target: Target, feed: staging.Feed = staging.LOG_FEED
 ) -> StreamingQuery:
     """Stage a stream of raw log lines, and put the bad ones into the load error table."""
+    target.prepare(feed.table.tracked(), LOAD_ERRORS)
+    feed = feed.as_stored(target.warehouse)
 
     def write(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
         staging.stage(warehouse, feed, records, load_id)
 
-    target.prepare(feed.table.tracked(), LOAD_ERRORS)
-    return target.start(parse_events(lines, mapping), write)
+    return target.start(parse_records(lines, feed.parsed_columns, mapping), write)
 
 
 def ingested_records(warehouse: Warehouse, feed: staging.Feed) -> DataFrame:
@@ -86,16 +90,15 @@ def extend_time(events: DataFrame, target: Target) -> StreamingQuery:
 def track_users(events: DataFrame, target: Target) -> StreamingQuery:
     """Keep each user's latest level and location and their play count in ``user_status``.
 
-    Spark holds the running aggregates and emits the users that changed, with their full values,
-    so storing a batch twice does no harm.
+    Spark holds the running aggregates and emits the users that changed, with their full values.
+    These are appended as new versions, so a batch costs what it changes, not what is stored.
     """
 
     def latest(name: str) -> Column:
         return F.max(F.when(present(name), F.struct("ts", name)))[name].alias(name)
 
-    def write(warehouse: Warehouse, changed: DataFrame, _load_id: str) -> None:
-        with scratch.materialized(changed, "changed-users") as stored:
-            warehouse.upsert(USER_STATUS, stored)
+    def write(warehouse: Warehouse, changed: DataFrame, load_id: str) -> None:
+        warehouse.append(USER_STATUS, changed, load_id)
 
     status = (
         events.where(present("userid", "ts"))

@@ -4,19 +4,23 @@ A lenient insert moves rows that break NOT NULL to a quarantine table and stores
 strict insert stores nothing if there is one such row.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinmart import scratch
 from spinmart.errors import NotNullViolation
+from spinmart.frames import is_small
 from spinmart.parallel import run_together
 from spinmart.warehouse import star
 from spinmart.warehouse.model import (
     ARTISTS,
     EVENT_STG,
+    FACT_COLUMNS,
     QUARANTINES,
     SONG_STG,
     SONGPLAYS,
@@ -104,10 +108,35 @@ def set_aside(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str
 
 def insert(warehouse: Warehouse, table: Table, staged: Staged, load_id: str | None = None) -> None:
     """Append to one star table what ``staged`` gives, and quarantine what breaks NOT NULL."""
+    if table.name == SONGPLAYS.name:
+        with matched_once(staged.events, star.catalog_entries(staged.songs)) as pairs:
+            insert_facts(warehouse, table, pairs, load_id)
+        return
     writes = (partial(write, warehouse, table, staged, load_id) for write in (_store, quarantine))
     run_together(warehouse.spark, writes)
 
 
+@contextmanager
+def matched_once(events: DataFrame, entries: DataFrame) -> Iterator[DataFrame]:
+    """All matched plays, in a form that is cheap to read several times within a block.
+
+    A join that shuffles is run once and stored. One that broadcasts costs no more than a scan.
+    """
+    pairs = star.match_plays(events, entries)
+    with nullcontext(pairs) if is_small(entries) else scratch.materialized(pairs, "facts") as rows:
+        yield rows
+
+
+def insert_facts(warehouse: Warehouse, table: Table, pairs: DataFrame, load_id: str | None) -> None:
+    """Split matched plays between the fact table and its quarantine."""
+    refused = pairs.where(~table.is_complete()).select(*FACT_COLUMNS)
+    writes = [
+        partial(warehouse.append, table, pairs.where(table.is_complete()), load_id),
+        partial(set_aside, warehouse, table, refused, load_id),
+    ]
+    run_together(warehouse.spark, writes)
+
+
 def insert_strictly(
     warehouse: Warehouse, table: Table, staged: Staged, load_id: str | None = None
 ) -> None:

@@ -34,11 +34,14 @@ def row_counts(warehouse: Warehouse, tables: Iterable[Table] = ALL_TABLES) -> di
     return dict(union_all(counts).collect())
 
 
-def table_totals(warehouse: Warehouse) -> DataFrame:
-    """Per table, its rows, its different rows (surrogate ids apart) and its different subjects."""
+def table_totals(warehouse: Warehouse, with_ids: bool = False) -> DataFrame:
+    """Per table, its rows, its different rows and its different subjects.
+
+    Surrogate ids tell rows apart only ``with_ids``.
+    """
 
     def totals(table: Table) -> DataFrame:
-        compared = [name for name in table.columns if name != table.identity]
+        compared = [name for name in table.columns if with_ids or name != table.identity]
         different = warehouse.read(table).groupBy(F.struct(*compared).alias("row")).count()
         return different.agg(
             label(table),
@@ -50,13 +53,66 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
     return union_all(map(totals, ALL_TABLES))
 
 
+def key_totals(warehouse: Warehouse) -> DataFrame:
+    """Per table, its rows and the different values of its key, or else of its subject."""
+
+    def totals(table: Table) -> DataFrame:
+        (key,) = table.key or (SUBJECTS[table.name],)
+        counts = (F.count("*").alias("row_count"), F.count_distinct(key).alias("distinct_keys"))
+        return warehouse.read(table).agg(label(table), *counts)
+
+    return union_all(map(totals, ALL_TABLES))
+
+
+def file_totals(warehouse: Warehouse) -> DataFrame:
+    """Per table, its ``rows`` and the ``files`` that hold any."""
+
+    def totals(table: Table) -> DataFrame:
+        per_file = warehouse.read(table).groupBy(F.input_file_name()).count()
+        counts = (sum_or_zero("count").alias("rows"), F.count("*").alias("files"))
+        return per_file.agg(label(table), *counts)
+
+    return union_all(map(totals, ALL_TABLES))
+
+
+def column_totals(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
+    """Per column, its rows, nulls and different values, and for a text column its bytes."""
+
+    def totals(table: Table) -> DataFrame:
+        texts = [name for name, data_type in table.columns.items() if data_type == "string"]
+        cells = [
+            # Adding zero makes a negative zero an ordinary one.
+            f"'{name}', string(`{name}`{' + 0' if data_type in ('float', 'double') else ''})"
+            for name, data_type in table.columns.items()
+        ]
+        stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, value)"
+        values = warehouse.read(table).selectExpr(stacked).groupBy("column_name", "value").count()
+        # Each column gets a row even if the table has none.
+        names = ((name, None, 0) for name in table.columns)
+        seeds = literal_rows(warehouse.spark, names, **dict(values.dtypes))
+        all_bytes = sum_or_zero(F.octet_length("value") * F.col("count"))
+        return (
+            values.union(seeds)
+            .groupBy(label(table), "column_name")
+            .agg(
+                F.sum("count").alias("row_count"),
+                F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
+                F.count("value").alias("distinct_count"),
+                F.when(F.col("column_name").isin(texts), all_bytes).alias("text_bytes"),
+            )
+        )
+
+    return union_all(map(totals, tables))
+
+
 def stored_types(warehouse: Warehouse, table: Table) -> dict[str, str]:
     """The table's columns and types as the catalog has them.
 
-    Spark lists partition columns last; here they are back in their declared place.
+    Spark lists partition columns last; here they are back in their declared place, and those that
+    only name folders are left out.
     """
     types = dict(warehouse.spark.table(warehouse.name_of(table)).dtypes)
-    return {name: types[name] for name in (*table.columns, *types) if name in types}
+    return {name: types[name] for name in warehouse.as_stored(table).columns if name in types}
 
 
 def column_listing(warehouse: Warehouse) -> DataFrame:

@@ -1,14 +1,29 @@
 """Single-table jobs over a data set folder. Each one that writes gets a temporary warehouse."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinmart.frames import union_all
+from spinmart.sources import mapping
 from spinmart.sources.dataset import Dataset
 from spinmart.warehouse import reads, staging, star
 from spinmart.warehouse.inserts import Staged, insert
 from spinmart.warehouse.model import ARTISTS, EVENT_STG, SONG_STG, SONGPLAYS, SONGS, TIME, USERS
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import LOAD_ID, Table
+from spinmart.warehouse.views import StarView
+
+TIME_RANGES = {
+    "evening": (datetime(2020, 12, 31, 18), datetime(2021, 1, 1, 2)),
+    "week": (datetime(2020, 12, 28), datetime(2021, 1, 4)),
+    "month": (datetime(2020, 11, 1), datetime(2020, 12, 1)),
+    "early": (None, datetime(2020, 10, 6)),
+}
+
+CLIENT_COLUMNS = {"client_build": "bigint", "client_flag": "string", "offline": "string"}
+CLIENT_PATHS = ("$.client.build", "$.client.flags[0]", "$.offline")
 
 
 def load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,25 +87,39 @@ def songs_by_artist_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_by_year_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the time dimension by year, and report each week's active seconds and plays."""
-    data = Dataset(spark, data_dir)
-    facts = star.build_weighted_songplays(data.events(), data.songs())
+    facts = StarView(Dataset(spark, data_dir)).weighted_facts()
     plays = facts.groupBy("starttime").agg(F.sum(star.fact_weight(facts)).alias("plays"))
     return reads.weekly_activity(time_dimension(spark, data_dir), plays)
 
 
 def songplays_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the facts to all four dimensions."""
-    data = Dataset(spark, data_dir)
-    events, songs = data.events(), data.songs()
-    return reads.star_join(
-        star.build_songplays(events, songs),
-        star.build_users(events),
-        star.build_songs(songs),
-        star.build_artists(songs),
-        star.build_time(events),
+    view = StarView(Dataset(spark, data_dir))
+    columns = ("starttime", "userid", "songid", "artistid", "level")
+    facts = view.reusable(view.read(SONGPLAYS), *columns)
+    return reads.star_join(facts, *map(view.read, (USERS, SONGS, ARTISTS)))
+
+
+def songplays_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts once, and fetch four time ranges without reading the whole table."""
+    warehouse = Warehouse.temporary(spark)
+    insert(warehouse, SONGPLAYS, _events_and_songs(spark, data_dir))
+    return union_all(
+        warehouse.read_between(SONGPLAYS, *ends).select(F.lit(name).alias("range_name"), "*")
+        for name, ends in TIME_RANGES.items()
     )
 
 
+def staging_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen a filled event staging table by three log fields, and go on loading raw files."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    warehouse.append(EVENT_STG, data.events())
+    wider = warehouse.add_columns(EVENT_STG, CLIENT_COLUMNS)
+    paths = {**data.log_mapping(), **mapping.by_paths(CLIENT_PATHS, CLIENT_COLUMNS)}
+    staging.load_event_logs(warehouse, data.restore_logs().prefix(), paths)
+    return warehouse.read(wider)
+
+
 def _events_and_songs(spark: SparkSession, data_dir: str) -> Staged:
     data = Dataset(spark, data_dir)
     return Staged(data.events(), data.songs())

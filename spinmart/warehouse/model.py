@@ -25,6 +25,7 @@ SONGPLAYS = Table(
     identity="songplayid",
     required=("starttime", "userid"),
     bucket_by="userid",
+    period_of="starttime",
     sort_by=("starttime",),
 )
 
@@ -109,6 +110,20 @@ LOAD_ERRORS = Table(
     track_loads=True,
 )
 
+# The folders of which a strict load stored nothing, each with a file that holds a bad record.
+FAILED_LOADS = Table(
+    "failed_loads",
+    {
+        "source": "string",
+        "folder": "string",
+        "records": "bigint",
+        "bad_records": "bigint",
+        "bad_file": "string",
+    },
+    partition_by="source",
+    track_loads=True,
+)
+
 # Rows that would break a NOT NULL rule, by the name of the table they were meant for. An event
 # without a usable time is kept whole, since its time row would hold nothing but nulls.
 QUARANTINES = {
@@ -129,4 +144,11 @@ KNOWN_ENTRIES = Table(
     track_loads=True,
 )
 
-BOOKKEEPING_TABLES = (JOURNAL, LOAD_ERRORS, *QUARANTINES.values(), KNOWN_PLAYS, KNOWN_ENTRIES)
+BOOKKEEPING_TABLES = (
+    JOURNAL,
+    LOAD_ERRORS,
+    FAILED_LOADS,
+    *QUARANTINES.values(),
+    KNOWN_PLAYS,
+    KNOWN_ENTRIES,
+)

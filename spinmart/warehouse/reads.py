@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spinmart.functions.events import present
 from spinmart.functions.numbers import sum_or_zero
 from spinmart.functions.songs import known_year
-from spinmart.operators.joins import balanced_join
+from spinmart.functions.timestamps import calendar_parts
+from spinmart.operators.joins import join_lookups
 
 
 def play_histories(songplays: DataFrame) -> DataFrame:
@@ -84,25 +85,24 @@ def weekly_activity(time: DataFrame, plays_per_second: DataFrame) -> DataFrame:
 
 
 def star_join(
-    songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame, time: DataFrame
+    songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame
 ) -> DataFrame:
     """The wide table for analysts: each fact with the attributes of all four dimensions.
 
     Dimension keys are not unique, so a fact comes once per combination of matching rows. A fact
-    without a song id or artist id stays, with nulls from that dimension.
+    without a song id or artist id stays, with nulls from that dimension. The attributes of time
+    follow from its key, which saves a shuffle. ``songplays`` is read at most twice.
     """
+    # The dimensions that multiply rows most are joined last.
     dimensions = {
-        "starttime": time.select("starttime", "hour", "weekday"),
         "songid": songs.selectExpr("songid", "title", "year AS release_year"),
         "artistid": artists.selectExpr(
             "artistid", "name AS artist_name", "location AS artist_location"
         ),
         "userid": users.withColumnRenamed("level", "user_level"),
     }
-    wide = songplays.selectExpr("starttime", "userid", "songid", "artistid", "level AS play_level")
-    # The dimensions that multiply rows most are joined last.
-    for key, dimension in dimensions.items():
-        wide = balanced_join(wide, dimension, [key], "left", list(dimensions), counted_in=songplays)
+    facts = songplays.selectExpr("starttime", "userid", "songid", "artistid", "level AS play_level")
+    wide = join_lookups(facts, dimensions).withColumns(calendar_parts(F.col("starttime")))
     return wide.select(
         *("starttime", "userid", "songid", "artistid", "play_level"),
         *("firstname", "lastname", "gender", "user_level"),

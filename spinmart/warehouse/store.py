@@ -4,10 +4,14 @@ Every write is one Spark job with its own commit. A table takes one writer at a
 """
 
 import json
+import logging
+import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import replace
+from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +20,22 @@ from spinmart import filesystem, scratch
 from spinmart.errors import UnmanagedTableError, UntrackedTableError
 from spinmart.frames import is_small
 from spinmart.functions.text import sql_literal
+from spinmart.functions.timestamps import zoneless
 from spinmart.operators.joins import balanced_join
-from spinmart.warehouse.table import LOAD_ID, Table
+from spinmart.operators.ranking import top_per_group
+from spinmart.schemas import Columns, to_ddl
+from spinmart.warehouse import folders
+from spinmart.warehouse.folders import REPLACEMENT
+from spinmart.warehouse.table import LOAD_ID, PERIOD, Table, period
+
+_log = logging.getLogger(__name__)
+
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.spinmart.buckets", 8
+COMPACTED_FILE_BYTES = 256 << 20
 
-_DEFINITION_FILE = "_definition.sql"
-_REPLACEMENT = "__next"
 _ID_FLOOR, _LAST_LOAD = "identity_floor", "identity_last_load"
-_MERGED_LOADS = "compacted"
+_MERGED_LOADS, _UNNAMED_LOAD = "compacted", "unnamed-"
+_TASK_IN_FILE_NAME = re.compile(r"/part-[^/_]*(_\d+)?[^/]*\Z")
 _TEMPORARY = f"spinmart_{uuid.uuid4().hex}_"
 
 
@@ -32,8 +45,10 @@ class Warehouse:
     Args:
         spark: The session.
         database: Its name. It is created if it is missing.
-        location: Its folder, if it is created; by default one in Spark's warehouse folder.
-        buckets: The bucket count of new distributed tables; by default one per core.
+        location: Its folder, if it is created; by default one in Spark's warehouse folder. The
+            tables that earlier processes left there are found again.
+        buckets: The bucket count of new distributed tables, which they keep for life; by default
+            the setting ``spark.spinmart.buckets``, or 8.
     """
 
     def __init__(
@@ -49,16 +64,22 @@ class Warehouse:
             raise ValueError(f"the catalog would read the folder {location!r} as a pattern")
         self.spark = spark
         self.database = database
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         if not spark.catalog.databaseExists(database):
-            place = f"LOCATION {sql_literal(location)}" if location else ""
-            spark.sql(f"CREATE DATABASE `{database}` {place}")
-            self._attach_earlier_tables()
+            home = spark.conf.get("spark.sql.warehouse.dir")
+            self._open(filesystem.resolve(spark, home, location or f"{database.lower()}.db"))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty database in scratch space, which lasts as long as the application."""
-        return cls(spark, _TEMPORARY + uuid.uuid4().hex, scratch.new_folder(spark, "warehouse"))
+        return next(cls.temporary_openings(spark))
+
+    @classmethod
+    def temporary_openings(cls, spark: SparkSession) -> Iterator["Warehouse"]:
+        """One temporary warehouse again and again, each time known only by its folder."""
+        folder = scratch.new_folder(spark, "warehouse")
+        while True:
+            yield cls(spark, _TEMPORARY + uuid.uuid4().hex, folder)
 
     @staticmethod
     def drop_temporary(spark: SparkSession) -> None:
@@ -82,39 +103,87 @@ class Warehouse:
         return True
 
     def drop(self, table: Table) -> None:
-        """Drop the table with its data; a missing table is no error."""
-        self.require_managed(table)
-        for name in (table.name + _REPLACEMENT, table.name):
+        """Drop the table with its data; a missing table is no error.
+
+        Files that the catalog does not own are retired, not deleted; see :meth:`retired_folders`.
+        """
+        self.require_own(table)
+        for name in (table.name + REPLACEMENT, table.name):
             self._drop(name)
 
-    def require_managed(self, table: Table) -> None:
-        """Refuse to go on if the table's files are not the catalog's own to remove."""
-        if self.exists(table) and self._describe(table.name)["type"] != "MANAGED":
-            raise UnmanagedTableError(
-                f"the catalog does not own the files of table {table.name}, so it is neither "
-                "dropped nor rewritten; use a metastore, or a new location"
-            )
+    def require_own(self, table: Table) -> None:
+        """Refuse to go on if the table lies in a folder that no warehouse made."""
+        if self.exists(table) and (folder := self._attached_folder(table.name)):
+            if folders.read_definition(self.spark, folder) is None:
+                raise UnmanagedTableError(f"{folder} is not the warehouse's, so it stays as it is")
+
+    def retired_folders(self) -> list[str]:
+        """The folders of earlier processes' tables that have since been dropped or rewritten.
+
+        They still hold their rows, erased ones too, until someone removes them.
+        """
+        return sorted(folders.retired_folders(self.spark, folders.root_of(self._folder())))
 
     def as_stored(self, table: Table) -> Table:
-        """The table with the bucketing and load tracking that the catalog records for it."""
+        """The table with the layout and the further columns that the catalog records for it."""
         stored = Table.from_catalog(self._describe(table.name))
+        added = {name: kind for name, kind in stored.columns.items() if name not in table.columns}
         return replace(
-            table,
+            table.extended(**added),
             bucket_by=stored.bucket_by,
             buckets=stored.buckets,
+            period_of=stored.period_of,
             track_loads=stored.track_loads,
         )
 
+    def add_columns(self, table: Table, columns: Columns) -> Table:
+        """Add columns at the end without touching a stored file, and return the wider table.
+
+        Stored rows are null in them. A column that is there already must have the same type.
+        """
+        self.create(table)
+        self.require_own(table)
+        table = self.as_stored(table)
+        new = {name: kind for name, kind in columns.items() if table.columns.get(name) != kind}
+        if taken := new.keys() & table.stored_columns.keys():
+            raise ValueError(f"{table.name} has {', '.join(sorted(taken))} with another type")
+        if new:
+            table = table.extended(**new)
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD COLUMNS ({to_ddl(new)})")
+            folder = self._describe(table.name)["location"]
+            folders.write_definition(self.spark, folder, table.definition())
+        return table
+
     def tables(self) -> list[Table]:
         """All tables of the database that were created through this class."""
         listed = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
-        names = {row.tableName.removesuffix(_REPLACEMENT) for row in listed if not row.isTemporary}
+        names = {row.tableName.removesuffix(REPLACEMENT) for row in listed if not row.isTemporary}
         described = map(self._describe, filter(self._has, sorted(names)))
         return [Table.from_catalog(entry) for entry in described if Table.is_defined_in(entry)]
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its declared columns in declared order."""
-        return self._scan(table).select(*table.columns)
+        return self._current(table).select(*table.columns)
+
+    def read_between(self, table: Table, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The rows from ``start`` until before ``end``, from the folders of those months alone.
+
+        The table must have a ``period_of``. Times without a zone are UTC; None leaves an end open.
+        """
+        rows, moment = self._current(table), F.col(table.period_of)
+        folder = F.col(PERIOD) if PERIOD in rows.columns else period(moment)
+        if start is not None:
+            rows = rows.where((moment >= zoneless(start)) & (folder >= period(zoneless(start))))
+        if end is not None:
+            last = zoneless(end) - F.expr("INTERVAL 1 MICROSECOND")
+            rows = rows.where((moment <= last) & (folder <= period(last)))
+        return rows.select(*table.columns)
+
+    def load_ids(self, table: Table) -> set[str]:
+        """The loads that have rows in the table; none if it does not track them."""
+        rows = self._scan(table)
+        listed = rows.select(LOAD_ID).distinct().collect() if LOAD_ID in rows.columns else ()
+        return {load_id for (load_id,) in listed}
 
     def read_loads(self, table: Table) -> DataFrame:
         """The rows of a table that tracks loads, each with its ``load_id``."""
@@ -139,7 +208,7 @@ class Warehouse:
         is_new = self.create(table.tracked() if load_id else table)
         table = self.as_stored(table)
         if table.track_loads:
-            load_id = load_id or uuid.uuid4().hex
+            load_id = load_id or _UNNAMED_LOAD + uuid.uuid4().hex
             rows = rows.withColumn(LOAD_ID, F.lit(load_id))
         elif load_id:
             raise UntrackedTableError(f"table {table.name} was created without load tracking")
@@ -164,23 +233,26 @@ class Warehouse:
         table = self.as_stored(table)
         self._insert(table.name, table.arrange(table.conform(rows)), overwrite_partitions=True)
 
-    def rewrite(self, table: Table, rows: DataFrame, shuffle: bool = True) -> None:
+    def rewrite(
+        self, table: Table, rows: DataFrame, shuffle: bool = True, tasks: int | None = None
+    ) -> None:
         """Replace the table's contents, keeping its layout. ``rows`` may be computed from it.
 
         They go to a second table that then takes the first one's name, so the old rows stay
         until the new ones are all stored. Rows that come straight from the table's own files need
-        no ``shuffle``.
+        no ``shuffle``. ``tasks`` fixes how many write.
         """
         self.create(table)
-        self.require_managed(table)
+        self.require_own(table)
         table = self.as_stored(table)
-        replacement = table.name + _REPLACEMENT
+        replacement = table.name + REPLACEMENT
         self._drop(replacement)
         self._create_as(replacement, table)
         if table.identity:
             self._note_ids(replacement, self._greatest_id(table))
         rows = table.conform(rows)
-        self._insert(replacement, table.arrange(rows) if shuffle else table.in_file_order(rows))
+        rows = table.arrange(rows, tasks) if shuffle else table.in_file_order(rows)
+        self._insert(replacement, rows)
         self._drop(table.name)
         self._rename(replacement, table.name)
 
@@ -198,16 +270,41 @@ class Warehouse:
         kept = balanced_join(self._scan(table), doomed, on, "left_anti")
         self.rewrite(table, kept, shuffle=not is_small(doomed))
 
-    def compact(self, table: Table) -> None:
+    def remove_load(self, table: Table, load_id: str) -> None:
+        """Remove the rows that one load brought. Their ids are not given out again."""
+        rows = self._scan(table)
+        if LOAD_ID not in rows.columns or rows.where(F.col(LOAD_ID) == load_id).isEmpty():
+            return
+        if self._attached_folder(table.name):
+            self.rewrite(table, rows.where(F.col(LOAD_ID) != load_id), shuffle=False)
+            return
+        if table.identity:
+            self._note_ids(table.name, self._greatest_id(table))
+        name, partition = self.name_of(table), f"PARTITION ({LOAD_ID} = {sql_literal(load_id)})"
+        for (path,) in self.spark.sql(f"SHOW PARTITIONS {name} {partition}").collect():
+            steps = (step.split("=") for step in path.split("/"))
+            values = ", ".join(f"{column} = {sql_literal(unquote(text))}" for column, text in steps)
+            self.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({values})")
+
+    def compact(self, table: Table, finished_loads: Collection[str] = ()) -> None:
         """Rewrite the many small files that appends leave as few, in the table's layout.
 
-        Rows and ids stay. Tracked loads become one and can no longer be repeated singly, so this is
-        for times when no run or stream is unfinished.
+        Rows and ids stay, and a table that would not get fewer files is left alone. Unnamed loads
+        and ``finished_loads`` become one; the others stay apart, so that they can be repeated.
         """
-        rows = self._scan(table).hint("rebalance")
-        if LOAD_ID in rows.columns:
-            rows = rows.withColumn(LOAD_ID, F.lit(_MERGED_LOADS))
-        self.rewrite(table, rows)
+        files = self._scan(table).inputFiles()
+        size = filesystem.size_of(self.spark, self._describe(table.name)["location"])
+        tasks = math.ceil(size / COMPACTED_FILE_BYTES)
+        unnamed = (load for load in self.load_ids(table) if load.startswith(_UNNAMED_LOAD))
+        merged = [*unnamed, *finished_loads]
+        places = {_TASK_IN_FILE_NAME.sub(r"\1", path) for path in files}
+        if not merged and len(files) < len(places) + tasks:
+            return
+        rows = self._current(table)
+        if merged:
+            load = F.when(F.col(LOAD_ID).isin(merged), _MERGED_LOADS).otherwise(F.col(LOAD_ID))
+            rows = rows.withColumn(LOAD_ID, load)
+        self.rewrite(table, rows, tasks=tasks)
 
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -220,8 +317,8 @@ class Warehouse:
         if self.spark.catalog.tableExists(self._qualified(name)):
             return True
         # A table is dropped for its replacement only once that is complete.
-        if self.spark.catalog.tableExists(self._qualified(name + _REPLACEMENT)):
-            self._rename(name + _REPLACEMENT, name)
+        if self.spark.catalog.tableExists(self._qualified(name + REPLACEMENT)):
+            self._rename(name + REPLACEMENT, name)
             return True
         return False
 
@@ -232,6 +329,17 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name_of(table))
         return self.spark.table(self.name_of(table))
 
+    def _current(self, table: Table) -> DataFrame:
+        rows = self._scan(table)
+        if table.versioned:
+            rows = top_per_group(rows, table.key, [F.desc(table.identity)], 1).drop("place")
+        return rows
+
+    def _attached_folder(self, name: str) -> str | None:
+        """The folder of a table whose files the catalog does not own."""
+        described = self._describe(name)
+        return None if described["type"] == "MANAGED" else described["location"]
+
     def _describe(self, name: str) -> dict:
         statement = f"DESCRIBE EXTENDED {self._qualified(name)} AS JSON"
         return json.loads(self.spark.sql(statement).collect()[0][0])
@@ -239,10 +347,15 @@ class Warehouse:
     def _create_as(self, name: str, table: Table) -> None:
         definition = table.definition()
         self.spark.sql(f"CREATE TABLE {self._qualified(name)} {definition}")
-        filesystem.write_text(self.spark, f"{self._folder()}/{name}/{_DEFINITION_FILE}", definition)
+        folders.write_definition(self.spark, f"{self._folder()}/{name}", definition)
 
     def _drop(self, name: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
+        if not self.spark.catalog.tableExists(self._qualified(name)):
+            return
+        if folder := self._attached_folder(name):
+            folders.retire(self.spark, folder)
+            _log.warning("%s is retired; its files stay until you remove them", folder)
+        self.spark.sql(f"DROP TABLE {self._qualified(name)}")
 
     def _rename(self, name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._qualified(name)} RENAME TO {self._qualified(new_name)}")
@@ -269,17 +382,13 @@ class Warehouse:
         notes = f"'{_ID_FLOOR}' = '{floor}', '{_LAST_LOAD}' = {sql_literal(load_id or '')}"
         self.spark.sql(f"ALTER TABLE {self._qualified(name)} SET TBLPROPERTIES ({notes})")
 
-    def _attach_earlier_tables(self) -> None:
-        """Attach, as external tables, those that an earlier application left in the folder.
-
-        Without a metastore the catalog forgets them when the application ends, which is why each
-        table keeps its definition beside its data. Other folders are left alone.
-        """
-        pattern = f"{filesystem.escape_glob(self._folder())}/*/{_DEFINITION_FILE}"
-        for path in filesystem.glob(self.spark, pattern):
-            folder = path.rpartition("/")[0]
-            name = self._qualified(folder.rpartition("/")[2])
-            definition = filesystem.read_text(self.spark, path)
+    def _open(self, root: str) -> None:
+        """Create the database, and attach as external tables those of earlier processes."""
+        own_folder = sql_literal(folders.next_generation(self.spark, root))
+        self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION {own_folder}")
+        for table_name, folder in folders.live_tables(self.spark, root).items():
+            name = self._qualified(table_name)
+            definition = folders.read_definition(self.spark, folder)
             self.spark.sql(f"CREATE TABLE {name} {definition} LOCATION {sql_literal(folder)}")
             if "PARTITIONED BY" in definition:
                 self.spark.catalog.recoverPartitions(name)

@@ -11,9 +11,16 @@ from spinmart.functions.events import present
 from spinmart.schemas import Columns, to_ddl
 
 LOAD_ID = "load_id"
+PERIOD = "period"
 _MAKER = "spinmart"
 
 
+def period(moment: Column) -> Column:
+    """The folder of a moment, like 202011. Stray clocks outside 2000 to 2099 share two folders."""
+    month = F.year(moment) * 100 + F.month(moment)
+    return F.least(F.greatest(month, F.lit(199912)), F.lit(210001))
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table of the warehouse.
@@ -27,10 +34,14 @@ class Table:
         bucket_by: The distribution key. All rows of one value lie in one bucket.
         buckets: The number of buckets; the warehouse chooses it if left open.
         partition_by: A column with a folder per value, which can be read or replaced alone.
+        period_of: A timestamp column by whose month rows are filed in folders, so that a read of a
+            time range skips the others. Readers and writers see no column for it.
         sort_by: The order within each file, which keeps the ranges in its statistics narrow.
         cluster_by: A column whose equal values are kept together. That is cheaper than an order.
         track_loads: Keep each load in a partition of its own, named by ``load_id``. A load then
             becomes visible whole, and writing it again replaces it instead of doubling it.
+        versioned: An appended row supersedes the rows with its key and a smaller identity. Readers
+            see only the latest, so an update rewrites nothing; compaction drops the others.
     """
 
     name: str
@@ -41,9 +52,11 @@ class Table:
     bucket_by: str | None = None
     buckets: int | None = None
     partition_by: str | None = None
+    period_of: str | None = None
     sort_by: tuple[str, ...] = ()
     cluster_by: str | None = None
     track_loads: bool = False
+    versioned: bool = False
 
     @staticmethod
     def is_defined_in(described: dict) -> bool:
@@ -58,23 +71,27 @@ class Table:
             names = described.get("table_properties", {}).get(note)
             return tuple(names.split(",")) if names else ()
 
+        hidden = (LOAD_ID, PERIOD) if noted("period_of") else (LOAD_ID,)
+
         def first(names: Iterable[str]) -> str | None:
-            return next((name for name in names if name != LOAD_ID), None)
+            return next((name for name in names if name not in hidden), None)
 
         columns = {column["name"]: column["type"]["name"] for column in described["columns"]}
         folders = described.get("partition_columns", ())
         return cls(
             name=described["table_name"],
-            columns={name: data_type for name, data_type in columns.items() if name != LOAD_ID},
+            columns={name: data_type for name, data_type in columns.items() if name not in hidden},
             key=noted("primary_key"),
             required=noted("not_null"),
             identity=first(noted("identity")),
             bucket_by=first(described.get("bucket_columns", ())),
             buckets=described.get("num_buckets"),
             partition_by=first(folders),
+            period_of=first(noted("period_of")),
             sort_by=noted("sort_key"),
             cluster_by=first(noted("cluster_key")),
             track_loads=LOAD_ID in folders,
+            versioned=bool(noted("versioned")),
         )
 
     def tracked(self) -> "Table":
@@ -91,13 +108,15 @@ class Table:
 
     @property
     def stored_columns(self) -> Columns:
-        """The declared columns, and ``load_id`` if loads are tracked."""
-        return {**self.columns, LOAD_ID: "string"} if self.track_loads else self.columns
+        """The declared columns, and those that only name folders."""
+        period = {PERIOD: "int"} if self.period_of else {}
+        return {**self.columns, **period, **({LOAD_ID: "string"} if self.track_loads else {})}
 
     @property
     def partition_columns(self) -> list[str]:
         """The columns that name folders, outermost first."""
-        return [name for name in (self.partition_by, self.track_loads and LOAD_ID) if name]
+        names = (self.partition_by, self.period_of and PERIOD, self.track_loads and LOAD_ID)
+        return [name for name in names if name]
 
     def definition(self) -> str:
         """What follows the table's name in ``CREATE TABLE``."""
@@ -117,6 +136,8 @@ class Table:
             "identity": self.identity or "",
             "sort_key": ",".join(self.sort_by),
             "cluster_key": self.cluster_by or "",
+            "period_of": self.period_of or "",
+            "versioned": "yes" if self.versioned else "",
         }
         properties = (f"'{note}' = '{names}'" for note, names in notes.items())
         clauses.append(f"TBLPROPERTIES ({', '.join(properties)})")
@@ -138,15 +159,19 @@ class Table:
                 value = f"coalesce({value}, raise_error('{self.name}.{name} must not be null'))"
             return f"{value} AS `{name}`"
 
-        return rows.selectExpr(*(conformed(*column) for column in self.stored_columns.items()))
+        rows = rows.selectExpr(*(conformed(*column) for column in self.stored_columns.items()))
+        return rows.withColumn(PERIOD, period(F.col(self.period_of))) if self.period_of else rows
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Distribute and order rows so that writing them gives few, well-filled files.
 
-        A table without a layout, such as a staging table, is written without a shuffle.
+        A table without a layout, such as a staging table, is written without a shuffle, unless
+        the number of writing ``tasks`` is given.
         """
-        if self.bucket_by or self.sort_by:
-            rows = self._in_ranges(rows)
+        if self.bucket_by or self.sort_by or (tasks and self._order()):
+            rows = self._in_ranges(rows, tasks)
+        elif tasks:
+            rows = rows.repartition(tasks)
         elif self.cluster_by or self.partition_by:
             rows = self._in_clusters(rows)
         return self.in_file_order(rows)
@@ -161,7 +186,7 @@ class Table:
         in_folder = [*bucket, *self.sort_by, *([self.cluster_by] if self.cluster_by else [])]
         return [*self.partition_columns, *in_folder] if in_folder else []
 
-    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+    def _in_ranges(self, rows: DataFrame, tasks: int | None) -> DataFrame:
         """Give tasks equal ranges of (folder, bucket, sort key).
 
         A hot bucket or folder is therefore written by many tasks, each giving one file with its own
@@ -169,7 +194,8 @@ class Table:
         """
         # The source partition breaks ties, so that a range can end among equal rows.
         spread = rows.withColumn("_source", F.spark_partition_id())
-        return spread.repartitionByRange(*self._order(), "_source").drop("_source")
+        count = [tasks] if tasks else []
+        return spread.repartitionByRange(*count, *self._order(), "_source").drop("_source")
 
     def _in_clusters(self, rows: DataFrame) -> DataFrame:
         """Bring equal values together; adaptive execution splits the clusters that are too large.

@@ -27,16 +27,21 @@ STATEMENTS = {
     warehouse.songs_by_artist_layout: "discographies",
     warehouse.time_by_year_layout: "weekly_activity",
     warehouse.songplays_star_join: "star_join",
+    warehouse.staging_add_columns: "widened_events",
     plans.warehouse_reset: "declared_columns",
     plans.create_missing_tables: "tables_after_completion",
     plans.warehouse_full_refresh: "totals_after_refresh",
     plans.warehouse_append_run: "totals_around_append",
     plans.warehouse_resume_after_stop: "totals_around_restart",
     plans.warehouse_merging_run: "totals_after_merging",
+    plans.warehouse_separate_runs: "totals_by_run",
+    plans.warehouse_undo_load: "totals_around_undo",
+    plans.star_export_restore: "star_column_totals",
     plans.star_not_null_gate: "strict_insert_outcomes",
     plans.load_all_or_nothing: "strict_folder_loads",
     plans.load_logs_by_prefix: "files_loaded_by_prefix",
     quality.load_reject_report: "rejected_records",
+    quality.star_rebuild_diff: "rebuild_differences",
     quality.json_key_drift: "key_drift",
     quality.log_arrival_lag: "arrival_lag",
     quality.staging_column_profile: "column_profile",
@@ -64,6 +69,7 @@ STATEMENTS = {
     analytics.platform_share_monthly: "platform_shares",
     analytics.catalog_use_by_decade: "use_by_decade",
     analytics.artist_map_grid: "artist_map",
+    analytics.star_audience_report: "monthly_audience",
     analytics.active_users_rolling: "rolling_active_users",
     analytics.user_listening_profile: "listening_profiles",
     analytics.cohort_retention: "retention_by_cohort",

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from spinmart.quality.jobs import star_key_integrity
 from spinmart.sources.dataset import Dataset
 from spinmart.warehouse.inserts import Staged, admitted_rows
+from spinmart.warehouse.jobs import songplays_fact, songplays_star_join
 from spinmart.warehouse.model import (
     ARTISTS,
     DIMENSIONS,
@@ -75,3 +77,20 @@ def test_no_table_goes_through_one_task_or_through_python(spark, warehouse, stag
 
 def test_staging_is_written_without_a_shuffle(staged):
     assert "Exchange" not in physical_plan(EVENT_STG.arrange(staged.events))
+
+
+@pytest.mark.parametrize(
+    "job, scans", [(songplays_fact, 2), (songplays_star_join, 3), (star_key_integrity, 4)]
+)
+def test_the_fact_join_runs_once(spark, sample_dir, monkeypatch, job, scans):
+    events, rows_read = Dataset(spark, sample_dir).events(), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Dataset, "events", lambda _: events.mapInArrow(count_rows, events.schema))
+    with without_broadcasts(spark):
+        job(spark, sample_dir).write.format("noop").mode("append").save()
+    assert rows_read.value <= scans * events.count()

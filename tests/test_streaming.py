@@ -3,9 +3,12 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spinmart.frames import is_small
+from spinmart.plans import upkeep
 from spinmart.streaming import feedback, jobs, loads, spells
 from spinmart.streaming.runner import Target, watch_events
 from spinmart.warehouse.model import SONGPLAYS
+from spinmart.warehouse.store import Warehouse
 from tests.datasets import DAY, MINUTE, NEW_YEAR
 from tests.support import (
     assert_matches_sql,
@@ -14,6 +17,7 @@ from tests.support import (
     play,
     song,
     songs_frame,
+    stored_files,
 )
 from tests.test_jobs_against_sql import STATEMENTS
 
@@ -78,3 +82,28 @@ def test_a_reaction_waits_for_a_play_that_began_the_day_before(spark, warehouse,
         feedback.pair_feedback(watch_events(spark, inbox), target).awaitTermination()
     pairs = warehouse.read(feedback.PLAY_FEEDBACK).select("play_ts", "reaction_ts")
     assert_same_rows(pairs, [(start, start), (start, start + DAY - 1)])
+
+
+def test_exploded_plays_never_count_as_small_enough_to_broadcast(spark):
+    kept = events_frame(spark, [play(1)]).selectExpr("*", f"{DAY}L AS running_ms")
+    assert is_small(kept) and not is_small(feedback._plays(kept))
+
+
+def test_a_batch_stores_only_its_changed_users_even_in_a_later_process(spark, tmp_path):
+    inbox, openings = str(tmp_path / "inbox"), Warehouse.temporary_openings(spark)
+
+    def deliver(events):
+        events_frame(spark, events).write.mode("append").parquet(inbox)
+        target = Target(next(openings), str(tmp_path / "progress"))
+        loads.track_users(watch_events(spark, inbox), target).awaitTermination()
+        return target.warehouse
+
+    before = stored_files(deliver([play(1, userid) for userid in range(20)]), loads.USER_STATUS)
+    warehouse = deliver([play(2, 7, level="paid")])
+    after = stored_files(warehouse, loads.USER_STATUS)
+    assert set(before) < set(after) and len(after) == len(before) + 1
+
+    upkeep.compact(warehouse)
+    expected = [(userid, *(("paid", 2) if userid == 7 else ("free", 1))) for userid in range(20)]
+    for rows in (warehouse.read(loads.USER_STATUS), warehouse.read_loads(loads.USER_STATUS)):
+        assert_same_rows(rows.select("userid", "level", "plays"), expected)
