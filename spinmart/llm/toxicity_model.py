@@ -15,7 +15,7 @@ from spinmart.llm.arrays import offsets_of, ranges, scramble, unflatten
 from spinmart.llm.sentences import Sentences, split_sentences
 from spinmart.llm.string_kernel import Landmarks, edged_characters, fit_svm
 
-_ROUNDS = 3
+_REFITS = 3
 _SENTENCES_PER_KIND = 3000
 _VARIANTS_PER_PLACE = 2
 # A word is suspect at first if a part of this length is so much likelier in toxic texts.
@@ -64,7 +64,7 @@ def fit_sample(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float)
     clean = np.flatnonzero(~sample.in_toxic_text & sample.is_first)
     negatives = random.permutation(clean)[:_SENTENCES_PER_KIND]
     flagged = sample.in_toxic_text & (margins >= _TELLING_RATIO)
-    for _ in range(_ROUNDS):
+    for _ in range(_REFITS):
         positives = np.flatnonzero(sample.witnesses(margins) | flagged)
         positives = random.permutation(np.unique(sample.firsts[positives]))[:_SENTENCES_PER_KIND]
         hardest = clean[np.argsort(-margins[clean], kind="stable")[: _SENTENCES_PER_KIND // 3]]
@@ -121,8 +121,8 @@ class _Sample:
         clues = np.unique(clues[inside], return_inverse=True)[1] + len(whole_words)
         clues = np.concatenate([whole_words, clues])
 
-        expected = np.bincount(clues, clean_uses[owners]) * toxic_uses.sum() / clean_uses.sum()
-        ratios = np.bincount(clues, toxic_uses[owners]) / (expected + 2)
+        counts = (np.bincount(clues, uses[owners]) for uses in (toxic_uses, clean_uses))
+        ratios = _telling_ratios(*counts, odds=toxic_uses.sum() / clean_uses.sum())
         suspicions = np.zeros(len(whole_words))
         np.maximum.at(suspicions, owners, ratios[clues])
         return suspicions
@@ -155,6 +155,16 @@ class _Sample:
         return np.split(words, offsets_of(self.sizes[chosen])[1:-1])
 
 
+def _telling_ratios(toxic: np.ndarray, clean: np.ndarray, odds: float) -> np.ndarray:
+    """Toxic uses over those expected, damped where one of so many counts could be so by chance."""
+    uses, share = toxic + clean, odds / (1 + odds)
+    surprise = sum(
+        count * np.log(np.maximum(count, 1) / (uses * chance))
+        for count, chance in ((toxic, share), (clean, 1 - share))
+    )
+    return toxic / (clean * odds + 2) * np.minimum(surprise / np.log(len(uses) + 1), 1) ** 2
+
+
 def _sentence_sums(values: np.ndarray, sentences: Sentences) -> np.ndarray:
     return np.add.reduceat(values, sentences.starts[:-1])
 
