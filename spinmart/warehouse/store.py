@@ -310,7 +310,7 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
     def _folder(self) -> str:
-        return self.spark.catalog.getDatabase(self.database).locationUri
+        return unquote(self.spark.catalog.getDatabase(self.database).locationUri)
 
     def _has(self, name: str) -> bool:
         """Look a table up, first finishing a rewrite that stopped midway."""

@@ -114,8 +114,8 @@ def test_an_undone_load_leaves_no_trace(spark, monkeypatch, in_later_process):
     assert inventory.row_counts(warehouse) == after_second
 
 
-def test_a_later_process_retires_folders_and_deletes_none_of_their_files(spark):
-    openings = Warehouse.temporary_openings(spark)
+def test_a_later_process_retires_folders_and_deletes_none_of_their_files(spark, tmp_path):
+    openings = (Warehouse(spark, f"retiring_{n}", f"{tmp_path}/a b%20") for n in range(3))
     first = next(openings)
     first.append(USERS, frame(spark, USERS.columns, [{"userid": 1}]))
     (stored,) = stored_files(first, USERS)
