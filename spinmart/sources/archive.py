@@ -1,14 +1,21 @@
 """Archives: raw files kept as rows of a table, which is cheaper than millions of small objects.
 
 A line archive has ``file_path``, ``line_no`` and ``body``; a document archive has one ``body`` per
-``file_path``. Restoring one writes its files out again with Spark's text writer, so that a backlog
-can go through the same loaders as fresh files.
+``file_path``. Restoring one writes its files out again, so that a backlog can go through the same
+loaders as fresh files. Executors write the files, and a repeated task doubles none.
 """
 
 import re
+import sys
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote_plus
+from functools import cache, partial
+from urllib.parse import quote, quote_plus
 
+import pyarrow as pa
+import pyarrow.fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,62 +23,90 @@ from spinmart.parallel import spread
 
 LINES_PER_PART = 20_000
 
-# A step ends with a slash, or where its escaped name might grow beyond 255 bytes.
-_STEP = "[^/]{0,19}/|[^/]{1,20}"
-_NO_STEP = "~"
+# After percent-encoding, these make a name that Spark's writers leave as it is.
+_RESPELLINGS = {"*": "%2A", "~": "%7E", "%2F": ",", "%": "@"}
+# A step of an escaped path ends with what was a slash, or before it is too long for a file name.
+_STEP = "[^,]{0,199},|[^,]{1,200}"
+_END = "~"
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# The file writer travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
 class Landing:
     """A folder with restored files; ``folder`` is its full address, scheme included.
 
-    An archived path becomes a chain of folders, one per step, that ends in the file's parts:
-    ``logs/a.json`` lies in ``d0=logs@2F/d1=a.json``. Steps are escaped, so that none can leave the
-    folder or look hidden.
+    An archived path becomes a chain of numbered steps: ``logs/a.json`` is ``d0=logs,/d1=a.json``.
+    Steps are escaped, so that none can leave the folder or look hidden.
     """
 
     folder: str
 
     def prefix(self, archived_prefix: str = "") -> str:
         """The prefix that covers the files whose archived path begins with ``archived_prefix``."""
-        steps = (quote_plus(step) for step in re.findall(_STEP, archived_prefix))
-        escaped = (step.replace("~", "%7E").replace("%", "@") for step in steps)
-        return f"{self.folder}/" + "/".join(f"d{n}={step}" for n, step in enumerate(escaped))
+        escaped = quote_plus(archived_prefix)
+        for plain, respelt in _RESPELLINGS.items():
+            escaped = escaped.replace(plain, respelt)
+        steps = (f"d{depth}={step}" for depth, step in enumerate(re.findall(_STEP, escaped)))
+        return f"{self.folder}/{'/'.join(steps)}"
 
     def archived_path(self, file_path: Column) -> Column:
         """The archived path of a restored file."""
         root = re.sub(_SCHEME_AND_HOST, "", self.folder)
         chain = F.substr(F.regexp_replace(file_path, _SCHEME_AND_HOST, ""), F.lit(len(root) + 1))
-        escaped = F.regexp_replace(chain, rf"/d\d+={_NO_STEP}?|/[^/]*\z", "")
-        return F.url_decode(F.translate(escaped, "@", "%"))
+        escaped = F.regexp_replace(chain, rf"/d\d+=|/?{_END}|/part-.*", "")
+        return F.url_decode(F.translate(escaped, "@,", "%/"))
 
     def restore_lines(self, archive: DataFrame, lines_per_part: int = LINES_PER_PART) -> None:
-        """Write out a line archive, so that each line reads as good or as bad as it was.
+        """Write out a line archive, each file as a folder of parts, with Spark's text writer.
 
-        A line break inside a body becomes a tab, which JSON treats the same way in every place. A
-        body that begins with a byte-order mark follows a blank line, since a file's first one is
-        dropped on reading.
+        Each line reads as good or as bad as it was. A line break inside a body becomes a tab, which
+        JSON treats the same way in every place. A body that begins with a byte-order mark follows a
+        blank line, since a reader drops the mark that begins a file.
         """
         line = F.expr(r"replace(replace(body, '\r', '\t'), '\n', '\t')")
         guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line))
-        self._write(archive, guarded.otherwise(line), lines_per_part)
+        (depth,) = archive.select("file_path").distinct().agg(F.max(F.size(_steps()))).first()
+        chain = {f"d{n}": F.coalesce(F.get("steps", n), F.lit(_END)) for n in range(depth or 1)}
+        lines = archive.select(_steps().alias("steps"), guarded.otherwise(line))
+        writer = lines.withColumns(chain).drop("steps").write.mode("append").partitionBy(*chain)
+        writer.option("maxRecordsPerFile", lines_per_part).text(self.folder)
 
     def restore_documents(self, archive: DataFrame) -> None:
-        """Write out a document archive."""
-        self._write(spread(archive), F.col("body"), 1)
-
-    def _write(self, archive: DataFrame, text: Column, rows_per_part: int) -> None:
-        steps = F.regexp_extract_all("file_path", F.lit(_STEP), 0)
-        (depth,) = archive.select("file_path").distinct().agg(F.max(F.size(steps))).first()
-        chain = {f"d{n}": _folder_name(F.get("steps", n)) for n in range(depth or 1)}
-        rows = archive.select(steps.alias("steps"), text).withColumns(chain).drop("steps")
-        writer = rows.write.mode("append").option("maxRecordsPerFile", rows_per_part)
-        writer.partitionBy(*chain).text(self.folder)
-
-
-def _folder_name(step: Column) -> Column:
-    """Percent-encode a step with ``@`` for ``%``, which Spark would escape once more."""
-    encoded = F.replace(F.url_encode(step), F.lit("*"), F.lit("%2A"))
-    return F.coalesce(F.translate(encoded, "%", "@"), F.lit(_NO_STEP))
+        """Write out a document archive.
+
+        Spark's writers would give each document a folder and commit them one by one, which takes
+        many times as long as loading them. So the tasks write these files directly.
+        """
+        numbered = F.transform(_steps(), lambda step, n: F.format_string("d%d=%s", n, step))
+        files = spread(archive).select(F.array_join(numbered, "/"), F.col("body").cast("binary"))
+        files = files.toDF("path", "content")
+        written = files.mapInArrow(partial(_write_files, self.folder), "files bigint")
+        written.write.format("noop").mode("append").save()
+
+
+def _steps() -> Column:
+    escaped = F.url_encode("file_path")
+    for plain, respelt in _RESPELLINGS.items():
+        escaped = F.replace(escaped, F.lit(plain), F.lit(respelt))
+    return F.regexp_extract_all(escaped, F.lit(_STEP), 0)
+
+
+def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write (relative path, content) rows; a file appears only whole."""
+    address = quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
+    system, root = pyarrow.fs.FileSystem.from_uri(address)
+    create_folder = cache(system.create_dir)
+    for batch in batches:
+        for path, content in zip(*batch.to_pydict().values()):
+            target = f"{root}/{path}{_END}"
+            parent = target.rpartition("/")[0]
+            draft = f"{parent}/.{uuid.uuid4().hex}"
+            create_folder(parent)
+            with system.open_output_stream(draft) as stream:
+                stream.write(content)
+            system.move(draft, target)
+        yield pa.record_batch({"files": [len(batch)]})
