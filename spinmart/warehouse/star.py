@@ -48,7 +48,7 @@ def match_plays(events: DataFrame, entries: DataFrame) -> DataFrame:
     Further columns of ``entries`` are passed on.
     """
     plays = events.where(is_play() & present(*TRACK))
-    pairs = balanced_join(plays, entries, TRACK, spread_by=["userid", "ts"])
+    pairs = balanced_join(plays, entries, TRACK, spread_by=["userid", "ts"], split_lookup=True)
     further = [name for name in entries.columns if name not in (*TRACK, *FACT_COLUMNS)]
     return pairs.withColumn("starttime", start_time("ts")).select(*FACT_COLUMNS, *further)
 

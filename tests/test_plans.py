@@ -70,8 +70,9 @@ def test_a_dimension_takes_one_shuffle_of_rows_already_made_distinct(staged, tab
 @each(STAR_TABLES)
 def test_no_table_goes_through_one_task_or_through_python(spark, warehouse, staged, table):
     warehouse.create(table)
+    stored = warehouse.as_stored(table)
     with without_broadcasts(spark):
-        plan = physical_plan(warehouse.as_stored(table).arrange(admitted_rows(table, staged)))
+        plan = physical_plan(stored.arrange(stored.conform(admitted_rows(table, staged))))
     assert not re.search("SinglePartition|Python|Cartesian|NestedLoop", plan)
 
 
