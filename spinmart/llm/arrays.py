@@ -48,7 +48,7 @@ class WordMemo:
     It starts afresh when it holds more than ``capacity`` words, which changes no result.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 500_000):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 250_000):
         self._compute = compute
         self._capacity = capacity
         self._words: list[pa.Array] = []

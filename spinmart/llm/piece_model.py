@@ -120,7 +120,7 @@ class PieceModel:
 
     @cached_property
     def _may_follow(self):
-        return lru_cache(maxsize=1 << 18)(self._merges_into)
+        return lru_cache(maxsize=1 << 16)(self._merges_into)
 
     def _merges_into(self, left: str, right: str) -> bool:
         """Whether merging the characters of both, best and then leftmost first, gives just them."""

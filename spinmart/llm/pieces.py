@@ -73,7 +73,7 @@ class _Encoder:
     def __init__(self, model: Broadcast, joinable: np.ndarray):
         self._model = model
         self._joinable = joinable.ravel()
-        self._ids_of = WordMemo(self._split_words)
+        self._ids_of = WordMemo(partial(_split_words, model))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         spaced = pc.replace_substring(texts, WORD_MARK, " ")
@@ -90,11 +90,12 @@ class _Encoder:
         id_starts = ids.offsets.take(np.searchsorted(word_starts, text_starts))
         return pa.ListArray.from_arrays(id_starts, ids.values, mask=texts.is_null())
 
-    def _split_words(self, words: pa.Array) -> pa.Array:
-        order = pc.sort_indices(words)
-        walked = words.take(order).cast(pa.large_string()).to_pylist()
-        ids = pa.array(self._model.value.split_sorted(walked), pa.list_(pa.int32()))
-        return ids.take(pc.sort_indices(order))
+
+def _split_words(model: Broadcast, words: pa.Array) -> pa.Array:
+    order = pc.sort_indices(words)
+    walked = words.take(order).cast(pa.large_string()).to_pylist()
+    ids = pa.array(model.value.split_sorted(walked), pa.list_(pa.int32()))
+    return ids.take(pc.sort_indices(order))
 
 
 class _Decoder:

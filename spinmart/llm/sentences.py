@@ -7,12 +7,14 @@ import numpy as np
 import pyarrow as pa
 
 from spinmart.llm.arrays import offsets_of, unflatten
+from spinmart.llm.tasks import runs_of_size
 
 LONGEST_SENTENCE = 24
 LONGEST_WORD = 32
 
 _OTHER, _LETTER, _SPACE, _LINE_END, _STOP = range(5)
 _LAST_LISTED = 0xFFFF
+_CHARACTERS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,16 @@ def split_sentences(texts: pa.Array) -> Sentences:
     ones, so nothing is left out. A text without letters has no sentence.
     """
     lines = [(text or "").lower() + "\n" for text in texts.to_pylist()]
+    runs = runs_of_size(np.array([len(line) for line in lines], np.int64), _CHARACTERS_AT_ONCE)
+    parts = [_split_lines(lines[run]) for run in runs]
+    return Sentences(
+        pa.concat_arrays([part.words for part in parts]),
+        offsets_of(np.concatenate([np.diff(part.starts) for part in parts])),
+        np.concatenate([part.texts + run.start for part, run in zip(parts, runs)]),
+    )
+
+
+def _split_lines(lines: list[str]) -> Sentences:
     points = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
     kinds = _kinds()[np.minimum(points, _LAST_LISTED)]
     ends_sentence = kinds == _LINE_END

@@ -1,5 +1,6 @@
 """Running vectorised Python on the executors, in chunks of bounded size."""
 
+import gc
 import io
 import uuid
 import zipfile
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from spinmart import filesystem, scratch
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _LIBRARY = Path(__file__).parents[1]
 _supplied_applications: set[str] = set()
@@ -46,9 +47,13 @@ def column_function(
     """
     ship_library(spark)
 
-    def in_chunks(*columns: pa.Array) -> pa.Array:
-        bounds = runs_of_size(_value_bytes(columns[0]), CHUNK_BYTES)
-        return pa.concat_arrays([compute(*(column[run] for column in columns)) for run in bounds])
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for run in runs_of_size(_value_bytes(columns[0]), CHUNK_BYTES):
+                yield compute(*(column[run] for column in columns))
+                pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return F.arrow_udf(in_chunks, result_type)
 
@@ -70,6 +75,7 @@ def map_rows(
                 pending, size = [], 0
         if pending:
             yield pa.record_batch(list(zip(*pending)), schema=schema)
+        _release_memory()
 
     return rows.mapInArrow(run, columns)
 
@@ -81,6 +87,13 @@ def runs_of_size(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, since a worker outlives its task and would keep it while idle."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _value_bytes(values: pa.Array) -> np.ndarray:
     if pa.types.is_primitive(values.type):
         return np.full(len(values), 8)

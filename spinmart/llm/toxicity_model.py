@@ -5,8 +5,9 @@ landmarks are sentences of one word. So a sentence's margin is the bias plus one
 which is worked out once for each different word.
 """
 
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from spinmart.llm.string_kernel import Landmarks, edged_characters, fit_svm
 _REFITS = 3
 _SENTENCES_PER_KIND = 3000
 _VARIANTS_PER_PLACE = 2
+_WORDS_AT_ONCE, _SENTENCES_AT_ONCE = 10_000, 500
 # A word is suspect at first if a part of this length is so much likelier in toxic texts.
 _CLUE_LENGTH, _TELLING_RATIO = 5, 4
 # A sentence counts against its text by the root of how far its margin is above this.
@@ -96,8 +98,9 @@ class _Sample:
     """The sentences of the labelled texts, with each word as its number in ``vocabulary``."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        self.sentences = split_sentences(texts)
-        coded = self.sentences.words.dictionary_encode()
+        sentences = split_sentences(texts)
+        coded = sentences.words.dictionary_encode()
+        self.sentences = replace(sentences, words=coded)
         self.vocabulary, self.words = coded.dictionary, coded.indices.to_numpy()
         self.sizes = np.diff(self.sentences.starts)
         self.in_toxic_text = toxic[self.sentences.texts]
@@ -110,20 +113,13 @@ class _Sample:
     def suspicions(self) -> np.ndarray:
         """For each word, how much likelier toxic texts are to use its most telling part."""
         toxic_uses, clean_uses = map(self._uses, (self.in_toxic_text, ~self.in_toxic_text))
-        characters, owners = edged_characters(self.vocabulary)
-        count = max(len(owners) - _CLUE_LENGTH + 1, 0)
-        clues = np.zeros(count, np.uint64)
-        for place in range(_CLUE_LENGTH):
-            clues = scramble(clues ^ characters[place : place + count])
-        inside = owners[:count] == owners[_CLUE_LENGTH - 1 :]
-        whole_words = np.arange(len(self.vocabulary))
-        owners = np.concatenate([whole_words, owners[:count][inside]])
-        clues = np.unique(clues[inside], return_inverse=True)[1] + len(whole_words)
-        clues = np.concatenate([whole_words, clues])
-
+        blocks = range(0, len(self.vocabulary), _WORDS_AT_ONCE)
+        parts = (_clues(self.vocabulary[first : first + _WORDS_AT_ONCE], first) for first in blocks)
+        hashes, owners = map(np.concatenate, zip(*parts))
+        clues = pa.array(hashes).dictionary_encode().indices.to_numpy()
         counts = (np.bincount(clues, uses[owners]) for uses in (toxic_uses, clean_uses))
         ratios = _telling_ratios(*counts, odds=toxic_uses.sum() / clean_uses.sum())
-        suspicions = np.zeros(len(whole_words))
+        suspicions = np.zeros(len(self.vocabulary))
         np.maximum.at(suspicions, owners, ratios[clues])
         return suspicions
 
@@ -139,10 +135,11 @@ class _Sample:
 
     def kernel(self, basis: Landmarks, chosen: np.ndarray) -> np.ndarray:
         """The kernel between each chosen sentence and each landmark."""
-        used, places = np.unique(np.concatenate(self._words_of(chosen)), return_inverse=True)
-        by_word = basis.kernel(self.vocabulary.take(used))
-        sentences = np.split(places, offsets_of(self.sizes[chosen])[1:-1])
-        return np.array([by_word[words].sum(axis=0) for words in sentences])
+        rows = []
+        for some in np.array_split(chosen, math.ceil(len(chosen) / _SENTENCES_AT_ONCE)):
+            by_word = basis.kernel(self.vocabulary.take(np.concatenate(self._words_of(some))))
+            rows.append(np.add.reduceat(by_word, offsets_of(self.sizes[some])[:-1]))
+        return np.vstack(rows)
 
     def _uses(self, chosen: np.ndarray) -> np.ndarray:
         """Count a word once per different neighbour, so that near copies do not inflate it."""
@@ -155,6 +152,18 @@ class _Sample:
         return np.split(words, offsets_of(self.sizes[chosen])[1:-1])
 
 
+def _clues(words: pa.Array, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each whole word and each part of one, and that word's number from ``first`` on."""
+    characters, owners = edged_characters(words)
+    count = max(len(owners) - _CLUE_LENGTH + 1, 0)
+    hashes = np.zeros(count, np.uint64)
+    for place in range(_CLUE_LENGTH):
+        hashes = scramble(hashes ^ characters[place : place + count])
+    inside = owners[:count] == owners[_CLUE_LENGTH - 1 :]
+    numbers = np.concatenate([np.arange(len(words)), owners[:count][inside]]) + first
+    return np.append(numbers[: len(words)], hashes[inside].view(np.int64)), numbers.astype(np.int32)
+
+
 def _telling_ratios(toxic: np.ndarray, clean: np.ndarray, odds: float) -> np.ndarray:
     """Toxic uses over those expected, damped where one of so many counts could be so by chance."""
     uses, share = toxic + clean, odds / (1 + odds)
