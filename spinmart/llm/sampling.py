@@ -1,16 +1,10 @@
 """Bounded, repeatable samples of labelled text, to fit models on."""
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinmart import scratch
 from spinmart.operators.joins import balanced_join
-from spinmart.operators.ranking import top_per_group
-
-# Spark cuts groups down before the shuffle only for limits up to this.
-_LARGEST_PARTIAL_LIMIT = 1000
 
 
 def sample_per_label(
@@ -25,15 +19,15 @@ def sample_per_label(
     """
     hashed = texts.withColumns({"draw": F.xxhash64("text"), "chars": F.length("text")})
     labelled = hashed if labels is None else hashed.drop("text").join(labels, "doc_id")
-    strata = math.ceil(max_texts / _LARGEST_PARTIAL_LIMIT)
-    candidates = (
-        labelled.where(F.col("label").isNotNull() & F.col("chars").between(1, max_chars))
-        .select("label", "draw", "chars", F.pmod("draw", strata).alias("stratum"))
-        .distinct()
-    )
-    first = top_per_group(candidates, ["label", "stratum"], ["draw"], max_texts // strata)
-    spent = F.sum("chars").over(Window.partitionBy("label").orderBy("draw"))
-    chosen = first.withColumn("spent", spent).where(F.col("spent") <= max_chars)
+    usable = labelled.where(F.col("label").isNotNull() & F.col("chars").between(1, max_chars))
+    candidates = scratch.materialize(usable.select("label", "draw", "chars").distinct(), "draws")
+    sizes = scratch.materialize(candidates.groupBy("label").count(), "labels")
+    # Hashes are uniform, so only those that promise an early place need to meet in one task.
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    early = balanced_join(candidates, sizes, ["label"]).where(expected_place < 2 * max_texts + 50)
+    in_order = Window.partitionBy("label").orderBy("draw")
+    fits = (F.count("*").over(in_order) <= max_texts) & (F.sum("chars").over(in_order) <= max_chars)
+    chosen = early.withColumn("fits", fits).where("fits")
     chosen = scratch.materialize(chosen.select("label", "draw"), "sample")
     drawn = balanced_join(hashed.select("draw", "text"), chosen, ["draw"], spread_by=["draw"])
     return drawn.select("label", "text").distinct()
