@@ -50,7 +50,8 @@ def group_fingerprints(
     Rows without an id or a fingerprint are left out. ``code`` and ``strip_size`` change only the
     work; by default the code is chosen by the number of different fingerprints.
     """
-    rows = scratch.materialize(fingerprinted.select("doc_id", "fingerprint").dropna(), "simhash")
+    # Filtering on fingerprints before they are stored would have Spark compute them twice.
+    rows = scratch.materialize(fingerprinted.select("doc_id", "fingerprint"), "simhash").dropna()
     classes = rows.groupBy("fingerprint").agg(F.min("doc_id").cast("bigint").alias("id"))
     classes = scratch.materialize(classes, "classes")
     finder = AnchorFinder(code or cheapest_code(classes.count(), max_distance), max_distance)
