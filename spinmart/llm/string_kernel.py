@@ -20,8 +20,8 @@ MAX_SKIPPED = 3
 # The normalised kernel is raised to this power, so that faint likenesses do not add up.
 DEGREE = 3
 
-_WORDS_AT_ONCE = 1024
-_GAP_BITS, _HASH_BITS, _FILTER_BITS = 3, 48, 20
+_WORDS_AT_ONCE = 512
+_GAP_BITS, _HASH_BITS, _PREFIX_BITS = 3, 48, 17
 
 
 def edged_characters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,10 +65,11 @@ class Landmarks:
         columns, hashes, weights = _features(words)
         order = np.argsort(hashes)
         self._columns, self._weights = columns[order], weights[order]
-        self._hashes, counts = np.unique(hashes, return_counts=True)
-        self._starts = offsets_of(counts)
-        self._may_occur = np.zeros(1 << _FILTER_BITS, bool)
-        self._may_occur[self._hashes >> (_HASH_BITS - _FILTER_BITS)] = True
+        known, self._counts = np.unique(hashes, return_counts=True)
+        self._hashes = np.append(known, 1 << _HASH_BITS)
+        self._starts = offsets_of(self._counts)
+        prefixes = np.arange(1 << _PREFIX_BITS) << (_HASH_BITS - _PREFIX_BITS)
+        self._first_slots = np.searchsorted(known, prefixes).astype(np.int32)
 
     def kernel(self, words: pa.Array) -> np.ndarray:
         """The kernel between each word (a row) and each landmark."""
@@ -89,15 +90,24 @@ class Landmarks:
         for start in range(0, len(words), _WORDS_AT_ONCE):
             block = words[start : start + _WORDS_AT_ONCE]
             rows, hashes, weights = _features(block)
-            likely = np.flatnonzero(self._may_occur[hashes >> (_HASH_BITS - _FILTER_BITS)])
-            slots = np.searchsorted(self._hashes[:-1], hashes[likely])
-            counts = np.diff(self._starts)[slots] * (self._hashes[slots] == hashes[likely])
+            shared, slots = self._find(hashes)
+            counts = self._counts[slots]
             entries = ranges(self._starts[slots], counts)
-            cells = np.repeat(rows[likely] * width, counts) + self._columns[entries]
-            products = np.repeat(weights[likely], counts) * self._weights[entries]
+            cells = np.repeat(rows[shared] * width, counts) + self._columns[entries]
+            products = np.repeat(weights[shared], counts) * self._weights[entries]
             cosines = np.bincount(cells, products, len(block) * width).astype(np.float32)
             yield math.prod([cosines] * (DEGREE - 1), start=cosines).reshape(len(block), width)
 
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the subsequences that some landmark has, and their slots in the index."""
+        slots = self._first_slots[hashes >> (_HASH_BITS - _PREFIX_BITS)].astype(np.intp)
+        behind = np.flatnonzero(self._hashes[slots] < hashes)
+        while len(behind):
+            slots[behind] += 1
+            behind = behind[self._hashes[slots[behind]] < hashes[behind]]
+        shared = np.flatnonzero(self._hashes[slots] == hashes)
+        return shared, slots[shared]
+
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """The weights and bias of a linear machine with squared hinge loss, by Newton's method."""

@@ -14,10 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.llm.arrays import WordMemo
 from spinmart.llm.sampling import sample_per_label
 from spinmart.llm.tasks import column_function, map_rows
-from spinmart.llm.toxicity_model import ToxicityModel, fit_sample
+from spinmart.llm.toxicity_model import Scorer, ToxicityModel, fit_sample
 
 THRESHOLD = 0.7
 
@@ -64,11 +63,11 @@ def drop_toxic(
 
 
 def _probability(rows: DataFrame, model: ToxicityModel, text: str) -> Column:
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-    word_margins = WordMemo(lambda words: shared.value.word_margins(words))
+    # A worker keeps a broadcast value between tasks, and with it the words that it has scored.
+    scorer = rows.sparkSession.sparkContext.broadcast(Scorer(model))
 
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(texts, word_margins))
+        return pa.array(scorer.value(texts))
 
     return column_function(rows.sparkSession, compute, "double")(rows[text])
 

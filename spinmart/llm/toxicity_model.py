@@ -8,12 +8,13 @@ which is worked out once for each different word.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from spinmart.llm.arrays import offsets_of, ranges, scramble, unflatten
-from spinmart.llm.sentences import Sentences, split_sentences
+from spinmart.llm.arrays import flatten, offsets_of, ranges, scramble, unflatten
+from spinmart.llm.sentences import LONGEST_WORD, Sentences, split_sentences
 from spinmart.llm.string_kernel import Landmarks, edged_characters, fit_svm
 
 _REFITS = 3
@@ -35,18 +36,53 @@ class ToxicityModel:
     bias: float
     curve: np.ndarray
 
-    def word_margins(self, words: pa.Array) -> pa.Array:
+    def word_margins(self, words: pa.Array) -> np.ndarray:
         """What each word adds to the margin of its sentence."""
-        return pa.array(self.landmarks.project(words, self.coefficients))
+        return self.landmarks.project(words, self.coefficients)
 
-    def score(self, texts: pa.Array, word_margins: Callable[[pa.Array], pa.Array]) -> np.ndarray:
+    def score(self, texts: pa.Array, word_margins: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
         """The probability that each text is toxic; ``word_margins`` may remember its results."""
         sentences = split_sentences(texts)
-        margins = _sentence_sums(word_margins(sentences.words).to_numpy(), sentences) + self.bias
+        margins = _sentence_sums(word_margins(sentences.words), sentences) + self.bias
         has_words = np.bincount(sentences.texts, minlength=len(texts)) > 0
         return _logistic((_signals(margins, sentences, len(texts)) * self.curve).sum(1)) * has_words
 
 
+class Scorer:
+    """Scores texts with a model, and remembers words' margins in a table of fixed size.
+
+    A word is known by its 64-bit hash. It takes over its slot from any other word, which is then
+    worked out again when it is next met, so ``slots`` changes only the work.
+    """
+
+    def __init__(self, model: ToxicityModel, slots: int = 1 << 21):
+        self._model = model
+        self._slots = slots
+
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        return self._model.score(texts, self._word_margins)
+
+    @cached_property
+    def _table(self) -> tuple[np.ndarray, np.ndarray]:
+        """Made on first use, so that it is no part of a broadcast."""
+        return np.zeros(self._slots, np.uint64), np.zeros(self._slots, np.float32)
+
+    def _word_margins(self, words: pa.Array) -> np.ndarray:
+        known_hashes, known_margins = self._table
+        hashes = _word_hashes(words)
+        slots = (hashes % self._slots).astype(np.intp)
+        margins = known_margins[slots].astype(np.float64)
+        missed = np.flatnonzero(known_hashes[slots] != hashes)
+        _, firsts, kinds = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        new = missed[firsts]
+        margins[missed] = self._model.word_margins(words.take(new))[kinds]
+
+        known_hashes[slots[new]] = hashes[new]
+        placed = new[known_hashes[slots[new]] == hashes[new]]
+        known_margins[slots[placed]] = margins[placed]
+        return margins
+
+
 def fit_sample(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
     """Fit a model to texts, each a sentence or a whole document, and their labels.
 
@@ -152,6 +188,14 @@ class _Sample:
         return np.split(words, offsets_of(self.sizes[chosen])[1:-1])
 
 
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A multilinear hash of each word: every place has a factor of its own."""
+    points, offsets = flatten(words, np.uint32)
+    factors = scramble(np.arange(1, LONGEST_WORD + 1)) | np.uint64(1)
+    places = np.arange(len(points)) - np.repeat(offsets[:-1], np.diff(offsets))
+    return scramble(np.add.reduceat(factors[places] * points, offsets[:-1]))
+
+
 def _clues(words: pa.Array, first: int) -> tuple[np.ndarray, np.ndarray]:
     """A code for each whole word and each part of one, and that word's number from ``first`` on."""
     characters, owners = edged_characters(words)

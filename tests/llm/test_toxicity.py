@@ -14,6 +14,7 @@ from spinmart.frames import literal_rows
 from spinmart.llm import jobs, toxicity
 from spinmart.llm.sentences import split_sentences
 from spinmart.llm.string_kernel import DECAY, DEGREE, MAX_SKIPPED, Landmarks, fit_svm
+from spinmart.llm.toxicity_model import Scorer
 from tests.llm.support import ODD_TEXTS, in_id_order, prose, texts_frame
 from tests.support import read_rows
 
@@ -82,6 +83,15 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
     assert in_id_order(scored, "predicted") == [1] * len(texts) + [0, 0]
 
 
+@pytest.mark.parametrize("slots", [1, 7, 1 << 16])
+def test_remembering_words_changes_no_score(model, slots):
+    scorer = Scorer(model, slots)
+    mixed = [f"{prose(n, 30)} {INSULTS[n % 3]} witdim {'é' * n}" for n in range(70)]
+    for chunk in (mixed[:40], ODD_TEXTS, [None], mixed, mixed):
+        texts = pa.array(chunk, pa.string())
+        assert scorer(texts).tolist() == model.score(texts, model.word_margins).tolist()
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     long = prose("long", 400_000)
     rows = texts_frame(spark, [long, long + ". Dimwit. Buffoon. Blockhead." * 5])
