@@ -52,9 +52,12 @@ def expand_replies(
     that holds the whole conversation. Turns after the last reply are in no example, unless
     ``keep_unanswered`` adds one for them, with an empty mask.
 
+    The examples of a long conversation are shared between tasks, and marked by ``is_shared``. Those
+    of any other stay together, so grouping them by ``conv_id`` needs no further shuffle.
+
     Turns are ordered by ``turn``, null last, then by role and text; repeated rows are repeated
     turns. A null role or text counts as empty, null ids form one conversation, and other columns
-    are ignored. No text is cut. The examples of a long conversation are shared between tasks.
+    are ignored. No text is cut.
     """
     conversations = _transcripts(turns, keep_unanswered)
     is_long = F.size("cuts") > examples_per_task
@@ -63,9 +66,12 @@ def expand_replies(
         conversations.where(is_long)
         .withColumn("first", F.explode(firsts))
         .withColumn("cuts", F.slice("cuts", "first", examples_per_task))
+        .withColumn("transcript", F.substring("transcript", 1, F.array_max("cuts.end")))
         .repartition(stage_width(turns.sparkSession), "conv_id", "first")
+        .withColumn("is_shared", F.lit(True))
     )
-    shares = conversations.where(~is_long).withColumn("first", F.lit(1)).unionByName(shares)
+    in_one_share = {"first": F.lit(1), "is_shared": F.lit(False)}
+    shares = conversations.where(~is_long).withColumns(in_one_share).unionByName(shares)
     return shares.select("*", F.posexplode("cuts").alias("place", "cut")).select(
         "conv_id",
         (F.col("first") + F.col("place")).alias("example"),
@@ -73,6 +79,7 @@ def expand_replies(
         "cut.loss_start",
         "cut.loss_end",
         "cut.is_whole",
+        "is_shared",
     )
 
 

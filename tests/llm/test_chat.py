@@ -29,8 +29,8 @@ def test_each_reply_is_an_example_with_all_before_it(spark):
     first = "<s>[SYS]S[/SYS][INST]🎵[/INST][REPLY]A1</s>"
     second = f"{first}[ROLE]tool[TEXT]T[/TEXT][REPLY]A2</s>"
     assert sorted(examples.collect()) == [
-        (1, 1, first, first.index("A1"), first.index("A1") + 2, False),
-        (1, 2, second, second.index("A2"), second.index("A2") + 2, False),
+        (1, 1, first, first.index("A1"), first.index("A1") + 2, False, False),
+        (1, 2, second, second.index("A2"), second.index("A2") + 2, False, False),
     ]
     assert not re.search("Python|Pandas|Arrow", physical_plan(examples))
 
@@ -80,3 +80,12 @@ def test_a_long_conversation_is_expanded_by_many_tasks(spark):
     examples = chat.expand_replies(turns, examples_per_task=4)
     assert read_back(examples) == [(said[: n + 1], f"turn {n}") for n in range(1, 202, 2)]
     assert examples.select(F.spark_partition_id()).distinct().count() > 4
+    assert examples.where("NOT is_shared").isEmpty()
+
+
+def test_short_conversations_are_grouped_without_a_second_shuffle(spark):
+    rows = [(size, n, "assistant", f"turn {n}") for size in (1, 4, 5) for n in range(size)]
+    examples = chat.expand_replies(turns_frame(spark, rows), examples_per_task=4)
+    counts = examples.where("NOT is_shared").groupBy("conv_id").count()
+    assert physical_plan(counts).count("Exchange") == 1
+    assert sorted(counts.collect()) == [(1, 1), (4, 4)]
