@@ -6,10 +6,10 @@ the cutoff. Nothing from the cutoff on reaches the model or its inputs.
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart import scratch
@@ -19,6 +19,7 @@ from spinmart.functions.timestamps import DAY_MS, epoch_ms
 
 # An earlier time comes from a device whose clock was never set, and tells nothing of an absence.
 CLOCKS_SET_FROM = datetime(2000, 1, 1)
+_PENALTY = 0.02
 _IDLE_DAYS = "coalesce(-max(last_seen), 0)"
 
 # Aggregates over a user's active days before some moment, which are numbered back from -1.
@@ -50,12 +51,7 @@ def churn_risks(events: DataFrame, cutoff: datetime, horizon_days: int = 28) ->
     )
     users = _users_at(days, 0, horizon_days)
     if 0 < seen["churned"] < seen["users"]:
-        assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-        labelled = examples.withColumn("label", F.col("churned").cast("double"))
-        until_converged = LogisticRegression(regParam=0.02, tol=1e-9, maxIter=2**31 - 1)
-        model = until_converged.fit(assembler.transform(labelled))
-        users = model.transform(assembler.transform(users))
-        risk = vector_to_array(F.col("probability"))[1]
+        risk = _risk(_fit(examples.withColumn("label", F.col("churned").cast("double"))))
     else:
         # With only one outcome there is nothing to tell apart: all get the smoothed base rate.
         risk = F.lit((seen["churned"] + 1) / (seen["users"] + 2))
@@ -63,6 +59,40 @@ def churn_risks(events: DataFrame, cutoff: datetime, horizon_days: int = 28) ->
     return users.select("userid", "plays_before", "churned", F.round(risk, 6).alias("risk"))
 
 
+def _fit(labelled: DataFrame) -> np.ndarray:
+    """The weights of a ridge logistic regression, the intercept last.
+
+    Where MLlib's search stops depends on the order in which tasks are summed. A Newton step from
+    there about doubles the right digits, so that reruns agree in those that are reported.
+    """
+    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    until_converged = LogisticRegression(regParam=_PENALTY, tol=1e-9, maxIter=2**31 - 1)
+    model = until_converged.fit(assembler.transform(labelled))
+    weights = np.append(model.coefficients.toArray(), model.intercept)
+
+    inputs = [*(f"double({name})" for name in _FEATURES), "1d"]
+    terms = (
+        [f"coalesce(var_samp({x}), 0)" for x in inputs],
+        [f"avg((risk - label) * {x})" for x in inputs],
+        [f"avg(risk * (1 - risk) * {x} * {y})" for x in inputs for y in inputs],
+    )
+    scored = labelled.withColumn("risk", _risk(weights))
+    totals = scored.selectExpr(*(f"array({', '.join(group)})" for group in terms)).first()
+    variances, slopes, curvatures = map(np.array, totals)
+    # MLlib penalises standardised weights, and gives none to a constant feature.
+    free = np.append(variances[:-1] > 0, True)
+    gradient = slopes + _PENALTY * variances * weights
+    hessian = curvatures.reshape(len(inputs), -1) + np.diag(_PENALTY * variances)
+    weights[free] -= np.linalg.lstsq(hessian[np.ix_(free, free)], gradient[free], rcond=None)[0]
+    return weights
+
+
+def _risk(weights: np.ndarray) -> Column:
+    *slopes, intercept = weights.tolist()
+    terms = (F.col(name).cast("double") * slope for name, slope in zip(_FEATURES, slopes))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
+
+
 def _user_days(events: DataFrame, cutoff_ms: int, horizon_days: int) -> DataFrame:
     """Each user's activity per day, up to the horizon. Times are in days from the cutoff."""
     since_cutoff = f"greatest(ts, {epoch_ms(datetime.min)}) - {cutoff_ms}"
