@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spinmart.frames import literal_rows, union_all
 from spinmart.functions.numbers import sum_or_zero
+from spinmart.operators.codes import TextCodes
 from spinmart.operators.sieves import split_off_singles
 from spinmart.warehouse.model import ALL_TABLES
 from spinmart.warehouse.store import Warehouse
@@ -43,8 +44,9 @@ def table_totals(warehouse: Warehouse, with_ids: bool = False) -> DataFrame:
 
     def totals(table: Table) -> DataFrame:
         compared = [name for name in table.columns if with_ids or name != table.identity]
-        subject = SUBJECTS[table.name]
-        singles, rest = split_off_singles(warehouse.read(table), compared)
+        rows, subject = warehouse.read(table), SUBJECTS[table.name]
+        singles, rest = split_off_singles(rows, compared)
+        rest = TextCodes.learn(rows, table.repetitive).shorten(rest)
         grouped = rest.groupBy(F.struct(*compared).alias("row")).count()
         different = grouped.select(f"row.{subject}", "count").unionByName(
             singles.select(subject, F.lit(1).alias("count"))

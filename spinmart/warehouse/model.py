@@ -27,6 +27,7 @@ SONGPLAYS = Table(
     bucket_by="userid",
     period_of="starttime",
     sort_by=("starttime",),
+    repetitive=("location", "useragent"),
 )
 
 USERS = Table(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spinmart.frames import is_small
 from spinmart.functions.events import present
+from spinmart.operators.codes import TextCodes
 from spinmart.schemas import Columns, to_ddl
 
 LOAD_ID = "load_id"
@@ -42,6 +43,7 @@ class Table:
             becomes visible whole, and writing it again replaces it instead of doubling it.
         versioned: An appended row supersedes the rows with its key and a smaller identity. Readers
             see only the latest, so an update rewrites nothing; compaction drops the others.
+        repetitive: Text columns outside the layout with few values, which shuffles carry as codes.
     """
 
     name: str
@@ -57,6 +59,7 @@ class Table:
     cluster_by: str | None = None
     track_loads: bool = False
     versioned: bool = False
+    repetitive: tuple[str, ...] = ()
 
     @staticmethod
     def is_defined_in(described: dict) -> bool:
@@ -92,6 +95,7 @@ class Table:
             cluster_by=first(noted("cluster_key")),
             track_loads=LOAD_ID in folders,
             versioned=bool(noted("versioned")),
+            repetitive=noted("repetitive"),
         )
 
     def tracked(self) -> "Table":
@@ -138,6 +142,7 @@ class Table:
             "cluster_key": self.cluster_by or "",
             "period_of": self.period_of or "",
             "versioned": "yes" if self.versioned else "",
+            "repetitive": ",".join(self.repetitive),
         }
         properties = (f"'{note}' = '{names}'" for note, names in notes.items())
         clauses.append(f"TBLPROPERTIES ({', '.join(properties)})")
@@ -169,7 +174,8 @@ class Table:
         most so many ``tasks`` if they are given.
         """
         if self.bucket_by or self.sort_by or (tasks and self._order()):
-            rows = self._in_ranges(rows, tasks)
+            codes = TextCodes.learn(rows, self.repetitive)
+            rows = codes.restore(self._in_ranges(codes.shorten(rows), tasks))
         elif tasks:
             rows = rows.coalesce(tasks)
         elif self.cluster_by or self.partition_by:

@@ -4,9 +4,10 @@ import pytest
 
 from spinmart import frames
 from spinmart.operators import sieves
+from spinmart.operators.codes import TextCodes
 from spinmart.plans import jobs as plans
 from spinmart.warehouse import store
-from spinmart.warehouse.model import EVENT_STG, USERS
+from spinmart.warehouse.model import EVENT_STG, SONGPLAYS, USERS
 from tests.support import assert_matches_sql, assert_same_rows, events_frame, physical_plan, play
 
 
@@ -41,3 +42,22 @@ def test_a_compaction_shares_out_its_sort_by_rows(spark, warehouse, monkeypatch)
         warehouse.append(USERS, spark.range(start, start + 100).toDF("userid"))
     warehouse.compact(USERS)
     assert (len(warehouse.read(USERS).inputFiles()), warehouse.read(USERS).count()) == (2, 400)
+
+
+def test_texts_that_look_like_codes_come_back_unchanged(spark):
+    texts = ["Harbor Town", "0", "1", "=", "=0", "", None, "Zürich"]
+    rows = events_frame(spark, [play(1, location=text) for text in texts])
+    codes = TextCodes(["location"], ["Harbor Town", "0"])
+    short = codes.shorten(rows)
+    assert len({row.location for row in short.collect()} - {"Harbor Town"}) == len(texts)
+    assert_same_rows(codes.restore(short), rows)
+
+
+def test_facts_are_dealt_out_with_codes_for_their_common_texts(spark, bulky, warehouse):
+    warehouse.create(SONGPLAYS)
+    table = warehouse.as_stored(SONGPLAYS)
+    columns = ["id AS userid", "TIMESTAMP_NTZ '2021-01-01' AS starttime", "hex(id % 3) AS location"]
+    facts = table.conform(spark.range(2000).selectExpr(*columns))
+    arranged = table.arrange(facts)
+    assert "_code" in physical_plan(arranged).partition("Exchange rangepartitioning")[2]
+    assert_same_rows(arranged, facts)
