@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.frames import union_all
+from spinmart.operators.codes import TextCodes
 from spinmart.warehouse.inventory import SUBJECTS, label
 from spinmart.warehouse.model import STAR_TABLES, TIME
 from spinmart.warehouse.store import Warehouse
@@ -19,12 +20,13 @@ def differences(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
     """For each ``key_value`` whose rows differ: its rows in each, and those added and removed.
 
     Repeats count, nulls are equal, and surrogate ids are ignored. It takes two aggregations and no
-    join, so neither copies nor a hot key meet in one task.
+    shuffled join, so neither copies nor a hot key meet in one task.
     """
     subject = SUBJECTS[table.name]
     whole_row = F.struct(*(name for name in table.columns if name != table.identity)).alias("row")
+    codes = TextCodes.learn(new, table.repetitive)
     sides = (
-        rows.select(whole_row, F.lit(is_new).alias("is_new"))
+        codes.shorten(rows).select(whole_row, F.lit(is_new).alias("is_new"))
         for rows, is_new in ((old, False), (new, True))
     )
     held = union_all(sides).groupBy("row")

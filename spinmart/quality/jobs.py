@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spinmart import scratch
 from spinmart.frames import union_all
+from spinmart.operators.sieves import different_rows
 from spinmart.parallel import run_together, spread
 from spinmart.quality import best_match, columns, differences, keys, matching, raw
 from spinmart.sources.dataset import Dataset
@@ -87,7 +88,7 @@ def star_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     live, rebuilt = Warehouse.temporary(spark), Warehouse.temporary(spark)
     both = (data.events().union(data.new_events()), data.songs().union(data.new_songs()))
-    without_repeats = (scratch.materialize(rows.distinct(), "deliveries") for rows in both)
+    without_repeats = (scratch.materialize(different_rows(rows), "deliveries") for rows in both)
     builds = [
         lambda: fill_star(live, Staged(data.events(), data.songs())),
         lambda: fill_star(rebuilt, Staged(*without_repeats)),

@@ -6,6 +6,7 @@ from spinmart import frames
 from spinmart.operators import sieves
 from spinmart.operators.codes import TextCodes
 from spinmart.plans import jobs as plans
+from spinmart.quality.jobs import star_rebuild_diff
 from spinmart.warehouse import store
 from spinmart.warehouse.model import EVENT_STG, SONGPLAYS, USERS
 from tests.support import assert_matches_sql, assert_same_rows, events_frame, physical_plan, play
@@ -61,3 +62,14 @@ def test_facts_are_dealt_out_with_codes_for_their_common_texts(spark, bulky, war
     arranged = table.arrange(facts)
     assert "_code" in physical_plan(arranged).partition("Exchange rangepartitioning")[2]
     assert_same_rows(arranged, facts)
+
+
+def test_different_rows_are_told_apart_by_value_even_if_their_hashes_agree(spark, bulky):
+    # A hash skips nulls, so the first two rows share theirs.
+    values = [("a", None), (None, "a"), ("b", "b"), ("b", "b"), ("c", None)]
+    rows = frames.literal_rows(spark, values, first="string", second="string")
+    assert_same_rows(sieves.different_rows(rows), set(values))
+
+
+def test_bulky_stars_are_compared_exactly(spark, bulky, awkward_dir):
+    assert_matches_sql(star_rebuild_diff(spark, awkward_dir), "rebuild_differences", awkward_dir)
