@@ -1,5 +1,6 @@
 """Large loads move and hold few bytes, and give the same rows for it. All rows are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from spinmart import frames
@@ -9,7 +10,14 @@ from spinmart.plans import jobs as plans
 from spinmart.quality.jobs import star_rebuild_diff
 from spinmart.warehouse import store
 from spinmart.warehouse.model import EVENT_STG, SONGPLAYS, USERS
-from tests.support import assert_matches_sql, assert_same_rows, events_frame, physical_plan, play
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    events_frame,
+    physical_plan,
+    play,
+    stored_files,
+)
 
 
 @pytest.fixture
@@ -73,3 +81,9 @@ def test_different_rows_are_told_apart_by_value_even_if_their_hashes_agree(spark
 
 def test_bulky_stars_are_compared_exactly(spark, bulky, awkward_dir):
     assert_matches_sql(star_rebuild_diff(spark, awkward_dir), "rebuild_differences", awkward_dir)
+
+
+def test_appended_rows_are_stored_tightly_compressed(spark, warehouse):
+    warehouse.append(EVENT_STG, events_frame(spark, [play(1)]))
+    (path,) = stored_files(warehouse, EVENT_STG)
+    assert pq.ParquetFile(path).metadata.row_group(0).column(0).compression == "ZSTD"
