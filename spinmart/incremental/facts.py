@@ -11,8 +11,10 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from spinmart import scratch
+from spinmart.frames import is_small
 from spinmart.functions.events import TRACK, is_play, present
 from spinmart.incremental.ledger import insert_unseen, merge_events
+from spinmart.operators.sieves import likely_partners
 from spinmart.parallel import run_together
 from spinmart.warehouse import journal, star
 from spinmart.warehouse.inserts import Staged, insert_facts, matched_once
@@ -50,8 +52,11 @@ def _merge(warehouse: Warehouse, delivery: Staged, load_id: str, origin: str) ->
     remember(warehouse, delivery, load_id)
     new_plays, entries = warehouse.read_load(KNOWN_PLAYS, load_id), warehouse.read(KNOWN_ENTRIES)
     earlier_plays = warehouse.read_other_loads(KNOWN_PLAYS, load_id)
+    new_entries = warehouse.read_load(KNOWN_ENTRIES, load_id)
+    if not is_small(new_entries):
+        earlier_plays = likely_partners(earlier_plays, new_entries, TRACK)
     # These pairs are few, but finding them takes a scan of all earlier plays.
-    late = star.match_plays(earlier_plays, warehouse.read_load(KNOWN_ENTRIES, load_id))
+    late = star.match_plays(earlier_plays, new_entries)
     late = scratch.materialize(late, "late-songs").withColumn("origin", F.lit("late_song"))
     with matched_once(new_plays, entries) as new:
         pairs = new.withColumn("origin", F.lit(origin)).unionByName(late)

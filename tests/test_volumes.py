@@ -6,6 +6,7 @@ import pytest
 from spinmart import frames
 from spinmart.operators import sieves
 from spinmart.operators.codes import TextCodes
+from spinmart.operators.joins import unseen_rows
 from spinmart.plans import jobs as plans
 from spinmart.quality.jobs import star_rebuild_diff
 from spinmart.warehouse import store
@@ -87,3 +88,10 @@ def test_appended_rows_are_stored_tightly_compressed(spark, warehouse):
     warehouse.append(EVENT_STG, events_frame(spark, [play(1)]))
     (path,) = stored_files(warehouse, EVENT_STG)
     assert pq.ParquetFile(path).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_unseen_rows_without_a_copy_pass_the_aggregation_by(spark, bulky):
+    offered = events_frame(spark, map(play, [1, 2, 2, 3, 3, 4, None]))
+    unseen = unseen_rows(offered, events_frame(spark, map(play, [3, 4, 5])))
+    assert physical_plan(unseen).splitlines()[1].endswith("Union")
+    assert_same_rows(unseen, events_frame(spark, map(play, [1, 2, None])))
