@@ -1,6 +1,6 @@
 """A running chart of the most played artists over a sliding day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,8 @@ READS = ("page", "artist", "ts")
 
 # A window lasts a day, and a new one starts with every pane.
 PANE_HOURS = 6
+# About so many rows of pane counts are summed in one task, which bounds its memory.
+PANES_PER_TASK = 200_000
 
 WINDOW_PLAYS = Table(
     "artist_window_plays",
@@ -46,17 +48,46 @@ def add_plays(warehouse: Warehouse, plays: DataFrame, load_id: str) -> None:
 
     days = around(days_of(warehouse.read_load(PANE_PLAYS, load_id)), before=1, after=0)
     nearby = warehouse.read(PANE_PLAYS).where(on_days(around(days, before=0, after=1)))
-    window_start = F.window("pane", "1 day", f"{PANE_HOURS} hours")["start"].alias("window_start")
-    totals = (
-        with_day(nearby.select(window_start, "artist", "plays"), F.col("window_start").cast("date"))
-        .where(on_days(days))
-        .groupBy("day", "window_start", "artist")
+    totals = with_day(window_totals(nearby), F.col("window_start").cast("date"))
+    warehouse.replace_partitions(WINDOW_PLAYS, totals.where(on_days(days)).drop("week"))
+
+
+def window_totals(panes: DataFrame) -> DataFrame:
+    """Sum pane counts into each artist's plays per window.
+
+    Panes are dealt out by artist before each is repeated for its windows. Even the most played
+    artist has only one row per pane and batch.
+    """
+    cores = panes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, panes.count() // PANES_PER_TASK)
+    starts = (F.expr(f"pane - INTERVAL {hours} HOURS") for hours in range(0, 24, PANE_HOURS))
+    return (
+        panes.repartition(tasks, "artist")
+        .select(F.explode(F.array(*starts)).alias("window_start"), "artist", "plays")
+        .groupBy("window_start", "artist")
         .agg(F.sum("plays").alias("plays"))
     )
-    warehouse.replace_partitions(WINDOW_PLAYS, totals)
+
+
+def contenders(window_plays: DataFrame, places: int) -> DataFrame:
+    """The rows with enough plays for a place, so that the many others need not be sorted.
+
+    One number per window is broadcast. The calendar bounds them, not the data's size.
+    """
+    tallies = window_plays.groupBy("window_start", "plays").count()
+    reached = F.sum("count").over(Window.partitionBy("window_start").orderBy(F.desc("plays")))
+    needed = (
+        tallies.withColumn("ahead", reached - F.col("count"))
+        .where(F.col("ahead") < places)
+        .groupBy("window_start")
+        .agg(F.min("plays").alias("needed"))
+    )
+    measured = window_plays.join(F.broadcast(needed), "window_start")
+    return measured.where("plays >= needed").select(*window_plays.columns)
 
 
 def chart(window_plays: DataFrame, places: int = 5) -> DataFrame:
     """The most played artists of each stored window."""
-    leaders = top_per_group(window_plays, ["window_start"], [F.desc("plays"), "artist"], places)
+    field = contenders(window_plays, places)
+    leaders = top_per_group(field, ["window_start"], [F.desc("plays"), "artist"], places)
     return leaders.select("window_start", "place", "artist", "plays")

@@ -9,6 +9,7 @@ from spinmart.operators.codes import TextCodes
 from spinmart.operators.joins import unseen_rows
 from spinmart.plans import jobs as plans
 from spinmart.quality.jobs import star_rebuild_diff
+from spinmart.streaming import trending
 from spinmart.warehouse import store
 from spinmart.warehouse.model import EVENT_STG, SONGPLAYS, USERS
 from tests.support import (
@@ -95,3 +96,18 @@ def test_unseen_rows_without_a_copy_pass_the_aggregation_by(spark, bulky):
     unseen = unseen_rows(offered, events_frame(spark, map(play, [3, 4, 5])))
     assert physical_plan(unseen).splitlines()[1].endswith("Union")
     assert_same_rows(unseen, events_frame(spark, map(play, [1, 2, None])))
+
+
+def test_more_panes_are_summed_by_more_tasks_after_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(trending, "PANES_PER_TASK", 10)
+    columns = ["TIMESTAMP_NTZ '2021-01-01' AS pane", "hex(id) AS artist", "1L AS plays"]
+    totals = trending.window_totals(spark.range(200).selectExpr(*columns))
+    assert physical_plan(totals).count("Exchange") == 1
+    assert (totals.rdd.getNumPartitions(), totals.count()) == (20, 800)
+
+
+def test_only_artists_within_reach_of_a_place_are_ranked(spark):
+    counts = [(1, "a", 9), (1, "b", 5), (1, "c", 5), (1, "d", 4), (2, "d", 1)]
+    rows = frames.literal_rows(spark, counts, window_start="int", artist="string", plays="bigint")
+    assert_same_rows(trending.contenders(rows, 2), [*counts[:3], counts[4]])
+    assert_same_rows(trending.chart(rows, 2), [(1, 1, "a", 9), (1, 2, "b", 5), (2, 1, "d", 1)])
