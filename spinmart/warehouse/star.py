@@ -10,6 +10,7 @@ that its NOT NULL rules admit.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinmart.frames import is_small
 from spinmart.functions.events import TRACK, is_play, present
 from spinmart.functions.timestamps import (
     calendar_parts,
@@ -18,8 +19,9 @@ from spinmart.functions.timestamps import (
     start_second,
     start_time,
 )
+from spinmart.operators.codes import TextCodes
 from spinmart.operators.joins import balanced_join
-from spinmart.warehouse.model import ARTISTS, FACT_COLUMNS, SONGS, USERS
+from spinmart.warehouse.model import ARTISTS, FACT_COLUMNS, SONGPLAYS, SONGS, USERS
 
 COPIES = "copies"
 
@@ -48,7 +50,10 @@ def match_plays(events: DataFrame, entries: DataFrame) -> DataFrame:
     Further columns of ``entries`` are passed on.
     """
     plays = events.where(is_play() & present(*TRACK))
-    pairs = balanced_join(plays, entries, TRACK, spread_by=["userid", "ts"], split_lookup=True)
+    codes = TextCodes() if is_small(entries) else TextCodes.learn(plays, SONGPLAYS.repetitive)
+    short = codes.shorten(plays)
+    pairs = balanced_join(short, entries, TRACK, spread_by=["userid", "ts"], split_lookup=True)
+    pairs = codes.restore(pairs)
     further = [name for name in entries.columns if name not in (*TRACK, *FACT_COLUMNS)]
     return pairs.withColumn("starttime", start_time("ts")).select(*FACT_COLUMNS, *further)
 

@@ -10,7 +10,7 @@ from spinmart.operators.joins import unseen_rows
 from spinmart.plans import jobs as plans
 from spinmart.quality.jobs import star_rebuild_diff
 from spinmart.streaming import trending
-from spinmart.warehouse import store
+from spinmart.warehouse import star, store
 from spinmart.warehouse.model import EVENT_STG, SONGPLAYS, USERS
 from tests.support import (
     assert_matches_sql,
@@ -18,7 +18,10 @@ from tests.support import (
     events_frame,
     physical_plan,
     play,
+    song,
+    songs_frame,
     stored_files,
+    without_broadcasts,
 )
 
 
@@ -111,3 +114,13 @@ def test_only_artists_within_reach_of_a_place_are_ranked(spark):
     rows = frames.literal_rows(spark, counts, window_start="int", artist="string", plays="bigint")
     assert_same_rows(trending.contenders(rows, 2), [*counts[:3], counts[4]])
     assert_same_rows(trending.chart(rows, 2), [(1, 1, "a", 9), (1, 2, "b", 5), (2, 1, "d", 1)])
+
+
+def test_plays_meet_a_large_catalog_with_codes_for_their_common_texts(spark, bulky):
+    plays = [play(ts, location=f"Town {ts}", useragent="Player/1.0") for ts in range(1000)]
+    events, songs = events_frame(spark, plays), songs_frame(spark, [song()])
+    expected = star.build_songplays(events, songs).collect()
+    with without_broadcasts(spark):
+        facts = star.build_songplays(events, songs)
+        assert "_code" in physical_plan(facts).partition("Exchange hashpartitioning")[2]
+        assert_same_rows(facts, expected)
