@@ -19,6 +19,7 @@ from spinmart.functions.events import (
 from spinmart.functions.numbers import floor_div
 from spinmart.functions.timestamps import MINUTE_MS, nearest_date
 from spinmart.operators.joins import balanced_join
+from spinmart.operators.sieves import likely_partners
 from spinmart.streaming.runner import Target
 from spinmart.warehouse.days import around, dated_table, days_of, on_days, with_day
 from spinmart.warehouse.store import Warehouse
@@ -62,8 +63,11 @@ def add_events(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
     earlier = nearby.where(F.col(LOAD_ID) != load_id)
 
     meeting = [*SESSION, "slot"]
-    met = balanced_join(_reactions(nearby), _plays(new), meeting).unionByName(
-        balanced_join(_plays(earlier), _reactions(new), meeting)
+    # Most plays draw no reaction, and are left out before they would be shuffled.
+    new_plays = likely_partners(_plays(new), _reactions(nearby), meeting)
+    earlier_plays = likely_partners(_plays(earlier), _reactions(new), meeting)
+    met = balanced_join(_reactions(nearby), new_plays, meeting).unionByName(
+        balanced_join(earlier_plays, _reactions(new), meeting)
     )
     delay = F.col("reaction_ts") - F.col("play_ts")
     pairs = met.where((delay >= 0) & (delay < F.col("running_ms")))

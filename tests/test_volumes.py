@@ -124,3 +124,9 @@ def test_plays_meet_a_large_catalog_with_codes_for_their_common_texts(spark, bul
         facts = star.build_songplays(events, songs)
         assert "_code" in physical_plan(facts).partition("Exchange hashpartitioning")[2]
         assert_same_rows(facts, expected)
+
+
+def test_rows_without_a_partner_are_left_out_before_a_join(spark):
+    others = spark.range(0, 5000, 100).selectExpr("int(id) AS id")
+    kept = {row.id for row in sieves.likely_partners(spark.range(5000), others, ["id"]).collect()}
+    assert kept >= set(range(0, 5000, 100)) and len(kept) < 60
