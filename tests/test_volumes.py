@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spinmart import frames
+from spinmart.incremental.jobs import staging_dedup_merge
 from spinmart.operators import sieves
 from spinmart.operators.codes import TextCodes
 from spinmart.operators.joins import unseen_rows
@@ -130,3 +131,13 @@ def test_rows_without_a_partner_are_left_out_before_a_join(spark):
     others = spark.range(0, 5000, 100).selectExpr("int(id) AS id")
     kept = {row.id for row in sieves.likely_partners(spark.range(5000), others, ["id"]).collect()}
     assert kept >= set(range(0, 5000, 100)) and len(kept) < 60
+
+
+def test_bulky_deliveries_are_merged_exactly(spark, bulky, awkward_dir):
+    assert_matches_sql(staging_dedup_merge(spark, awkward_dir), "merged_events", awkward_dir)
+
+
+def test_a_merge_gathers_whole_rows_only_after_their_hashes_have_met(spark, bulky):
+    events = events_frame(spark, map(play, range(4)))
+    plan = physical_plan(unseen_rows(events, events.where("ts < 2")))
+    assert "HashAggregate(keys=[_groupingexpression" in plan.partition("partial_max(_stored")[2]
