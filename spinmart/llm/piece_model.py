@@ -2,11 +2,11 @@
 
 import math
 import struct
+import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from os.path import commonprefix
 
 WORD_MARK = "▁"
 UNKNOWN_SURFACE = " ⁇ ".encode()
@@ -20,7 +20,12 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 _VARINT, _FIXED_64, _SIZED, _FIXED_32 = 0, 1, 2, 5
 
-Step = tuple[float, str]
+# A forward score, the piece that reaches it, its ids backwards, and the tail that pieces extend.
+Step = tuple[float, str, tuple[int, ...], str]
+# A piece's negated length, the piece, its ids backwards and its score.
+Ending = tuple[int, str, tuple[int, ...], float]
+# The first and the last symbol of a piece that is being merged, and the score of its next merge.
+Stage = tuple[str, str, float]
 
 
 @dataclass(frozen=True)
@@ -69,14 +74,18 @@ class PieceModel:
         Sorted words are a depth-first walk of their trie. ``path`` holds the forward score and the
         last piece of each node from the root down, so a prefix is solved once for all its words.
         """
-        path: list[Step] = [(0.0, "")]
+        path: list[Step] = [(0.0, "", (), "")]
         previous = ""
         for word in words:
-            shared = len(commonprefix((previous, word)))
+            shared = 0
+            for ours, theirs in zip(word, previous):
+                if ours != theirs:
+                    break
+                shared += 1
             del path[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 path.append(self._best_step(word, end, path))
-            yield self._trace_back(path)
+            yield _trace_back(path)
             previous = word
 
     def _best_step(self, word: str, end: int, path: list[Step]) -> Step:
@@ -86,33 +95,39 @@ class PieceModel:
         a piece may follow another only if the merges leave that pair alone. Exactly one path
         through the lattice has only such steps, and it is the BPE encoding.
         """
-        best = (-math.inf, "")
-        scores = self.scores
-        for start in range(max(end - self._longest_piece, 0), end):
-            piece = word[start:end]
-            if piece in scores or start == end - 1:
-                reached, before = path[start]
-                score = reached + scores.get(piece, self._unknown_score)
-                if not self.is_bpe:
-                    best = (score, piece) if score > best[0] else best
-                elif self._may_follow(before, piece):
-                    return score, piece
+        tail, endings = self._endings_of(path[-1][3] + word[end - 1])
+        best = None
+        for back, piece, ids, score in endings:
+            reached, before, _, _ = path[back]
+            if not self.is_bpe:
+                if best is None or reached + score > best[0]:
+                    best = (reached + score, piece, ids, tail)
+            elif self._may_follow(before, piece):
+                return reached + score, piece, ids, tail
         return best
 
-    def _trace_back(self, path: list[Step]) -> list[int]:
-        ids, end = [], len(path) - 1
-        while end:
-            piece = path[end][1]
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(self.byte_ids[byte] for byte in reversed(piece.encode()))
-            end -= len(piece)
-        return ids[::-1]
+    def _endings(self, tail: str) -> tuple[str, tuple[Ending, ...]]:
+        """The longest end of ``tail`` that begins a piece, and the pieces in which ``tail`` ends.
+
+        They come longest first. The last is a single character, even one that has only bytes.
+        """
+        if len(tail) > 1 and tail not in self._beginnings:
+            return self._endings_of(tail[1:])
+        shorter = self._endings_of(tail[1:])[1] if len(tail) > 1 else ()
+        if tail in self.ids:
+            return tail, ((-len(tail), tail, (self.ids[tail],), self.scores[tail]), *shorter)
+        if shorter:
+            return tail, shorter
+        ids = tuple(self.byte_ids[byte] for byte in reversed(tail.encode()))
+        return tail, ((-1, tail, ids, self._unknown_score),)
 
     @cached_property
-    def _longest_piece(self) -> int:
-        return max(map(len, self.ids), default=1)
+    def _endings_of(self):
+        return lru_cache(maxsize=1 << 16)(self._endings)
+
+    @cached_property
+    def _beginnings(self) -> set[str]:
+        return {piece[:end] for piece in self.ids for end in range(1, len(piece) + 1)}
 
     @cached_property
     def _unknown_score(self) -> float:
@@ -122,17 +137,57 @@ class PieceModel:
     def _may_follow(self):
         return lru_cache(maxsize=1 << 16)(self._merges_into)
 
+    @cached_property
+    def _stages_of(self):
+        return lru_cache(maxsize=1 << 16)(self._merge_alone)
+
     def _merges_into(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best and then leftmost first, gives just them."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
+        """Whether merging the characters of both, best and then leftmost first, gives just them.
+
+        Each goes through the same stages as alone, unless a merge across their border comes first.
+        """
+        rights = self._stages_of(right)
+        if not left or not rights:
+            return bool(rights)
+        lefts = self._stages_of(left)
+        if not lefts:
+            return False
+        score_of, never = self.scores.get, -math.inf
+        at_left = at_right = 0
+        while True:
+            _, last, left_gain = lefts[at_left]
+            first, _, right_gain = rights[at_right]
+            across = score_of(last + first, never)
+            if across > left_gain and across >= right_gain:
+                return False
+            if right_gain > left_gain:
+                at_right += 1
+            elif left_gain > never:
+                at_left += 1
+            else:
+                return True
+
+    def _merge_alone(self, piece: str) -> tuple[Stage, ...]:
+        """The stages by which its characters merge into ``piece``; none if they do not."""
+        symbols, stages = list(piece), []
+        while True:
             gains = [self.scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
-            best = max(gains)
+            best = max(gains, default=-math.inf)
+            stages.append((sys.intern(symbols[0]), sys.intern(symbols[-1]), best))
             if best == -math.inf:
-                break
+                return tuple(stages) if len(symbols) == 1 else ()
             place = gains.index(best)
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return symbols == ([left, right] if left else [right])
+
+
+def _trace_back(path: list[Step]) -> list[int]:
+    ids, end = [], len(path) - 1
+    while end:
+        _, piece, backwards, _ = path[end]
+        ids += backwards
+        end -= len(piece)
+    ids.reverse()
+    return ids
 
 
 def _read_message(content: bytes) -> dict[int, list]:

@@ -131,3 +131,10 @@ def test_a_full_memo_starts_afresh():
     memo = WordMemo(lengths, capacity=2)
     results = [memo(pa.array(words)).to_pylist() for words in (["a", "a"], ["bb", "a", "c"], ["a"])]
     assert results == [[1, 1], [2, 1, 1], [1]] and asked == [["a"], ["bb", "c"], ["a"]]
+
+
+def test_a_piece_is_merged_once_however_many_neighbours_it_meets(library):
+    model, chance = PieceModel.parse(library.serialized_model_proto()), random.Random(3)
+    words = sorted("".join(chance.choices("aeinrst", k=12)) for _ in range(5000))
+    assert list(model.split_sorted(f" {word}" for word in words)) == library.encode(words)
+    assert model._stages_of.cache_info().misses < model._may_follow.cache_info().misses / 5
