@@ -1,7 +1,10 @@
 """Tables that only grow, and hold each different row once."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 
+from spinmart.frames import is_bulky
 from spinmart.functions.timestamps import utc_date
 from spinmart.operators.joins import unseen_rows
 from spinmart.schemas import EVENT_COLUMNS
@@ -11,6 +14,9 @@ from spinmart.warehouse.table import Table
 
 EVENTS = dated_table("events", EVENT_COLUMNS)
 
+# About so many whole rows are compared, or sorted for writing, in one task. That bounds its memory.
+ROWS_PER_TASK = 400_000
+
 
 def insert_unseen(
     warehouse: Warehouse,
@@ -18,17 +24,24 @@ def insert_unseen(
     offered: DataFrame,
     load_id: str | None = None,
     nearby: Column | None = None,
+    offered_count: int = 0,
 ) -> None:
     """Append the different rows of ``offered`` that equal no stored row, nulls being equal.
 
     ``nearby`` narrows the comparison to the stored rows among which an equal one could be, so that
-    the work does not grow with the table's history.
+    the work does not grow with the table's history. Given the ``offered_count``, a load that is too
+    large for one task gets more tasks the more rows it has, whatever the session's settings are.
     """
     warehouse.create(table.tracked() if load_id else table)
     stored = warehouse.read_other_loads(table, load_id) if load_id else warehouse.read(table)
     if nearby is not None:
         stored = stored.where(nearby)
-    warehouse.append(table, unseen_rows(offered, stored), load_id)
+    comparers = writers = None
+    if offered_count > ROWS_PER_TASK:
+        cores = warehouse.spark.sparkContext.defaultParallelism
+        comparers = max(cores, math.ceil((offered_count + stored.count()) / ROWS_PER_TASK))
+        writers = max(cores, math.ceil(offered_count / ROWS_PER_TASK))
+    warehouse.append(table, unseen_rows(offered, stored, comparers), load_id, writers)
 
 
 def merge_events(
@@ -40,5 +53,6 @@ def merge_events(
     """
     offered = with_day(events.select(*EVENT_COLUMNS), utc_date("ts"))
     days = days_of(offered)
-    insert_unseen(warehouse, table, offered, load_id, on_days(days))
+    offered_count = offered.count() if is_bulky(offered) else 0
+    insert_unseen(warehouse, table, offered, load_id, on_days(days), offered_count)
     return days

@@ -133,16 +133,23 @@ def with_share(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return balanced_join(rows, totals, keys).select(*rows.columns, share)
 
 
-def unseen_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
+def unseen_rows(offered: DataFrame, stored: DataFrame, tasks: int | None = None) -> DataFrame:
     """The different rows of ``offered`` that ``stored`` lacks, nulls counting as equal.
 
     Rows that equal no other stay in their tasks. One aggregation settles the rest, so copies
-    collapse before the shuffle and nothing is sorted.
+    collapse before the shuffle and nothing is sorted. It may have to hold a whole input split, as
+    when a delivery is sent again; given ``tasks``, the rest is first dealt out to so many.
     """
     columns = offered.columns
     both = offered.withColumn("_stored", F.lit(False)).unionByName(
         stored.select(*columns, F.lit(True).alias("_stored"))
     )
     singles, rest = split_off_singles(both, columns)
-    flagged = rest.groupBy(*columns).agg(F.max("_stored").alias("_stored")).unionByName(singles)
+    is_stored = F.max("_stored").alias("_stored")
+    if tasks:
+        # Copies collapse by source partition first, so a very common row does not fill one task.
+        source = unused_name("_source", rest)
+        dealt = rest.withColumn(source, F.spark_partition_id()).repartition(tasks, *columns, source)
+        rest = dealt.groupBy(*columns, source).agg(is_stored).repartition(tasks, *columns)
+    flagged = rest.groupBy(*columns).agg(is_stored).unionByName(singles)
     return flagged.where(~F.col("_stored")).drop("_stored")

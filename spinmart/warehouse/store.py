@@ -199,11 +199,14 @@ class Warehouse:
         """The table as a load finds it: without the rows of an earlier try of that same load."""
         return self.read_loads(table).where(F.col(LOAD_ID) != load_id).drop(LOAD_ID)
 
-    def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
+    def append(
+        self, table: Table, rows: DataFrame, load_id: str | None = None, tasks: int | None = None
+    ) -> None:
         """Add rows by column name, creating the table if need be and filling its identity column.
 
         With a ``load_id`` the call can be repeated safely: the rows take the place of those that
-        were written under this id before. That needs a table which tracks loads.
+        were written under this id before. That needs a table which tracks loads. ``tasks`` fixes
+        how many write.
         """
         if table.identity in rows.columns:
             raise ValueError(f"{table.name}.{table.identity} is filled by the warehouse")
@@ -214,7 +217,7 @@ class Warehouse:
             rows = rows.withColumn(LOAD_ID, F.lit(load_id))
         elif load_id:
             raise UntrackedTableError(f"table {table.name} was created without load tracking")
-        rows = table.arrange(table.conform(rows))
+        rows = table.arrange(table.conform(rows), tasks)
         if table.identity:
             floor = 0 if is_new else self._greatest_id(table)
             self._note_ids(table.name, floor, load_id)

@@ -202,7 +202,9 @@ class Table:
         # The source partition breaks ties, so that a range can end among equal rows.
         spread = rows.withColumn("_source", F.spark_partition_id())
         count = [tasks] if tasks else []
-        return spread.repartitionByRange(*count, *self._order(), "_source").drop("_source")
+        # Without a sort key, a hash lets a range end within the cluster of one source partition.
+        within = [F.xxhash64(*rows.columns)] if self.cluster_by and not self.sort_by else []
+        return spread.repartitionByRange(*count, *self._order(), "_source", *within).drop("_source")
 
     def _in_clusters(self, rows: DataFrame) -> DataFrame:
         """Bring equal values together; adaptive execution splits the clusters that are too large.

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spinmart import frames
+from spinmart.incremental import ledger
 from spinmart.incremental.jobs import staging_dedup_merge
 from spinmart.operators import sieves
 from spinmart.operators.codes import TextCodes
@@ -141,3 +142,33 @@ def test_a_merge_gathers_whole_rows_only_after_their_hashes_have_met(spark, bulk
     events = events_frame(spark, map(play, range(4)))
     plan = physical_plan(unseen_rows(events, events.where("ts < 2")))
     assert "HashAggregate(keys=[_groupingexpression" in plan.partition("partial_max(_stored")[2]
+
+
+@pytest.mark.parametrize("ts", [1, None])
+def test_a_busy_day_from_one_split_is_written_by_many_tasks(
+    spark, bulky, warehouse, monkeypatch, ts
+):
+    monkeypatch.setattr(ledger, "ROWS_PER_TASK", 100)
+    events = events_frame(spark, [play(ts, userid=user) for user in range(1200)]).coalesce(1)
+    ledger.merge_events(warehouse, events, "1")
+    sizes = [pq.read_metadata(path).num_rows for path in stored_files(warehouse, ledger.EVENTS)]
+    assert (len(sizes), sum(sizes)) == (12, 1200) and max(sizes) < 200
+
+
+def test_possible_copies_are_dealt_out_before_any_task_gathers_them(spark, bulky):
+    lengths = [0.0, -0.0, None, float("nan"), 1.5]
+    offered = events_frame(spark, [play(1, length=length) for length in lengths] * 10)
+    unseen = unseen_rows(offered, events_frame(spark, [play(1, length=1.5), play(2)]), tasks=11)
+    plan = physical_plan(unseen).partition("BroadcastExchange")[0]
+    assert plan.count("Exchange") == plan.count(", 11), REPARTITION_BY_NUM") == 2
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert_same_rows(unseen.select("length"), [(0.0,), (None,), (float("nan"),)])
+
+
+def test_a_large_delivery_that_is_sent_again_adds_nothing(spark, bulky, warehouse, monkeypatch):
+    monkeypatch.setattr(ledger, "ROWS_PER_TASK", 10)
+    first, second = [*range(30), 7, None, None], [*range(20, 50), 40, None]
+    for load_id, times in (("1", first), ("2", second), ("3", first)):
+        ledger.merge_events(warehouse, events_frame(spark, map(play, times)), load_id)
+    expected = [(None, "1"), *((ts, "1" if ts < 30 else "2") for ts in range(50))]
+    assert_same_rows(warehouse.read_loads(ledger.EVENTS).select("ts", "load_id"), expected)
