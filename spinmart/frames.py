Read each row once in the appends of warehouse_compaction

Symptom: Each of a table's eight appends read all of its rows to keep an eighth, up to three times over for sorted tables.
Evidence: On 2 million events the job read 131.5 million rows, about 82 million of them from the scratch copies behind the appends.
Fix: Scratch rows can be stored in a folder per value, so an append opens only its own. Tasks keep one file open per folder and sort nothing; the same rows go to the same appends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3882 -> 2667 s, shuffle 4.23 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 17.44 -> 7.78 GB, longest task 70 -> 60 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 12194 -> 9530 s, shuffle 24.93 -> 24.95 GB, spill 0.00 -> 0.00 GB, read 103.33 -> 46.71 GB, longest task 90 -> 86 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 3079 -> 2541 s, shuffle 3.98 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 16.77 -> 7.42 GB, longest task 51 -> 49 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -1,7 +1,7 @@
 """Making, combining and sizing DataFrames."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -44,6 +44,16 @@ def unused_name(name: str, *frames: DataFrame) -> str:
     return name
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """The same rows in a copy of their session, so that ``settings`` reach no job beside theirs."""
+    spark = rows.sparkSession
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for setting, value in settings.items():
+        own.conf.set(setting, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(own._jsparkSession, rows._jdf.logicalPlan()), own)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Check the optimizer's size estimate against the session's broadcast threshold.
 

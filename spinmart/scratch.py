@@ -10,12 +10,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from spinmart import filesystem
+from spinmart.frames import with_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 COMPRESSION = "zstd"
+# So many folders a task fills at once. Together their files buffer one row group of the usual size.
+MOST_FOLDERS, ROW_GROUP_BYTES = 8, 128 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,11 +48,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the files go when the block ends, as endless streams need."""
+def materialized(rows: DataFrame, label: str, split_by: str | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the files go when the block ends, as endless streams need.
+
+    ``split_by`` names a column with at most :data:`MOST_FOLDERS` values. Each gets a folder, so
+    that a filter on it reads no other rows. The column comes back as the last.
+    """
     folder = new_folder(rows.sparkSession, label)
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, split_by)
     finally:
         filesystem.release_temporary_folder(rows.sparkSession, folder)
 
@@ -85,6 +92,16 @@ def materialize_and_measure(
     return stored, totals.collect()[0].asDict()
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder, compression=COMPRESSION)
+def _write_and_read(rows: DataFrame, folder: str, split_by: str | None = None) -> DataFrame:
+    writer = _splitting_writer(rows, split_by) if split_by else rows.write
+    writer.mode("append").parquet(folder, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
+
+
+def _splitting_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """Keep a file open in each folder, where Spark would by default sort all rows of a task."""
+    # Spark falls back to sorting as soon as it has this many files open.
+    unsorted = with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": MOST_FOLDERS + 1})
+    writer = unsorted.write.option("parquet.block.size", ROW_GROUP_BYTES // MOST_FOLDERS)
+    # Every open file would hold dictionaries of its own, and switching between them is slow.
+    return writer.option("parquet.enable.dictionary", False).partitionBy(column)

@@ -1,9 +1,11 @@
 """Building small frames, and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from itertools import zip_longest
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
 
 import duckdb
@@ -104,6 +106,24 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured(spark):
+    """The rows that a block's jobs read from files, and the memory that their operators take."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages = [scheduler.statusStore().lastStageAttempt(number) for number in numbers]
+    work.rows_read = sum(stage.inputRecords() for stage in stages)
+    work.memory = sum(stage.peakExecutionMemory() for stage in stages)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
