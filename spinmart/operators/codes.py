@@ -55,3 +55,6 @@ class TextCodes:
         entries = ((value, f"{number:x}") for number, value in enumerate(self.texts))
         book = literal_rows(rows.sparkSession, entries, **{text: "string", code: "string"})
         return F.broadcast(book), text, code
+
+
+NO_CODES = TextCodes()

@@ -5,7 +5,7 @@ strict insert stores nothing if there is one such row.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spinmart import scratch
 from spinmart.errors import NotNullViolation
 from spinmart.frames import is_small
+from spinmart.operators.codes import NO_CODES, TextCodes
 from spinmart.parallel import run_together
 from spinmart.warehouse import star
 from spinmart.warehouse.model import (
@@ -32,6 +33,8 @@ from spinmart.warehouse.model import (
 from spinmart.warehouse.store import Warehouse
 from spinmart.warehouse.table import Table
 
+_ADMITTED = "admitted"
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -109,29 +112,48 @@ def set_aside(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str
 def insert(warehouse: Warehouse, table: Table, staged: Staged, load_id: str | None = None) -> None:
     """Append to one star table what ``staged`` gives, and quarantine what breaks NOT NULL."""
     if table.name == SONGPLAYS.name:
-        with matched_once(staged.events, star.catalog_entries(staged.songs)) as pairs:
-            insert_facts(warehouse, table, pairs, load_id)
+        entries = star.catalog_entries(staged.songs)
+        codes = star.play_codes(staged.events, entries)
+        with matched_once(staged.events, entries, codes) as pairs:
+            insert_facts(warehouse, table, pairs, load_id, codes)
         return
     writes = (partial(write, warehouse, table, staged, load_id) for write in (_store, quarantine))
     run_together(warehouse.spark, writes)
 
 
 @contextmanager
-def matched_once(events: DataFrame, entries: DataFrame) -> Iterator[DataFrame]:
+def matched_once(
+    events: DataFrame, entries: DataFrame, codes: TextCodes | None = None
+) -> Iterator[DataFrame]:
     """All matched plays, in a form that is cheap to read several times within a block.
 
     A join that shuffles is run once and stored. One that broadcasts costs no more than a scan.
+    A load that is large enough to have ``codes`` is stored ready for :func:`insert_facts`: still
+    shortened, and with the rows for the quarantine in a folder of their own.
     """
-    pairs = star.match_plays(events, entries)
-    with nullcontext(pairs) if is_small(entries) else scratch.materialized(pairs, "facts") as rows:
+    pairs, split_by = star.match_plays(events, entries, codes), None
+    if is_small(entries):
+        yield pairs
+        return
+    if codes not in (None, NO_CODES):
+        pairs, split_by = pairs.withColumn(_ADMITTED, SONGPLAYS.is_complete()), _ADMITTED
+    with scratch.materialized(pairs, "facts", split_by) as rows:
         yield rows
 
 
-def insert_facts(warehouse: Warehouse, table: Table, pairs: DataFrame, load_id: str | None) -> None:
-    """Split matched plays between the fact table and its quarantine."""
-    refused = pairs.where(~table.is_complete()).select(*FACT_COLUMNS)
+def insert_facts(
+    warehouse: Warehouse,
+    table: Table,
+    pairs: DataFrame,
+    load_id: str | None,
+    codes: TextCodes = NO_CODES,
+) -> None:
+    """Split matched plays, shortened by ``codes``, between the fact table and its quarantine."""
+    is_admitted = F.col(_ADMITTED) if _ADMITTED in pairs.columns else table.is_complete()
+    admitted = pairs.where(is_admitted).drop(_ADMITTED)
+    refused = codes.restore(pairs.where(~is_admitted)).select(*FACT_COLUMNS)
     writes = [
-        partial(warehouse.append, table, pairs.where(table.is_complete()), load_id),
+        partial(warehouse.append, table, admitted, load_id, codes=codes),
         partial(set_aside, warehouse, table, refused, load_id),
     ]
     run_together(warehouse.spark, writes)

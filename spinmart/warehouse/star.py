@@ -44,16 +44,27 @@ def catalog_entries(songs: DataFrame) -> DataFrame:
     return entries.where(present(*TRACK))
 
 
-def match_plays(events: DataFrame, entries: DataFrame) -> DataFrame:
+def _named_plays(events: DataFrame) -> DataFrame:
+    return events.where(is_play() & present(*TRACK))
+
+
+def play_codes(events: DataFrame, entries: DataFrame) -> TextCodes:
+    """Codes for the common texts of plays; none if they meet ``entries`` without a shuffle."""
+    plays = _named_plays(events)
+    return TextCodes() if is_small(entries) else TextCodes.learn(plays, SONGPLAYS.repetitive)
+
+
+def match_plays(events: DataFrame, entries: DataFrame, codes: TextCodes | None = None) -> DataFrame:
     """One fact row per play and catalog entry of the same title and artist name.
 
-    Further columns of ``entries`` are passed on.
+    Further columns of ``entries`` are passed on. Given ``codes``, the rows stay shortened by them,
+    ready for a further shuffle.
     """
-    plays = events.where(is_play() & present(*TRACK))
-    codes = TextCodes() if is_small(entries) else TextCodes.learn(plays, SONGPLAYS.repetitive)
-    short = codes.shorten(plays)
+    in_join = codes or play_codes(events, entries)
+    short = in_join.shorten(_named_plays(events))
     pairs = balanced_join(short, entries, TRACK, spread_by=["userid", "ts"], split_lookup=True)
-    pairs = codes.restore(pairs)
+    if codes is None:
+        pairs = in_join.restore(pairs)
     further = [name for name in entries.columns if name not in (*TRACK, *FACT_COLUMNS)]
     return pairs.withColumn("starttime", start_time("ts")).select(*FACT_COLUMNS, *further)
 

@@ -21,6 +21,7 @@ from spinmart.errors import UnmanagedTableError, UntrackedTableError
 from spinmart.frames import is_small
 from spinmart.functions.text import sql_literal
 from spinmart.functions.timestamps import zoneless
+from spinmart.operators.codes import NO_CODES, TextCodes
 from spinmart.operators.joins import balanced_join
 from spinmart.operators.ranking import top_per_group
 from spinmart.schemas import Columns, to_ddl
@@ -200,13 +201,18 @@ class Warehouse:
         return self.read_loads(table).where(F.col(LOAD_ID) != load_id).drop(LOAD_ID)
 
     def append(
-        self, table: Table, rows: DataFrame, load_id: str | None = None, tasks: int | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        load_id: str | None = None,
+        tasks: int | None = None,
+        codes: TextCodes = NO_CODES,
     ) -> None:
         """Add rows by column name, creating the table if need be and filling its identity column.
 
         With a ``load_id`` the call can be repeated safely: the rows take the place of those that
         were written under this id before. That needs a table which tracks loads. ``tasks`` fixes
-        how many write.
+        how many write. Rows may come shortened by ``codes``; they are stored with whole texts.
         """
         if table.identity in rows.columns:
             raise ValueError(f"{table.name}.{table.identity} is filled by the warehouse")
@@ -217,7 +223,7 @@ class Warehouse:
             rows = rows.withColumn(LOAD_ID, F.lit(load_id))
         elif load_id:
             raise UntrackedTableError(f"table {table.name} was created without load tracking")
-        rows = table.arrange(table.conform(rows), tasks)
+        rows = table.arrange(table.conform(rows), tasks, codes)
         if table.identity:
             floor = 0 if is_new else self._greatest_id(table)
             self._note_ids(table.name, floor, load_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spinmart.frames import is_small
 from spinmart.functions.events import present
-from spinmart.operators.codes import TextCodes
+from spinmart.operators.codes import NO_CODES, TextCodes
 from spinmart.schemas import Columns, to_ddl
 from spinmart.scratch import COMPRESSION
 
@@ -168,20 +168,25 @@ class Table:
         rows = rows.selectExpr(*(conformed(*column) for column in self.stored_columns.items()))
         return rows.withColumn(PERIOD, period(F.col(self.period_of))) if self.period_of else rows
 
-    def arrange(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    def arrange(
+        self, rows: DataFrame, tasks: int | None = None, codes: TextCodes = NO_CODES
+    ) -> DataFrame:
         """Distribute and order rows so that writing them gives few, well-filled files.
 
         A table without a layout, such as a staging table, is written without a shuffle, by at
-        most so many ``tasks`` if they are given.
+        most so many ``tasks`` if they are given. Rows that come shortened by ``codes`` get their
+        texts back after the shuffle.
         """
         if self.bucket_by or self.sort_by or (tasks and self._order()):
-            codes = TextCodes.learn(rows, self.repetitive)
-            rows = codes.restore(self._in_ranges(codes.shorten(rows), tasks))
+            if codes == NO_CODES:
+                codes = TextCodes.learn(rows, self.repetitive)
+                rows = codes.shorten(rows)
+            rows = self._in_ranges(rows, tasks)
         elif tasks:
             rows = rows.coalesce(tasks)
         elif self.cluster_by or self.partition_by:
             rows = self._in_clusters(rows)
-        return self.in_file_order(rows)
+        return self.in_file_order(codes.restore(rows))
 
     def in_file_order(self, rows: DataFrame) -> DataFrame:
         """Order each task's rows as the layout asks, without moving any between tasks."""

@@ -4,10 +4,20 @@ import pytest
 
 from spinmart import frames, scratch
 from spinmart.plans.jobs import warehouse_compaction, warehouse_undo_load
-from spinmart.warehouse import inventory, lifecycle
-from spinmart.warehouse.model import EVENT_STG
+from spinmart.sources.dataset import Dataset
+from spinmart.warehouse import inventory, lifecycle, star
+from spinmart.warehouse.inserts import Staged, insert
+from spinmart.warehouse.model import EVENT_STG, QUARANTINES, SONGPLAYS
 from tests import datasets
-from tests.support import assert_same_rows, events_frame, measured, play, run_sql, song
+from tests.support import (
+    assert_same_rows,
+    events_frame,
+    measured,
+    play,
+    run_sql,
+    song,
+    without_broadcasts,
+)
 
 
 def test_each_append_before_a_compaction_reads_only_its_own_rows(spark, tmp_path):
@@ -54,3 +64,23 @@ def test_totals_tell_rows_of_nulls_from_rows_without_a_copy(
     totals = {name: counts for name, *counts in inventory.table_totals(warehouse).collect()}
     assert totals.pop(EVENT_STG.name) == [11, 8, 2]
     assert list(totals.values()) == [[0, 0, 0]] * 6
+
+
+@pytest.mark.parametrize("title", ["Alpha", "Never played"])
+def test_a_large_load_reads_its_matched_plays_only_to_lay_them_out(
+    spark, warehouse, monkeypatch, tmp_path, title
+):
+    monkeypatch.setattr(frames, "BULKY_BYTES", 0)
+    events = [play(1000 * n, location="Harbor Town", useragent="Player/1.0") for n in range(800)]
+    for text in ("Harbor Town", "0", "1", "=", "=0", "", None):
+        events += [play(*keys, location=text) for keys in ((1, 1), (None, 1), (1, None))]
+    songs = [song(title=title), song(title=title), song(None, title), song(title=None)]
+    data = Dataset(spark, datasets.write(tmp_path, event_stg=events, song_stg=songs))
+    with without_broadcasts(spark), measured(spark) as work:
+        insert(warehouse, SONGPLAYS, Staged(data.events(), data.songs()))
+
+    pairs, complete = star.songplay_rows(data.events(), data.songs()), SONGPLAYS.is_complete()
+    assert_same_rows(warehouse.read(SONGPLAYS).drop("songplayid"), pairs.where(complete))
+    assert_same_rows(warehouse.read(QUARANTINES[SONGPLAYS.name]), pairs.where(~complete))
+    # Inputs are read for codes, hot keys and the join; pairs to choose ranges and to fill them.
+    assert 0 < work.rows_read <= 3 * len(events + songs) + 2 * pairs.count()
